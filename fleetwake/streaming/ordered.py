@@ -1,0 +1,95 @@
+"""Support for rules that depend on the order in which each key's messages arrive.
+
+A per-key state function would have to gather and sort all of a rover's messages in one task. These
+jobs instead put the one row that each key carries over in front of the batch, and run the sliced
+batch operators on that, so a rover that floods the topic is still spread over many tasks.
+"""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from fleetwake.functions.common import bundle
+from fleetwake.functions.times import MINUTE, shifted
+from fleetwake.operators.timeline import Timeline, with_running
+from fleetwake.operators.winners import newest_per_key
+from fleetwake.schemas import ARRIVAL
+from fleetwake.sources.batch_table import BatchTable, UpsertTable
+from fleetwake.streaming.clock import newest_arrival
+from fleetwake.streaming.job import BatchHandler, StreamJob
+from fleetwake.workspace import cached
+
+# Arrival order with the carried row ahead of any new message of the same time.
+CARRIED_FIRST = ("msg_time", "is_new", "partition_id", "msg_offset")
+
+
+def for_each_settled_batch(job: StreamJob, name: str, messages: DataFrame, handle: BatchHandler) -> None:
+    """Call ``handle`` on the messages at least ``job.settle_seconds`` older than the newest one.
+
+    The rest wait in a table for the next batch, which may yet bring messages that arrived before them.
+    """
+    held = job.table(f"{name}_held", messages.schema.toDDL())
+
+    def release(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            if job.settle_seconds or not held.is_unwritten(before=batch_id):
+                waiting = batch.unionByName(held.read(before=batch_id))
+                is_settled = shifted("msg_time", job.settle_seconds) <= newest_arrival(waiting)
+                held.replace(waiting.where(~is_settled), batch_id)
+                handle(waiting.where(is_settled), batch_id)
+            else:
+                handle(batch, batch_id)
+
+    job.for_each_batch(name, messages, release)
+
+
+def with_carried(batch: DataFrame, state: BatchTable | UpsertTable, keys: Sequence[str], batch_id: int) -> DataFrame:
+    """The batch's rows, flagged ``is_new``, and the rows that their keys had in ``state`` before it.
+
+    A straggler that arrived before its key's carried row cannot undo what was already emitted, so it
+    is taken to have arrived right after that row.
+    """
+    new = batch.withColumn("is_new", F.lit(True))
+    if state.is_unwritten(before=batch_id):
+        return new.unionByName(state.read(before=batch_id).withColumn("is_new", F.lit(False)), True)
+    carried = state.read(before=batch_id).join(batch.select(*keys).distinct(), list(keys), "left_semi")
+    in_order = (
+        new.join(carried.selectExpr(*keys, "msg_time AS _not_before"), list(keys), "left")
+        .withColumn("msg_time", F.greatest("msg_time", "_not_before"))
+        .drop("_not_before")
+    )
+    return in_order.unionByName(carried.withColumn("is_new", F.lit(False)), allowMissingColumns=True)
+
+
+def latest_report_table(job: StreamJob, name: str, reports: DataFrame) -> BatchTable:
+    """The table in which :func:`for_each_accepted` keeps each rover's last accepted report."""
+    return job.table(f"{name}_latest", reports.schema.toDDL(), _latest_reports)
+
+
+def for_each_accepted(
+    job: StreamJob, name: str, reports: DataFrame, latest: BatchTable, handle: Callable[[DataFrame, int], None]
+) -> None:
+    """Call ``handle`` on each batch's reports that are newer than all earlier ones of their rover.
+
+    Each comes with the struct ``previous``: the accepted report that it replaces, or null. ``latest``
+    already includes the batch when ``handle`` is called.
+    """
+    timeline = Timeline.by_time(("rover_id",), CARRIED_FIRST, slice_seconds=MINUTE)
+    # The greatest claim among the earlier arrivals is the newest time, and of those the first to arrive.
+    claim = F.struct(
+        F.expr("struct(event_time, -unix_micros(msg_time), NOT is_new, ~partition_id, ~msg_offset) AS strength"),
+        bundle(*reports.columns).alias("report"),
+    )
+
+    def advance(batch: DataFrame, batch_id: int) -> None:
+        latest.commit(_latest_reports(batch), batch_id)
+        ranked = with_running(with_carried(batch, latest, ["rover_id"], batch_id), timeline, "leader", F.max, claim)
+        accepted = ranked.where("is_new AND (leader IS NULL OR event_time > leader.report.event_time)")
+        handle(accepted.selectExpr(*reports.columns, "leader.report AS previous"), batch_id)
+
+    for_each_settled_batch(job, name, reports, advance)
+
+
+def _latest_reports(reports: DataFrame) -> DataFrame:
+    return newest_per_key(reports, ["rover_id"], "event_time", ARRIVAL)
