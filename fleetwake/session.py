@@ -1,4 +1,4 @@
-"""A session with the settings that suit these jobs. The jobs are also right in any other."""
+"""Sessions with the settings that suit these jobs. The jobs are also right in any other."""
 
 from collections.abc import Mapping
 
@@ -14,6 +14,15 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Recording the call site of every column expression slows down each micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Streams run in copies of the session, which then share generated code in place of compiling it again.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
+
+SINGLE_MACHINE_SETTINGS = {
+    "spark.ui.showConsoleProgress": "false",
+    # Without its native library, Hadoop starts a process for each local file, checksum files included.
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
 }
 
 
@@ -21,3 +30,9 @@ def build_session(name: str = "fleetwake", settings: Mapping[str, str] | None =
     """Get or create a session; ``settings`` override the recommended ones."""
     merged = {**RECOMMENDED_SETTINGS, **(settings or {})}
     return SparkSession.builder.appName(name).config(map=merged).getOrCreate()
+
+
+def build_local_session(cores: int, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Get or create a session on this machine, with one shuffle partition per core."""
+    sizing = {"spark.master": f"local[{cores}]", "spark.sql.shuffle.partitions": str(cores)}
+    return build_session(settings={**SINGLE_MACHINE_SETTINGS, **sizing, **(settings or {})})

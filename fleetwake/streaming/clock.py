@@ -46,6 +46,10 @@ def first_sightings(stream: DataFrame, keys: Sequence[str], *aggregates: Column)
     reduces copies where they are read; it remembers the time of the first batch, which a replay of
     that batch repeats. A key is forgotten when the watermark passes its event-time column.
     """
-    batch_time = F.current_timestamp()
-    sightings = stream.groupBy(*keys).agg(F.min(batch_time).alias("_first_batch"), *aggregates)
-    return sightings.where(F.col("_first_batch") == batch_time).drop("_first_batch")
+    return (
+        stream.withColumn("_batch_time", F.current_timestamp())
+        .groupBy(*keys)
+        .agg(F.expr("min(_batch_time) = max(_batch_time) AS _is_new"), *aggregates)
+        .where("_is_new")
+        .drop("_is_new")
+    )

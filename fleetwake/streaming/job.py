@@ -1,5 +1,6 @@
 """A set of streaming queries that start, fail and resume together."""
 
+import threading
 import zlib
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -7,6 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from fleetwake.sources import files
 from fleetwake.sources.batch_table import BatchTable, Merge, UpsertTable
 from fleetwake.workspace import fresh_folder
 
@@ -23,7 +25,17 @@ STREAM_DEFAULTS = {
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
+# For checkpoints on a mounted file system. Hadoop already checksums files there, and Spark's default
+# file manager may start several shell processes for each file that it renames.
+MOUNTED_CHECKPOINT_DEFAULTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
+
 _POLL_SECONDS = 0.2
+_SETTINGS_LOCK = threading.Lock()
 
 
 class StreamJob:
@@ -83,7 +95,8 @@ class StreamJob:
         else:
             writer = writer.trigger(processingTime=f"{round(self.trigger_seconds * 1000)} milliseconds")
         writer = writer.queryName(f"{name}_{zlib.crc32(self.home.encode()):08x}")
-        with _defaults(self.spark, {**STREAM_DEFAULTS, **(settings or {})}):
+        mounted = MOUNTED_CHECKPOINT_DEFAULTS if files.is_mounted(self.spark, self.home) else {}
+        with _SETTINGS_LOCK, _defaults(self.spark, {**STREAM_DEFAULTS, **mounted, **(settings or {})}):
             self.queries[name] = writer.option("checkpointLocation", self.checkpoint(name)).start()
 
     def for_each_batch(self, name: str, rows: DataFrame, handle: BatchHandler, mode: str = "append") -> None:
