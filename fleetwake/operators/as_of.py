@@ -1,43 +1,31 @@
-"""As-of join by sorting, so that a busy key never yields all pairs of its rows."""
+"""As-of join by sorting both sides together, so that a busy key never yields all pairs of its rows."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetwake.operators.timeline import OWN, Timeline
+from fleetwake.operators.measures import lowest
+from fleetwake.operators.ordered import with_running
+from fleetwake.operators.timeline import Timeline
 
 
-def join_as_of(
-    probes: DataFrame,
-    candidates: DataFrame,
-    keys: Sequence[str],
-    *,
-    probe_at: str,
-    candidate_at: str,
-    reach: int,
-    value: Column,
-) -> DataFrame:
-    """Add ``match`` to each probe: ``value`` of the nearest candidate at or before it, or null.
+def match_as_of(rows: DataFrame, keys: Sequence[str], position: str, reach: int, offer: str) -> DataFrame:
+    """The rows without an ``offer``, each given that of the nearest row at or before it, or null.
 
-    ``probe_at`` and ``candidate_at`` are bigint SQL expressions; negate both to look forward. A
-    match has the probe's keys and lies at most ``reach`` before it. Of candidates at one position
-    the least ``value`` wins. Null keys and positions match nothing.
+    ``rows`` holds both sides, and is read more than once. A match has the same keys and a bigint
+    ``position`` at most ``reach`` lower; negate positions to look forward. Of the offers at one
+    position the least wins. Null keys and positions match nothing.
     """
-    asked = probes.withColumn("_at", F.expr(probe_at))
-    offered = candidates.select(*keys, F.expr(f"{candidate_at} AS _at"), value.alias("_value"))
-    points = (
-        offered.unionByName(asked.selectExpr(*keys, "_at", "true AS _asked"), allowMissingColumns=True)
-        .dropna(subset=[*keys, "_at"])
-        .groupBy("_at", *keys)
-        .agg(F.expr("min(_value) AS _value"), F.expr("max(_asked) AS _asked"))
+    is_placed = " AND ".join(f"{name} IS NOT NULL" for name in [*keys, position])
+    sides = rows.where(f"{offer} IS NULL OR {is_placed}").selectExpr(
+        "*", f"{offer} IS NULL AS _asks", "hash(*) AS _salt"
     )
-    timeline = Timeline(tuple(keys), ("_at",), "_at", slice_width=max(2 * reach, 1))
-    latest = F.last(F.expr("IF(_value IS NULL, NULL, struct(_at, _value))"), ignorenulls=True)
-    answers = (
-        timeline.sliced(points, look_back=reach)
-        .withColumn("_latest", latest.over(timeline.in_slice().rowsBetween(Window.unboundedPreceding, 0)))
-        .where(f"{OWN} AND _asked AND _at - _latest._at <= {reach}")
-        .selectExpr(*keys, "_at", "_latest._value AS match")
+    timeline = Timeline.of(sides, keys, [position, "_asks", "_salt"])
+    nearest = lowest(F.expr(f"IF(_asks, NULL, struct(-{position} AS countdown, {offer}))"))
+    match = f"IF({position} + _nearest.countdown <= {reach}, _nearest.{offer}, NULL) AS {offer}"
+    return (
+        with_running(sides, timeline, "_nearest", nearest)
+        .where("_asks")
+        .selectExpr(*(match if name == offer else name for name in rows.columns))
     )
-    return asked.join(answers, [*keys, "_at"], "left").selectExpr(*probes.columns, "match")

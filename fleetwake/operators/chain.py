@@ -7,6 +7,8 @@ entered with one of the few rows just before it as its anchor, or with none, and
 1. Each slice works out the anchor that it would end with for each one that it could start with.
 2. A walk over each key's slices, one short row per slice, finds the anchors that really occur.
 3. Each slice marks its rows, starting from its real anchor.
+
+A key that is a single slice, as most are, needs only the last step.
 """
 
 from collections.abc import Callable
@@ -16,9 +18,10 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fleetwake.operators.groups import extended, group_bounds, map_sorted_groups, values
-from fleetwake.operators.timeline import OWN, SLICE, Timeline
+from fleetwake.operators.timeline import OWN, SLICE, Timeline, unsliced
 
 # finder(rows, start, stop)[i] is the first row in start[i]..stop[i]-1 that anchor i accepts, or stop[i].
 Finder = Callable[[pa.Table, np.ndarray, np.ndarray], np.ndarray]
@@ -26,24 +29,42 @@ Finder = Callable[[pa.Table, np.ndarray, np.ndarray], np.ndarray]
 _COMPARISONS_PER_STEP = 1 << 20
 
 
-def follow_chain(frame: DataFrame, timeline: Timeline, horizon: int, finder: Finder | None = None) -> DataFrame:
-    """Add ``is_accepted``, and ``anchor_time``: when the last accepted row before this one was.
+def follow_chain(frame: DataFrame, timeline: Timeline, finder: Finder | None = None) -> DataFrame:
+    """The rows with ``is_accepted``, and ``anchor_time``: when the last accepted row before each was.
 
-    A key's first row is accepted, and so is a row at least ``horizon`` microseconds after its
-    anchor. Sooner than that, ``finder`` decides; without one, nothing is accepted sooner.
+    A key's first row is accepted, and so is a row at least ``timeline.look_back``, the horizon, after
+    its anchor. Sooner than that, ``finder`` decides; without one, nothing is accepted sooner.
     ``timeline`` must run by time and leave no ties between rows that differ.
     """
-    link = partial(_link, timeline=timeline, horizon=horizon, finder=finder)
+    if timeline.look_back <= 0:
+        raise ValueError("the horizon must be positive")
+    link = partial(_link, time_column=timeline.order[0], horizon=timeline.look_back, finder=finder)
+    rows = timeline.sliced(frame)
+    plain = unsliced(rows)
+    marked = map_sorted_groups(
+        _with_entries(rows, timeline, link),
+        timeline.slice_keys,
+        timeline.order,
+        partial(_mark, link=link, columns=plain.columns),
+        extended(plain, "is_accepted boolean, anchor_time bigint"),
+    )
+    return marked.withColumn("anchor_time", F.timestamp_micros("anchor_time"))
+
+
+def _with_entries(rows: DataFrame, timeline: Timeline, link: Callable[..., "_Links"]) -> DataFrame:
+    """Add the anchor with which each row's slice is entered; null for a key's first slice."""
+    if not timeline.cuts:
+        return rows.selectExpr("*", "CAST(NULL AS bigint) AS _entry", "CAST(NULL AS bigint) AS _entry_time")
     slice_keys = timeline.slice_keys
-    rows = timeline.sliced(frame, look_back=horizon).drop(OWN)
     slices = rows.select(*slice_keys)
     outcomes = map_sorted_groups(
-        rows,
+        rows.where(timeline.is_cut()),
         slice_keys,
         timeline.order,
         partial(_slice_outcomes, link=link, slice_keys=slice_keys),
         extended(slices, "exit bigint, exit_time bigint, exceptions array<bigint>"),
     )
+    # At most one row per cut; the timeline limits its cuts.
     entries = map_sorted_groups(
         outcomes,
         timeline.keys,
@@ -51,14 +72,7 @@ def follow_chain(frame: DataFrame, timeline: Timeline, horizon: int, finder: Fin
         partial(_real_entries, slice_keys=slice_keys),
         extended(slices, "_entry bigint, _entry_time bigint"),
     )
-    marked = map_sorted_groups(
-        rows.repartition(*slice_keys).join(entries, slice_keys, "left"),
-        slice_keys,
-        timeline.order,
-        partial(_mark, link=link, columns=frame.columns),
-        extended(frame, "is_accepted boolean, anchor_time bigint"),
-    )
-    return marked.selectExpr(*frame.columns, "is_accepted", "timestamp_micros(anchor_time) AS anchor_time")
+    return rows.join(F.broadcast(entries), slice_keys, "left")
 
 
 def first_matching(
@@ -104,13 +118,14 @@ class _Links(NamedTuple):
     end: np.ndarray
 
 
-def _link(rows: pa.Table, group: np.ndarray, timeline: Timeline, horizon: int, finder: Finder | None) -> _Links:
+def _link(rows: pa.Table, group: np.ndarray, time_column: str, horizon: int, finder: Finder | None) -> _Links:
     """For each row, the slice's own row that is accepted next if it is the anchor, or the slice's end."""
-    time = values(rows, timeline.order[0])
+    time = values(rows, time_column)
     start, end = group_bounds(group)
-    stride = timeline.slice_width + 2 * horizon
-    axis = group * stride + (time - values(rows, SLICE))
-    first_own = np.searchsorted(axis, np.arange(len(start)) * stride)
+    first_own = end - np.add.reduceat(values(rows, OWN), start, dtype=np.int64)
+    waits = np.diff(time, prepend=0).clip(max=horizon)
+    waits[start] = horizon
+    axis = np.cumsum(waits)
     successor = np.searchsorted(axis, axis + horizon)
     if finder:
         successor = finder(rows, np.maximum(np.arange(len(time)) + 1, first_own[group]), successor)

@@ -14,6 +14,9 @@ from fleetwake.operators.timeline import SLICE, Timeline
 
 Breaks = Callable[[Column, Column], Column]
 
+# The helper column that names a piece: the position of its first row.
+PIECE = "_piece"
+
 
 def changes(column: str) -> Breaks:
     """The rule that a new run starts wherever ``column`` takes another value."""
@@ -25,34 +28,36 @@ def collapse_runs(
     timeline: Timeline,
     columns: Sequence[str],
     breaks: Breaks,
+    *,
+    least_rows: int = 1,
     piece_measures: Sequence[Column] = (),
     run_measures: Sequence[Column] = (),
 ) -> DataFrame:
-    """One row per run: the keys, ``row_count``, and the structs ``head``, ``tail`` and ``next``.
+    """Per run of ``least_rows`` or more: the keys, ``row_count``, and ``head``, ``tail`` and ``next``.
 
-    The structs hold the order and ``columns`` of the run's first row, its last row, and the row
+    These structs hold the order and ``columns`` of the run's first row, its last row, and the row
     after it (null at the end). ``breaks(before, after)`` gets two such structs and tells, never
     with null, whether ``after`` starts a new run. ``piece_measures`` aggregate rows into pieces;
     ``run_measures`` aggregate those, along with each piece's ``piece_rows`` and the run's ``head``.
+    No two rows of a key may be equal in the first order column.
     """
-    pieces = _pieces(frame, timeline, columns, breaks, piece_measures)
-    is_inner = F.expr("_piece > 1 AND _next IS NOT NULL")
-    lane = Window.partitionBy(*timeline.keys, "_lane").orderBy(SLICE, "_piece")
-    starts_run = F.expr("_piece > 1 OR _before IS NULL") | breaks(F.col("_before"), F.col("_head"))
+    lane = Window.partitionBy("_lane", *timeline.keys).orderBy(PIECE)
+    starts_run = F.expr("NOT _opens_slice OR _before IS NULL") | breaks(F.col("_before"), F.col("_head"))
     run_head = F.last(F.when(starts_run, F.col("_head")), ignorenulls=True)
     return (
-        pieces.withColumn("_lane", F.when(is_inner, F.col(SLICE)))
-        .withColumns(
-            {"_before": F.lag("_tail").over(lane), "_next": F.coalesce("_next", F.lead("_head").over(lane))}
-        )
+        _pieces(frame, timeline, columns, breaks, piece_measures)
+        .withColumn("_lane", F.expr(f"IF(_opens_slice OR _next IS NULL, NULL, {SLICE})"))
+        .where(f"_lane IS NULL OR piece_rows >= {least_rows:d}")
+        .withColumns({"_before": F.lag("_tail").over(lane), "_next": F.coalesce("_next", F.lead("_head").over(lane))})
         .withColumn("head", run_head.over(lane.rowsBetween(Window.unboundedPreceding, 0)))
-        .groupBy(*timeline.keys, "_lane", "head")
+        .groupBy("_lane", *timeline.keys, "head")
         .agg(
             F.expr("max(_tail) AS tail"),
-            F.expr(f"max_by(_next, {SLICE}) AS next"),
+            F.expr(f"max_by(_next, {PIECE}) AS next"),
             F.expr("sum(piece_rows) AS row_count"),
             *run_measures,
         )
+        .where(f"row_count >= {least_rows:d}")
         .drop("_lane")
     )
 
@@ -61,14 +66,20 @@ def _pieces(
     frame: DataFrame, timeline: Timeline, columns: Sequence[str], breaks: Breaks, measures: Sequence[Column]
 ) -> DataFrame:
     in_slice = timeline.in_slice()
-    starts_piece = F.isnull("_before") | breaks(F.col("_before"), F.col("_row"))
-    by_piece = Window.partitionBy(*timeline.slice_keys).orderBy("_piece")
+    start = F.when(F.isnull("_before") | breaks(F.col("_before"), F.col("_row")), F.expr(timeline.positions[0]))
     return (
         timeline.sliced(frame)
         .withColumn("_row", bundle(*timeline.order, *columns))
         .withColumn("_before", F.lag("_row").over(in_slice))
-        .withColumn("_piece", F.count_if(starts_piece).over(in_slice.rowsBetween(Window.unboundedPreceding, 0)))
-        .groupBy(*timeline.slice_keys, "_piece")
-        .agg(F.expr("min(_row) AS _head"), F.expr("max(_row) AS _tail"), F.expr("count(*) AS piece_rows"), *measures)
-        .withColumn("_next", F.lead("_head").over(by_piece))
+        .withColumn(PIECE, F.max(start).over(in_slice.rowsBetween(Window.unboundedPreceding, 0)))
+        .selectExpr("* EXCEPT (_before)", "_before IS NULL AS _opens_slice")
+        .groupBy(*timeline.slice_keys, PIECE)
+        .agg(
+            F.expr("min(_row) AS _head"),
+            F.expr("max(_row) AS _tail"),
+            F.expr("max(_opens_slice) AS _opens_slice"),
+            F.expr("count(*) AS piece_rows"),
+            *measures,
+        )
+        .withColumn("_next", F.lead("_head").over(Window.partitionBy(*timeline.slice_keys).orderBy(PIECE)))
     )

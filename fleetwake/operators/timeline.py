@@ -1,146 +1,144 @@
-"""Ordered work per key without ever giving one task a whole key.
+"""Cutting busy keys into slices, so that ordered work never gives one task a whole busy key.
 
-A window partitioned by rover sends the busiest rover's entire history to one task. Here each key's
-rows are cut into slices, windows run per key and slice, and each slice is told the little that it
-needs to know about the earlier ones: either one summary row, or a short overlap.
+A window partitioned by rover sends the busiest rover's entire history to one task. Here a sample
+finds the keys that are too large for that and cuts each into slices of about equal size, however
+its rows are spread over time. Every other key is one slice, so the bulk of the data is shuffled and
+sorted just once. Where the cuts fall affects the size of tasks, never what an exact operator returns.
 """
 
-from collections.abc import Callable
-from dataclasses import dataclass
+import json
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from fleetwake.functions.common import bundle
-from fleetwake.functions.times import micros
+from fleetwake.operators.groups import group_bounds
 
-SLICE_SECONDS = 600
+# A slice is a quarter of an average task, within these limits, unless the session sets its size.
+SLICE_ROWS_SETTING = "spark.fleetwake.sliceRows"
+LEAST_SLICE_ROWS, MOST_SLICE_ROWS = 10_000, 1_000_000
 
-# Helper columns: the position at which a row's slice starts, and whether the row is really in it.
+# Slices grow rather than exceed this number. It bounds the sample, and whatever is broadcast per cut.
+MOST_CUTS = 30_000
+
+# Helper columns: a number that rises along a key's slices, and whether a row belongs to its slice
+# rather than being lent to it.
 SLICE, OWN = "_slice", "_own"
 
+_SLICES_PER_TASK = 4
+_SAMPLES_PER_SLICE = 32
+_NULL_POSITION = -(2**62)
+
 
 @dataclass(frozen=True)
 class Timeline:
-    """How the rows of each key are ordered and sliced.
+    """How the rows of each key are ordered and sliced. Make one with :meth:`of`.
 
-    ``position`` is a bigint SQL expression that never falls along ``order``. Slices are
-    ``slice_width`` positions wide; the width affects the size of tasks, never a result.
+    ``positions`` are the ``order`` columns as bigint SQL expressions. A cut is the hash of a key and
+    the positions at which one of its slices starts. ``has_crowded_ties`` warns that more than a
+    slice's worth of rows are equal in key and order, which no cut can part.
     """
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    position: str
-    slice_width: int
+    positions: tuple[str, ...]
+    cuts: tuple[tuple[int, ...], ...] = ()
+    has_crowded_ties: bool = False
+    look_back: int = 0
+    look_ahead: int = 0
 
     @classmethod
-    def by_time(
-        cls, keys: tuple[str, ...], order: tuple[str, ...], slice_seconds: float = SLICE_SECONDS
+    def of(
+        cls, frame: DataFrame, keys: Sequence[str], order: Sequence[str], least_slice_rows: int = LEAST_SLICE_ROWS
     ) -> "Timeline":
-        """A timeline whose first order column is a timestamp; positions are microseconds."""
-        return cls(keys, order, f"unix_micros({order[0]})", micros(slice_seconds))
+        """Count and sample ``frame``, whose ``order`` columns are timestamps, integers or flags."""
+        types = dict(frame.dtypes)
+        uncut = cls(tuple(keys), tuple(order), tuple(_position(name, types[name]) for name in order))
+        rows = frame.count()
+        slice_rows = _slice_rows(frame.sparkSession, rows, least_slice_rows)
+        if rows <= slice_rows:
+            return uncut
+        step = min(_SAMPLES_PER_SLICE, slice_rows)
+        sample = frame.sample(step / slice_rows, seed=0).selectExpr(uncut._key_hash, *uncut.positions).toArrow()
+        points = np.column_stack([column.to_numpy() for column in sample.columns])
+        points = points[np.lexsort(points.T[::-1])]
+        is_crowded = (points[step:] == points[:-step]).all(axis=1)
+        return replace(uncut, cuts=_cuts(points, step), has_crowded_ties=bool(is_crowded.any()))
+
+    def overlapping(self, look_back: int, look_ahead: int = 0) -> "Timeline":
+        """This timeline with each slice lent the rows that lie that near in the first order column.
+
+        Cuts move to multiples of the overlap, so that a row is lent at most once in each direction.
+        """
+        spacing = max(look_back, look_ahead, 1)
+        spaced = {(key, position - position % spacing) for key, position, *_ in self.cuts}
+        return replace(self, cuts=tuple(sorted(spaced)), look_back=look_back, look_ahead=look_ahead)
 
     @property
     def slice_keys(self) -> list[str]:
-        """The columns that identify one slice of one key."""
-        return [*self.keys, SLICE]
+        """The columns that identify a slice. The number comes first, since it is the fastest to sort by."""
+        return [SLICE, *self.keys]
 
-    def in_slice(self) -> WindowSpec:
+    def in_slice(self, *tiebreak: str) -> WindowSpec:
         """The rows of one slice, in order."""
-        return Window.partitionBy(*self.slice_keys).orderBy(*self.order)
-
-    def over_earlier_slices(self) -> WindowSpec:
-        """For a frame with one row per slice: the same key's earlier slices."""
-        return Window.partitionBy(*self.keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-
-    def sliced(self, frame: DataFrame, look_back: int = 0, look_ahead: int = 0) -> DataFrame:
-        """Put rows into slices, and lend each slice copies of the rows just before and after it."""
-        width = self.slice_width
-        if max(look_back, look_ahead) > width:
-            raise ValueError("slices must be at least as wide as their overlap")
-        offset = f"pmod({self.position}, {width})"
-        start = f"{self.position} - {offset}"
-        if not (look_back or look_ahead):
-            return frame.selectExpr("*", f"{start} AS {SLICE}", f"true AS {OWN}")
-        onward, backward = f"{offset} >= {width - look_back}", f"{offset} < {look_ahead}"
-        steps = (
-            f"CASE WHEN {onward} AND {backward} THEN array(-1, 0, 1) WHEN {onward} THEN array(0, 1)"
-            f" WHEN {backward} THEN array(-1, 0) ELSE array(0) END"
-        )
-        copies = frame.selectExpr("*", f"explode({steps}) AS _step")
-        # A slice that cannot be null gives joins no filter to push into just one use of a shuffle.
-        return copies.selectExpr(
-            *frame.columns, f"coalesce({start}, 0) + _step * {width}L AS {SLICE}", f"_step = 0 AS {OWN}"
-        )
-
-
-def _with_seeds(
-    frame: DataFrame, timeline: Timeline, value: Column, aggregate: Callable[[str], Column]
-) -> tuple[DataFrame, WindowSpec]:
-    """Add ``_value``, and in front of each slice a row that aggregates all earlier slices."""
-    rows = timeline.sliced(frame).withColumn("_value", value)
-    seeds = (
-        rows.groupBy(*timeline.slice_keys)
-        .agg(aggregate("_value").alias("_value"))
-        .withColumns({"_value": aggregate("_value").over(timeline.over_earlier_slices()), OWN: F.lit(False)})
-    )
-    seed_first = Window.partitionBy(*timeline.slice_keys).orderBy(OWN, *timeline.order)
-    return rows.unionByName(seeds, allowMissingColumns=True), seed_first
-
-
-def with_running(
-    frame: DataFrame, timeline: Timeline, name: str, aggregate: Callable[[str], Column], value: Column
-) -> DataFrame:
-    """Add ``name``: ``F.max``, ``F.min`` or ``F.sum`` of ``value`` over the key's earlier rows."""
-    rows, window = _with_seeds(frame, timeline, value, aggregate)
-    earlier = window.rowsBetween(Window.unboundedPreceding, -1)
-    return rows.withColumn(name, aggregate("_value").over(earlier)).where(OWN).drop(SLICE, OWN, "_value")
-
-
-def with_previous(frame: DataFrame, timeline: Timeline, *columns: str) -> DataFrame:
-    """Add the struct ``previous``: order and ``columns`` of the key's previous row, or null."""
-    rows, window = _with_seeds(frame, timeline, bundle(*timeline.order, *columns), F.max)
-    return rows.withColumn("previous", F.lag("_value").over(window)).where(OWN).drop(SLICE, OWN, "_value")
-
-
-def _follows_within(timeline: Timeline, reach: int) -> Column:
-    position = F.expr(timeline.position)
-    return position - F.lag(position).over(timeline.in_slice()) <= reach
-
-
-def with_recent_previous(frame: DataFrame, timeline: Timeline, reach: int, *columns: str) -> DataFrame:
-    """Like :func:`with_previous`, but null beyond ``reach`` positions, which takes only one pass."""
-    previous = F.lag(bundle(*timeline.order, *columns)).over(timeline.in_slice())
-    return (
-        timeline.sliced(frame, look_back=reach)
-        .withColumn("previous", F.when(_follows_within(timeline, reach), previous))
-        .where(OWN)
-        .drop(SLICE, OWN)
-    )
-
-
-def with_session_start(frame: DataFrame, timeline: Timeline, gap: int, name: str) -> DataFrame:
-    """Add ``name``: where the row's session began. Rows at most ``gap`` apart share a session."""
-    opens = F.col(OWN) & ~_follows_within(timeline, gap).eqNullSafe(True)
-    so_far = timeline.in_slice().rowsBetween(Window.unboundedPreceding, 0)
-    rows = (
-        timeline.sliced(frame, look_back=gap)
-        .withColumn("_opened", F.when(opens, F.col(timeline.order[0])))
-        .withColumn("_opened", F.max("_opened").over(so_far))
-        .where(OWN)
-    )
-    inherited = (
-        rows.groupBy(*timeline.slice_keys)
-        .agg(F.max("_opened").alias("_inherited"))
-        .withColumn("_inherited", F.max("_inherited").over(timeline.over_earlier_slices()))
-    )
-    return rows.join(inherited, timeline.slice_keys, "left").selectExpr(
-        *frame.columns, f"coalesce(_opened, _inherited) AS {name}"
-    )
-
-
-def chunks_of_slices(frame: DataFrame, timeline: Timeline, chunk_rows: int) -> DataFrame:
-    """Per key and slice, a ``chunk`` number that packs neighbouring slices into about ``chunk_rows`` rows."""
-    earlier_rows = F.zeroifnull(F.sum("count").over(timeline.over_earlier_slices()))
-    sizes = timeline.sliced(frame).groupBy(*timeline.slice_keys).count()
-    return sizes.select(*timeline.slice_keys, F.floor(earlier_rows / chunk_rows).alias("chunk"))
+        return Window.partitionBy(*self.slice_keys).orderBy(*dict.fromkeys([*self.order, *tiebreak]))
+
+    def is_cut(self) -> Column:
+        """Whether a row's key may have several slices. As a filter, this moves down to the scan."""
+        if not (self.keys and self.cuts):
+            return F.lit(not self.keys)
+        hashes = ", ".join(dict.fromkeys(f"{cut[0]}L" for cut in self.cuts))
+        return F.expr(f"{self._key_hash} IN ({hashes})")
+
+    def sliced(self, frame: DataFrame) -> DataFrame:
+        """Put rows into their slices. Rows that already are keep their partitioning."""
+        if SLICE in frame.columns:
+            return frame
+        if not (self.cuts and (self.look_back or self.look_ahead)):
+            return frame.withColumns({SLICE: self._slice_at(0), OWN: F.lit(True)})
+        reached = F.sequence(self._slice_at(-self.look_ahead), self._slice_at(self.look_back))
+        return frame.withColumn(SLICE, F.explode(reached)).withColumn(OWN, F.col(SLICE) == self._slice_at(0))
+
+    @property
+    def _key_hash(self) -> str:
+        return f"shiftright(xxhash64({', '.join(self.keys)}), 1)" if self.keys else "0L"
+
+    def _slice_at(self, shift: int) -> Column:
+        """The slice of the place ``shift`` after the row: its key's hash plus the cuts up to there."""
+        first, *others = self.positions
+        place = F.expr(f"array({', '.join([self._key_hash, f'{first} + {shift}L', *others])})")
+        cuts = F.from_json(F.lit(json.dumps(self.cuts)), "array<array<bigint>>")
+        halvings = F.expr(f"sequence({max(len(self.cuts), 1).bit_length() - 1}, 0)")
+
+        def narrow(passed: Column, bit: Column) -> Column:
+            tried = passed + F.call_function("shiftleft", F.lit(1), bit)
+            return F.when(F.get(cuts, tried - 1) <= place, tried).otherwise(passed)
+
+        return F.expr(self._key_hash) + F.zeroifnull(F.when(self.is_cut(), F.aggregate(halvings, F.lit(0), narrow)))
+
+
+def unsliced(frame: DataFrame) -> DataFrame:
+    """Sliced rows without the lent copies and the helper columns."""
+    return frame.where(OWN).drop(SLICE, OWN)
+
+
+def _position(column: str, sql_type: str) -> str:
+    number = f"unix_micros({column})" if sql_type == "timestamp" else f"CAST({column} AS bigint)"
+    return f"coalesce({number}, {_NULL_POSITION}L)"
+
+
+def _slice_rows(spark: SparkSession, rows: int, least: int) -> int:
+    share = rows // (_SLICES_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions")))
+    wanted = spark.conf.get(SLICE_ROWS_SETTING, None) or min(max(share, least), MOST_SLICE_ROWS)
+    return max(int(wanted), rows // MOST_CUTS + 1)
+
+
+def _cuts(points: np.ndarray, step: int) -> tuple[tuple[int, ...], ...]:
+    """Every ``step``-th sorted point of each key, unless that would leave under half a slice."""
+    key = np.unique(points[:, 0], return_inverse=True)[1]
+    start, end = group_bounds(key)
+    index = np.arange(len(points))
+    chosen = (index > start[key]) & ((index - start[key]) % step == 0) & (2 * (end[key] - index) >= step)
+    return tuple(dict.fromkeys(map(tuple, points[chosen].tolist())))

@@ -5,47 +5,27 @@ dense bursts. With blocks exactly one window long, a window is the start of the
 plus the end of the block before, and both of those are running aggregates (van Herk, 1992).
 """
 
-from collections.abc import Callable, Sequence
-from typing import NamedTuple
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetwake.functions.common import ColumnOrName, as_column
+from fleetwake.operators.measures import Measure
 
 
-class Measure(NamedTuple):
-    """A value, how to aggregate it, and how to combine the aggregates of two stretches."""
-
-    value: Column
-    aggregate: Callable[[Column], Column]
-    combine: Callable[[Column, Column], Column]
-
-
-def total(value: ColumnOrName) -> Measure:
-    """The sum of ``value`` over the window, 0 without values."""
-    return Measure(as_column(value), F.sum, lambda one, other: F.zeroifnull(one) + F.zeroifnull(other))
-
-
-def highest(value: ColumnOrName) -> Measure:
-    """The greatest ``value`` in the window."""
-    return Measure(as_column(value), F.max, F.greatest)
-
-
-def with_trailing(
-    frame: DataFrame, keys: Sequence[str], position: str, span: int, **measures: Measure
-) -> DataFrame:
+def with_trailing(frame: DataFrame, keys: Sequence[str], position: str, span: int, **measures: Measure) -> DataFrame:
     """Add each measure over the key's rows with a position in ``(own - span, own]``.
 
-    ``position`` is a bigint SQL expression; negate it for a window that looks ahead.
+    ``position`` is a bigint SQL expression; negate it for a window that looks ahead. A frame that is
+    already partitioned by ``keys`` is not shuffled again.
     """
-    copies = frame.selectExpr("*", "explode(array(true, false)) AS _own").selectExpr(
-        "*", f"{position} + IF(_own, 0, {span}) AS _at"
+    copies = frame.selectExpr("*", "explode(array(true, false)) AS _is_original").selectExpr(
+        "*", f"{position} + IF(_is_original, 0, {span}) AS _at"
     )
     block = Window.partitionBy(*keys, "_block")
     up_to_here = block.orderBy("_at").rangeBetween(Window.unboundedPreceding, 0)
     not_yet_expired = block.orderBy(F.desc("_at")).rangeBetween(Window.unboundedPreceding, -1)
-    own = F.col("_own")
+    own = F.col("_is_original")
     results = {
         name: combine(
             aggregate(F.when(own, value)).over(up_to_here),
@@ -54,4 +34,4 @@ def with_trailing(
         for name, (value, aggregate, combine) in measures.items()
     }
     blocks = copies.selectExpr("*", f"_at - pmod(_at, {span}) AS _block")
-    return blocks.withColumns(results).where(own).drop("_own", "_at", "_block")
+    return blocks.withColumns(results).where(own).drop("_is_original", "_at", "_block")

@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from fleetwake.functions.air import BANDS, aqi_band
 from fleetwake.functions.times import HOUR, MINUTE, floor_time, micros, utc_date
-from fleetwake.operators.trailing import highest, total, with_trailing
+from fleetwake.operators.measures import highest, total
+from fleetwake.operators.timeline import unsliced
+from fleetwake.operators.trailing import with_trailing
 from fleetwake.plans.readings import readings
 from fleetwake.schemas import TRACE_METADATA
 from fleetwake.sources.payloads import decode
-from fleetwake.sources.tables import lake_table
+from fleetwake.sources.tables import lake_table, table_to_parse
 
 ROLLING_SECONDS = 5 * MINUTE
 
@@ -50,16 +52,18 @@ def estimate_hourly_quantiles(lake: DataFrame) -> DataFrame:
 
 def smooth_over_time(lake: DataFrame, window_seconds: float = ROLLING_SECONDS) -> DataFrame:
     """Each reading with the count, mean and maximum of its rover's index over the trailing window."""
+    span = micros(window_seconds)
+    rows, timeline = readings(lake.where("air_quality_index IS NOT NULL"), "air_quality_index", look_back=span)
     windows = with_trailing(
-        readings(lake.where("air_quality_index IS NOT NULL"), "air_quality_index"),
-        ["rover_id"],
+        rows,
+        timeline.slice_keys,
         "unix_micros(event_time)",
-        micros(window_seconds),
+        span,
         window_readings=total(F.lit(1)),
         window_sum=total("air_quality_index"),
         rolling_max=highest("air_quality_index"),
     )
-    return windows.selectExpr(
+    return unsliced(windows).selectExpr(
         "rover_id",
         "event_time",
         "air_quality_index",
@@ -71,7 +75,7 @@ def smooth_over_time(lake: DataFrame, window_seconds: float = ROLLING_SECONDS) -
 
 def station_aqi_band_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How readings spread over the air-quality bands by station and day, with subtotals."""
-    return roll_up_bands(lake_table(spark, data_dir))
+    return roll_up_bands(table_to_parse(spark, data_dir, "telemetry_lake"))
 
 
 def approx_aqi_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

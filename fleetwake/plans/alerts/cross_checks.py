@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from fleetwake.functions.common import bundle
 from fleetwake.functions.times import micros
-from fleetwake.operators.as_of import join_as_of
+from fleetwake.operators.as_of import match_as_of
 from fleetwake.schemas import ARRIVAL
 from fleetwake.sources.messages import clean_events, published_alerts, raised_alerts
-from fleetwake.sources.tables import read_table
+from fleetwake.sources.tables import table_to_parse
+from fleetwake.workspace import checkpointed
 
 PRIOR_READING_SECONDS = 300
 
@@ -36,15 +37,13 @@ def attach_prior_reading(
     alert_messages: DataFrame, clean_messages: DataFrame, within_seconds: float = PRIOR_READING_SECONDS
 ) -> DataFrame:
     """Each alert with its rover's last reading strictly before it, whenever that reading arrived."""
-    matched = join_as_of(
-        published_alerts(alert_messages),
-        clean_events(clean_messages),
-        ["rover_id"],
-        probe_at="unix_micros(event_time) - 1",
-        candidate_at="unix_micros(event_time)",
-        reach=micros(within_seconds) - 1,
-        value=bundle(*ARRIVAL, "event_id", "event_time", "air_quality_index", "battery_percent"),
+    alerts = published_alerts(alert_messages).selectExpr(
+        "rover_id", "unix_micros(event_time) - 1 AS position", "partition_id", "msg_offset", "alert_id"
     )
+    reading = bundle(*ARRIVAL, "event_id", "event_time", "air_quality_index", "battery_percent").alias("match")
+    events = clean_events(clean_messages).select("rover_id", F.expr("unix_micros(event_time) AS position"), reading)
+    both = checkpointed(alerts.unionByName(events, allowMissingColumns=True))
+    matched = match_as_of(both, ["rover_id"], "position", micros(within_seconds) - 1, "match")
     return matched.selectExpr(
         "partition_id",
         "msg_offset",
@@ -56,11 +55,15 @@ def attach_prior_reading(
     )
 
 
+def _both_topics(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    return [table_to_parse(spark, data_dir, name) for name in ("alert_topic", "clean_topic")]
+
+
 def alert_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alert topic checked against the clean topic for missing, unexpected and repeated alerts."""
-    return reconcile(read_table(spark, data_dir, "alert_topic"), read_table(spark, data_dir, "clean_topic"))
+    return reconcile(*_both_topics(spark, data_dir))
 
 
 def alert_prior_reading(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each alert with the reading before it, to tell sudden onsets from lasting conditions."""
-    return attach_prior_reading(read_table(spark, data_dir, "alert_topic"), read_table(spark, data_dir, "clean_topic"))
+    return attach_prior_reading(*_both_topics(spark, data_dir))

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from fleetwake.functions.rules import alert_type
 from fleetwake.functions.times import micros
-from fleetwake.operators.timeline import Timeline, with_session_start
+from fleetwake.operators.ordered import with_session_start
+from fleetwake.operators.timeline import Timeline
 from fleetwake.plans.readings import CONTACT_GAP_SECONDS
 from fleetwake.sources.tables import lake_table
 
@@ -54,9 +55,11 @@ def find_episodes(lake: DataFrame, gap_seconds: float = CONTACT_GAP_SECONDS) ->
         .selectExpr("rover_id", "event_time", "event_id", "air_quality_index", "battery_percent")
         .withColumn("alert_type", alert_type())
         .where("alert_type IS NOT NULL")
-        .distinct()
+        .withColumn("salt", F.hash("event_id"))
     )
-    timeline = Timeline.by_time(("rover_id", "alert_type"), ("event_time",), slice_seconds=20 * gap_seconds)
+    timeline = Timeline.of(alerts, ["rover_id", "alert_type"], ["event_time", "salt"])
+    if timeline.has_crowded_ties:
+        alerts = alerts.distinct()
     return (
         with_session_start(alerts, timeline, micros(gap_seconds), "start_time")
         .groupBy("rover_id", "alert_type", "start_time")

@@ -12,9 +12,9 @@ from fleetwake.sources.tables import lake_table
 def summarize_days(lake: DataFrame) -> DataFrame:
     """Activity, battery, air quality and alerts per rover and UTC date of the event."""
     when_battery_known = "IF(battery_percent IS NULL, NULL, event_time)"
+    series = readings(lake, "battery_percent", "speed_meters_per_second", "air_quality_index")
     return (
-        readings(lake, "battery_percent", "speed_meters_per_second", "air_quality_index")
-        .groupBy("rover_id", utc_date("event_time").alias("utc_date"))
+        series.rows.groupBy("rover_id", utc_date("event_time").alias("utc_date"))
         .agg(
             F.expr("count(*) AS readings"),
             F.expr("min(event_time) AS first_seen"),

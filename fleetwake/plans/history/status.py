@@ -7,7 +7,7 @@ from fleetwake.functions.rules import LIFETIME_SECONDS, STALE, is_low_battery, i
 from fleetwake.functions.times import MINUTE, ceil_time, seconds_between, shifted, ticks
 from fleetwake.operators.runs import changes, collapse_runs
 from fleetwake.operators.winners import newest_per_key
-from fleetwake.plans.readings import LAKE_ARRIVAL, ROVER_TIMELINE, readings, timed_rows
+from fleetwake.plans.readings import LAKE_ARRIVAL, readings, timed_rows
 from fleetwake.plans.serving.dashboard import status_counts
 from fleetwake.sources.tables import lake_table
 
@@ -15,7 +15,7 @@ from fleetwake.sources.tables import lake_table
 def find_status_spans(lake: DataFrame) -> DataFrame:
     """Each rover's stays in one status; a stay is valid until the next one begins."""
     series = readings(lake.withColumn("status", status()), "status")
-    return collapse_runs(series, ROVER_TIMELINE, ["status"], changes("status")).selectExpr(
+    return collapse_runs(*series, ["status"], changes("status")).selectExpr(
         "rover_id",
         "head.event_time AS valid_from",
         "next.event_time AS valid_to",
@@ -30,7 +30,7 @@ def find_deaths(lake: DataFrame) -> DataFrame:
     details = ["phase", "event_id", "latitude", "longitude"]
     series = readings(lake.withColumn("phase", phase), *details)
     return (
-        collapse_runs(series, ROVER_TIMELINE, details, changes("phase"))
+        collapse_runs(*series, details, changes("phase"))
         .where("next.phase = 'dead'")
         .selectExpr(
             "rover_id",

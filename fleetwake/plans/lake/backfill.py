@@ -8,7 +8,7 @@ from fleetwake.schemas import ARRIVAL
 from fleetwake.sources.files import publishing, refuse_stream_output
 from fleetwake.sources.lake import read_lake, write_lake
 from fleetwake.sources.messages import lake_rows, raw_events
-from fleetwake.sources.tables import lake_table, read_table
+from fleetwake.sources.tables import lake_table, table_to_parse
 from fleetwake.workspace import fresh_folder
 
 
@@ -44,5 +44,5 @@ def merge_backlog(lake: DataFrame, backlog: DataFrame, target: str) -> DataFrame
 
 def lake_backfill_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the raw backlog into a new copy of the lake, and count old and new rows per date."""
-    backlog = read_table(spark, data_dir, "raw_topic")
+    backlog = table_to_parse(spark, data_dir, "raw_topic")
     return merge_backlog(lake_table(spark, data_dir), backlog, fresh_folder(spark, "backfilled-lake"))

@@ -6,13 +6,10 @@ from pyspark.sql import functions as F
 from fleetwake.schemas import LAKE_COLUMNS
 from fleetwake.sources.files import publishing
 from fleetwake.sources.lake import PARTITION_COLUMN, read_lake
-from fleetwake.workspace import checkpointed
+from fleetwake.workspace import broadcast_if_small, checkpointed
 
 TARGET_FILE_BYTES = 256 * 2**20
 
-# The layout has one short row per date. Beyond this many it is joined by a shuffle.
-_BROADCAST_DATES = 200_000
-
 
 def compact(spark: SparkSession, source: str, target: str, target_file_bytes: int = TARGET_FILE_BYTES) -> None:
     """Publish the rows of the lake at ``source`` as ``target``, in files of about the given size.
@@ -22,11 +19,9 @@ def compact(spark: SparkSession, source: str, target: str, target_file_bytes: in
     """
     rows = _with_file(spark, source)
     layout = checkpointed(_layout(rows, target_file_bytes))
-    dates, output_files = layout.selectExpr("count(*)", "coalesce(sum(files), 1)").first()
-    if dates <= _BROADCAST_DATES:
-        layout = F.broadcast(layout)
+    output_files = layout.selectExpr("coalesce(sum(files), 1)").first()[0]
     file_number = F.expr("CAST(first_file + pmod(hash(file_path) + row_index, files) AS int)")
-    placed = rows.join(layout, F.expr("event_date <=> planned_date")).select(
+    placed = rows.join(broadcast_if_small(layout), F.expr("event_date <=> planned_date")).select(
         *LAKE_COLUMNS, file_number.alias("file_number")
     )
     with publishing(spark, target) as staging:

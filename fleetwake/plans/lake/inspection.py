@@ -8,7 +8,7 @@ from fleetwake.functions.geo import MAP_AREA, Area
 from fleetwake.schemas import TRACE_METADATA
 from fleetwake.sources.lake import filed_between
 from fleetwake.sources.payloads import decode
-from fleetwake.sources.tables import lake_table
+from fleetwake.sources.tables import lake_table, table_to_parse
 
 
 def scan_area(lake: DataFrame, first_date: date | str, last_date: date | str, area: Area = MAP_AREA) -> DataFrame:
@@ -49,4 +49,4 @@ def lake_area_scan(
 
 def trace_metadata_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """The station and trace ids that ingest drops, recovered from the original text."""
-    return recover_trace_metadata(lake_table(spark, data_dir))
+    return recover_trace_metadata(table_to_parse(spark, data_dir, "telemetry_lake"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fleetwake.functions.air import INDEX_FLOOR, INDEX_SPAN
 from fleetwake.functions.geo import course_error
-from fleetwake.plans.readings import CONTACT_GAP_SECONDS, readings, with_step
+from fleetwake.plans.readings import CONTACT_GAP_SECONDS, readings, seconds_driven, with_step
 from fleetwake.sources.tables import lake_table
 from fleetwake.workspace import checkpointed
 
@@ -57,10 +57,10 @@ def event_signals(lake: DataFrame) -> DataFrame:
     compared = ["latitude", "longitude", "heading_degrees", "speed_meters_per_second"]
     compared += ["battery_percent", "air_quality_raw", "is_alive"]
     steps = with_step(readings(lake, *compared), *compared, within_seconds=CONTACT_GAP_SECONDS)
-    seconds_driven = F.expr("IF(previous.is_alive <=> false, 0, elapsed_seconds)")
+    reading = ["event_time", "rover_id"]
     return (
-        lake.join(steps.select("rover_id", "event_time", "previous", "elapsed_seconds"), ["rover_id", "event_time"], "left")
-        .withColumn("miss_m", F.hypot(*course_error("previous", seconds_driven)))
+        lake.join(steps.select(*reading, "previous", "elapsed_seconds"), reading, "left")
+        .withColumn("miss_m", F.hypot(*course_error("previous", seconds_driven())))
         .selectExpr(
             "event_id",
             "rover_id",

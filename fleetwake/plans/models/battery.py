@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from fleetwake.functions.rules import BATTERY_LIMIT
 from fleetwake.functions.times import micros, micros_between
-from fleetwake.operators.runs import collapse_runs
-from fleetwake.operators.timeline import SLICE
-from fleetwake.plans.readings import ROVER_TIMELINE, readings
+from fleetwake.operators.runs import PIECE, collapse_runs
+from fleetwake.plans.readings import readings
 from fleetwake.sources.tables import lake_table
 
 DISCHARGE_GAP_SECONDS = 300
@@ -21,14 +20,14 @@ def forecast_battery_life(lake: DataFrame, least_readings: int = LEAST_READINGS)
     the moments of its pieces, with times and levels taken from nearby origins to keep precision.
     """
     series = readings(lake.where("battery_percent > 0 AND battery_percent <= 100"), "battery_percent")
-    in_slice = f"(unix_micros(event_time) - {SLICE}) / 1e6"
+    in_piece = f"(unix_micros(event_time) - {PIECE}) / 1e6"
     piece_moments = [
-        f"avg({in_slice}) AS mean_time",
+        f"avg({in_piece}) AS mean_time",
         "avg(battery_percent) AS mean_level",
-        f"var_pop({in_slice}) AS time_variance",
-        f"covar_pop({in_slice}, battery_percent) AS covariance",
+        f"var_pop({in_piece}) AS time_variance",
+        f"covar_pop({in_piece}, battery_percent) AS covariance",
     ]
-    time = f"(mean_time + ({SLICE} - unix_micros(head.event_time)) / 1e6)"
+    time = f"(mean_time + ({PIECE} - unix_micros(head.event_time)) / 1e6)"
     level = "(mean_level - head.battery_percent)"
     run_sums = [
         f"sum(piece_rows * {time}) AS t",
@@ -37,15 +36,15 @@ def forecast_battery_life(lake: DataFrame, least_readings: int = LEAST_READINGS)
         f"sum(piece_rows * (covariance + {time} * {level})) AS tb",
     ]
     discharges = collapse_runs(
-        series,
-        ROVER_TIMELINE,
+        *series,
         ["battery_percent"],
         _starts_discharge,
-        [F.expr(moment) for moment in piece_moments],
-        [F.expr(total) for total in run_sums],
+        least_rows=least_readings,
+        piece_measures=[F.expr(moment) for moment in piece_moments],
+        run_measures=[F.expr(total) for total in run_sums],
     )
     return (
-        discharges.where(f"row_count >= {least_readings:d} AND tail.battery_percent < head.battery_percent")
+        discharges.where("tail.battery_percent < head.battery_percent")
         .selectExpr(
             "rover_id",
             "head.event_time AS start_time",

@@ -10,10 +10,12 @@ from fleetwake.functions.air import INDEX_FLOOR, INDEX_SPAN
 from fleetwake.functions.common import clamp
 from fleetwake.functions.rules import AQI_LIMIT, is_polluted
 from fleetwake.functions.times import Moment, instant, micros
-from fleetwake.operators.trailing import total, with_trailing
+from fleetwake.operators.measures import total
+from fleetwake.operators.timeline import unsliced
+from fleetwake.operators.trailing import with_trailing
 from fleetwake.plans.readings import readings
 from fleetwake.sources.tables import lake_table
-from fleetwake.workspace import checkpointed
+from fleetwake.workspace import cached, checkpointed
 
 HORIZON_SECONDS = 120
 MEMORY_SECONDS = 60
@@ -24,60 +26,71 @@ TRAINING_CUTOFF = "2025-03-08T00:00:00Z"
 FEATURES = {
     "level": "index",
     "closeness": f"1 / ({AQI_LIMIT} - index)",
-    "recent_level": "recent_sum / recent_readings",
-    "recent_closeness": f"1 / greatest({AQI_LIMIT} - recent_sum / recent_readings, 1)",
-    "recent_polluted_share": "recent_polluted / recent_readings",
+    "recent_level": "recent_index",
+    "recent_closeness": f"1 / greatest({AQI_LIMIT} - recent_index, 1)",
+    "recent_polluted_share": "recent_share",
 }
 
 
 def warning_examples(lake: DataFrame, horizon_seconds: float = HORIZON_SECONDS) -> DataFrame:
     """The unpolluted readings that have others within the horizon, with the model's features.
 
-    ``label`` tells whether more than half of those later readings are polluted.
+    ``label`` tells whether more than half of those later readings are polluted. Features lie on a
+    grid, so the number of different examples is bounded however long the history is.
     """
-    series = readings(lake.where("air_quality_index IS NOT NULL"), "air_quality_index").withColumn(
-        "index", clamp(F.col("air_quality_index"), INDEX_FLOOR, INDEX_FLOOR + INDEX_SPAN)
-    )
+    horizon, memory = micros(horizon_seconds) + 1, micros(MEMORY_SECONDS)
+    measured = lake.where("air_quality_index IS NOT NULL")
+    rows, timeline = readings(measured, "air_quality_index", look_back=memory, look_ahead=horizon)
     count, polluted = total(F.lit(1)), total(is_polluted().cast("int"))
     ahead = with_trailing(
-        series,
-        ["rover_id"],
+        rows.withColumn("index", clamp(F.col("air_quality_index"), INDEX_FLOOR, INDEX_FLOOR + INDEX_SPAN)),
+        timeline.slice_keys,
         "-unix_micros(event_time)",
-        micros(horizon_seconds) + 1,
+        horizon,
         readings_from_here=count,
         polluted_ahead=polluted,
     )
     both_ways = with_trailing(
         ahead,
-        ["rover_id"],
+        timeline.slice_keys,
         "unix_micros(event_time)",
-        micros(MEMORY_SECONDS),
+        memory,
         recent_readings=count,
         recent_polluted=polluted,
         recent_sum=total("index"),
     )
-    return both_ways.where(~is_polluted() & F.expr("readings_from_here > 1")).selectExpr(
-        "rover_id",
-        "event_time",
-        "2 * polluted_ahead > readings_from_here - 1 AS label",
-        *(f"{formula} AS {name}" for name, formula in FEATURES.items()),
+    return (
+        unsliced(both_ways)
+        .where(~is_polluted() & F.expr("readings_from_here > 1"))
+        .withColumn("recent_index", F.expr("rint(4 * recent_sum / recent_readings) / 4"))
+        .withColumn("recent_share", F.expr("rint(20 * recent_polluted / recent_readings) / 20"))
+        .selectExpr(
+            "rover_id",
+            "event_time",
+            "2 * polluted_ahead > readings_from_here - 1 AS label",
+            *(f"{formula} AS {name}" for name, formula in FEATURES.items()),
+        )
     )
 
 
 def warn_of_pollution(lake: DataFrame, cutoff: Moment) -> DataFrame:
-    """Fit a logistic regression on the examples before ``cutoff``; give the rest a ``probability``."""
+    """Fit a logistic regression on the examples before ``cutoff``; give the rest a ``probability``.
+
+    Equal examples become one weighted row, so the fit's iterations do not pass over the history again.
+    """
     examples = checkpointed(warning_examples(lake))
-    described = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(examples)
     is_past = F.col("event_time") < instant(cutoff)
-    positives, count = examples.where(is_past).selectExpr("count_if(label)", "count(*)").first()
-    scored = described.where(~is_past)
-    if 0 < positives < count:
-        regression = LogisticRegression(regParam=1e-3, maxIter=25, tol=1e-4)
-        model = regression.fit(described.where(is_past).selectExpr("features", "CAST(label AS double) AS label"))
-        scored, probability = model.transform(scored), vector_to_array(F.col("probability"))[1]
-    else:
-        # With only one outcome to learn from, the rule of succession is all that can be said.
-        probability = F.lit((positives + 1) / (count + 2))
+    describe = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform
+    scored = examples.where(~is_past)
+    with cached(examples.where(is_past).groupBy(*FEATURES, F.expr("double(label) AS outcome")).count()) as training:
+        positives, count = training.selectExpr("zeroifnull(sum(outcome * count))", "zeroifnull(sum(count))").first()
+        if 0 < positives < count:
+            regression = LogisticRegression(labelCol="outcome", weightCol="count", regParam=1e-3, maxIter=25, tol=1e-4)
+            scored = regression.fit(describe(training)).transform(describe(scored))
+            probability = vector_to_array(F.col("probability"))[1]
+        else:
+            # With only one outcome to learn from, the rule of succession is all that can be said.
+            probability = F.lit((positives + 1) / (count + 2))
     return scored.select("rover_id", "event_time", "label", probability.alias("probability"))
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from fleetwake.functions.common import clamp
 from fleetwake.functions.geo import map_cell
 from fleetwake.functions.times import MINUTE
+from fleetwake.operators.timeline import unsliced
 from fleetwake.plans.readings import positions
 from fleetwake.sources.tables import lake_table
 from fleetwake.workspace import checkpointed
@@ -88,7 +89,8 @@ def _with_neighbourhood_means(visits: DataFrame, overall_mean: float) -> DataFra
 
 def evaluate_imputation(lake: DataFrame, every_minutes: int = HOLD_OUT_EVERY_MINUTES) -> DataFrame:
     """Hide every n-th minute's air values from the model, and show its predictions beside them."""
-    samples = positions(lake.where("air_quality_raw BETWEEN 0 AND 1"), "air_quality_raw").withColumns(
+    series = positions(lake.where("air_quality_raw BETWEEN 0 AND 1"), "air_quality_raw")
+    samples = checkpointed(unsliced(series.rows)).withColumns(
         {
             "observed_raw": F.col("air_quality_raw"),
             "air_quality_raw": F.expr(f"IF(({_MINUTE}) % {every_minutes:d} = 0, NULL, air_quality_raw)"),

@@ -17,7 +17,7 @@ from fleetwake.functions.geo import METERS_PER_DEGREE, POSITION_NOISE_METERS, co
 from fleetwake.functions.times import MICROS_PER_SECOND, micros
 from fleetwake.operators.groups import extended, map_sorted_groups, values
 from fleetwake.operators.timeline import OWN
-from fleetwake.plans.readings import CONTACT_GAP_SECONDS, ROVER_TIMELINE, positions, with_step
+from fleetwake.plans.readings import CONTACT_GAP_SECONDS, Series, positions, seconds_driven, with_step
 from fleetwake.sources.tables import lake_table
 from fleetwake.workspace import checkpointed
 
@@ -43,12 +43,13 @@ def smooth_tracks(lake: DataFrame) -> DataFrame:
     An outlier is a fix that its neighbours contradict; it is ignored and replaced by an estimate.
     After an outage or a lasting jump the estimate starts afresh.
     """
-    steps = checkpointed(track_steps(lake))
-    context = micros(CONTEXT_SECONDS)
+    series = positions(lake, "heading_degrees", "speed_meters_per_second", "is_alive")
+    steps = checkpointed(track_steps(series))
+    with_context = series.timeline.overlapping(micros(CONTEXT_SECONDS), micros(CONTEXT_SECONDS))
     return map_sorted_groups(
-        ROVER_TIMELINE.sliced(steps.select(*_FIX, "driven_north", "driven_east"), context, context),
-        ROVER_TIMELINE.slice_keys,
-        ROVER_TIMELINE.order,
+        with_context.sliced(steps.select(*_FIX, "driven_north", "driven_east")),
+        with_context.slice_keys,
+        with_context.order,
         partial(_smooth_slices, noise=learn_noise(steps)),
         extended(
             steps.select(*_FIX),
@@ -57,30 +58,40 @@ def smooth_tracks(lake: DataFrame) -> DataFrame:
     )
 
 
-def track_steps(lake: DataFrame) -> DataFrame:
-    """Each position with the metres driven since the previous one, and the error of that prediction."""
-    series = positions(lake, "heading_degrees", "speed_meters_per_second", "is_alive")
+def track_steps(series: Series) -> DataFrame:
+    """Each position with the metres driven since the previous one, and how far off that prediction is.
+
+    ``error_product`` is the dot product of this error and the one before it in the same slice.
+    """
     steps = with_step(series, "latitude", "longitude", "is_alive", within_seconds=CONTACT_GAP_SECONDS)
-    seconds_driven = F.expr("IF(previous.is_alive <=> false, 0, elapsed_seconds)")
-    names = ["driven_north", "driven_east", "error_north", "error_east"]
-    moves = dict(zip(names, (*driven(seconds_driven), *course_error("previous", seconds_driven))))
-    return steps.withColumns(moves).select(*_FIX, "elapsed_seconds", *names)
+    north, east = course_error("previous", seconds_driven())
+    return (
+        steps.withColumns(dict(zip(["driven_north", "driven_east"], driven(seconds_driven()))))
+        .withColumn("error", F.struct(north.alias("north"), east.alias("east")))
+        .withColumn("before", F.lag("error").over(series.timeline.in_slice()))
+        .selectExpr(
+            *_FIX,
+            "elapsed_seconds",
+            "driven_north",
+            "driven_east",
+            "hypot(error.north, error.east) AS error_m",
+            "hypot(before.north, before.east) AS error_before_m",
+            "error.north * before.north + error.east * before.east AS error_product",
+        )
+    )
 
 
 def learn_noise(steps: DataFrame) -> Noise:
     """Estimate both variances by the method of moments, leaving out errors far above the median."""
-    size = F.hypot("error_north", "error_east")
-    median = steps.select(F.percentile_approx(size, 0.5, 1000)).first()[0]
+    median = steps.selectExpr("percentile_approx(error_m, 0.5D, 1000)").first()[0]
     if median is None:
         return Noise(POSITION_NOISE_METERS**2, _LEAST_VARIANCE)
-    error = F.when(size <= _OUTLIER_MEDIANS * median, F.expr("struct(error_north AS north, error_east AS east)"))
+    limit = _OUTLIER_MEDIANS * median
     variance, covariance, seconds = (
-        ROVER_TIMELINE.sliced(steps)
-        .select("elapsed_seconds", error.alias("error"), F.lag(error).over(ROVER_TIMELINE.in_slice()).alias("before"))
-        .where("error IS NOT NULL")
+        steps.where(F.col("error_m") <= limit)
         .selectExpr(
-            "avg(error.north * error.north + error.east * error.east) / 2",
-            "zeroifnull(avg(error.north * before.north + error.east * before.east)) / 2",
+            "avg(error_m * error_m) / 2",
+            f"zeroifnull(avg(error_product) FILTER (WHERE error_before_m <= {limit!r}D)) / 2",
             "avg(elapsed_seconds)",
         )
         .first()

@@ -5,18 +5,18 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetwake.operators.timeline import Timeline, with_previous
+from fleetwake.operators.ordered import with_previous
+from fleetwake.operators.timeline import Timeline
 from fleetwake.operators.unions import labelled_union
 from fleetwake.plans.readings import readings, with_step
 from fleetwake.sources.tables import lake_table, read_table
 
-_LOG = Timeline(("source", "partition_id"), ("msg_offset",), "msg_offset", slice_width=50_000)
-
 
 def audit_offsets(topics: Mapping[str, DataFrame]) -> DataFrame:
     """Per topic and partition: holes in the offsets, steps back in time, and how the load is shared."""
+    messages = labelled_union("source", topics)
     per_key = (
-        with_previous(labelled_union("source", topics), _LOG, "msg_time")
+        with_previous(messages, Timeline.of(messages, ["source", "partition_id"], ["msg_offset"]), "msg_time")
         .groupBy("source", "partition_id", "msg_key")
         .agg(
             F.expr("count(*) AS key_messages"),

@@ -7,7 +7,7 @@ from fleetwake.functions.common import evaluated_once, is_blank
 from fleetwake.operators.unions import labelled_union
 from fleetwake.schemas import ALERT, CLEAN_EVENT, MESSAGE_SCHEMA, RAW_EVENT, Payload, columns
 from fleetwake.sources.payloads import decode, parse_whole, whole_value
-from fleetwake.sources.tables import read_table
+from fleetwake.sources.tables import table_to_parse
 from fleetwake.workspace import fresh_folder
 
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
@@ -85,7 +85,7 @@ def profile_fields(messages: DataFrame, payload: Payload = RAW_EVENT) -> DataFra
 def raw_reject_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the raw messages that ingest drops, and list them with their reasons."""
     quarantine = fresh_folder(spark, "quarantine")
-    rejected_messages(read_table(spark, data_dir, "raw_topic")).write.parquet(quarantine)
+    rejected_messages(table_to_parse(spark, data_dir, "raw_topic")).write.parquet(quarantine)
     kept = spark.read.schema(f"{MESSAGE_SCHEMA}, reason string").parquet(quarantine)
     return kept.selectExpr("partition_id", "msg_offset", "msg_time", "reason", "length(msg_value) AS value_bytes")
 
@@ -93,10 +93,10 @@ def raw_reject_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def consumer_skip_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean and alert messages that the read model skips or fills with defaults, by partition."""
     payloads = {"clean_topic": CLEAN_EVENT, "alert_topic": ALERT}
-    counts = {name: count_outcomes(read_table(spark, data_dir, name), payload) for name, payload in payloads.items()}
+    counts = {name: count_outcomes(table_to_parse(spark, data_dir, name), payload) for name, payload in payloads.items()}
     return labelled_union("source", counts)
 
 
 def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Schema drift in raw telemetry: the fields that arrive, their kinds, and which are ignored."""
-    return profile_fields(read_table(spark, data_dir, "raw_topic"))
+    return profile_fields(table_to_parse(spark, data_dir, "raw_topic"))

@@ -7,7 +7,7 @@ from fleetwake.functions.air import expected_raw
 from fleetwake.functions.geo import is_valid_position, map_cell
 from fleetwake.functions.times import MINUTE, floor_time
 from fleetwake.operators.runs import changes, collapse_runs
-from fleetwake.plans.readings import ROVER_TIMELINE, readings
+from fleetwake.plans.readings import readings
 from fleetwake.sources.tables import lake_table
 
 STUCK_READINGS = 10
@@ -18,8 +18,8 @@ LEAST_PEER_MEAN = 0.001
 def find_stuck_runs(lake: DataFrame, least_readings: int = STUCK_READINGS) -> DataFrame:
     """The stretches of at least ``least_readings`` in which a rover's raw value never changes."""
     series = readings(lake.where("air_quality_raw IS NOT NULL"), "air_quality_raw")
-    runs = collapse_runs(series, ROVER_TIMELINE, ["air_quality_raw"], changes("air_quality_raw"))
-    return runs.where(F.col("row_count") >= least_readings).selectExpr(
+    runs = collapse_runs(*series, ["air_quality_raw"], changes("air_quality_raw"), least_rows=least_readings)
+    return runs.selectExpr(
         "rover_id",
         "head.event_time AS start_time",
         "tail.event_time AS end_time",

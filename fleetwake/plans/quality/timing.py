@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwake.functions.rules import STALE_AFTER_SECONDS
-from fleetwake.functions.times import HOUR, MINUTE, after_epoch, floor_time, micros, micros_between
+from fleetwake.functions.times import HOUR, after_epoch, floor_time, micros, micros_between
+from fleetwake.operators.measures import highest
 from fleetwake.operators.median import lower_median
-from fleetwake.operators.timeline import Timeline, with_running
+from fleetwake.operators.ordered import with_running
+from fleetwake.operators.timeline import Timeline
 from fleetwake.plans.readings import timed_rows
 from fleetwake.schemas import ARRIVAL
 from fleetwake.sources.messages import raw_events, rover_reports
-from fleetwake.sources.tables import lake_table, read_table
+from fleetwake.sources.tables import lake_table, table_to_parse
 from fleetwake.workspace import checkpointed
 
 CANDIDATE_DELAY_SECONDS = (1, 5, 30, 120, 300, 3600)
@@ -24,9 +26,9 @@ LAG_QUANTILE_ACCURACY = 10_000
 def find_late_events(clean_messages: DataFrame) -> DataFrame:
     """The reports that are no newer than an earlier arrival of their rover, and how far behind they are."""
     reports = checkpointed(rover_reports(clean_messages).selectExpr(*ARRIVAL, "rover_id", "event_id", "event_time"))
-    timeline = Timeline.by_time(("rover_id",), ARRIVAL, slice_seconds=MINUTE)
+    timeline = Timeline.of(reports, ["rover_id"], ARRIVAL)
     return (
-        with_running(reports, timeline, "newest", F.max, F.col("event_time"))
+        with_running(reports, timeline, "newest", highest("event_time"))
         .where("event_time <= newest")
         .selectExpr(
             "partition_id",
@@ -46,14 +48,14 @@ def size_watermark(raw_messages: DataFrame, delays: Sequence[int] = CANDIDATE_DE
     """
     credible = raw_events(raw_messages).where(after_epoch("event_time")).where("event_time <= msg_time")
     events = checkpointed(credible.selectExpr(*ARRIVAL, "event_time"))
-    timeline = Timeline.by_time((), ARRIVAL, slice_seconds=10)
+    timeline = Timeline.of(events, [], ARRIVAL)
     lateness = micros_between("event_time", "newest")
     outcomes = [
         F.struct(F.lit(delay).alias("delay_seconds"), F.count_if(lateness > micros(delay)).alias("late_messages"))
         for delay in delays
     ]
     return (
-        with_running(events, timeline, "newest", F.max, F.col("event_time"))
+        with_running(events, timeline, "newest", highest("event_time"))
         .agg(F.expr("count(*) AS messages"), F.array(*outcomes).alias("outcomes"))
         .selectExpr("messages", "inline(outcomes)")
         .selectExpr("delay_seconds", "messages", "late_messages", "try_divide(late_messages, messages) AS late_share")
@@ -96,12 +98,12 @@ def estimate_arrival_lag(raw_messages: DataFrame) -> DataFrame:
 
 def late_event_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean events that the out-of-order rule rejects, and how far behind each was."""
-    return find_late_events(read_table(spark, data_dir, "clean_topic"))
+    return find_late_events(table_to_parse(spark, data_dir, "clean_topic"))
 
 
 def watermark_delay_sizing(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many raw events each candidate lateness allowance would lose."""
-    return size_watermark(read_table(spark, data_dir, "raw_topic"))
+    return size_watermark(table_to_parse(spark, data_dir, "raw_topic"))
 
 
 def clock_skew_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,4 +113,4 @@ def clock_skew_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly quantiles of the delay between a report and its arrival at the broker."""
-    return estimate_arrival_lag(read_table(spark, data_dir, "raw_topic"))
+    return estimate_arrival_lag(table_to_parse(spark, data_dir, "raw_topic"))

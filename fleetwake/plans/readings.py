@@ -1,14 +1,14 @@
 """The lake as one clean series per rover, which all ordered analyses start from."""
 
-from pyspark.sql import DataFrame
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetwake.functions.geo import is_valid_position
-from fleetwake.functions.times import after_epoch, micros, seconds_between
-from fleetwake.operators.timeline import Timeline, with_previous, with_recent_previous
-from fleetwake.operators.winners import least_per_key
-
-ROVER_TIMELINE = Timeline.by_time(("rover_id",), ("event_time",))
+from fleetwake.functions.times import after_epoch, micros, micros_between, seconds_between
+from fleetwake.operators.ordered import first_of_ties, with_previous
+from fleetwake.operators.timeline import LEAST_SLICE_ROWS, Timeline
 
 # The lake keeps no offsets, so this is the nearest thing it has to an arrival order.
 LAKE_ARRIVAL = ("kafka_timestamp", "event_id")
@@ -17,31 +17,50 @@ LAKE_ARRIVAL = ("kafka_timestamp", "event_id")
 CONTACT_GAP_SECONDS = 30
 
 
+class Series(NamedTuple):
+    """One row per rover and event time, in the slices of ``timeline``."""
+
+    rows: DataFrame
+    timeline: Timeline
+
+
 def timed_rows(lake: DataFrame) -> DataFrame:
     """The rows that name a rover and have a real event time."""
     return lake.where(F.isnotnull("rover_id") & after_epoch("event_time"))
 
 
-def readings(lake: DataFrame, *columns: str) -> DataFrame:
-    """``columns`` of the first arrival per ``rover_id`` and ``event_time``, so redelivery is harmless."""
-    needed = dict.fromkeys(["rover_id", "event_time", *LAKE_ARRIVAL, *columns])
-    # Time goes first because rover ids share a long prefix, which makes them slow to sort by.
-    firsts = least_per_key(timed_rows(lake).selectExpr(*needed), ["event_time", "rover_id"], *LAKE_ARRIVAL)
-    return firsts.selectExpr("rover_id", "event_time", *columns)
+def readings(
+    lake: DataFrame, *columns: str, look_back: int = 0, look_ahead: int = 0, least_slice_rows: int = LEAST_SLICE_ROWS
+) -> Series:
+    """``columns`` of the first arrival per ``rover_id`` and ``event_time``, so redelivery is harmless.
+
+    Each slice is also lent the readings within ``look_back`` and ``look_ahead`` microseconds of it.
+    """
+    rows = timed_rows(lake).selectExpr(*dict.fromkeys(["rover_id", "event_time", *LAKE_ARRIVAL, *columns]))
+    timeline = Timeline.of(rows, ["rover_id"], ["event_time"], least_slice_rows)
+    if look_back or look_ahead:
+        timeline = timeline.overlapping(look_back, look_ahead)
+    firsts = first_of_ties(rows, timeline, *LAKE_ARRIVAL)
+    return Series(firsts.drop(*(name for name in LAKE_ARRIVAL if name not in columns)), timeline)
 
 
-def positions(lake: DataFrame, *columns: str) -> DataFrame:
-    """The readings that have a valid ``latitude`` and ``longitude``."""
-    return readings(lake.where(is_valid_position()), "latitude", "longitude", *columns)
+def positions(lake: DataFrame, *columns: str, **slicing: int) -> Series:
+    """The :func:`readings` that have a valid ``latitude`` and ``longitude``."""
+    return readings(lake.where(is_valid_position()), "latitude", "longitude", *columns, **slicing)
 
 
-def with_step(series: DataFrame, *columns: str, within_seconds: float | None = None) -> DataFrame:
+def with_step(series: Series, *columns: str, within_seconds: float | None = None) -> DataFrame:
     """Add ``previous``, a struct of the rover's previous reading, and ``elapsed_seconds`` since it.
 
     Both are null for a first reading, and for one that comes after more than ``within_seconds``.
     """
-    if within_seconds is None:
-        paired = with_previous(series, ROVER_TIMELINE, *columns)
-    else:
-        paired = with_recent_previous(series, ROVER_TIMELINE, micros(within_seconds), *columns)
+    paired = with_previous(*series, *columns)
+    if within_seconds is not None:
+        is_recent = micros_between("previous.event_time", "event_time") <= micros(within_seconds)
+        paired = paired.withColumn("previous", F.when(is_recent, F.col("previous")))
     return paired.withColumn("elapsed_seconds", seconds_between("previous.event_time", "event_time"))
+
+
+def seconds_driven() -> Column:
+    """How long a rover drove during a step that includes ``is_alive``: a dead one stays put."""
+    return F.expr("IF(previous.is_alive <=> false, 0, elapsed_seconds)")

@@ -11,7 +11,7 @@ from fleetwake.operators.ranking import top
 from fleetwake.schemas import ALERT, ARRIVAL, columns
 from fleetwake.sources.messages import published_alerts
 from fleetwake.sources.payloads import with_defaults
-from fleetwake.sources.tables import STORE_DUMP_TIME, read_table
+from fleetwake.sources.tables import STORE_DUMP_TIME, table_to_parse
 
 # How many alerts the list keeps, and how many a request gets if it does not say.
 LIST_LENGTH = 100
@@ -72,7 +72,7 @@ def latest_alerts_view(
     spark: SparkSession, data_dir: str, takes: Sequence[int | None] = (None, 0, 10, 500)
 ) -> DataFrame:
     """The latest alerts for several requested sizes, each clamped to what the list can give."""
-    return serve_alerts(recent_list(published_alerts(read_table(spark, data_dir, "alert_topic"))), takes)
+    return serve_alerts(recent_list(published_alerts(table_to_parse(spark, data_dir, "alert_topic"))), takes)
 
 
 def alert_list_rows(spark: SparkSession, data_dir: str, as_of: Moment = STORE_DUMP_TIME) -> DataFrame:

@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from fleetwake.functions.air import aqi_band, aqi_hue
 from fleetwake.functions.display import age_label, battery_text, map_position, nearest_whole, status_class
 from fleetwake.functions.rules import STATUSES
-from fleetwake.functions.times import DAY, micros
 from fleetwake.operators.nearest import with_nearest
+from fleetwake.operators.ordered import with_previous
 from fleetwake.operators.ranking import top
-from fleetwake.operators.timeline import Timeline, with_previous
+from fleetwake.operators.timeline import Timeline
 from fleetwake.sources.tables import read_table
+from fleetwake.workspace import broadcast_if_small, checkpointed
 
 TRACE_DOTS = 900
 RESCUE_RANGE_METERS = 2000.0
@@ -66,11 +67,11 @@ def diff_snapshots(polls: DataFrame) -> DataFrame:
 
     Each sighting votes for its own poll and against the next; the votes cancel where nothing changed.
     """
-    backward = Timeline((), ("countdown",), "countdown", micros(DAY))
-    times = polls.select("poll_time").distinct().withColumn("countdown", -F.unix_micros("poll_time"))
+    times = checkpointed(polls.select("poll_time").distinct().withColumn("countdown", -F.unix_micros("poll_time")))
+    backward = Timeline.of(times, [], ["countdown"])
     calendar = with_previous(times, backward, "poll_time").selectExpr("poll_time", "previous.poll_time AS next_poll")
     return (
-        polls.join(calendar, "poll_time")
+        polls.join(broadcast_if_small(calendar), "poll_time")
         .selectExpr("rover_id", "stack(2, poll_time, 1, next_poll, -1) AS (voted_poll, vote)")
         .where("voted_poll IS NOT NULL")
         .groupBy("voted_poll", "rover_id")

@@ -14,7 +14,7 @@ from fleetwake.schemas import ARRIVAL, CLEAN_EVENT, ROVER_STATE, STORE_SCHEMA, c
 from fleetwake.sources.files import publishing
 from fleetwake.sources.messages import rover_reports
 from fleetwake.sources.payloads import decode, encode, is_readable, with_defaults
-from fleetwake.sources.tables import lake_table, read_table, table_path
+from fleetwake.sources.tables import lake_table, read_table, table_path, table_to_parse
 from fleetwake.workspace import fresh_folder
 
 
@@ -104,8 +104,9 @@ def states_as_known_at(lake: DataFrame, as_of: Moment) -> DataFrame:
 
 def fleet_state_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the waiting clean events into the state store, so that only newer ones count."""
-    tables = (read_table(spark, data_dir, name) for name in ("state_store", "active_rovers", "clean_topic"))
-    return write_merged_store(*tables, fresh_folder(spark, "merged-store"))
+    store, messages = (table_to_parse(spark, data_dir, name) for name in ("state_store", "clean_topic"))
+    active = read_table(spark, data_dir, "active_rovers")
+    return write_merged_store(store, active, messages, fresh_folder(spark, "merged-store"))
 
 
 def fleet_state_rebuild(spark: SparkSession, data_dir: str, as_of: Moment = "2025-03-08T13:10:00Z") -> DataFrame:

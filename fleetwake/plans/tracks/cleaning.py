@@ -9,7 +9,7 @@ from fleetwake.functions.geo import METERS_PER_DEGREE, reach_meters
 from fleetwake.functions.times import MICROS_PER_SECOND, micros, seconds_between, shifted, ticks
 from fleetwake.operators.chain import first_matching, follow_chain
 from fleetwake.operators.groups import values
-from fleetwake.plans.readings import CONTACT_GAP_SECONDS, ROVER_TIMELINE, positions, with_step
+from fleetwake.plans.readings import CONTACT_GAP_SECONDS, positions, with_step
 from fleetwake.sources.tables import lake_table
 
 TICK_SECONDS = 10
@@ -23,8 +23,8 @@ def filter_outliers(lake: DataFrame) -> DataFrame:
     A dropped position is never an anchor, so it does not condemn the next one. An anchor older
     than the contact gap is no longer trusted, which lets a rover that was really moved go on.
     """
-    horizon = micros(CONTACT_GAP_SECONDS) + 1
-    marked = follow_chain(positions(lake, "event_id"), ROVER_TIMELINE, horizon, _first_reachable)
+    series = positions(lake, "event_id", look_back=micros(CONTACT_GAP_SECONDS) + 1)
+    marked = follow_chain(*series, _first_reachable)
     return marked.selectExpr("rover_id", "event_time", "event_id", "is_accepted AS is_kept", "anchor_time")
 
 

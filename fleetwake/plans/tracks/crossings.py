@@ -6,14 +6,14 @@ from pyspark.sql import functions as F
 from fleetwake.functions.geo import MAP_AREA, Area
 from fleetwake.functions.times import seconds_between
 from fleetwake.operators.runs import changes, collapse_runs
-from fleetwake.plans.readings import ROVER_TIMELINE, positions
+from fleetwake.plans.readings import positions
 from fleetwake.sources.tables import lake_table
 
 
 def find_crossings(lake: DataFrame, area: Area = MAP_AREA) -> DataFrame:
     """Each first reading on the other side of the border; a return tells how long the rover was out."""
-    sides = positions(lake).withColumn("inside", area.contains())
-    stays = collapse_runs(sides, ROVER_TIMELINE, ["inside", "latitude", "longitude"], changes("inside"))
+    sides = positions(lake.withColumn("inside", area.contains()), "inside")
+    stays = collapse_runs(*sides, ["inside", "latitude", "longitude"], changes("inside"))
     return stays.where("next IS NOT NULL").select(
         "rover_id",
         "next.event_time",

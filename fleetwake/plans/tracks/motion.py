@@ -14,7 +14,7 @@ from fleetwake.functions.geo import (
     reach_meters,
 )
 from fleetwake.functions.times import utc_date
-from fleetwake.plans.readings import CONTACT_GAP_SECONDS, positions, with_step
+from fleetwake.plans.readings import CONTACT_GAP_SECONDS, positions, seconds_driven, with_step
 from fleetwake.sources.tables import lake_table
 
 SECTOR_DEGREES = 45
@@ -62,7 +62,7 @@ def check_dead_reckoning(lake: DataFrame, tolerance_meters: float = POSITION_NOI
     """Each position as predicted from the previous one, speed and heading. Dead rovers stay put."""
     steerable = lake.where("heading_degrees IS NOT NULL AND speed_meters_per_second IS NOT NULL AND abs(latitude) < 90")
     series = positions(steerable, "event_id", "heading_degrees", "speed_meters_per_second", "is_alive")
-    north, east = driven(F.expr("IF(previous.is_alive <=> false, 0, elapsed_seconds)"))
+    north, east = driven(seconds_driven())
     miss = F.hypot(
         meters_north(F.expr("latitude - expected_latitude")),
         meters_east(F.expr("longitude - expected_longitude"), "expected_latitude"),

@@ -9,40 +9,35 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetwake.functions.geo import METERS_PER_DEGREE, METERS_PER_DEGREE_EAST_AT_BASE
 from fleetwake.functions.times import micros
 from fleetwake.operators.groups import group_bounds, map_sorted_groups, values
-from fleetwake.operators.timeline import chunks_of_slices, with_session_start
-from fleetwake.plans.readings import CONTACT_GAP_SECONDS, ROVER_TIMELINE, positions
+from fleetwake.operators.ordered import with_session_start
+from fleetwake.plans.readings import CONTACT_GAP_SECONDS, positions
 from fleetwake.sources.tables import lake_table
 
 TOLERANCE_METERS = 5.0
-CHUNK_READINGS = 100_000
+LEAST_SLICE_READINGS = 100_000
 
 # A track that sheds one point per split would take quadratic time; from here on splits halve it.
 _UNBALANCED_DEPTH = 200
 
 
-def simplify_tracks(
-    lake: DataFrame, tolerance_meters: float = TOLERANCE_METERS, chunk_readings: int = CHUNK_READINGS
-) -> DataFrame:
+def simplify_tracks(lake: DataFrame, tolerance_meters: float = TOLERANCE_METERS) -> DataFrame:
     """The readings needed to draw each trip, an unbroken spell of contact, to within the tolerance.
 
-    A long history is thinned in chunks of about ``chunk_readings``, in parallel. Each chunk keeps its
-    own ends, which costs a few points per cut and never loosens the tolerance.
+    A very long history is thinned in slices, in parallel. Each slice keeps its own ends, which costs a
+    few points per cut and never loosens the tolerance.
     """
-    series = positions(lake)
-    trips = with_session_start(series, ROVER_TIMELINE, micros(CONTACT_GAP_SECONDS), "trip_start")
-    chunks = chunks_of_slices(series, ROVER_TIMELINE, chunk_readings)
-    legs = (
-        ROVER_TIMELINE.sliced(trips)
-        .join(chunks, ROVER_TIMELINE.slice_keys)
-        .select("rover_id", "event_time", "trip_start", "latitude", "longitude", "chunk")
-    )
+    rows, timeline = positions(lake, least_slice_rows=LEAST_SLICE_READINGS)
+    trips = with_session_start(rows, timeline, micros(CONTACT_GAP_SECONDS), "trip_start")
     thin = partial(_thin_legs, tolerance=tolerance_meters)
-    return map_sorted_groups(legs, ["trip_start", "rover_id", "chunk"], ["event_time"], thin, legs.schema).drop("chunk")
+    kept = map_sorted_groups(trips, timeline.slice_keys, timeline.order, thin, trips.schema)
+    return kept.select("rover_id", "event_time", "trip_start", "latitude", "longitude")
 
 
-def _thin_legs(rows: pa.Table, leg: np.ndarray, tolerance: float) -> pa.Table:
-    """Douglas-Peucker on all legs at once: each pass splits every segment that is still too coarse."""
-    point = values(rows, "longitude") * METERS_PER_DEGREE_EAST_AT_BASE + 1j * values(rows, "latitude") * METERS_PER_DEGREE
+def _thin_legs(rows: pa.Table, group: np.ndarray, tolerance: float) -> pa.Table:
+    """Thin every leg, a trip's part in one slice: each pass splits all segments that are still too coarse."""
+    leg = np.cumsum(np.append(0, (np.diff(group) != 0) | (np.diff(values(rows, "trip_start")) != 0)))
+    east = values(rows, "longitude") * METERS_PER_DEGREE_EAST_AT_BASE
+    point = east + 1j * values(rows, "latitude") * METERS_PER_DEGREE
     start, end = group_bounds(leg)
     kept = np.zeros(len(point), dtype=bool)
     kept[start] = kept[end - 1] = True

@@ -2,9 +2,11 @@
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+_LEAST_BYTES_PER_TASK = 2**19
 
 
 def _locate(spark: SparkSession, path: str):
@@ -38,6 +40,24 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in file_system.listStatus(location)]
 
 
+def spread_for_parsing(rows: DataFrame, path: str) -> DataFrame:
+    """``rows``, which were read from ``path``, in enough tasks to keep the cores busy parsing them.
+
+    A scan cannot split a row group, so a lone Parquet file with few of them is dealt out by a shuffle.
+    Anything larger already has enough tasks and is left as it is.
+    """
+    spark = rows.sparkSession
+    if not is_file(spark, path):
+        return rows
+    file_system, location = _locate(spark, path)
+    parquet = spark._jvm.org.apache.parquet.hadoop
+    source = parquet.util.HadoopInputFile.fromPath(location, file_system.getConf())
+    with closing(parquet.ParquetFileReader.open(source)) as reader:
+        row_groups = reader.getRowGroups().size()
+    tasks = min(spark.sparkContext.defaultParallelism, source.getLength() // _LEAST_BYTES_PER_TASK)
+    return rows.repartition(tasks) if tasks > 2 * row_groups else rows
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, which must not exist yet."""
     file_system, location = _locate(spark, path)

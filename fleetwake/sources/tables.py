@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetwake.schemas import TABLE_SCHEMAS
+from fleetwake.sources.files import spread_for_parsing
 from fleetwake.sources.topics import FolderTopic
 
 # Jobs never read the wall clock. These are their default moments for a data folder: when its
@@ -21,6 +22,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def table_to_parse(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of a data folder, for a job that is going to parse its JSON."""
+    return spread_for_parsing(read_table(spark, data_dir, name), table_path(data_dir, name))
+
+
 def lake_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history in a data folder."""
     return read_table(spark, data_dir, "telemetry_lake")

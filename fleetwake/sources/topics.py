@@ -41,7 +41,7 @@ class FolderTopic:
             return reader.parquet(self.path)
         # A stream takes a folder or a pattern, so a lone file is named by a pattern of one choice.
         folder, slash, name = self.path.rpartition("/")
-        return reader.parquet(f"{folder}{slash}{{{name}}}")
+        return files.spread_for_parsing(reader.parquet(f"{folder}{slash}{{{name}}}"), self.path)
 
     def stream_writer(self, records: DataFrame) -> DataStreamWriter:
         """A writer that appends each record exactly once."""

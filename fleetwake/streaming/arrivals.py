@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetwake.functions.common import bundle
-from fleetwake.functions.times import MINUTE, shifted
-from fleetwake.operators.timeline import Timeline, with_running
+from fleetwake.functions.times import shifted
+from fleetwake.operators.measures import highest
+from fleetwake.operators.ordered import with_running
+from fleetwake.operators.timeline import Timeline
 from fleetwake.operators.winners import newest_per_key
 from fleetwake.schemas import ARRIVAL
 from fleetwake.sources.batch_table import BatchTable, UpsertTable
@@ -44,6 +46,11 @@ def for_each_settled_batch(job: StreamJob, name: str, messages: DataFrame, handl
     job.for_each_batch(name, messages, release)
 
 
+def arrival_timeline(batch: DataFrame, keys: Sequence[str]) -> Timeline:
+    """The timeline for the rows that :func:`with_carried` makes of a batch."""
+    return Timeline.of(batch.withColumn("is_new", F.lit(True)), keys, CARRIED_FIRST)
+
+
 def with_carried(batch: DataFrame, state: BatchTable | UpsertTable, keys: Sequence[str], batch_id: int) -> DataFrame:
     """The batch's rows, flagged ``is_new``, and the rows that their keys had in ``state`` before it.
 
@@ -75,7 +82,6 @@ def for_each_accepted(
     Each comes with the struct ``previous``: the accepted report that it replaces, or null. ``latest``
     already includes the batch when ``handle`` is called.
     """
-    timeline = Timeline.by_time(("rover_id",), CARRIED_FIRST, slice_seconds=MINUTE)
     # The greatest claim among the earlier arrivals is the newest time, and of those the first to arrive.
     claim = F.struct(
         F.expr("struct(event_time, -unix_micros(msg_time), NOT is_new, ~partition_id, ~msg_offset) AS strength"),
@@ -84,7 +90,8 @@ def for_each_accepted(
 
     def advance(batch: DataFrame, batch_id: int) -> None:
         latest.commit(_latest_reports(batch), batch_id)
-        ranked = with_running(with_carried(batch, latest, ["rover_id"], batch_id), timeline, "leader", F.max, claim)
+        rows = with_carried(batch, latest, ["rover_id"], batch_id)
+        ranked = with_running(rows, arrival_timeline(batch, ["rover_id"]), "leader", highest(claim))
         accepted = ranked.where("is_new AND (leader IS NULL OR event_time > leader.report.event_time)")
         handle(accepted.selectExpr(*reports.columns, "leader.report AS previous"), batch_id)
 

@@ -12,7 +12,7 @@ from fleetwake.sources.batch_table import BatchTable
 from fleetwake.sources.messages import rover_reports
 from fleetwake.sources.tables import stream_table
 from fleetwake.streaming.job import StreamJob
-from fleetwake.streaming.ordered import for_each_accepted, latest_report_table
+from fleetwake.streaming.arrivals import for_each_accepted, latest_report_table
 
 _EVENT = "rover_id string, event_time timestamp, event_id string"
 STATUS_CHANGE_SCHEMA = f"{_EVENT}, old_status string, new_status string, changed_at timestamp"

@@ -12,7 +12,7 @@ from fleetwake.sources.batch_table import BatchTable
 from fleetwake.sources.messages import published_alerts
 from fleetwake.sources.tables import stream_table
 from fleetwake.streaming.job import StreamJob
-from fleetwake.streaming.ordered import CARRIED_FIRST, for_each_settled_batch, with_carried
+from fleetwake.streaming.arrivals import arrival_timeline, for_each_settled_batch, with_carried
 from fleetwake.workspace import cached
 
 COOLDOWN_SECONDS = MINUTE
@@ -32,9 +32,12 @@ def send_notices(job: StreamJob, alert_messages: DataFrame, cooldown_seconds: fl
 
     def advance(batch: DataFrame, batch_id: int) -> None:
         instants = least_per_key(batch, ["msg_time", *_KEY], *ARRIVAL, totals=[F.expr("count(*) AS alerts")])
-        with cached(_periods(with_carried(instants, open_periods, _KEY, batch_id), cooldown_seconds)) as periods:
-            closed = periods.where("closed_by IS NOT NULL")
-            notices.commit(closed.selectExpr(*_KEY, "closed_by.*", "greatest(alerts - 1, 0) AS suppressed_before"), batch_id)
+        timeline = arrival_timeline(batch, _KEY).overlapping(micros(cooldown_seconds))
+        with cached(_periods(with_carried(instants, open_periods, _KEY, batch_id), timeline)) as periods:
+            closed = periods.where("closed_by IS NOT NULL").selectExpr(
+                *_KEY, "closed_by.*", "greatest(alerts - 1, 0) AS suppressed_before"
+            )
+            notices.commit(closed, batch_id)
             open_periods.commit(periods.where("closed_by IS NULL").withColumnRenamed("opened_at", "msg_time"), batch_id)
 
     alerts = published_alerts(alert_messages).selectExpr(*_KEY, "alert_id", *ARRIVAL).dropna(subset=_KEY)
@@ -42,19 +45,18 @@ def send_notices(job: StreamJob, alert_messages: DataFrame, cooldown_seconds: fl
     return notices
 
 
-def _periods(instants: DataFrame, cooldown_seconds: float) -> DataFrame:
+def _periods(instants: DataFrame, timeline: Timeline) -> DataFrame:
     """The periods from one notice to the next: their ``alerts``, and the notice they were ``closed_by``.
 
     Every row adds its alerts to the period that it lies in, and a new notice also closes the period
     before. A key's first notice closes an empty period that was never opened.
     """
-    timeline = Timeline.by_time(_KEY, CARRIED_FIRST, slice_seconds=5 * cooldown_seconds)
     contributions = """stack(2,
         IF(is_accepted, msg_time, anchor_time), alerts, NULL,
         anchor_time, 0L, IF(is_accepted AND is_new, struct(msg_time AS notified_at, alert_id), NULL)
     ) AS (opened_at, alerts, closed_by)"""
     return (
-        follow_chain(instants, timeline, micros(cooldown_seconds))
+        follow_chain(instants, timeline)
         .selectExpr(*_KEY, contributions)
         .where("alerts > 0 OR closed_by IS NOT NULL")
         .groupBy(*_KEY, "opened_at")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fleetwake.functions.common import bundle
 from fleetwake.functions.times import HOUR, MINUTE, micros
-from fleetwake.operators.as_of import join_as_of
+from fleetwake.operators.as_of import match_as_of
 from fleetwake.schemas import ARRIVAL, ARRIVAL_SCHEMA, CLEAN_EVENT, columns, ddl
 from fleetwake.sources.batch_table import BatchTable
 from fleetwake.sources.messages import clean_events, published_alerts
@@ -42,7 +42,8 @@ def enrich_alerts(
     """
     event_id = F.expr("nullif(event_id, '') AS event_id")
     alerts = published_alerts(alert_messages).select(*ARRIVAL, event_id, "alert_id")
-    events = clean_events(clean_messages).select(*ARRIVAL, event_id, bundle(*ARRIVAL, *columns(_DETAILS)).alias("event"))
+    details = bundle(*ARRIVAL, *columns(_DETAILS))
+    events = clean_events(clean_messages).select(*ARRIVAL, event_id, details.alias("match"))
     both = alerts.unionByName(events.where("event_id IS NOT NULL"), allowMissingColumns=True)
     recent = job.table("recent_messages", both.schema.toDDL())
     matches = job.table("alert_matches", _MATCHES_SCHEMA, _earliest_matches)
@@ -69,15 +70,8 @@ def enrich_alerts(
 
 def _match(messages: DataFrame, reach: int) -> DataFrame:
     """For each alert among the messages, the first event from ``reach`` before it to ``reach`` after it."""
-    return join_as_of(
-        messages.where("event IS NULL").drop("event"),
-        messages.where("event IS NOT NULL"),
-        ["event_id"],
-        probe_at=f"{reach} - unix_micros(msg_time)",
-        candidate_at="-unix_micros(msg_time)",
-        reach=2 * reach,
-        value=F.col("event"),
-    )
+    placed = messages.selectExpr("*", f"IF(match IS NULL, {reach}, 0) - unix_micros(msg_time) AS countdown")
+    return match_as_of(placed, ["event_id"], "countdown", 2 * reach, "match")
 
 
 def _earliest_matches(matches: DataFrame) -> DataFrame:

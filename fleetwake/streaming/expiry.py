@@ -21,7 +21,7 @@ from fleetwake.sources.batch_table import UpsertTable
 from fleetwake.sources.messages import rover_reports
 from fleetwake.sources.tables import STORE_DUMP_TIME, stream_table
 from fleetwake.streaming.job import StreamJob
-from fleetwake.streaming.ordered import CARRIED_FIRST, for_each_settled_batch, with_carried
+from fleetwake.streaming.arrivals import CARRIED_FIRST, arrival_timeline, for_each_settled_batch, with_carried
 
 EXPIRING_STATE_SCHEMA = (
     "rover_id string, event_id string, event_time timestamp, msg_time timestamp, expires_at timestamp, "
@@ -40,18 +40,18 @@ def keep_expiring_state(
         instants = least_per_key(
             batch, ["msg_time", "rover_id", "event_time"], *ARRIVAL, totals=[F.expr("count(*) AS copies")]
         )
-        states.commit(_next_states(with_carried(instants, states, ["rover_id"], batch_id), lifetime_seconds), batch_id)
+        timeline = arrival_timeline(batch, ["rover_id"]).overlapping(micros(lifetime_seconds))
+        judged = follow_chain(with_carried(instants, states, ["rover_id"], batch_id), timeline, _first_newer)
+        states.commit(_next_states(judged, lifetime_seconds), batch_id)
 
     reports = rover_reports(clean_messages).selectExpr("rover_id", "event_id", "event_time", *ARRIVAL)
     for_each_settled_batch(job, "expiring_states", reports, advance)
     return states
 
 
-def _next_states(rows: DataFrame, lifetime_seconds: float) -> DataFrame:
-    timeline = Timeline.by_time(("rover_id",), CARRIED_FIRST, slice_seconds=2 * lifetime_seconds)
+def _next_states(judged: DataFrame, lifetime_seconds: float) -> DataFrame:
     return (
-        follow_chain(rows, timeline, micros(lifetime_seconds), _first_newer)
-        .withColumn("had_expired", F.col("msg_time") >= shifted("anchor_time", lifetime_seconds))
+        judged.withColumn("had_expired", F.col("msg_time") >= shifted("anchor_time", lifetime_seconds))
         .groupBy("rover_id")
         .agg(
             F.expr(f"max(IF(is_accepted, struct({', '.join(CARRIED_FIRST)}, event_time, event_id), NULL)) AS last"),

@@ -13,7 +13,7 @@ from fleetwake.sources.messages import rover_reports
 from fleetwake.sources.tables import STORE_DUMP_TIME, stream_table
 from fleetwake.streaming.clock import arrived_by, newest_arrival
 from fleetwake.streaming.job import StreamJob
-from fleetwake.streaming.ordered import for_each_accepted, latest_report_table
+from fleetwake.streaming.arrivals import for_each_accepted, latest_report_table
 
 SILENCE_SCHEMA = "rover_id string, last_seen_utc timestamp, stale_at timestamp, recovered_at timestamp"
 

@@ -6,8 +6,10 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+BROADCAST_ROWS = 500_000
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -32,9 +34,18 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
 
 
 def checkpointed(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once into the shared folder and cut its lineage."""
-    shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    """Compute ``frame`` once into a table in the shared folder, which cuts its lineage.
+
+    As Parquet, it lets later passes read only the columns they need and tells the optimizer its size.
+    """
+    path = fresh_folder(frame.sparkSession, "step")
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def broadcast_if_small(frame: DataFrame, most_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Count a frame of short rows, and have joins broadcast it if they are few and shuffle it if not."""
+    return F.broadcast(frame) if frame.count() <= most_rows else frame
 
 
 @contextmanager
