@@ -7,7 +7,7 @@ sorted just once. Where the cuts fall affects the size of tasks, never what an e
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -96,27 +96,35 @@ class Timeline:
         """Put rows into their slices. Rows that already are keep their partitioning."""
         if SLICE in frame.columns:
             return frame
-        if not (self.cuts and (self.look_back or self.look_ahead)):
-            return frame.withColumns({SLICE: self._slice_at(0), OWN: F.lit(True)})
-        reached = F.sequence(self._slice_at(-self.look_ahead), self._slice_at(self.look_back))
-        return frame.withColumn(SLICE, F.explode(reached)).withColumn(OWN, F.col(SLICE) == self._slice_at(0))
+        shifts = (-self.look_ahead, 0, self.look_back) if self.cuts else (0, 0, 0)
+        counters = {shift: f"_passed_{index}" for index, shift in enumerate(shifts)}
+        first, own, last = (f"{self._key_hash} + zeroifnull({counters[shift]})" for shift in shifts)
+        return (
+            self._with_cuts_passed(frame, counters)
+            .selectExpr(*frame.columns, f"explode(sequence({first}, {last})) AS {SLICE}", f"{own} AS _home")
+            .selectExpr(*frame.columns, SLICE, f"{SLICE} = _home AS {OWN}")
+        )
 
     @property
     def _key_hash(self) -> str:
         return f"shiftright(xxhash64({', '.join(self.keys)}), 1)" if self.keys else "0L"
 
-    def _slice_at(self, shift: int) -> Column:
-        """The slice of the place ``shift`` after the row: its key's hash plus the cuts up to there."""
-        first, *others = self.positions
-        place = F.expr(f"array({', '.join([self._key_hash, f'{first} + {shift}L', *others])})")
-        cuts = F.from_json(F.lit(json.dumps(self.cuts)), "array<array<bigint>>")
-        halvings = F.expr(f"sequence({max(len(self.cuts), 1).bit_length() - 1}, 0)")
-
-        def narrow(passed: Column, bit: Column) -> Column:
-            tried = passed + F.call_function("shiftleft", F.lit(1), bit)
-            return F.when(F.get(cuts, tried - 1) <= place, tried).otherwise(passed)
+    def _with_cuts_passed(self, frame: DataFrame, counters: Mapping[int, str]) -> DataFrame:
+        """For the rows of cut keys, count the cuts up to the place that lies each shift after the row.
 
-        return F.expr(self._key_hash) + F.zeroifnull(F.when(self.is_cut(), F.aggregate(halvings, F.lit(0), narrow)))
+        This is a binary search with one projection per halving, which Spark compiles into the scan.
+        """
+        first, *others = self.positions
+        places = {name: [self._key_hash, f"{first} + {shift}L", *others] for shift, name in counters.items()}
+        frame = frame.withColumns(dict.fromkeys(places, F.when(self.is_cut(), 0)))
+        for bit in reversed(range(len(self.cuts).bit_length())):
+            pivots = f"from_json('{json.dumps(self.cuts[2**bit - 1 :: 2 ** (bit + 1)])}', 'array<array<bigint>>')"
+            halvings = {
+                name: F.expr(f"2 * {name} + IF(get({pivots}, {name}) <= array({', '.join(place)}), 1, 0)")
+                for name, place in places.items()
+            }
+            frame = frame.withColumns(halvings)
+        return frame
 
 
 def unsliced(frame: DataFrame) -> DataFrame:

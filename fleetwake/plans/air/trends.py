@@ -10,7 +10,7 @@ from fleetwake.operators.timeline import unsliced
 from fleetwake.operators.trailing import with_trailing
 from fleetwake.plans.readings import readings
 from fleetwake.schemas import TRACE_METADATA
-from fleetwake.sources.payloads import decode
+from fleetwake.sources.payloads import decode_leniently
 from fleetwake.sources.tables import lake_table, table_to_parse
 
 ROLLING_SECONDS = 5 * MINUTE
@@ -23,7 +23,7 @@ def roll_up_bands(lake: DataFrame) -> DataFrame:
     """Readings per band at three levels: each station's ``day``, each ``station``, and ``all``."""
     measured = lake.where("event_time IS NOT NULL AND air_quality_index IS NOT NULL")
     return (
-        decode(measured, "json_text", TRACE_METADATA)
+        decode_leniently(measured, "json_text", TRACE_METADATA)
         .withColumns({"utc_date": utc_date("event_time"), "band": aqi_band()})
         .rollup("station_id", "utc_date")
         .agg(

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetwake.functions.geo import MAP_AREA, Area
 from fleetwake.schemas import TRACE_METADATA
 from fleetwake.sources.lake import filed_between
-from fleetwake.sources.payloads import decode
+from fleetwake.sources.payloads import decode_leniently
 from fleetwake.sources.tables import lake_table, table_to_parse
 
 
@@ -27,7 +27,7 @@ def scan_area(lake: DataFrame, first_date: date | str, last_date: date | str, ar
 
 def recover_trace_metadata(lake: DataFrame) -> DataFrame:
     """Each row's station and trace id, and whether the trace id fits its rover and sequence."""
-    return decode(lake, "json_text", TRACE_METADATA).selectExpr(
+    return decode_leniently(lake, "json_text", TRACE_METADATA).selectExpr(
         "event_id",
         "rover_id",
         "station_id",

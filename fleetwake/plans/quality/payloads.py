@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from fleetwake.functions.common import evaluated_once, is_blank
 from fleetwake.operators.unions import labelled_union
-from fleetwake.schemas import ALERT, CLEAN_EVENT, MESSAGE_SCHEMA, RAW_EVENT, Payload, columns
-from fleetwake.sources.payloads import decode, parse_whole, whole_value
+from fleetwake.schemas import ALERT, CLEAN_EVENT, MESSAGE_SCHEMA, RAW_EVENT, Payload, columns, only
+from fleetwake.sources.payloads import decode_leniently, decode_strictly, parse_whole, whole_value
 from fleetwake.sources.tables import table_to_parse
 from fleetwake.workspace import fresh_folder
 
@@ -21,7 +21,7 @@ def rejected_messages(raw_messages: DataFrame) -> DataFrame:
         .when(~F.col("is_object"), "not_object")
         .otherwise("no_event_id")
     )
-    decoded = decode(raw_messages, "msg_value", RAW_EVENT)
+    decoded = decode_leniently(raw_messages, "msg_value", only(RAW_EVENT, "event_id"))
     return decoded.where("event_id IS NULL").select(*raw_messages.columns, reason.alias("reason"))
 
 
@@ -33,12 +33,12 @@ def count_outcomes(messages: DataFrame, payload: Payload) -> DataFrame:
     outcome = (
         F.when(is_blank(text), "blank")
         .when(~F.col("is_object"), "not_object")
-        .when(F.col("is_mistyped"), "mistyped")
+        .when(~F.col("is_readable"), "mistyped")
         .when(has_null & (F.size(absent_names) > 0), "defaulted")
         .otherwise("complete")
     )
     return (
-        decode(messages, "msg_value", payload)
+        decode_strictly(messages, "msg_value", payload)
         .groupBy("partition_id", outcome.alias("outcome"))
         .agg(
             F.expr("count(*) AS messages"),

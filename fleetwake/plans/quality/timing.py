@@ -46,7 +46,7 @@ def size_watermark(raw_messages: DataFrame, delays: Sequence[int] = CANDIDATE_DE
 
     Events dated after their own arrival are left out, as one fast clock would make all others late.
     """
-    credible = raw_events(raw_messages).where(after_epoch("event_time")).where("event_time <= msg_time")
+    credible = raw_events(raw_messages, "event_time").where(after_epoch("event_time")).where("event_time <= msg_time")
     events = checkpointed(credible.selectExpr(*ARRIVAL, "event_time"))
     timeline = Timeline.of(events, [], ARRIVAL)
     lateness = micros_between("event_time", "newest")
@@ -88,7 +88,7 @@ def estimate_arrival_lag(raw_messages: DataFrame) -> DataFrame:
     """Per hour of arrival, approximate quantiles of the delay since the event, in microseconds."""
     quantiles = F.percentile_approx(micros_between("event_time", "msg_time"), [0.5, 0.95, 0.99], LAG_QUANTILE_ACCURACY)
     return (
-        raw_events(raw_messages)
+        raw_events(raw_messages, "event_time")
         .where(after_epoch("event_time"))
         .groupBy(floor_time("msg_time", HOUR).alias("hour_start"))
         .agg(F.expr("count(*) AS messages"), quantiles.alias("lags"))

@@ -10,7 +10,7 @@ from fleetwake.functions.store import is_live, rover_key
 from fleetwake.functions.times import Moment, after_epoch, instant
 from fleetwake.operators.ranking import with_position
 from fleetwake.schemas import ROVER_STATE, columns
-from fleetwake.sources.payloads import decode, decode_strictly, is_readable, with_defaults
+from fleetwake.sources.payloads import decode_strictly, readable, with_defaults
 from fleetwake.sources.tables import STORE_DUMP_TIME, read_table
 
 
@@ -25,7 +25,7 @@ def shape_fault() -> Column:
 
 def stored_states(store: DataFrame) -> DataFrame:
     """The readable entries of a key-value store as typed states, with their key and expiry."""
-    return with_defaults(decode_strictly(store, "store_value", ROVER_STATE), ROVER_STATE).drop("store_value")
+    return with_defaults(readable(store, "store_value", ROVER_STATE), ROVER_STATE).drop("store_value")
 
 
 def serve_fleet(
@@ -46,8 +46,8 @@ def serve_fleet(
 
 def audit_store(store: DataFrame, active: DataFrame, as_of: Moment) -> DataFrame:
     """A ``verdict`` per stored or expected key: ``served``, or the first reason why it is not."""
-    entry_fault = F.when(~is_live(as_of), "expired").when(~is_readable(), "unreadable").otherwise(shape_fault())
-    entries = with_defaults(decode(store, "store_value", ROVER_STATE), ROVER_STATE).select(
+    entry_fault = F.when(~is_live(as_of), "expired").when(~F.col("is_readable"), "unreadable").otherwise(shape_fault())
+    entries = with_defaults(decode_strictly(store, "store_value", ROVER_STATE), ROVER_STATE).select(
         "store_key", F.coalesce(entry_fault, F.lit("served")).alias("finding")
     )
     verdict = (

@@ -13,7 +13,7 @@ from fleetwake.plans.readings import LAKE_ARRIVAL, timed_rows
 from fleetwake.schemas import ARRIVAL, CLEAN_EVENT, ROVER_STATE, STORE_SCHEMA, columns, ddl
 from fleetwake.sources.files import publishing
 from fleetwake.sources.messages import rover_reports
-from fleetwake.sources.payloads import decode, encode, is_readable, with_defaults
+from fleetwake.sources.payloads import decode_strictly, encode, with_defaults
 from fleetwake.sources.tables import lake_table, read_table, table_path, table_to_parse
 from fleetwake.workspace import fresh_folder
 
@@ -90,9 +90,10 @@ def write_merged_store(store: DataFrame, active: DataFrame, clean_messages: Data
 
 def _with_stored_state(store: DataFrame) -> DataFrame:
     """Add the main fields of each entry; they are null unless it is readable and has a real time."""
-    usable = is_readable() & after_epoch("last_seen_utc")
+    usable = F.col("is_readable") & after_epoch("last_seen_utc")
     fields = [F.when(usable, F.col(name)).alias(name) for name in ("last_seen_utc", "last_event_id", "battery_percent")]
-    return with_defaults(decode(store, "store_value", ROVER_STATE), ROVER_STATE).select(*store.columns, *fields)
+    entries = with_defaults(decode_strictly(store, "store_value", ROVER_STATE), ROVER_STATE)
+    return entries.select(*store.columns, *fields)
 
 
 def states_as_known_at(lake: DataFrame, as_of: Moment) -> DataFrame:

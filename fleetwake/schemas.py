@@ -81,6 +81,11 @@ def columns(payload: Payload) -> list[str]:
     return [field.column for field in payload]
 
 
+def only(payload: Payload, *names: str) -> Payload:
+    """The part of a payload that fills the named columns."""
+    return tuple(field for field in payload if field.column in names)
+
+
 def ddl(payload: Payload) -> str:
     """The payload's columns as a DDL schema."""
     return ", ".join(f"{field.column} {field.sql_type}" for field in payload)

@@ -5,19 +5,19 @@ from pyspark.sql import functions as F
 
 from fleetwake.functions.rules import alert_id, alert_type
 from fleetwake.functions.times import after_epoch, utc_date
-from fleetwake.schemas import ALERT, ARRIVAL, CLEAN_EVENT, LAKE_COLUMNS, RAW_EVENT, Payload
-from fleetwake.sources.payloads import decode, decode_strictly, encode
+from fleetwake.schemas import ALERT, ARRIVAL, CLEAN_EVENT, LAKE_COLUMNS, RAW_EVENT, Payload, only
+from fleetwake.sources.payloads import decode_leniently, decode_trusted, encode, readable
 
 
-def raw_events(messages: DataFrame) -> DataFrame:
-    """The raw messages that ingest accepts, decoded: JSON objects that have an event id."""
-    decoded = decode(messages, "msg_value", RAW_EVENT)
-    return decoded.where("event_id IS NOT NULL").drop("is_object", "is_mistyped")
+def raw_events(messages: DataFrame, *needed: str) -> DataFrame:
+    """The raw messages that ingest accepts, JSON objects with an event id, with all or the ``needed`` columns."""
+    payload = only(RAW_EVENT, "event_id", *needed) if needed else RAW_EVENT
+    return decode_leniently(messages, "msg_value", payload).where("event_id IS NOT NULL").drop("is_object")
 
 
 def clean_events(messages: DataFrame) -> DataFrame:
     """The readable messages of the clean topic, decoded; absent fields are null."""
-    return decode_strictly(messages, "msg_value", CLEAN_EVENT)
+    return readable(messages, "msg_value", CLEAN_EVENT)
 
 
 def rover_reports(messages: DataFrame) -> DataFrame:
@@ -27,7 +27,7 @@ def rover_reports(messages: DataFrame) -> DataFrame:
 
 def published_alerts(messages: DataFrame) -> DataFrame:
     """The readable messages of the alert topic, decoded; absent fields are null."""
-    return decode_strictly(messages, "msg_value", ALERT)
+    return readable(messages, "msg_value", ALERT)
 
 
 def raised_alerts(events: DataFrame) -> DataFrame:
@@ -57,6 +57,6 @@ def to_records(rows: DataFrame, payload: Payload) -> DataFrame:
 
 
 def from_records(records: DataFrame, payload: Payload) -> DataFrame:
-    """Published records decoded again, with their key as the text column ``record_key``."""
+    """Records from :func:`to_records` decoded again, with their key as the text column ``record_key``."""
     keyed = records.withColumn("record_key", F.expr("CAST(msg_key AS string)"))
-    return decode(keyed, "msg_value", payload)
+    return decode_trusted(keyed, "msg_value", payload)

@@ -36,66 +36,68 @@ def whole_value(parsed: str) -> Column:
     return F.expr(f"IF(size({parsed}.items) = 2, {parsed}.items[0], NULL)")
 
 
-def _struct_type(types: dict[str, str]) -> str:
-    return "struct<" + ", ".join(f"{name}: {sql_type}" for name, sql_type in types.items()) + ">"
+def decode_leniently(frame: DataFrame, source: str, payload: Payload) -> DataFrame:
+    """Add one column per payload field, null where absent or mistyped, and ``is_object``.
 
+    ``source`` names a text or binary column. Field names are case-sensitive, the last of a
+    repeated name wins, a number in a text field becomes text, and unknown fields are ignored.
+    """
+    # The parser keeps an earlier occurrence of a name if the last one is mistyped, so the few
+    # faulty messages are read once more, as text, to see which occurrence came last.
+    texts = F.from_json(F.col(source).cast("string"), ", ".join(f"{field.json_name} string" for field in payload))
+    checked = {
+        column: F.expr(f"IF(_fault IS NULL OR try_cast(_fault.{name} AS {sql_type}) = {column}, {column}, NULL)")
+        for name, column, sql_type in payload
+        if sql_type in _SCALAR_TYPES
+    }
+    return _with_fields(frame, source, payload, texts).withColumns(checked).drop("_fault")
 
-def _field_sql(field: Field) -> str:
-    typed, last_text = f"_object.{field.json_name}", f"_texts.{field.json_name}"
-    if field.sql_type == "timestamp":
-        return f"_{field.column}"
-    if field.sql_type in _SCALAR_TYPES:
-        return f"IF(_texts IS NULL OR try_cast({last_text} AS {field.sql_type}) = {typed}, {typed}, NULL)"
-    return typed
 
+def decode_strictly(frame: DataFrame, source: str, payload: Payload) -> DataFrame:
+    """Add one column per payload field, ``is_object``, and ``is_readable``: no field is mistyped.
 
-def _mistyped_sql(source: str, payload: Payload) -> str:
-    """Numbers, flags and times cannot be null: if one is named yet has no value, it is mistyped."""
-    names = f"json_object_keys(CAST({source} AS string))"
-    valueless = [
-        f"({_field_sql(field)} IS NULL AND array_contains({names}, '{field.json_name}'))"
-        for field in payload
-        if field.sql_type in (*_SCALAR_TYPES, "timestamp")
-    ]
-    return f"_object IS NOT NULL AND ({' OR '.join(['_parsed.faulty IS NOT NULL', *valueless])})"
+    Numbers, flags and times cannot be null, so one that is named yet has no value is mistyped.
+    """
+    typed = [field for field in payload if field.sql_type in (*_SCALAR_TYPES, "timestamp")]
+    is_complete = " AND ".join(f"{field.column} IS NOT NULL" for field in typed)
+    valueless = ", ".join(f"IF({field.column} IS NULL, '{field.json_name}', NULL)" for field in typed)
+    is_named = f"arrays_overlap(json_object_keys(CAST({source} AS string)), array({valueless}))"
+    is_readable = f"IF(is_object AND _fault IS NULL, {is_complete} OR {is_named} IS NOT TRUE, false)"
+    return _with_fields(frame, source, payload, F.lit(True)).withColumn("is_readable", F.expr(is_readable)).drop("_fault")
 
 
-def decode(frame: DataFrame, source: str, payload: Payload) -> DataFrame:
-    """Add one column per payload field, plus ``is_object`` and ``is_mistyped``; drop no row.
+def readable(frame: DataFrame, source: str, payload: Payload) -> DataFrame:
+    """Decode strictly, and skip the rows that are not JSON objects or that hold a mistyped field."""
+    return decode_strictly(frame, source, payload).where("is_readable").drop("is_object", "is_readable")
 
-    ``source`` names a text or binary column. Field names are case-sensitive, the last of a
-    repeated name wins, a number in a text field becomes text, and unknown fields are ignored.
-    """
-    text = F.col(source).cast("string")
-    wire_types = {f.json_name: "string" if f.sql_type == "timestamp" else f.sql_type for f in payload}
-    # The parser keeps an earlier occurrence of a name if the last one is mistyped, so the few
-    # faulty messages are read once more, as text, to see which occurrence came last.
-    as_texts = F.from_json(text, _struct_type(dict.fromkeys(wire_types, "string")))
-    parsed = (
-        frame.withColumn("_parsed", evaluated_once(parse_whole(text, _struct_type(wire_types))))
-        .withColumn("_texts", evaluated_once(F.when(F.isnotnull("_parsed.faulty"), as_texts)))
+
+def decode_trusted(frame: DataFrame, source: str, payload: Payload) -> DataFrame:
+    """Add one column per field of text that :func:`encode` wrote, without the cost of checking it."""
+    parsed = frame.withColumn("_object", F.from_json(F.col(source).cast("string"), _wire_type(payload)))
+    return parsed.select(*frame.columns, *map(_field_value, payload))
+
+
+def _with_fields(frame: DataFrame, source: str, payload: Payload, fault: Column) -> DataFrame:
+    """Add the fields, ``is_object``, and ``_fault``, which is null unless part of the text did not fit."""
+    parsed = parse_whole(F.col(source).cast("string"), _wire_type(payload))
+    fields = F.struct(*map(_field_value, payload), F.expr("_object IS NOT NULL AS is_object"), "_fault")
+    return (
+        frame.withColumns({"_parsed": parsed, "_fault": F.when(parsed["faulty"].isNotNull(), fault)})
         .withColumn("_object", whole_value("_parsed"))
-    )
-    for field in payload:
-        if field.sql_type == "timestamp":
-            time = evaluated_once(parse_iso(f"_object.{field.json_name}"))
-            parsed = parsed.withColumn(_field_sql(field), time)
-    return parsed.selectExpr(
-        *frame.columns,
-        *(f"{_field_sql(field)} AS {field.column}" for field in payload),
-        "_object IS NOT NULL AS is_object",
-        f"{_mistyped_sql(source, payload)} AS is_mistyped",
+        .withColumn("_fields", evaluated_once(fields))
+        .selectExpr(*frame.columns, "_fields.*")
     )
 
 
-def is_readable() -> Column:
-    """Whether a row from :func:`decode` passes the strict reading."""
-    return F.expr("is_object AND NOT is_mistyped")
+def _wire_type(payload: Payload) -> str:
+    fields = (f"{name}: {'string' if sql_type == 'timestamp' else sql_type}" for name, _, sql_type in payload)
+    return f"struct<{', '.join(fields)}>"
 
 
-def decode_strictly(frame: DataFrame, source: str, payload: Payload) -> DataFrame:
-    """Decode, and skip the rows that are not JSON objects or that hold a mistyped field."""
-    return decode(frame, source, payload).where(is_readable()).drop("is_object", "is_mistyped")
+def _field_value(field: Field) -> Column:
+    if field.sql_type == "timestamp":
+        return parse_iso(f"_object.{field.json_name}").alias(field.column)
+    return F.expr(f"_object.{field.json_name} AS {field.column}")
 
 
 def with_defaults(frame: DataFrame, payload: Payload) -> DataFrame:

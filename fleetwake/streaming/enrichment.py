@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from fleetwake.functions.common import bundle
 from fleetwake.functions.times import HOUR, MINUTE, micros
 from fleetwake.operators.as_of import match_as_of
-from fleetwake.schemas import ARRIVAL, ARRIVAL_SCHEMA, CLEAN_EVENT, columns, ddl
+from fleetwake.schemas import ARRIVAL, ARRIVAL_SCHEMA, CLEAN_EVENT, columns, ddl, only
 from fleetwake.sources.batch_table import BatchTable
 from fleetwake.sources.messages import clean_events, published_alerts
 from fleetwake.sources.tables import stream_table
@@ -23,11 +23,7 @@ MATCH_SECONDS = 5 * MINUTE
 # How far one topic may be read behind the other before matches are missed.
 TOPIC_LAG_SECONDS = HOUR
 
-_DETAILS = tuple(
-    field
-    for field in CLEAN_EVENT
-    if field.column in ("heading_degrees", "speed_meters_per_second", "is_alive", "sequence_no")
-)
+_DETAILS = only(CLEAN_EVENT, "heading_degrees", "speed_meters_per_second", "is_alive", "sequence_no")
 _MATCHES_SCHEMA = (
     f"partition_id bigint, msg_offset bigint, alert_id string, match struct<{ARRIVAL_SCHEMA}, {ddl(_DETAILS)}>"
 )

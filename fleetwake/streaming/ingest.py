@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwake.operators.unions import labelled_union
-from fleetwake.schemas import ALERT, CLEAN_EVENT, columns
+from fleetwake.schemas import ALERT, CLEAN_EVENT, columns, only
 from fleetwake.sources.lake import lake_stream_writer, read_lake
 from fleetwake.sources.messages import from_records, lake_rows, raised_alerts, raw_events, to_records
 from fleetwake.sources.tables import stream_table, topic_table
@@ -63,7 +63,7 @@ def ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole ingest job, and count what each of its three sinks holds per rover."""
     with StreamJob.once(spark, "ingest") as job:
         clean, alerts = start_ingest_to_folders(job, topic_table(data_dir, "raw_topic"))
-    ids = tuple(field for field in CLEAN_EVENT if field.column in ("event_id", "rover_id"))
+    ids = only(CLEAN_EVENT, "event_id", "rover_id")
     sinks = {
         "clean": from_records(clean.read(spark), ids),
         "lake": read_lake(spark, job.path("lake")),

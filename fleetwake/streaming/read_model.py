@@ -15,7 +15,7 @@ from fleetwake.plans.serving.state import latest_states
 from fleetwake.schemas import ACTIVE_SET_SCHEMA, ALERT, ARRIVAL, ARRIVAL_SCHEMA, ROVER_STATE, STORE_SCHEMA, columns, ddl
 from fleetwake.sources.batch_table import BatchTable, UpsertTable
 from fleetwake.sources.messages import published_alerts, raw_events, rover_reports
-from fleetwake.sources.payloads import decode, encode, is_readable, with_defaults
+from fleetwake.sources.payloads import decode_strictly, encode, with_defaults
 from fleetwake.sources.tables import RAW_TOPIC_END, STORE_DUMP_TIME, read_table, stream_table, topic_table
 from fleetwake.sources.topics import ALERT_TOPIC, CLEAN_TOPIC, FolderTopic, Topic
 from fleetwake.streaming.clock import arrived_by, newest_arrival
@@ -91,12 +91,13 @@ class AlertsById:
 
     def report(self, as_of: Moment) -> DataFrame:
         """Per key: where it came from, how often it was written, its main fields and whether it is live."""
-        entries = with_defaults(decode(self.table.read(), "store_value", ALERT), ALERT)
+        entries = with_defaults(decode_strictly(self.table.read(), "store_value", ALERT), ALERT)
+        shown = ("rover_id", "event_time", "battery_percent")
         return entries.select(
             "store_key",
             F.expr("CASE WHEN writes = 0 THEN 'stored' WHEN was_stored THEN 'replaced' ELSE 'inserted' END AS origin"),
             "writes",
-            *(F.when(is_readable(), F.col(name)).alias(name) for name in ("rover_id", "event_time", "battery_percent")),
+            *(F.expr(f"IF(is_readable, {name}, NULL) AS {name}") for name in shown),
             "expires_at",
             is_live(as_of).alias("is_live"),
         )
@@ -118,7 +119,7 @@ class ReadModel(NamedTuple):
     def keys(self) -> DataFrame:
         """Each key of the model, with its number of ``entries`` and the event behind its newest one."""
         states = self.fleet.states.read().select(rover_key(), F.expr("1L AS entries"), F.expr("last_event_id AS event_id"))
-        alerts = decode(self.alerts_by_id.table.read(), "store_value", ALERT).selectExpr(
+        alerts = decode_strictly(self.alerts_by_id.table.read(), "store_value", ALERT).selectExpr(
             "store_key", "1L AS entries", "event_id"
         )
         active = self.fleet.active.read().selectExpr(

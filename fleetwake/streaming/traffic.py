@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from fleetwake.functions.rules import alert_counts, alert_type
 from fleetwake.functions.times import MINUTE, floor_time
-from fleetwake.schemas import RAW_EVENT
+from fleetwake.schemas import RAW_EVENT, only
 from fleetwake.sources.batch_table import BatchTable, summed_by
-from fleetwake.sources.payloads import decode
+from fleetwake.sources.payloads import decode_leniently
 from fleetwake.sources.tables import stream_table
 from fleetwake.streaming.job import StreamJob
 
@@ -21,8 +21,9 @@ _COUNTERS_PER_CHATTY_KEY = 40
 
 def count_traffic(raw_messages: DataFrame) -> DataFrame:
     """Messages, bytes, rejects, unreadable times and alerts, per partition and minute of arrival."""
+    counted = only(RAW_EVENT, "event_id", "event_time", "air_quality_index", "battery_percent")
     return (
-        decode(raw_messages, "msg_value", RAW_EVENT)
+        decode_leniently(raw_messages, "msg_value", counted)
         .groupBy("partition_id", floor_time("msg_time", MINUTE).alias("minute_start"))
         .agg(
             F.expr("count(*) AS messages"),
