@@ -15,10 +15,11 @@ _SHARED_STEPS = _PACKAGE / "sources" / "sql"
 def all_definitions() -> dict[str, str]:
     """Each job's name with one self-contained SQL statement."""
     paths = sorted(path for path in _PACKAGE.rglob("*.sql") if path.parent != _SHARED_STEPS)
-    return {path.stem: _self_contained(path.read_text()) for path in paths}
+    return {path.stem: self_contained(path.read_text()) for path in paths}
 
 
-def _self_contained(sql: str) -> str:
+def self_contained(sql: str) -> str:
+    """``sql`` preceded by the shared steps that it uses."""
     steps = ",\n".join(f"{name} AS (\n{body})" for name, body in _steps_used_by(sql).items())
     return f"WITH {steps}\nSELECT * FROM (\n{sql})" if steps else sql
 

@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 from fleetwake.functions.common import bundle
 from fleetwake.functions.times import micros
 from fleetwake.operators.as_of import match_as_of
-from fleetwake.schemas import ARRIVAL
-from fleetwake.sources.messages import clean_events, published_alerts, raised_alerts
+from fleetwake.operators.winners import least_per_key
+from fleetwake.schemas import ALERT, ARRIVAL, columns
+from fleetwake.sources.messages import clean_events, from_records, published_alerts, raised_alerts, to_records
 from fleetwake.sources.tables import table_to_parse
-from fleetwake.workspace import checkpointed
+from fleetwake.sources.topics import FolderTopic, Topic
+from fleetwake.workspace import checkpointed, fresh_folder
 
 PRIOR_READING_SECONDS = 300
 
@@ -33,6 +35,13 @@ def reconcile(alert_messages: DataFrame, clean_messages: DataFrame) -> DataFrame
     )
 
 
+def publish_missing(alert_messages: DataFrame, clean_messages: DataFrame, topic: Topic) -> None:
+    """Publish, once each, the alerts that clean events call for and that the alert topic lacks."""
+    sent = published_alerts(alert_messages).select("alert_id").distinct()
+    due = raised_alerts(clean_events(clean_messages)).selectExpr(*columns(ALERT), *ARRIVAL)
+    topic.publish(to_records(least_per_key(due, ["alert_id"], *ARRIVAL).join(sent, "alert_id", "left_anti"), ALERT))
+
+
 def attach_prior_reading(
     alert_messages: DataFrame, clean_messages: DataFrame, within_seconds: float = PRIOR_READING_SECONDS
 ) -> DataFrame:
@@ -64,6 +73,13 @@ def alert_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile(*_both_topics(spark, data_dir))
 
 
+def missing_alert_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the alerts that were lost, rebuilt from their clean events, and read them back."""
+    topic = FolderTopic(fresh_folder(spark, "repaired-alerts"))
+    publish_missing(*_both_topics(spark, data_dir), topic)
+    return from_records(topic.read(spark), ALERT).selectExpr("record_key", *columns(ALERT))
+
+
 def alert_prior_reading(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each alert with the reading before it, to tell sudden onsets from lasting conditions."""
     return attach_prior_reading(*_both_topics(spark, data_dir))

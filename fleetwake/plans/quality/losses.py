@@ -5,10 +5,11 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fleetwake.functions.geo import map_cell
 from fleetwake.operators.ordered import with_previous
 from fleetwake.operators.timeline import Timeline
 from fleetwake.operators.unions import labelled_union
-from fleetwake.plans.readings import readings, with_step
+from fleetwake.plans.readings import positions, readings, with_step
 from fleetwake.sources.tables import lake_table, read_table
 
 
@@ -56,6 +57,31 @@ def audit_sequences(lake: DataFrame) -> DataFrame:
     )
 
 
+def find_dead_spots(lake: DataFrame) -> DataFrame:
+    """The map cells where reports get lost. A loss counts where its rover was last heard before it."""
+    series = positions(lake.where("sequence_no IS NOT NULL"), "sequence_no")
+    skipped = "greatest(CAST(sequence_no AS bigint) - previous.sequence_no - 1, 0) AS skipped"
+    return (
+        with_step(series, "latitude", "longitude", "sequence_no")
+        .where("previous IS NOT NULL")
+        .selectExpr("rover_id", "previous.latitude", "previous.longitude", skipped)
+        .groupBy(*map_cell())
+        .agg(
+            F.expr("count(*) AS steps"),
+            F.expr("count_if(skipped > 0) AS dropouts"),
+            F.expr("sum(skipped) AS missing_reports"),
+            F.expr("count(DISTINCT IF(skipped > 0, rover_id, NULL)) AS rovers_affected"),
+        )
+        .where("dropouts > 0")
+        .withColumn("loss_rate", F.expr("missing_reports / (missing_reports + steps)"))
+    )
+
+
+def signal_dead_spots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where on the map reports get lost, to tell poor radio coverage from faulty rovers."""
+    return find_dead_spots(lake_table(spark, data_dir))
+
+
 def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lost offsets, time reversals and uneven load in the partitions of the three topics."""
     names = ("raw_topic", "clean_topic", "alert_topic")

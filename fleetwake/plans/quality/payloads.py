@@ -93,7 +93,7 @@ def raw_reject_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def consumer_skip_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean and alert messages that the read model skips or fills with defaults, by partition."""
     payloads = {"clean_topic": CLEAN_EVENT, "alert_topic": ALERT}
-    counts = {name: count_outcomes(table_to_parse(spark, data_dir, name), payload) for name, payload in payloads.items()}
+    counts = {name: count_outcomes(table_to_parse(spark, data_dir, name), payloads[name]) for name in payloads}
     return labelled_union("source", counts)
 
 

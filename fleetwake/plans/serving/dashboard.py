@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwake.functions.air import aqi_band, aqi_hue
+from fleetwake.functions.common import bundle
 from fleetwake.functions.display import age_label, battery_text, map_position, nearest_whole, status_class
 from fleetwake.functions.rules import STATUSES
 from fleetwake.operators.nearest import with_nearest
@@ -15,6 +16,7 @@ from fleetwake.workspace import broadcast_if_small, checkpointed
 
 TRACE_DOTS = 900
 RESCUE_RANGE_METERS = 2000.0
+SHOWN_FIELDS = ("lat", "lon", "heading_degrees", "battery_percent", "air_quality_index", "last_seen_utc", "status")
 
 
 def status_counts() -> list[Column]:
@@ -67,17 +69,38 @@ def diff_snapshots(polls: DataFrame) -> DataFrame:
 
     Each sighting votes for its own poll and against the next; the votes cancel where nothing changed.
     """
+    return (
+        _in_own_and_next_poll(polls)
+        .groupBy("poll_time", "rover_id")
+        .agg(F.expr("sum(IF(is_current, 1, -1)) AS balance"))
+        .where("balance != 0")
+        .selectExpr("poll_time", "rover_id", "IF(balance > 0, 'added', 'removed') AS change")
+    )
+
+
+def push_updates(polls: DataFrame) -> DataFrame:
+    """The rovers ``added``, ``removed`` or visibly ``updated`` in each poll, with what is to be shown now."""
+    shown = bundle(*SHOWN_FIELDS)
+    change = "CASE WHEN before IS NULL THEN 'added' WHEN now IS NULL THEN 'removed' ELSE 'updated' END AS change"
+    return (
+        _in_own_and_next_poll(polls.select("poll_time", "rover_id", shown.alias("shown")))
+        .groupBy("poll_time", "rover_id")
+        .agg(F.expr("max(IF(is_current, shown, NULL)) AS now"), F.expr("max(IF(is_current, NULL, shown)) AS before"))
+        .where("now IS DISTINCT FROM before")
+        .selectExpr("poll_time", "rover_id", change, "now.*")
+    )
+
+
+def _in_own_and_next_poll(polls: DataFrame) -> DataFrame:
+    """Each row once where it ``is_current``, and once more under the time of the next poll, if any."""
     times = checkpointed(polls.select("poll_time").distinct().withColumn("countdown", -F.unix_micros("poll_time")))
     backward = Timeline.of(times, [], ["countdown"])
     calendar = with_previous(times, backward, "poll_time").selectExpr("poll_time", "previous.poll_time AS next_poll")
+    twice = "stack(2, poll_time, true, next_poll, false) AS (poll_time, is_current)"
     return (
         polls.join(broadcast_if_small(calendar), "poll_time")
-        .selectExpr("rover_id", "stack(2, poll_time, 1, next_poll, -1) AS (voted_poll, vote)")
-        .where("voted_poll IS NOT NULL")
-        .groupBy("voted_poll", "rover_id")
-        .agg(F.expr("sum(vote) AS balance"))
-        .where("balance != 0")
-        .selectExpr("voted_poll AS poll_time", "rover_id", "IF(balance > 0, 'added', 'removed') AS change")
+        .selectExpr(twice, "* EXCEPT (poll_time, next_poll)")
+        .where("poll_time IS NOT NULL")
     )
 
 
@@ -123,6 +146,11 @@ def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return diff_snapshots(_polls(spark, data_dir))
 
 
+def dashboard_push_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The changes that would keep a dashboard current if they were pushed to it in place of whole polls."""
+    return push_updates(_polls(spark, data_dir))
+
+
 def nearest_healthy_rover(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nearest healthy rover that could reach each dead or stale one."""
     return find_helpers(_polls(spark, data_dir))

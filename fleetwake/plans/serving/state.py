@@ -25,7 +25,11 @@ def latest_states(reports: DataFrame, arrival: Sequence[str] = ARRIVAL) -> DataF
     stream this is a keyed aggregation whose updates are the changes of state.
     """
     narrow = reports.selectExpr(*dict.fromkeys([*columns(CLEAN_EVENT), *arrival]))
-    newest = newest_per_key(narrow, ["rover_id"], "event_time", arrival)
+    return as_states(newest_per_key(narrow, ["rover_id"], "event_time", arrival), *arrival)
+
+
+def as_states(reports: DataFrame, *kept: str) -> DataFrame:
+    """Each report as the state that it puts its rover in, followed by the ``kept`` columns."""
     derived = {
         "lat": F.col("latitude"),
         "lon": F.col("longitude"),
@@ -35,7 +39,7 @@ def latest_states(reports: DataFrame, arrival: Sequence[str] = ARRIVAL) -> DataF
         "processed_sequence": F.col("sequence_no"),
         "last_event_id": F.col("event_id"),
     }
-    return with_defaults(newest, CLEAN_EVENT).withColumns(derived).selectExpr(*columns(ROVER_STATE), *arrival)
+    return with_defaults(reports, CLEAN_EVENT).withColumns(derived).selectExpr(*columns(ROVER_STATE), *kept)
 
 
 def merge_states(

@@ -62,8 +62,8 @@ def decode_strictly(frame: DataFrame, source: str, payload: Payload) -> DataFram
     is_complete = " AND ".join(f"{field.column} IS NOT NULL" for field in typed)
     valueless = ", ".join(f"IF({field.column} IS NULL, '{field.json_name}', NULL)" for field in typed)
     is_named = f"arrays_overlap(json_object_keys(CAST({source} AS string)), array({valueless}))"
-    is_readable = f"IF(is_object AND _fault IS NULL, {is_complete} OR {is_named} IS NOT TRUE, false)"
-    return _with_fields(frame, source, payload, F.lit(True)).withColumn("is_readable", F.expr(is_readable)).drop("_fault")
+    is_readable = F.expr(f"IF(is_object AND _fault IS NULL, {is_complete} OR {is_named} IS NOT TRUE, false)")
+    return _with_fields(frame, source, payload, F.lit(True)).withColumn("is_readable", is_readable).drop("_fault")
 
 
 def readable(frame: DataFrame, source: str, payload: Payload) -> DataFrame:

@@ -112,9 +112,10 @@ class KafkaTopic:
 
 Topic = FolderTopic | KafkaTopic
 
-RAW_TOPIC = KafkaTopic("fleet.raw")
-CLEAN_TOPIC = KafkaTopic("fleet.clean")
-ALERT_TOPIC = KafkaTopic("fleet.alerts")
+# The topics that the fleet's producers and consumers use.
+RAW_TOPIC = KafkaTopic("rover.telemetry.raw")
+CLEAN_TOPIC = KafkaTopic("rover.telemetry.clean")
+ALERT_TOPIC = KafkaTopic("rover.alerts")
 
 
 def from_kafka(rows: DataFrame) -> DataFrame:

@@ -2,5 +2,6 @@
 
 Each job is a function that starts its queries on a :class:`~fleetwake.streaming.job.StreamJob` and
 returns the tables that they maintain. Beside it stands a function of ``(spark, data_dir)`` that runs
-it over the archived topics of a data folder to their end and returns the result.
+it over the archived topics of a data folder to their end and returns the result. Given the ``home``
+of an earlier run, it reads only the files that are new since then.
 """

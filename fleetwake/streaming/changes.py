@@ -11,8 +11,8 @@ from fleetwake.schemas import ARRIVAL
 from fleetwake.sources.batch_table import BatchTable
 from fleetwake.sources.messages import rover_reports
 from fleetwake.sources.tables import stream_table
-from fleetwake.streaming.job import StreamJob
 from fleetwake.streaming.arrivals import for_each_accepted, latest_report_table
+from fleetwake.streaming.job import StreamJob
 
 _EVENT = "rover_id string, event_time timestamp, event_id string"
 STATUS_CHANGE_SCHEMA = f"{_EVENT}, old_status string, new_status string, changed_at timestamp"
@@ -60,15 +60,15 @@ def flag_impossible_jumps(job: StreamJob, clean_messages: DataFrame) -> BatchTab
     return jumps
 
 
-def status_change_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def status_change_stream(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """A change feed of rover status, so that a dashboard can be told instead of polling."""
-    with StreamJob.once(spark, "status-changes") as job:
+    with StreamJob.once(spark, "status-changes", home) as job:
         changes = feed_status_changes(job, stream_table(spark, data_dir, "clean_topic"))
     return changes.read()
 
 
-def impossible_jump_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def impossible_jump_stream(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """The live events whose position does not follow from the previous one, speed and heading."""
-    with StreamJob.once(spark, "live-jumps") as job:
+    with StreamJob.once(spark, "live-jumps", home) as job:
         jumps = flag_impossible_jumps(job, stream_table(spark, data_dir, "clean_topic"))
     return jumps.read()

@@ -11,8 +11,8 @@ from fleetwake.schemas import ARRIVAL
 from fleetwake.sources.batch_table import BatchTable
 from fleetwake.sources.messages import published_alerts
 from fleetwake.sources.tables import stream_table
-from fleetwake.streaming.job import StreamJob
 from fleetwake.streaming.arrivals import arrival_timeline, for_each_settled_batch, with_carried
+from fleetwake.streaming.job import StreamJob
 from fleetwake.workspace import cached
 
 COOLDOWN_SECONDS = MINUTE
@@ -64,8 +64,10 @@ def _periods(instants: DataFrame, timeline: Timeline) -> DataFrame:
     )
 
 
-def alert_cooldown_stream(spark: SparkSession, data_dir: str, cooldown_seconds: float = COOLDOWN_SECONDS) -> DataFrame:
+def alert_cooldown_stream(
+    spark: SparkSession, data_dir: str, cooldown_seconds: float = COOLDOWN_SECONDS, home: str | None = None
+) -> DataFrame:
     """At most one notice a minute for each rover and alert type."""
-    with StreamJob.once(spark, "cooldown") as job:
+    with StreamJob.once(spark, "cooldown", home) as job:
         notices = send_notices(job, stream_table(spark, data_dir, "alert_topic"), cooldown_seconds)
     return notices.read()

@@ -31,7 +31,8 @@ def deduplicate_events(job: StreamJob, raw_messages: DataFrame) -> Deduplicated:
     Only timely messages can be judged, so an event is remembered only for as long as a timely
     repeat of it could still come. Messages without a time, or far from it, go to a side output.
     """
-    result = Deduplicated(job.table("events", f"{ddl(RAW_EVENT)}, {ARRIVAL_SCHEMA}"), FolderTopic(job.path("set_aside")))
+    schema = f"{ddl(RAW_EVENT)}, {ARRIVAL_SCHEMA}"
+    result = Deduplicated(job.table("events", schema), FolderTopic(job.path("set_aside")))
     events = raw_events(raw_messages)
     details = bundle(*ARRIVAL, *(name for name in columns(RAW_EVENT) if name not in EVENT_KEY))
     firsts = first_sightings(timely_events(events), EVENT_KEY, F.min(details).alias("first"))
@@ -40,8 +41,8 @@ def deduplicate_events(job: StreamJob, raw_messages: DataFrame) -> Deduplicated:
     return result
 
 
-def event_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_dedup_stream(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """The raw events without redeliveries, by event id and event time, within a bounded lateness."""
-    with StreamJob.once(spark, "dedup") as job:
+    with StreamJob.once(spark, "dedup", home) as job:
         result = deduplicate_events(job, stream_table(spark, data_dir, "raw_topic"))
     return result.events.read().select("event_id", "event_time", "rover_id", "air_quality_index", "battery_percent")

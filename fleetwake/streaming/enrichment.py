@@ -77,12 +77,12 @@ def _earliest_matches(matches: DataFrame) -> DataFrame:
 def enriched_alerts(matches: BatchTable) -> DataFrame:
     """One row per alert message, with its event's details if it ``is_matched``."""
     details = (f"match.{name}" for name in columns(_DETAILS))
-    return matches.read().selectExpr("partition_id", "msg_offset", "alert_id", "match IS NOT NULL AS is_matched", *details)
+    return matches.read().selectExpr("* EXCEPT (match)", "match IS NOT NULL AS is_matched", *details)
 
 
-def alert_enrichment_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def alert_enrichment_stream(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """The alert stream joined with the clean stream, for the fields that alerts lack."""
-    with StreamJob.once(spark, "enrichment") as job:
+    with StreamJob.once(spark, "enrichment", home) as job:
         alerts, events = (stream_table(spark, data_dir, name) for name in ("alert_topic", "clean_topic"))
         matches = enrich_alerts(job, alerts, events)
     return enriched_alerts(matches)

@@ -9,31 +9,31 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetwake.functions.common import bundle
 from fleetwake.functions.rules import LIFETIME_SECONDS
-from fleetwake.functions.store import is_live
+from fleetwake.functions.store import is_live, rover_key
 from fleetwake.functions.times import Moment, micros, shifted
 from fleetwake.operators.chain import first_greater, follow_chain
 from fleetwake.operators.groups import values
-from fleetwake.operators.timeline import Timeline
 from fleetwake.operators.winners import least_per_key
-from fleetwake.schemas import ARRIVAL
+from fleetwake.plans.serving.fleet_view import serve_fleet
+from fleetwake.plans.serving.state import as_states
+from fleetwake.schemas import ARRIVAL, CLEAN_EVENT, Payload, columns, ddl, only
 from fleetwake.sources.batch_table import UpsertTable
 from fleetwake.sources.messages import rover_reports
 from fleetwake.sources.tables import STORE_DUMP_TIME, stream_table
-from fleetwake.streaming.job import StreamJob
 from fleetwake.streaming.arrivals import CARRIED_FIRST, arrival_timeline, for_each_settled_batch, with_carried
+from fleetwake.streaming.clock import arrived_by
+from fleetwake.streaming.job import StreamJob
 
-EXPIRING_STATE_SCHEMA = (
-    "rover_id string, event_id string, event_time timestamp, msg_time timestamp, expires_at timestamp, "
-    "accepted bigint, rejected bigint, revivals bigint"
-)
+_BOOKKEEPING = "msg_time timestamp, expires_at timestamp, accepted bigint, rejected bigint, revivals bigint"
 
 
 def keep_expiring_state(
-    job: StreamJob, clean_messages: DataFrame, lifetime_seconds: float = LIFETIME_SECONDS
+    job: StreamJob, clean_messages: DataFrame, lifetime_seconds: float = LIFETIME_SECONDS, kept: Payload = CLEAN_EVENT
 ) -> UpsertTable:
-    """Keep each rover's last accepted report, its expiry, and counts of what became of its messages."""
-    states = job.upsert_table("expiring_states", EXPIRING_STATE_SCHEMA, ["rover_id"])
+    """Keep fields of each rover's last accepted report, its expiry, and counts of what became of its messages."""
+    states = job.upsert_table("expiring_states", f"{ddl(kept)}, {_BOOKKEEPING}", ["rover_id"])
 
     def advance(batch: DataFrame, batch_id: int) -> None:
         # Of the copies of a report that arrive at one instant, only the first can be accepted.
@@ -42,19 +42,20 @@ def keep_expiring_state(
         )
         timeline = arrival_timeline(batch, ["rover_id"]).overlapping(micros(lifetime_seconds))
         judged = follow_chain(with_carried(instants, states, ["rover_id"], batch_id), timeline, _first_newer)
-        states.commit(_next_states(judged, lifetime_seconds), batch_id)
+        states.commit(_next_states(judged, kept, lifetime_seconds), batch_id)
 
-    reports = rover_reports(clean_messages).selectExpr("rover_id", "event_id", "event_time", *ARRIVAL)
+    reports = rover_reports(clean_messages).selectExpr(*columns(kept), *ARRIVAL)
     for_each_settled_batch(job, "expiring_states", reports, advance)
     return states
 
 
-def _next_states(judged: DataFrame, lifetime_seconds: float) -> DataFrame:
+def _next_states(judged: DataFrame, kept: Payload, lifetime_seconds: float) -> DataFrame:
+    report = bundle(*CARRIED_FIRST, *(name for name in columns(kept) if name != "rover_id"))
     return (
         judged.withColumn("had_expired", F.col("msg_time") >= shifted("anchor_time", lifetime_seconds))
         .groupBy("rover_id")
         .agg(
-            F.expr(f"max(IF(is_accepted, struct({', '.join(CARRIED_FIRST)}, event_time, event_id), NULL)) AS last"),
+            F.max(F.when(F.col("is_accepted"), report)).alias("last"),
             F.expr("sum(IF(is_new, CAST(is_accepted AS bigint), accepted)) AS accepted"),
             F.expr("sum(IF(is_new, copies - CAST(is_accepted AS bigint), rejected)) AS rejected"),
             F.expr("sum(IF(is_new, IF(had_expired, 1, 0), revivals)) AS revivals"),
@@ -82,9 +83,24 @@ def expiry_report(states: DataFrame, as_of: Moment) -> DataFrame:
 
 
 def fleet_state_expiry_stream(
-    spark: SparkSession, data_dir: str, lifetime_seconds: float = LIFETIME_SECONDS, as_of: Moment = STORE_DUMP_TIME
+    spark: SparkSession,
+    data_dir: str,
+    lifetime_seconds: float = LIFETIME_SECONDS,
+    as_of: Moment = STORE_DUMP_TIME,
+    home: str | None = None,
 ) -> DataFrame:
     """Latest rover state with a lifetime that only accepted events renew, so silent rovers drop out."""
-    with StreamJob.once(spark, "expiring-state") as job:
-        states = keep_expiring_state(job, stream_table(spark, data_dir, "clean_topic"), lifetime_seconds)
+    kept = only(CLEAN_EVENT, "event_id", "rover_id", "event_time")
+    with StreamJob.once(spark, "expiring-state", home) as job:
+        states = keep_expiring_state(job, stream_table(spark, data_dir, "clean_topic"), lifetime_seconds, kept)
     return expiry_report(states.read(), as_of)
+
+
+def expiring_fleet_view_stream(
+    spark: SparkSession, data_dir: str, as_of: Moment = STORE_DUMP_TIME, home: str | None = None
+) -> DataFrame:
+    """The fleet view from states that really expire, so one report from the future cannot hide a rover for good."""
+    with StreamJob.once(spark, "expiring-view", home) as job:
+        kept = keep_expiring_state(job, arrived_by(stream_table(spark, data_dir, "clean_topic"), as_of))
+    states = as_states(kept.read(), "expires_at")
+    return serve_fleet(states.select("*", rover_key()), states.select("rover_id"), as_of)

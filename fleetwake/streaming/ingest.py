@@ -59,9 +59,9 @@ def start_ingest_to_folders(job: StreamJob, source: Topic) -> tuple[FolderTopic,
     return clean, alerts
 
 
-def ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_stream(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Run the whole ingest job, and count what each of its three sinks holds per rover."""
-    with StreamJob.once(spark, "ingest") as job:
+    with StreamJob.once(spark, "ingest", home) as job:
         clean, alerts = start_ingest_to_folders(job, topic_table(data_dir, "raw_topic"))
     ids = only(CLEAN_EVENT, "event_id", "rover_id")
     sinks = {
@@ -76,9 +76,9 @@ def ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def clean_events_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_events_stream(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Normalise raw telemetry into clean JSON records, and read them back."""
-    with StreamJob.once(spark, "clean-events") as job:
+    with StreamJob.once(spark, "clean-events", home) as job:
         topic = FolderTopic(job.path("clean"))
         publish_clean_events(job, raw_events(stream_table(spark, data_dir, "raw_topic")), topic)
     return from_records(topic.read(spark), CLEAN_EVENT).selectExpr(
@@ -86,16 +86,16 @@ def clean_events_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def lake_export_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def lake_export_stream(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Append raw telemetry to a lake partitioned by event date, and return that lake."""
-    with StreamJob.once(spark, "lake-export") as job:
+    with StreamJob.once(spark, "lake-export", home) as job:
         export_to_lake(job, raw_events(stream_table(spark, data_dir, "raw_topic")), job.path("lake"))
     return read_lake(spark, job.path("lake"))
 
 
-def alert_events_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def alert_events_stream(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Raise pollution and low-battery alerts as JSON records, and read them back."""
-    with StreamJob.once(spark, "alert-events") as job:
+    with StreamJob.once(spark, "alert-events", home) as job:
         topic = FolderTopic(job.path("alerts"))
         publish_alerts(job, raw_events(stream_table(spark, data_dir, "raw_topic")), topic)
     return from_records(topic.read(spark), ALERT).selectExpr("record_key", *columns(ALERT))

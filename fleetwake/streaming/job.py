@@ -59,9 +59,9 @@ class StreamJob:
         self.queries: dict[str, StreamingQuery] = {}
 
     @classmethod
-    def once(cls, spark: SparkSession, label: str) -> "StreamJob":
-        """A job with no past, at home in the session's shared folder."""
-        return cls(spark, fresh_folder(spark, label))
+    def once(cls, spark: SparkSession, label: str, home: str | None = None) -> "StreamJob":
+        """A job that works off its input and ends. Without a ``home`` to resume, it starts afresh."""
+        return cls(spark, home or fresh_folder(spark, label))
 
     def __enter__(self) -> "StreamJob":
         return self

@@ -78,9 +78,9 @@ def _condition(job: StreamJob, name: str, source: Topic) -> dict:
     }
 
 
-def stream_progress_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_progress_monitor(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Run ingest and report each output's throughput, batch duration, backlog and failure, if any."""
     source = topic_table(data_dir, "raw_topic")
-    with suppress(StreamingQueryException), StreamJob.once(spark, "monitored-ingest") as job:
+    with suppress(StreamingQueryException), StreamJob.once(spark, "monitored-ingest", home) as job:
         start_ingest_to_folders(job, source)
     return progress_report(job, source)

@@ -9,7 +9,7 @@ from fleetwake.functions.rules import LIFETIME_SECONDS, STALE_AFTER_SECONDS
 from fleetwake.functions.store import ACTIVE_SET_KEY, RECENT_ALERTS_KEY, alert_key, is_live, rover_key
 from fleetwake.functions.times import Moment, shifted
 from fleetwake.operators.winners import greatest_per_key
-from fleetwake.plans.serving.alert_list import recent_list, since_last_expiry
+from fleetwake.plans.serving.alert_list import recent_list, serve_alerts, since_last_expiry
 from fleetwake.plans.serving.fleet_view import serve_fleet
 from fleetwake.plans.serving.state import latest_states
 from fleetwake.schemas import ACTIVE_SET_SCHEMA, ALERT, ARRIVAL, ARRIVAL_SCHEMA, ROVER_STATE, STORE_SCHEMA, columns, ddl
@@ -58,6 +58,12 @@ class RecentAlerts:
         stored = self.table.read()
         return stored if lifetime_seconds is None else since_last_expiry(stored, lifetime_seconds)
 
+    def view(self, as_of: Moment, take: int | None = None, lifetime_seconds: float = LIFETIME_SECONDS) -> DataFrame:
+        """The alerts that a request for ``take`` gets at ``as_of``; none once the list has expired."""
+        recent = self.read(lifetime_seconds)
+        live = recent.withColumn("expires_at", shifted(newest_arrival(recent), lifetime_seconds)).where(is_live(as_of))
+        return serve_alerts(live, [take]).drop("request")
+
 
 class AlertsById:
     """Each alert id's last arrival, as JSON with an expiry. A replayed alert overwrites itself.
@@ -118,7 +124,9 @@ class ReadModel(NamedTuple):
 
     def keys(self) -> DataFrame:
         """Each key of the model, with its number of ``entries`` and the event behind its newest one."""
-        states = self.fleet.states.read().select(rover_key(), F.expr("1L AS entries"), F.expr("last_event_id AS event_id"))
+        states = self.fleet.states.read().select(
+            rover_key(), F.expr("1L AS entries"), F.expr("last_event_id AS event_id")
+        )
         alerts = decode_strictly(self.alerts_by_id.table.read(), "store_value", ALERT).selectExpr(
             "store_key", "1L AS entries", "event_id"
         )
@@ -140,7 +148,8 @@ def keep_fleet_state(
     that floods the topic costs no more there than a quiet one.
     """
     fleet = FleetState(job)
-    states = latest_states(rover_reports(clean_messages)).withColumn("expires_at", shifted("msg_time", lifetime_seconds))
+    expiry = shifted("msg_time", lifetime_seconds)
+    states = latest_states(rover_reports(clean_messages)).withColumn("expires_at", expiry)
     job.for_each_batch("fleet_state", states, fleet.commit, mode="update")
     return fleet
 
@@ -170,40 +179,44 @@ def start_read_model(
     return ReadModel(fleet, *stores)
 
 
-def read_model_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_model_stream(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Build the whole read model from the clean and alert topics, and list its keys."""
-    with StreamJob.once(spark, "read-model") as job:
+    with StreamJob.once(spark, "read-model", home) as job:
         model = start_read_model(job, topic_table(data_dir, "clean_topic"), topic_table(data_dir, "alert_topic"))
     return model.keys()
 
 
-def fleet_state_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def fleet_state_stream(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Each rover's latest state, with status and active alerts; out-of-order events are rejected."""
-    with StreamJob.once(spark, "fleet-state") as job:
+    with StreamJob.once(spark, "fleet-state", home) as job:
         fleet = keep_fleet_state(job, stream_table(spark, data_dir, "clean_topic"))
     return fleet.states.read().drop("expires_at")
 
 
-def recent_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def recent_alerts_stream(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """The bounded list of the 100 alerts that arrived last."""
-    with StreamJob.once(spark, "recent-alerts") as job:
+    with StreamJob.once(spark, "recent-alerts", home) as job:
         recent = RecentAlerts(job)
         keep_alerts(job, stream_table(spark, data_dir, "alert_topic"), recent)
     return recent.read().drop(*ARRIVAL)
 
 
-def alert_store_upsert_stream(spark: SparkSession, data_dir: str, as_of: Moment = STORE_DUMP_TIME) -> DataFrame:
+def alert_store_upsert_stream(
+    spark: SparkSession, data_dir: str, as_of: Moment = STORE_DUMP_TIME, home: str | None = None
+) -> DataFrame:
     """Upsert arriving alerts into the existing by-id store, so that replays overwrite."""
-    with StreamJob.once(spark, "alert-store") as job:
+    with StreamJob.once(spark, "alert-store", home) as job:
         by_id = AlertsById(job)
         by_id.seed(read_table(spark, data_dir, "alert_store"))
         keep_alerts(job, stream_table(spark, data_dir, "alert_topic"), by_id)
     return by_id.report(as_of)
 
 
-def raw_to_fleet_view(spark: SparkSession, data_dir: str, as_of: Moment = RAW_TOPIC_END) -> DataFrame:
+def raw_to_fleet_view(
+    spark: SparkSession, data_dir: str, as_of: Moment = RAW_TOPIC_END, home: str | None = None
+) -> DataFrame:
     """The whole chain: raw messages to clean events to latest states to the dashboard's fleet view."""
-    with StreamJob.once(spark, "raw-to-fleet") as ingest:
+    with StreamJob.once(spark, "raw-to-fleet", home) as ingest:
         clean = FolderTopic(ingest.path("clean"))
         publish_clean_events(ingest, raw_events(arrived_by(stream_table(spark, data_dir, "raw_topic"), as_of)), clean)
     with StreamJob(spark, ingest.home) as keeper:

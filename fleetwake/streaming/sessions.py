@@ -69,8 +69,8 @@ def _as_rows(sessions: DataFrame) -> DataFrame:
     return sessions.selectExpr("rover_id", "window.start AS session_start", "* EXCEPT (rover_id, window)")
 
 
-def rover_session_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def rover_session_stream(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Each rover's live reports grouped into sessions of unbroken contact, open ones included."""
-    with StreamJob.once(spark, "sessions") as job:
+    with StreamJob.once(spark, "sessions", home) as job:
         sessions = keep_sessions(job, stream_table(spark, data_dir, "clean_topic"))
     return sessions.read()

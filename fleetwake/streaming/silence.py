@@ -11,9 +11,9 @@ from fleetwake.schemas import ARRIVAL
 from fleetwake.sources.batch_table import BatchTable
 from fleetwake.sources.messages import rover_reports
 from fleetwake.sources.tables import STORE_DUMP_TIME, stream_table
+from fleetwake.streaming.arrivals import for_each_accepted, latest_report_table
 from fleetwake.streaming.clock import arrived_by, newest_arrival
 from fleetwake.streaming.job import StreamJob
-from fleetwake.streaming.arrivals import for_each_accepted, latest_report_table
 
 SILENCE_SCHEMA = "rover_id string, last_seen_utc timestamp, stale_at timestamp, recovered_at timestamp"
 
@@ -67,8 +67,10 @@ def watch_for_silence(
     return silences
 
 
-def stale_rover_stream(spark: SparkSession, data_dir: str, as_of: Moment = STORE_DUMP_TIME) -> DataFrame:
+def stale_rover_stream(
+    spark: SparkSession, data_dir: str, as_of: Moment = STORE_DUMP_TIME, home: str | None = None
+) -> DataFrame:
     """When each rover fell silent for over 30 seconds, and when it came back, up to ``as_of``."""
-    with StreamJob.once(spark, "silences") as job:
+    with StreamJob.once(spark, "silences", home) as job:
         silences = watch_for_silence(job, arrived_by(stream_table(spark, data_dir, "clean_topic"), as_of))
     return silences.read(as_of)

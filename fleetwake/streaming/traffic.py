@@ -64,15 +64,15 @@ def spot_chatty_rovers(job: StreamJob, raw_messages: DataFrame, share: float = C
     return chatty
 
 
-def ingest_metrics_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_metrics_stream(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """The ingest stream's messages, bytes, rejects and alerts per minute and partition."""
-    with StreamJob.once(spark, "traffic") as job:
+    with StreamJob.once(spark, "traffic", home) as job:
         counters = keep_traffic_counters(job, stream_table(spark, data_dir, "raw_topic"))
     return counters.read()
 
 
-def approx_chatty_rovers_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_chatty_rovers_stream(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """The rovers that flood the raw topic, found with memory that does not grow with the fleet."""
-    with StreamJob.once(spark, "chatty-rovers") as job:
+    with StreamJob.once(spark, "chatty-rovers", home) as job:
         chatty = spot_chatty_rovers(job, stream_table(spark, data_dir, "raw_topic"))
     return chatty.read()

@@ -62,15 +62,15 @@ def keep_alert_rates(job: StreamJob, alert_messages: DataFrame, window: str = WI
     return rates
 
 
-def cell_aqi_window_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def cell_aqi_window_stream(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Five-minute air-quality figures per map cell, from the clean stream."""
-    with StreamJob.once(spark, "cell-windows") as job:
+    with StreamJob.once(spark, "cell-windows", home) as job:
         windows = keep_cell_windows(job, stream_table(spark, data_dir, "clean_topic"))
     return windows.read()
 
 
-def alert_rate_sliding_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def alert_rate_sliding_stream(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """The alerts and affected rovers in a sliding five-minute window, by alert type."""
-    with StreamJob.once(spark, "alert-rates") as job:
+    with StreamJob.once(spark, "alert-rates", home) as job:
         rates = keep_alert_rates(job, stream_table(spark, data_dir, "alert_topic"))
     return rates.read()
