@@ -1,23 +1,48 @@
 """Comparing results, whichever engine they come from and in whatever order their rows are."""
 
 import math
+from collections import defaultdict
+from collections.abc import Iterable
+from contextlib import redirect_stdout
+from io import StringIO
+from operator import attrgetter
 from pathlib import Path
+from types import SimpleNamespace
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from fleetwake.plain_sql import self_contained
 from fleetwake.schemas import TABLE_SCHEMAS
 
 
-def database(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB session with the tables of a data folder as views."""
-    connection = duckdb.connect()
-    connection.execute("SET TimeZone = 'UTC'")
-    for name in TABLE_SCHEMAS:
-        path = Path(data_dir) / f"{name}.parquet"
-        connection.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
-    return connection
+def query(data_dir: str | Path, sql: str) -> pa.Table:
+    """The result of ``sql`` in an in-process DuckDB session that has the tables of a data folder as views."""
+    with duckdb.connect(config={"threads": 2}) as connection:
+        connection.execute("SET TimeZone = 'UTC'")
+        for name in TABLE_SCHEMAS:
+            path = Path(data_dir) / f"{name}.parquet"
+            connection.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+        return connection.sql(sql).to_arrow_table()
+
+
+def select(data_dir: Path, sql: str) -> list[SimpleNamespace]:
+    """The :func:`records` of a DuckDB query, which may use the shared steps of the plain definitions."""
+    return records(query(data_dir, self_contained(sql)))
+
+
+def records(result: DataFrame | pa.Table) -> list[SimpleNamespace]:
+    """A result's rows with their columns as attributes, and timestamps as UTC microseconds."""
+    return [SimpleNamespace(**dict(zip(result.schema.names, row))) for row in rows_of(result)]
+
+
+def grouped(rows: Iterable[SimpleNamespace], *key: str) -> dict[object, list[SimpleNamespace]]:
+    """Records by one column or by a tuple of several, each group in the given order."""
+    groups = defaultdict(list)
+    for row in rows:
+        groups[attrgetter(*key)(row)].append(row)
+    return groups
 
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
@@ -41,6 +66,13 @@ def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tab
     assert_same_rows(rows_of(actual), rows_of(expected))
 
 
+def physical_plan(frame: DataFrame) -> str:
+    """What ``frame.explain("formatted")`` prints."""
+    with redirect_stdout(StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
 def _shape(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).split("[")[0].split("<")[0]) for field in table.schema]
 
