@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetwake.functions.geo import METERS_PER_DEGREE, meters_east, meters_north
+from fleetwake.operators.lookups import lookup
 from fleetwake.workspace import checkpointed
 
 LEAF_TARGETS = 64
@@ -27,25 +28,24 @@ def with_nearest(
 ) -> DataFrame:
     """Add the nearest target's ``target_id`` and ``distance_m``; null beyond ``max_meters``.
 
-    Both frames have ``lat`` and ``lon``. Of equally near targets the least id wins.
+    Both frames have ``lat`` and ``lon``, and a unique ``seeker_id`` or ``target_id``. Of equally near
+    targets the least id wins.
     """
     top_scale = 2.0 ** -math.ceil(math.log2(max(max_meters, 1) / METERS_PER_DEGREE))
-    spots = checkpointed(targets.groupBy("lat", "lon").agg(F.expr("min(target_id) AS target_id")))
+    spots = targets.groupBy("lat", "lon").agg(F.expr("min(target_id) AS target_id"))
     top_level, *lower_levels = _pyramid(spots, top_scale, _depth(spots, top_scale, leaf_targets))
 
     # Near the poles a search spans too many columns to list, so it takes a whole row of cells.
     top_level = top_level.selectExpr("cell_y", "children", "stack(2, false, cell_x, true, 0L) AS (whole_row, cell_x)")
-    searches = _top_cells(seekers.select("lat", "lon").distinct(), top_scale, max_meters)
-    frontier = _promising_children(searches.join(top_level, ["cell_y", "cell_x", "whole_row"]))
+    searches = _top_cells(seekers.select("seeker_id", "lat", "lon"), top_scale, max_meters)
+    frontier = _promising_children(searches.join(lookup(top_level), ["cell_y", "cell_x", "whole_row"]))
     for level in lower_levels:
-        best = F.min(F.least("distance_m", "bound")).over(Window.partitionBy("lat", "lon"))
+        best = F.min(F.least("distance_m", "bound")).over(Window.partitionBy("seeker_id"))
         pruned = frontier.withColumn("bound", best).where("box_m <= bound")
-        frontier = _promising_children(pruned.join(level, ["cell_y", "cell_x"]))
+        frontier = _promising_children(pruned.join(lookup(level), ["cell_y", "cell_x"]))
 
-    nearest = frontier.groupBy("lat", "lon").agg(F.expr("min(struct(distance_m, target_id)) AS _best"))
-    return seekers.join(nearest, ["lat", "lon"], "left").selectExpr(
-        *seekers.columns, "_best.target_id", "_best.distance_m"
-    )
+    nearest = frontier.groupBy("seeker_id").agg(F.expr("min(struct(distance_m, target_id)) AS _best"))
+    return seekers.join(nearest, "seeker_id", "left").select(*seekers.columns, "_best.target_id", "_best.distance_m")
 
 
 def _depth(spots: DataFrame, top_scale: float, leaf_targets: int) -> int:
@@ -69,13 +69,10 @@ def _pyramid(spots: DataFrame, top_scale: float, depth: int) -> list[DataFrame]:
         "struct(lat AS south, lat AS north, lon AS west, lon AS east) AS box",
         "struct(target_id, lat, lon) AS sample",
     )
+    parent = [F.shiftright(axis, _BITS_PER_LEVEL).alias(f"cell_{axis}") for axis in "yx"]
     levels = []
     for _ in range(depth + 1):
-        cells = nodes.groupBy(
-            F.shiftright("y", _BITS_PER_LEVEL).alias("cell_y"), F.shiftright("x", _BITS_PER_LEVEL).alias("cell_x")
-        ).agg(
-            F.expr("collect_list(struct(y, x, box, sample)) AS children"),
-        )
+        cells = checkpointed(nodes.groupBy(*parent).agg(F.expr("collect_list(struct(y, x, box, sample)) AS children")))
         levels.append(cells)
         nodes = cells.selectExpr(
             "cell_y AS y",
@@ -105,8 +102,9 @@ def _top_cells(positions: DataFrame, scale: float, max_meters: float) -> DataFra
 def _promising_children(cells: DataFrame) -> DataFrame:
     """One row per seeker and child cell that could hold a target within the seeker's bound."""
     return (
-        cells.selectExpr("lat", "lon", "bound", "inline(children)")
+        cells.selectExpr("seeker_id", "lat", "lon", "bound", "inline(children)")
         .select(
+            "seeker_id",
             "lat",
             "lon",
             "bound",

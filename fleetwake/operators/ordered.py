@@ -50,18 +50,27 @@ def with_session_start(frame: DataFrame, timeline: Timeline, gap: int, name: str
     return carried.withColumn(name, F.coalesce("_opening", name)).drop("_opening")
 
 
-def _across_slices(frame: DataFrame, timeline: Timeline, name: str, measure: Measure, in_slice: Column) -> DataFrame:
-    """Add ``name``: ``in_slice`` combined with the measure over all of the key's earlier slices."""
+def with_total(frame: DataFrame, timeline: Timeline, name: str, value: Column) -> DataFrame:
+    """Add ``name``: the sum of ``value`` over all rows of the key."""
+    of_all_slices = Measure(value, F.sum, lambda own, whole: F.coalesce(whole, own))
+    in_slice = F.sum(value).over(Window.partitionBy(*timeline.slice_keys))
+    return _across_slices(frame, timeline, name, of_all_slices, in_slice, up_to=Window.unboundedFollowing)
+
+
+def _across_slices(
+    frame: DataFrame, timeline: Timeline, name: str, measure: Measure, in_slice: Column, up_to: int = -1
+) -> DataFrame:
+    """Add ``name``: ``in_slice`` combined with the measure over the key's slices ``up_to`` one relative to its own."""
     rows = timeline.sliced(frame)
     if not timeline.cuts:
         return rows.withColumn(name, in_slice)
-    earlier_slices = Window.partitionBy(*timeline.keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    slices = Window.partitionBy(*timeline.keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, up_to)
     # One row per slice of a cut key, so at most two per cut; the timeline limits its cuts.
     carries = (
         rows.where(timeline.is_cut())
         .groupBy(*timeline.slice_keys)
         .agg(measure.aggregate(measure.value).alias("_carry"))
-        .withColumn("_carry", measure.aggregate("_carry").over(earlier_slices))
+        .withColumn("_carry", measure.aggregate("_carry").over(slices))
     )
     return (
         rows.withColumn(name, in_slice)

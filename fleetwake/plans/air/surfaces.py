@@ -7,6 +7,8 @@ from fleetwake.functions.geo import map_cell
 from fleetwake.functions.rules import is_polluted
 from fleetwake.functions.times import HOUR, floor_time, utc_date
 from fleetwake.operators.components import with_grid_zone
+from fleetwake.operators.ordered import with_total
+from fleetwake.operators.timeline import Timeline
 from fleetwake.plans.air.maps import mappable
 from fleetwake.sources.tables import lake_table
 
@@ -23,9 +25,8 @@ def find_zones(lake: DataFrame, cells_per_degree: int = ZONE_CELLS_PER_DEGREE) -
         .where(is_polluted("mean_aqi"))
     )
     cells = with_grid_zone(polluted, ["utc_date"])
-    zone = ["utc_date", "zone_y", "zone_x"]
-    sizes = cells.groupBy(*zone).agg(F.expr("count(*) AS zone_cells"))
-    return cells.join(sizes, zone).selectExpr(*cells.columns, "zone_cells")
+    zones = Timeline.of(cells, ["utc_date", "zone_y", "zone_x"], ["cell_y", "cell_x"])
+    return with_total(cells, zones, "zone_cells", F.lit(1)).selectExpr(*cells.columns, "zone_cells")
 
 
 def fill_gaps(lake: DataFrame, rings: int = FILL_RINGS) -> DataFrame:

@@ -38,8 +38,9 @@ def reconcile(alert_messages: DataFrame, clean_messages: DataFrame) -> DataFrame
 def publish_missing(alert_messages: DataFrame, clean_messages: DataFrame, topic: Topic) -> None:
     """Publish, once each, the alerts that clean events call for and that the alert topic lacks."""
     sent = published_alerts(alert_messages).select("alert_id").distinct()
-    due = raised_alerts(clean_events(clean_messages)).selectExpr(*columns(ALERT), *ARRIVAL)
-    topic.publish(to_records(least_per_key(due, ["alert_id"], *ARRIVAL).join(sent, "alert_id", "left_anti"), ALERT))
+    due = raised_alerts(clean_events(clean_messages)).where("alert_id IS NOT NULL")
+    firsts = least_per_key(due.selectExpr(*columns(ALERT), *ARRIVAL), ["alert_id"], *ARRIVAL)
+    topic.publish(to_records(firsts.join(sent, "alert_id", "left_anti"), ALERT))
 
 
 def attach_prior_reading(

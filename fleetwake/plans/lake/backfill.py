@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fleetwake.operators.winners import least_per_key
 from fleetwake.schemas import ARRIVAL
 from fleetwake.sources.files import publishing, refuse_stream_output
-from fleetwake.sources.lake import read_lake, write_lake
+from fleetwake.sources.lake import gathered_by_date, read_lake, write_lake
 from fleetwake.sources.messages import lake_rows, raw_events
 from fleetwake.sources.tables import lake_table, table_to_parse
 from fleetwake.workspace import fresh_folder
@@ -15,7 +15,7 @@ from fleetwake.workspace import fresh_folder
 def missing_rows(lake: DataFrame, backlog: DataFrame) -> DataFrame:
     """As lake rows, the first arrival of each event id in the backlog that the lake lacks."""
     firsts = least_per_key(raw_events(backlog), ["event_id"], *ARRIVAL)
-    return lake_rows(firsts.join(lake.select("event_id").distinct(), "event_id", "left_anti"))
+    return gathered_by_date(lake_rows(firsts.join(lake.select("event_id").distinct(), "event_id", "left_anti")))
 
 
 def append_backlog(lake_path: str, backlog: DataFrame) -> None:

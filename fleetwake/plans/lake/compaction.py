@@ -1,60 +1,65 @@
 """Rewriting the many small files that a stream leaves as few large ones."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from fleetwake.schemas import LAKE_COLUMNS
 from fleetwake.sources.files import publishing
-from fleetwake.sources.lake import PARTITION_COLUMN, read_lake
-from fleetwake.workspace import broadcast_if_small, checkpointed
+from fleetwake.sources.lake import PARTITION_COLUMN, date_folder, read_lake, write_lake
 
 TARGET_FILE_BYTES = 256 * 2**20
+DATES_AT_ONCE = 16
 
 
 def compact(spark: SparkSession, source: str, target: str, target_file_bytes: int = TARGET_FILE_BYTES) -> None:
     """Publish the rows of the lake at ``source`` as ``target``, in files of about the given size.
 
-    No date ends with more files than it had. ``source`` is left alone and ``target`` appears only
-    when it is complete, so a stop midway loses and doubles nothing.
+    Each task reads small files of one date and writes one large file, so no row is shuffled and no
+    date ends with more files than it had. ``source`` is left alone and ``target`` appears only when
+    it is complete, so a stop midway loses and doubles nothing.
     """
-    rows = _with_file(spark, source)
-    layout = checkpointed(_layout(rows, target_file_bytes))
-    output_files = layout.selectExpr("coalesce(sum(files), 1)").first()[0]
-    file_number = F.expr("CAST(first_file + pmod(hash(file_path) + row_index, files) AS int)")
-    placed = rows.join(broadcast_if_small(layout), F.expr("event_date <=> planned_date")).select(
-        *LAKE_COLUMNS, file_number.alias("file_number")
-    )
+    lake = read_lake(spark, source)
     with publishing(spark, target) as staging:
-        one_task_per_file = placed.repartitionById(output_files, "file_number").drop("file_number")
-        one_task_per_file.write.partitionBy(PARTITION_COLUMN).option("maxRecordsPerFile", 0).parquet(staging)
+
+        @inheritable_thread_target(spark)
+        def rewrite(planned: Row) -> None:
+            rows = lake.where(F.col(PARTITION_COLUMN).eqNullSafe(F.lit(planned.day).cast("date")))
+            writer = rows.drop(PARTITION_COLUMN).coalesce(planned.files).write.option("maxRecordsPerFile", 0)
+            writer.parquet(date_folder(staging, planned.day))
+
+        write_lake(lake.limit(0), staging)
+        with ThreadPoolExecutor(DATES_AT_ONCE) as jobs:
+            list(jobs.map(rewrite, _files_per_date(lake, target_file_bytes).collect()))
 
 
 def compaction_report(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Per date, what the compacted lake holds and how many files it had before and has now."""
-    before = _with_file(spark, source).groupBy(F.col("event_date").alias("source_date"))
-    after = _with_file(spark, target).groupBy("event_date").agg(
+    before = _with_file(read_lake(spark, source)).groupBy(F.col("event_date").alias("source_date"))
+    after = _with_file(read_lake(spark, target)).groupBy("event_date").agg(
         F.expr("count(*) AS records"),
         F.expr("count(DISTINCT event_id) AS distinct_events"),
         F.expr("min(event_time) AS first_event_time"),
         F.expr("max(event_time) AS last_event_time"),
         F.expr("sum(octet_length(json_text)) AS json_bytes"),
-        F.expr("count(DISTINCT file_path) AS files_after"),
+        F.expr("count(DISTINCT file_name) AS files_after"),
     )
     return after.join(
-        before.agg(F.expr("count(DISTINCT file_path) AS files_before")), F.expr("event_date <=> source_date")
+        before.agg(F.expr("count(DISTINCT file_name) AS files_before")), F.expr("event_date <=> source_date")
     ).select(*after.columns[:-1], "files_before", "files_after")
 
 
-def _with_file(spark: SparkSession, path: str) -> DataFrame:
-    return read_lake(spark, path).select("*", "_metadata.file_path", "_metadata.file_size", "_metadata.row_index")
+def _with_file(lake: DataFrame) -> DataFrame:
+    return lake.select("*", "_metadata.file_name", "_metadata.file_size")
 
 
-def _layout(rows: DataFrame, target_file_bytes: int) -> DataFrame:
-    """Per date, how many ``files`` to write and the number of the first, counted over all dates."""
+def _files_per_date(lake: DataFrame, target_file_bytes: int) -> DataFrame:
+    """One row per date folder: its ``day``, and how many ``files`` it is to have."""
     return (
-        rows.selectExpr("event_date AS planned_date", "file_path", "file_size")
+        _with_file(lake)
+        .select(PARTITION_COLUMN, "file_name", "file_size")
         .distinct()
-        .groupBy("planned_date")
-        .agg(F.expr(f"least(count(*), ceil(sum(file_size) / {target_file_bytes})) AS files"))
-        .withColumn("first_file", F.sum("files").over(Window.orderBy("planned_date")) - F.col("files"))
+        .groupBy(F.col(PARTITION_COLUMN).cast("string").alias("day"))
+        .agg(F.expr(f"least(count(*), ceil(sum(file_size) / {target_file_bytes:d})) AS files"))
     )

@@ -1,21 +1,27 @@
-"""Rewrites that correct the lake: rows filed under the wrong date, and redelivered events."""
+"""Rewrites that correct the lake: rows filed under the wrong date, and redelivered events.
+
+Few rows need correcting, so the others are copied by the tasks that read them, without a shuffle.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwake.functions.times import utc_date
+from fleetwake.operators.lookups import BROADCAST_BYTES, fits_broadcast
 from fleetwake.operators.winners import least_per_key
 from fleetwake.sources.files import publishing
-from fleetwake.sources.lake import read_lake, write_lake
+from fleetwake.sources.lake import gathered_by_date, read_lake, write_lake
 from fleetwake.sources.tables import lake_table
-from fleetwake.workspace import fresh_folder
+from fleetwake.workspace import checkpointed, fresh_folder
 
 
 def refile_by_utc_date(lake: DataFrame, target: str) -> DataFrame:
     """Publish the lake with each row under the UTC date of its event; return the moves made."""
     right_date = utc_date("event_time")
+    stays = F.col("event_date").eqNullSafe(right_date)
+    moved = gathered_by_date(lake.where(~stays).withColumn("event_date", right_date))
     with publishing(lake.sparkSession, target) as staging:
-        write_lake(lake.withColumn("event_date", right_date), staging)
+        write_lake(lake.where(stays).unionByName(moved), staging)
     return (
         lake.groupBy(F.col("event_date").alias("old_date"), right_date.alias("new_date"))
         .agg(F.expr("count(*) AS records"))
@@ -23,18 +29,33 @@ def refile_by_utc_date(lake: DataFrame, target: str) -> DataFrame:
     )
 
 
-def drop_redeliveries(lake: DataFrame, target: str) -> DataFrame:
+def drop_redeliveries(lake: DataFrame, target: str, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """Publish, and return, the first arrival of each event id.
 
     Each row also tells how many ``copies`` there were, and whether their texts differed
     (``has_conflict``), which means that the id was reused rather than redelivered.
     """
+    single, suspect = _split_off_repeats(lake, broadcast_bytes)
     audit = [F.expr("count(*) AS copies"), F.expr("min(json_text) != max(json_text) AS has_conflict")]
+    firsts = gathered_by_date(least_per_key(suspect, ["event_id"], "kafka_timestamp", "json_text", totals=audit))
     with publishing(lake.sparkSession, target) as staging:
-        write_lake(least_per_key(lake, ["event_id"], "kafka_timestamp", "json_text", totals=audit), staging)
+        write_lake(single.selectExpr("*", "1L AS copies", "false AS has_conflict").unionByName(firsts), staging)
     return read_lake(lake.sparkSession, target, "copies bigint, has_conflict boolean")
 
 
+def _split_off_repeats(lake: DataFrame, broadcast_bytes: int) -> tuple[DataFrame, DataFrame]:
+    """The rows whose id surely occurs once, and the others, told apart by hashes of the ids alone.
+
+    If too many ids repeat to tell every task which they are, all rows count as the others.
+    """
+    id_hash = F.xxhash64("event_id")
+    repeats = checkpointed(lake.groupBy(id_hash.alias("hash")).count().where("count > 1").select("hash"))
+    if not fits_broadcast(repeats, broadcast_bytes):
+        return lake.limit(0), lake
+    repeats, is_repeat = F.broadcast(repeats), id_hash == F.col("hash")
+    return lake.join(repeats, is_repeat, "left_anti"), lake.join(repeats, is_repeat, "left_semi")
+
+
 def lake_partition_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move rows that a writer in another time zone filed under the wrong date."""
     return refile_by_utc_date(lake_table(spark, data_dir), fresh_folder(spark, "refiled-lake"))

@@ -6,9 +6,12 @@ from pyspark.sql import functions as F
 from fleetwake.functions.air import expected_raw
 from fleetwake.functions.geo import is_valid_position, map_cell
 from fleetwake.functions.times import MINUTE, floor_time
+from fleetwake.operators.ordered import with_total
 from fleetwake.operators.runs import changes, collapse_runs
+from fleetwake.operators.timeline import Timeline
 from fleetwake.plans.readings import readings
 from fleetwake.sources.tables import lake_table
+from fleetwake.workspace import checkpointed
 
 STUCK_READINGS = 10
 MEETING_SECONDS = 10 * MINUTE
@@ -53,20 +56,21 @@ def compare_with_peers(lake: DataFrame, meeting_seconds: int = MEETING_SECONDS)
 
     A rover's peers are its meeting's total less its own value, so rovers are never paired up.
     """
-    meeting = ["slot", "cell_y", "cell_x"]
-    visits = (
+    visits = checkpointed(
         _located_samples(lake)
         .groupBy("rover_id", floor_time("event_time", meeting_seconds).alias("slot"), *map_cell())
-        .agg(F.expr("avg(air_quality_raw) AS own_value"))
+        .agg(F.expr("avg(air_quality_raw) AS own_value"), F.expr("hash(rover_id) AS salt"))
     )
-    meetings = visits.groupBy(*meeting).agg(F.expr("sum(own_value) AS total"), F.expr("count(*) - 1 AS peers"))
+    meetings = Timeline.of(visits, ["slot", "cell_y", "cell_x"], ["salt"])
+    counted = with_total(visits, meetings, "rovers", F.lit(1))
     return (
-        visits.join(meetings.where("peers > 0"), meeting)
+        with_total(counted, meetings, "total", F.col("own_value"))
+        .where("rovers > 1")
         .groupBy("rover_id")
         .agg(
             F.expr("count(*) AS meetings"),
             F.expr("avg(own_value) AS own_mean"),
-            F.expr("avg((total - own_value) / peers) AS peer_mean"),
+            F.expr("avg((total - own_value) / (rovers - 1)) AS peer_mean"),
         )
         .withColumn("gain", F.when(F.col("peer_mean") >= LEAST_PEER_MEAN, F.expr("own_mean / peer_mean")))
     )

@@ -7,12 +7,13 @@ from fleetwake.functions.air import aqi_band, aqi_hue
 from fleetwake.functions.common import bundle
 from fleetwake.functions.display import age_label, battery_text, map_position, nearest_whole, status_class
 from fleetwake.functions.rules import STATUSES
+from fleetwake.operators.lookups import lookup
 from fleetwake.operators.nearest import with_nearest
 from fleetwake.operators.ordered import with_previous
 from fleetwake.operators.ranking import top
 from fleetwake.operators.timeline import Timeline
 from fleetwake.sources.tables import read_table
-from fleetwake.workspace import broadcast_if_small, checkpointed
+from fleetwake.workspace import checkpointed
 
 TRACE_DOTS = 900
 RESCUE_RANGE_METERS = 2000.0
@@ -98,7 +99,7 @@ def _in_own_and_next_poll(polls: DataFrame) -> DataFrame:
     calendar = with_previous(times, backward, "poll_time").selectExpr("poll_time", "previous.poll_time AS next_poll")
     twice = "stack(2, poll_time, true, next_poll, false) AS (poll_time, is_current)"
     return (
-        polls.join(broadcast_if_small(calendar), "poll_time")
+        polls.join(lookup(calendar), "poll_time")
         .selectExpr(twice, "* EXCEPT (poll_time, next_poll)")
         .where("poll_time IS NOT NULL")
     )
@@ -110,10 +111,10 @@ def find_helpers(polls: DataFrame, range_meters: float = RESCUE_RANGE_METERS) ->
     fleet = polls.where(F.col("poll_time") == F.timestamp_micros(F.lit(last_poll))).select(
         "rover_id", status_class().alias("status_class"), "lat", "lon"
     )
-    stranded = fleet.where("status_class IN ('dead', 'stale')")
+    stranded = fleet.where("status_class IN ('dead', 'stale')").withColumnRenamed("rover_id", "seeker_id")
     helpers = fleet.where("status_class = 'healthy'").selectExpr("rover_id AS target_id", "lat", "lon")
     return with_nearest(stranded, helpers, range_meters).selectExpr(
-        "rover_id", "status_class", "target_id AS helper_id", "distance_m"
+        "seeker_id AS rover_id", "status_class", "target_id AS helper_id", "distance_m"
     )
 
 

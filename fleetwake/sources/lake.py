@@ -21,10 +21,19 @@ def filed_between(first_date: date | str, last_date: date | str) -> Column:
     return F.col(PARTITION_COLUMN).between(F.lit(first_date).cast("date"), F.lit(last_date).cast("date"))
 
 
+def gathered_by_date(rows: DataFrame) -> DataFrame:
+    """Scattered rows shuffled so that they make files of even size: a busy date is spread over many tasks."""
+    return rows.hint("rebalance", PARTITION_COLUMN)
+
+
 def write_lake(rows: DataFrame, path: str, *, append: bool = False) -> None:
-    """Write rows by date in files of even size: a busy date is spread over many tasks."""
-    writer = rows.hint("rebalance", PARTITION_COLUMN).write.partitionBy(PARTITION_COLUMN)
-    writer.mode("append" if append else "errorifexists").parquet(path)
+    """Write rows by date from the tasks that hold them. Rows read from a lake need no shuffle for that."""
+    rows.write.partitionBy(PARTITION_COLUMN).mode("append" if append else "errorifexists").parquet(path)
+
+
+def date_folder(path: str, day: date | str | None) -> str:
+    """Where a lake keeps the rows of one date."""
+    return f"{path}/{PARTITION_COLUMN}={day or '__HIVE_DEFAULT_PARTITION__'}"
 
 
 def lake_stream_writer(rows: DataFrame, path: str) -> DataStreamWriter:

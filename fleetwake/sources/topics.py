@@ -4,7 +4,9 @@ Both kinds give and take rows of :data:`fleetwake.schemas.MESSAGE_SCHEMA`, so ev
 unchanged against a broker or against an archive of one.
 """
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +16,6 @@ from fleetwake.schemas import ARRIVAL, MESSAGE_SCHEMA
 from fleetwake.sources import files
 
 DEFAULT_BROKERS = "localhost:9092"
-_KAFKA_SCHEME = "kafka://"
 
 
 @dataclass(frozen=True)
@@ -65,20 +66,22 @@ class FolderTopic:
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A topic on a Kafka broker; needs the ``spark-sql-kafka`` package on the class path."""
+    """A topic on a Kafka broker; needs the ``spark-sql-kafka`` package on the class path.
+
+    ``options`` go to the connector, such as ``startingOffsets`` or ``maxOffsetsPerTrigger``.
+    """
 
     name: str
     brokers: str = DEFAULT_BROKERS
-    starting_offsets: str = "latest"
-    messages_per_batch: int | None = None
+    options: Mapping[str, str] = field(default_factory=dict)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages that the broker still holds."""
-        return from_kafka(spark.read.format("kafka").options(**self._subscription()).load())
+        return from_kafka(spark.read.format("kafka").options(**self.read_options(spark)).load())
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
         """The messages as a stream, which goes on if offsets have been retired meanwhile."""
-        return from_kafka(spark.readStream.format("kafka").options(**self.stream_options()).load())
+        return from_kafka(spark.readStream.format("kafka").options(**self.stream_options(spark)).load())
 
     def stream_writer(self, records: DataFrame) -> DataStreamWriter:
         """A writer that appends each record at least once, which is all that Kafka offers."""
@@ -95,19 +98,23 @@ class KafkaTopic:
         latest = progress["latestOffset"][self.name]
         return sum(offset - finished.get(partition, 0) for partition, offset in latest.items())
 
-    def stream_options(self) -> dict[str, str]:
-        """Connector options for reading a stream."""
-        options = {**self._subscription(), "startingOffsets": self.starting_offsets}
-        if self.messages_per_batch:
-            options["maxOffsetsPerTrigger"] = str(self.messages_per_batch)
-        return options
+    def read_options(self, spark: SparkSession) -> dict[str, str]:
+        """Connector options for reading. A busy partition is read by several tasks, each a range of offsets."""
+        return {
+            "kafka.bootstrap.servers": self.brokers,
+            "subscribe": self.name,
+            "failOnDataLoss": "false",
+            "minPartitions": str(spark.sparkContext.defaultParallelism),
+            **self.options,
+        }
+
+    def stream_options(self, spark: SparkSession) -> dict[str, str]:
+        """Connector options for reading a stream, which first starts at the end of the topic."""
+        return {"startingOffsets": "latest", **self.read_options(spark)}
 
     def write_options(self) -> dict[str, str]:
         """Connector options for writing."""
-        return {"kafka.bootstrap.servers": self.brokers, "topic": self.name}
-
-    def _subscription(self) -> dict[str, str]:
-        return {"kafka.bootstrap.servers": self.brokers, "subscribe": self.name, "failOnDataLoss": "false"}
+        return {"kafka.bootstrap.servers": self.brokers, "topic": self.name, **self.options}
 
 
 Topic = FolderTopic | KafkaTopic
@@ -135,10 +142,10 @@ def to_kafka(records: DataFrame) -> DataFrame:
 
 
 def topic_at(address: str) -> Topic:
-    """The topic at ``kafka://host:port[,host:port]/name``; any other address is a path."""
-    if not address.startswith(_KAFKA_SCHEME):
+    """The topic at ``kafka://host:port[,host:port]/name[?option=value]``; any other address is a path."""
+    parts = urlsplit(address)
+    if parts.scheme != "kafka":
         return FolderTopic(address)
-    brokers, _, name = address.removeprefix(_KAFKA_SCHEME).partition("/")
-    if not name:
+    if not (name := parts.path.strip("/")):
         raise ValueError(f"{address} names no topic")
-    return KafkaTopic(name, brokers or DEFAULT_BROKERS)
+    return KafkaTopic(name, parts.netloc or DEFAULT_BROKERS, dict(parse_qsl(parts.query)))

@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 
 from fleetwake.functions.common import bundle
 from fleetwake.functions.times import shifted
+from fleetwake.operators.lookups import lookup
 from fleetwake.operators.measures import highest
 from fleetwake.operators.ordered import with_running
 from fleetwake.operators.timeline import Timeline
 from fleetwake.operators.winners import newest_per_key
 from fleetwake.schemas import ARRIVAL
 from fleetwake.sources.batch_table import BatchTable, UpsertTable
-from fleetwake.streaming.clock import newest_arrival
+from fleetwake.streaming.clock import newest_arrival, oldest_arrival
 from fleetwake.streaming.job import BatchHandler, StreamJob
 from fleetwake.workspace import cached
 
@@ -61,8 +62,9 @@ def with_carried(batch: DataFrame, state: BatchTable | UpsertTable, keys: Sequen
     if state.is_unwritten(before=batch_id):
         return new.unionByName(state.read(before=batch_id).withColumn("is_new", F.lit(False)), True)
     carried = state.read(before=batch_id).join(batch.select(*keys).distinct(), list(keys), "left_semi")
+    ahead = carried.where(F.col("msg_time") > oldest_arrival(batch)).selectExpr(*keys, "msg_time AS _not_before")
     in_order = (
-        new.join(carried.selectExpr(*keys, "msg_time AS _not_before"), list(keys), "left")
+        new.join(lookup(ahead), list(keys), "left")
         .withColumn("msg_time", F.greatest("msg_time", "_not_before"))
         .drop("_not_before")
     )

@@ -21,7 +21,16 @@ def arrived_by(messages: DataFrame, moment: Moment) -> DataFrame:
 
 def newest_arrival(batch: DataFrame) -> Column:
     """The greatest ``msg_time`` of a batch as a literal; null if the batch is empty."""
-    return F.timestamp_micros(F.lit(batch.selectExpr("unix_micros(max(msg_time))").first()[0]).cast("long"))
+    return _literal_time(batch, F.max("msg_time"))
+
+
+def oldest_arrival(batch: DataFrame) -> Column:
+    """The least ``msg_time`` of a batch as a literal; null if the batch is empty."""
+    return _literal_time(batch, F.min("msg_time"))
+
+
+def _literal_time(batch: DataFrame, aggregate: Column) -> Column:
+    return F.timestamp_micros(F.lit(batch.select(F.unix_micros(aggregate)).first()[0]).cast("long"))
 
 
 def is_timely() -> Column:

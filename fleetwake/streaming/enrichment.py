@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from fleetwake.functions.common import bundle
 from fleetwake.functions.times import HOUR, MINUTE, micros
 from fleetwake.operators.as_of import match_as_of
+from fleetwake.operators.lookups import lookup
 from fleetwake.schemas import ARRIVAL, ARRIVAL_SCHEMA, CLEAN_EVENT, columns, ddl, only
 from fleetwake.sources.batch_table import BatchTable
 from fleetwake.sources.messages import clean_events, published_alerts
@@ -51,11 +52,9 @@ def enrich_alerts(
             if oldest is None:
                 return
             in_reach = f"msg_time BETWEEN timestamp_micros({oldest - reach}) AND timestamp_micros({newest + reach})"
-            related = (
-                recent.read(before=batch_id)
-                .where(in_reach)
-                .join(batch.select("event_id").distinct(), "event_id", "left_semi")
-            )
+            related = recent.read(before=batch_id).where(in_reach)
+            if not recent.is_unwritten(before=batch_id):
+                related = related.join(lookup(batch.select("event_id").distinct()), "event_id", "left_semi")
             matches.commit(_match(batch.unionByName(related), reach), batch_id)
             still_needed = f"msg_time >= timestamp_micros({oldest - reach - micros(TOPIC_LAG_SECONDS)})"
             recent.commit(batch, batch_id, retain=still_needed)

@@ -95,8 +95,7 @@ class StreamJob:
         else:
             writer = writer.trigger(processingTime=f"{round(self.trigger_seconds * 1000)} milliseconds")
         writer = writer.queryName(f"{name}_{zlib.crc32(self.home.encode()):08x}")
-        mounted = MOUNTED_CHECKPOINT_DEFAULTS if files.is_mounted(self.spark, self.home) else {}
-        with _SETTINGS_LOCK, _defaults(self.spark, {**STREAM_DEFAULTS, **mounted, **(settings or {})}):
+        with _SETTINGS_LOCK, _defaults(self.spark, {**self._default_settings(), **(settings or {})}):
             self.queries[name] = writer.option("checkpointLocation", self.checkpoint(name)).start()
 
     def for_each_batch(self, name: str, rows: DataFrame, handle: BatchHandler, mode: str = "append") -> None:
@@ -120,6 +119,15 @@ class StreamJob:
             if query.isActive:
                 query.stop()
 
+    def _default_settings(self) -> dict[str, str]:
+        context, settings = self.spark.sparkContext, dict(STREAM_DEFAULTS)
+        if files.is_mounted(self.spark, self.home):
+            settings |= MOUNTED_CHECKPOINT_DEFAULTS
+        if context.master.startswith("local"):
+            # State partitions are never merged at run time, and each has files of its own to commit.
+            settings["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
+        return settings
+
 
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:

@@ -70,6 +70,12 @@ def test_a_rewrite_that_fails_leaves_nothing_and_can_run_again(table, tmp_path):
         drop_redeliveries(lake, target)
 
 
+def test_deduplication_gives_the_same_when_the_repeats_are_too_many_to_broadcast(table, tmp_path):
+    lake = table("telemetry_lake")
+    shuffled = drop_redeliveries(lake, str(tmp_path / "shuffled"), broadcast_bytes=0)
+    assert_same_table(shuffled, drop_redeliveries(lake, str(tmp_path / "broadcast")))
+
+
 def test_a_backlog_is_appended_once(awkward, table, lake_path):
     backlog = table("raw_topic")
     before = rows_of(read_lake(awkward, lake_path).select("event_id"))

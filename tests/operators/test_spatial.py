@@ -19,17 +19,17 @@ def test_the_nearest_target_is_exact_in_crowds_in_the_open_and_at_the_pole(spark
         chosen = dice.choices(places, k=count)
         return [(lat + dice.gauss(0, spread), lon + dice.gauss(0, 3 * spread)) for lat, lon, spread in chosen]
 
-    seekers = scatter(300) + [(90.0, 5.0), (-40.0, 100.0)]
+    seekers = [(number, *place) for number, place in enumerate(scatter(300) + [(90.0, 5.0), (-40.0, 100.0)])]
     targets = [(f"t{number:03}", *place) for number, place in enumerate(scatter(400) + [(89.999, 120.0)])]
     expected = []
-    for lat, lon in seekers:
+    for seeker, lat, lon in seekers:
         meters, target = min(
             (math.hypot(there - lat, (east - lon) * math.cos(math.radians(lat))) * 111_320, name)
             for name, there, east in targets
         )
-        expected.append((lat, lon, target, meters) if meters <= 2000 else (lat, lon, None, None))
+        expected.append((seeker, lat, lon, target, meters) if meters <= 2000 else (seeker, lat, lon, None, None))
     found = with_nearest(
-        spark.createDataFrame(seekers, "lat double, lon double"),
+        spark.createDataFrame(seekers, "seeker_id int, lat double, lon double"),
         spark.createDataFrame(targets, "target_id string, lat double, lon double"),
         2000.0,
         leaf_targets,

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetwake.operators.as_of import match_as_of
 from fleetwake.operators.measures import highest, lowest, total
-from fleetwake.operators.ordered import first_of_ties, with_previous, with_running, with_session_start
+from fleetwake.operators.ordered import first_of_ties, with_previous, with_running, with_session_start, with_total
 from fleetwake.operators.runs import changes, collapse_runs
 from fleetwake.operators.timeline import MOST_CUTS, SLICE, SLICE_ROWS_SETTING, Timeline, unsliced
 from fleetwake.operators.trailing import with_trailing
@@ -89,6 +89,11 @@ def test_previous_rows_running_totals_and_sessions_cross_cuts(frame, timeline):
     assert_same_rows(rows_of(rows.select("key", "at", "previous.*", "sum", "least", "session")), expected)
 
 
+def test_totals_cover_all_slices_of_a_key(frame, timeline):
+    totals = with_total(frame, timeline, "rows", F.lit(1)).select("key", "rows")
+    assert_same_rows(rows_of(totals), [(key, len(series)) for key, series in SERIES.items() for _ in series])
+
+
 @pytest.mark.parametrize("least_rows", [1, 3])
 def test_runs_are_stitched_across_cuts(frame, timeline, least_rows):
     runs = collapse_runs(frame, timeline, ["at", "value"], changes("value"), least_rows=least_rows)

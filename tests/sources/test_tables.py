@@ -7,9 +7,9 @@ import pytest
 from fleetwake.schemas import MESSAGE_SCHEMA
 from fleetwake.sources import batch_table
 from fleetwake.sources.batch_table import BatchTable, UpsertTable, summed_by
-from fleetwake.sources.tables import read_table, table_to_parse
+from fleetwake.sources.tables import table_to_parse
 from fleetwake.sources.topics import FolderTopic, KafkaTopic, from_kafka, to_kafka, topic_at
-from fleetwake.workspace import broadcast_if_small, checkpointed, shared_folder
+from fleetwake.workspace import checkpointed, shared_folder
 from tests.comparing import assert_same_rows, physical_plan, rows_of
 
 SCHEMA = "key int, amount bigint"
@@ -72,8 +72,8 @@ def test_addresses_name_kafka_topics_or_folders():
         topic_at("kafka://a:9092")
 
 
-def test_a_kafka_stream_starts_at_the_end_and_goes_on_over_missing_offsets():
-    options = KafkaTopic("events", messages_per_batch=500).stream_options()
+def test_a_kafka_stream_starts_at_the_end_and_goes_on_over_missing_offsets(spark):
+    options = topic_at("kafka://a:9092/events?maxOffsetsPerTrigger=500").stream_options(spark)
     assert (options["startingOffsets"], options["failOnDataLoss"]) == ("latest", "false")
     assert (options["subscribe"], options["maxOffsetsPerTrigger"]) == ("events", "500")
 
@@ -100,11 +100,3 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
-
-
-def test_only_a_frame_within_the_limit_is_broadcast(spark, scenarios):
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    members = read_table(session, scenarios.folders["sample"], "active_rovers")
-    plans = [physical_plan(members.join(broadcast_if_small(members, limit), "rover_id")) for limit in (10, 10_000)]
-    assert ["BroadcastHashJoin" in plan for plan in plans] == [False, True]

@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from fleetwake.sources.topics import FolderTopic
 from fleetwake.streaming.changes import feed_status_changes
+from fleetwake.streaming.cooldown import send_notices
 from fleetwake.streaming.dedup import deduplicate_events
 from fleetwake.streaming.ingest import start_ingest_to_folders
 from fleetwake.streaming.job import STREAM_DEFAULTS, StreamJob
@@ -76,6 +77,13 @@ def test_settling_puts_a_message_from_the_next_batch_in_its_place(feed):
     assert_same_rows(steps, [(None, "Healthy"), ("Healthy", "Warning"), ("Warning", "Dead")])
 
 
+def test_without_settling_a_straggler_counts_as_arriving_after_what_was_emitted(feed):
+    feed.deliver(send_notices, _message(100, alertType="LOW_BATTERY"))
+    notices = feed.deliver(send_notices, _message(0, alertType="LOW_BATTERY"), _message(160, alertType="LOW_BATTERY"))
+    sent = rows_of(notices.read().select("notified_at", "suppressed_before"))
+    assert_same_rows(sent, [(_micros(100), 0), (_micros(160), 1)])
+
+
 def test_a_late_report_joins_two_sessions(feed):
     sessions = feed.deliver(keep_sessions, _message(0), _message(60))
     assert sessions.read().count() == 2
