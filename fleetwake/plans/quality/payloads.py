@@ -11,6 +11,9 @@ from fleetwake.sources.tables import table_to_parse
 from fleetwake.workspace import fresh_folder
 
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+_END_OF_NAME = r'":(?<=\w":)'
+_PLAIN_TEXT_VALUE = _END_OF_NAME + r' ?"[\w:.+ -]*+"'
+_PLAIN_NUMBER_VALUE = _END_OF_NAME + r" ?-?(?:0|[1-9]\d*+)(?:\.\d++)?(?=[,}])"
 
 
 def rejected_messages(raw_messages: DataFrame) -> DataFrame:
@@ -54,34 +57,37 @@ def profile_fields(messages: DataFrame, payload: Payload = RAW_EVENT) -> DataFra
     Values are parsed as text, in which ``"1"`` and ``1`` look alike. So every string in the message,
     names too, is first given a leading ``s``; a value's first character then tells its kind.
     """
-    tagged = F.regexp_replace(F.try_validate_utf8(F.col("msg_value").cast("string")), _JSON_STRING, '"s$1"')
+    tagged = F.regexp_replace("shape", _JSON_STRING, '"s$1"')
     kind = """CASE left(value, 1) WHEN 's' THEN 'string' WHEN '{' THEN 'object' WHEN '[' THEN 'array'
         WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean' ELSE IF(value IS NULL, 'null', 'number') END"""
-    seen = [F.expr("min(first_seen) AS first_seen"), F.expr("max(last_seen) AS last_seen")]
-    # Nearly all messages share a few shapes, so shapes are counted before they are split into fields.
-    shapes = (
-        messages.select("msg_time", evaluated_once(parse_whole(tagged, "map<string, string>")).alias("parsed"))
-        .withColumn("fields", whole_value("parsed"))
-        .selectExpr(
-            "reverse(map_keys(fields)) AS names",
-            f"reverse(transform(map_values(fields), value -> {kind})) AS kinds",
-            "msg_time AS first_seen",
-            "msg_time AS last_seen",
-        )
-        .groupBy("names", "kinds")
-        .agg(F.expr("count(*) AS messages"), *seen)
-    )
     return (
-        shapes.selectExpr("*", "explode(array_distinct(names)) AS name")
-        .groupBy(
-            F.expr("substring(name, 2) AS field_name"),
-            F.expr("kinds[array_position(names, name) - 1] AS json_kind"),
+        _count_shapes(messages)
+        .withColumn("parsed", evaluated_once(parse_whole(tagged, "map<string, string>")))
+        .withColumn("last_first", F.reverse(F.map_entries(whole_value("parsed"))))
+        .selectExpr("*", "explode(array_distinct(last_first.key)) AS name")
+        .withColumn("value", F.expr("last_first.value[array_position(last_first.key, name) - 1]"))
+        .groupBy(F.expr("substring(name, 2) AS field_name"), F.expr(f"{kind} AS json_kind"))
+        .agg(
+            F.expr("sum(messages) AS messages"),
+            F.expr("min(first_seen) AS first_seen"),
+            F.expr("max(last_seen) AS last_seen"),
         )
-        .agg(F.expr("sum(messages) AS messages"), *seen)
         .withColumn("is_read", F.col("field_name").isin([field.json_name for field in payload]))
     )
 
 
+def _count_shapes(messages: DataFrame) -> DataFrame:
+    """Messages counted by ``shape``: their text with plain values blanked, so that few are left to parse.
+
+    Blanking changes no name and no kind, and neither breaks nor mends the JSON.
+    """
+    text = F.try_validate_utf8(F.col("msg_value").cast("string"))
+    shape = F.regexp_replace(F.regexp_replace(text, _PLAIN_TEXT_VALUE, '":""'), _PLAIN_NUMBER_VALUE, '":0')
+    return messages.groupBy(shape.alias("shape")).agg(
+        F.expr("count(*) AS messages"), F.expr("min(msg_time) AS first_seen"), F.expr("max(msg_time) AS last_seen")
+    )
+
+
 def raw_reject_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the raw messages that ingest drops, and list them with their reasons."""
     quarantine = fresh_folder(spark, "quarantine")

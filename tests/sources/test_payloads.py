@@ -4,6 +4,7 @@ import json
 
 import pytest
 
+from fleetwake.plans.quality.payloads import profile_fields
 from fleetwake.schemas import CLEAN_EVENT, ROVER_STATE, columns, only
 from fleetwake.sources.payloads import decode_leniently, decode_strictly, decode_trusted, encode, with_defaults
 from tests.comparing import assert_same_table, records
@@ -96,3 +97,11 @@ def test_a_stored_state_may_hold_null_text_and_lists(awkward):
     frame = awkward.createDataFrame([('{"status": null, "activeAlerts": null}',)], "text string")
     (state,) = records(with_defaults(decode_strictly(frame, "text", ROVER_STATE), ROVER_STATE))
     assert (state.is_readable, state.status, state.active_alerts, state.battery_percent) == (True, None, [], 0)
+
+
+def test_the_field_profile_sees_through_odd_names_and_ignores_broken_json(awkward):
+    texts = [rb'{"a\":":"x","n":1,"n":"1"}', rb'{"s":"t\":1,","o":{"n":-0.5},"n":2e3}', b'{"n":01}', *NOT_OBJECTS]
+    messages = awkward.createDataFrame([(text, None) for text in texts], "msg_value binary, msg_time timestamp")
+    found = {(row.field_name, row.json_kind): row.messages for row in records(profile_fields(messages))}
+    kinds = [('a":', "string"), ("n", "string"), ("s", "string"), ("o", "object"), ("n", "number")]
+    assert found == dict.fromkeys(kinds, 1)
