@@ -9,7 +9,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetwake import catalog
-from fleetwake.functions.rules import STALE_AFTER_SECONDS
+from fleetwake.functions.rules import LIFETIME_SECONDS, STALE_AFTER_SECONDS
 from fleetwake.plans.lake.backfill import append_backlog
 from fleetwake.plans.lake.compaction import compact
 from fleetwake.plans.lake.replay import replay
@@ -19,7 +19,8 @@ from fleetwake.sources.lake import read_lake
 from fleetwake.sources.topics import ALERT_TOPIC, CLEAN_TOPIC, RAW_TOPIC, topic_at
 from fleetwake.streaming import changes, cooldown, dedup, enrichment, expiry, sessions, silence, traffic, windows
 from fleetwake.streaming.ingest import start_ingest
-from fleetwake.streaming.job import StreamJob
+from fleetwake.streaming.job import JobReader, StreamJob
+from fleetwake.streaming.monitor import progress_report
 from fleetwake.streaming.read_model import FleetState, RecentAlerts, start_read_model
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
@@ -64,30 +65,36 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     """Turn raw telemetry into clean events, lake rows and alerts."""
     with StreamJob(spark, options.home, options.every) as job:
         start_ingest(job, options.raw, options.clean, options.alerts, options.lake)
+        while options.report and not job.wait(options.report):
+            progress_report(job, options.raw).show(truncate=False)
 
 
 def _keep_state(spark: SparkSession, options: argparse.Namespace) -> None:
     """Keep rover states, the active set, recent alerts and alerts by id."""
     with StreamJob(spark, options.home, options.every) as job:
-        start_read_model(job, options.clean, options.alerts, purge_expired=True)
+        start_read_model(job, options.clean, options.alerts, options.lifetime, forget_expired=True)
 
 
 def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run further streams side by side, each with its tables in the home folder."""
     with StreamJob(spark, options.home, options.every, options.settle) as job:
         for name in options.streams:
-            start, *topics = WATCHERS[name]
-            start(job, *(getattr(options, topic).read_stream(spark) for topic in topics))
+            _start_watcher(job, name, options)
+
+
+def _show(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Read a stream's results so far from the home of watch."""
+    return _start_watcher(_reader(spark, options.home), options.stream, options).read()
 
 
 def _fleet(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Serve the fleet view from the home of keep-state."""
-    return FleetState(_existing_job(spark, options.home)).view(options.as_of, options.stale_after).orderBy("rover_id")
+    return FleetState(_reader(spark, options.home)).view(options.as_of, options.stale_after).orderBy("rover_id")
 
 
 def _alerts(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Serve the latest alerts from the home of keep-state."""
-    return RecentAlerts(_existing_job(spark, options.home)).view(options.as_of, options.take).orderBy("list_position")
+    return RecentAlerts(_reader(spark, options.home)).view(options.as_of, options.take).orderBy("list_position")
 
 
 def _replay(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -113,10 +120,15 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return job(spark, options.data_dir, **settings)
 
 
-def _existing_job(spark: SparkSession, home: str) -> StreamJob:
+def _start_watcher(job: StreamJob, name: str, options: argparse.Namespace):
+    start, *topics = WATCHERS[name]
+    return start(job, *(getattr(options, topic).read_stream(job.spark) for topic in topics))
+
+
+def _reader(spark: SparkSession, home: str) -> JobReader:
     if not files.exists(spark, home):
         raise SystemExit(f"no job has run in {home}")
-    return StreamJob(spark, home)
+    return JobReader(spark, home)
 
 
 def _setting(text: str) -> tuple[str, object]:
@@ -152,11 +164,14 @@ def _parser() -> argparse.ArgumentParser:
     output.add_argument("--format", choices=["parquet", "json"], default="parquet")
     output.add_argument("--rows", type=int, default=100, help="how many rows to show without --output")
 
-    add("ingest", _ingest, home, topics, pace).add_argument("--lake", default=os.environ.get("FLEETWAKE_LAKE"))
-    add("keep-state", _keep_state, home, topics, pace)
+    ingest = add("ingest", _ingest, home, topics, pace)
+    ingest.add_argument("--lake", default=os.environ.get("FLEETWAKE_LAKE"), help="by default in the home folder")
+    ingest.add_argument("--report", type=float, metavar="SECONDS", help="show throughput and backlog this often")
+    add("keep-state", _keep_state, home, topics, pace).add_argument("--lifetime", type=float, default=LIFETIME_SECONDS)
     watch = add("watch", _watch, home, topics, pace)
     watch.add_argument("streams", nargs="+", choices=WATCHERS)
     watch.add_argument("--settle", type=float, default=0, metavar="SECONDS", help="wait this long for stragglers")
+    add("show", _show, home, topics, output).add_argument("stream", choices=WATCHERS)
     add("fleet", _fleet, home, moment, output).add_argument("--stale-after", type=float, default=STALE_AFTER_SECONDS)
     add("alerts", _alerts, home, moment, output).add_argument("--take", type=int)
     for command, arguments in (

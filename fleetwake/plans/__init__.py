@@ -1,5 +1,6 @@
 """Batch jobs, grouped by subject.
 
 Each job is a function of DataFrames. Beside it stands a function of ``(spark, data_dir)`` that runs
-it on the tables of a data folder.
+it on the tables of a data folder. One that writes takes a new folder as ``target``, by default in
+the session's shared folder.
 """

@@ -74,9 +74,9 @@ def alert_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile(*_both_topics(spark, data_dir))
 
 
-def missing_alert_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+def missing_alert_repair(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Publish the alerts that were lost, rebuilt from their clean events, and read them back."""
-    topic = FolderTopic(fresh_folder(spark, "repaired-alerts"))
+    topic = FolderTopic(target or fresh_folder(spark, "repaired-alerts"))
     publish_missing(*_both_topics(spark, data_dir), topic)
     return from_records(topic.read(spark), ALERT).selectExpr("record_key", *columns(ALERT))
 

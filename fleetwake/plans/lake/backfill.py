@@ -42,7 +42,7 @@ def merge_backlog(lake: DataFrame, backlog: DataFrame, target: str) -> DataFrame
     )
 
 
-def lake_backfill_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def lake_backfill_merge(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Merge the raw backlog into a new copy of the lake, and count old and new rows per date."""
     backlog = table_to_parse(spark, data_dir, "raw_topic")
-    return merge_backlog(lake_table(spark, data_dir), backlog, fresh_folder(spark, "backfilled-lake"))
+    return merge_backlog(lake_table(spark, data_dir), backlog, target or fresh_folder(spark, "backfilled-lake"))

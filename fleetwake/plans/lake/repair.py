@@ -56,14 +56,14 @@ def _split_off_repeats(lake: DataFrame, broadcast_bytes: int) -> tuple[DataFrame
     return lake.join(repeats, is_repeat, "left_anti"), lake.join(repeats, is_repeat, "left_semi")
 
 
-def lake_partition_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+def lake_partition_repair(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Move rows that a writer in another time zone filed under the wrong date."""
-    return refile_by_utc_date(lake_table(spark, data_dir), fresh_folder(spark, "refiled-lake"))
+    return refile_by_utc_date(lake_table(spark, data_dir), target or fresh_folder(spark, "refiled-lake"))
 
 
-def lake_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+def lake_dedup(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Remove redelivered events from the lake, keeping the first arrival of each id."""
-    kept = drop_redeliveries(lake_table(spark, data_dir), fresh_folder(spark, "deduplicated-lake"))
+    kept = drop_redeliveries(lake_table(spark, data_dir), target or fresh_folder(spark, "deduplicated-lake"))
     return kept.selectExpr(
         "event_id",
         "kafka_timestamp",

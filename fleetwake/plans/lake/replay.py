@@ -28,10 +28,14 @@ def replay(lake: DataFrame, first_date: date | str, last_date: date | str, topic
 
 
 def lake_replay(
-    spark: SparkSession, data_dir: str, first_date: date | str = "2025-03-05", last_date: date | str = "2025-03-06"
+    spark: SparkSession,
+    data_dir: str,
+    first_date: date | str = "2025-03-05",
+    last_date: date | str = "2025-03-06",
+    target: str | None = None,
 ) -> DataFrame:
     """Replay a date range of the lake as clean records, and read them back."""
-    topic = FolderTopic(fresh_folder(spark, "replay"))
+    topic = FolderTopic(target or fresh_folder(spark, "replay"))
     replay(lake_table(spark, data_dir), first_date, last_date, topic)
     return from_records(topic.read(spark), CLEAN_EVENT).selectExpr(
         "record_key", "msg_offset AS replay_position", *columns(CLEAN_EVENT)

@@ -88,9 +88,9 @@ def _count_shapes(messages: DataFrame) -> DataFrame:
     )
 
 
-def raw_reject_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def raw_reject_quarantine(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Quarantine the raw messages that ingest drops, and list them with their reasons."""
-    quarantine = fresh_folder(spark, "quarantine")
+    quarantine = target or fresh_folder(spark, "quarantine")
     rejected_messages(table_to_parse(spark, data_dir, "raw_topic")).write.parquet(quarantine)
     kept = spark.read.schema(f"{MESSAGE_SCHEMA}, reason string").parquet(quarantine)
     return kept.selectExpr("partition_id", "msg_offset", "msg_time", "reason", "length(msg_value) AS value_bytes")

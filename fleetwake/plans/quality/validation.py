@@ -56,9 +56,9 @@ def find_index_mismatches(lake: DataFrame) -> DataFrame:
     )
 
 
-def reading_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def reading_validation(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Set aside the lake rows that break a limit, and list each broken rule."""
-    quarantined = split_by_validity(lake_table(spark, data_dir), fresh_folder(spark, "validated-lake"))
+    quarantined = split_by_validity(lake_table(spark, data_dir), target or fresh_folder(spark, "validated-lake"))
     return quarantined.selectExpr("event_id", "rover_id", "kafka_timestamp", "explode(broken_rules) AS rule")
 
 

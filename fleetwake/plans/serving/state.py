@@ -107,15 +107,17 @@ def states_as_known_at(lake: DataFrame, as_of: Moment) -> DataFrame:
     return latest_states(reports, LAKE_ARRIVAL).drop(*LAKE_ARRIVAL)
 
 
-def fleet_state_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def fleet_state_merge(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Upsert the waiting clean events into the state store, so that only newer ones count."""
     store, messages = (table_to_parse(spark, data_dir, name) for name in ("state_store", "clean_topic"))
     active = read_table(spark, data_dir, "active_rovers")
-    return write_merged_store(store, active, messages, fresh_folder(spark, "merged-store"))
+    return write_merged_store(store, active, messages, target or fresh_folder(spark, "merged-store"))
 
 
-def fleet_state_rebuild(spark: SparkSession, data_dir: str, as_of: Moment = "2025-03-08T13:10:00Z") -> DataFrame:
+def fleet_state_rebuild(
+    spark: SparkSession, data_dir: str, as_of: Moment = "2025-03-08T13:10:00Z", target: str | None = None
+) -> DataFrame:
     """Rebuild the state table from the lake as it was known at a past moment."""
-    target = fresh_folder(spark, "rebuilt-state")
+    target = target or fresh_folder(spark, "rebuilt-state")
     states_as_known_at(lake_table(spark, data_dir), as_of).write.parquet(target)
     return spark.read.schema(ddl(ROVER_STATE)).parquet(target)

@@ -24,6 +24,10 @@ class Deduplicated(NamedTuple):
     events: BatchTable
     set_aside: FolderTopic
 
+    def read(self) -> DataFrame:
+        """The events so far."""
+        return self.events.read()
+
 
 def deduplicate_events(job: StreamJob, raw_messages: DataFrame) -> Deduplicated:
     """Append each event's first arrival, in the batch in which it comes.
@@ -33,11 +37,11 @@ def deduplicate_events(job: StreamJob, raw_messages: DataFrame) -> Deduplicated:
     """
     schema = f"{ddl(RAW_EVENT)}, {ARRIVAL_SCHEMA}"
     result = Deduplicated(job.table("events", schema), FolderTopic(job.path("set_aside")))
-    events = raw_events(raw_messages)
     details = bundle(*ARRIVAL, *(name for name in columns(RAW_EVENT) if name not in EVENT_KEY))
-    firsts = first_sightings(timely_events(events), EVENT_KEY, F.min(details).alias("first"))
+    firsts = first_sightings(timely_events(raw_events(raw_messages)), EVENT_KEY, F.min(details).alias("first"))
     job.for_each_batch("events", firsts.select(*EVENT_KEY, "first.*"), result.events.commit, mode="update")
-    job.start("set_aside", result.set_aside.stream_writer(events.where(~is_timely()).select(raw_messages.columns)))
+    untimely = raw_events(raw_messages, "event_time").where(~is_timely()).select(raw_messages.columns)
+    job.start("set_aside", result.set_aside.stream_writer(untimely))
     return result
 
 
@@ -45,4 +49,4 @@ def event_dedup_stream(spark: SparkSession, data_dir: str, home: str | None = No
     """The raw events without redeliveries, by event id and event time, within a bounded lateness."""
     with StreamJob.once(spark, "dedup", home) as job:
         result = deduplicate_events(job, stream_table(spark, data_dir, "raw_topic"))
-    return result.events.read().select("event_id", "event_time", "rover_id", "air_quality_index", "battery_percent")
+    return result.read().select("event_id", "event_time", "rover_id", "air_quality_index", "battery_percent")

@@ -5,6 +5,8 @@ hold back unmatched alerts until the watermark passes. Here each batch runs an a
 recent messages of both topics: an alert is listed at once, and is updated if its event comes later.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,13 +32,21 @@ _MATCHES_SCHEMA = (
 )
 
 
+class EnrichedAlerts(NamedTuple):
+    """The best match that each alert message has found so far."""
+
+    matches: BatchTable
+
+    def read(self) -> DataFrame:
+        """One row per alert message, with its event's details if it ``is_matched``."""
+        details = (f"match.{name}" for name in columns(_DETAILS))
+        return self.matches.read().selectExpr("* EXCEPT (match)", "match IS NOT NULL AS is_matched", *details)
+
+
 def enrich_alerts(
     job: StreamJob, alert_messages: DataFrame, clean_messages: DataFrame, match_seconds: float = MATCH_SECONDS
-) -> BatchTable:
-    """Match each alert with the first clean arrival of its event within ``match_seconds``, either way.
-
-    Read the returned table with :func:`enriched_alerts`.
-    """
+) -> EnrichedAlerts:
+    """Match each alert with the first clean arrival of its event within ``match_seconds``, either way."""
     event_id = F.expr("nullif(event_id, '') AS event_id")
     alerts = published_alerts(alert_messages).select(*ARRIVAL, event_id, "alert_id")
     details = bundle(*ARRIVAL, *columns(_DETAILS))
@@ -48,7 +58,11 @@ def enrich_alerts(
 
     def match_batch(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            oldest, newest = batch.selectExpr("unix_micros(min(msg_time))", "unix_micros(max(msg_time))").first()
+            oldest, newest, end_of_slower_topic = batch.selectExpr(
+                "unix_micros(min(msg_time))",
+                "unix_micros(max(msg_time))",
+                "unix_micros(least(max(nvl2(match, msg_time, NULL)), max(nvl2(match, NULL, msg_time))))",
+            ).first()
             if oldest is None:
                 return
             in_reach = f"msg_time BETWEEN timestamp_micros({oldest - reach}) AND timestamp_micros({newest + reach})"
@@ -56,11 +70,11 @@ def enrich_alerts(
             if not recent.is_unwritten(before=batch_id):
                 related = related.join(lookup(batch.select("event_id").distinct()), "event_id", "left_semi")
             matches.commit(_match(batch.unionByName(related), reach), batch_id)
-            still_needed = f"msg_time >= timestamp_micros({oldest - reach - micros(TOPIC_LAG_SECONDS)})"
-            recent.commit(batch, batch_id, retain=still_needed)
+            still_needed = f"msg_time >= timestamp_micros({end_of_slower_topic - reach - micros(TOPIC_LAG_SECONDS)})"
+            recent.commit(batch.where(still_needed), batch_id, retain=still_needed)
 
     job.for_each_batch("alert_matches", both, match_batch)
-    return matches
+    return EnrichedAlerts(matches)
 
 
 def _match(messages: DataFrame, reach: int) -> DataFrame:
@@ -73,15 +87,9 @@ def _earliest_matches(matches: DataFrame) -> DataFrame:
     return matches.groupBy("partition_id", "msg_offset", "alert_id").agg(F.expr("min(match) AS match"))
 
 
-def enriched_alerts(matches: BatchTable) -> DataFrame:
-    """One row per alert message, with its event's details if it ``is_matched``."""
-    details = (f"match.{name}" for name in columns(_DETAILS))
-    return matches.read().selectExpr("* EXCEPT (match)", "match IS NOT NULL AS is_matched", *details)
-
-
 def alert_enrichment_stream(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """The alert stream joined with the clean stream, for the fields that alerts lack."""
     with StreamJob.once(spark, "enrichment", home) as job:
         alerts, events = (stream_table(spark, data_dir, name) for name in ("alert_topic", "clean_topic"))
-        matches = enrich_alerts(job, alerts, events)
-    return enriched_alerts(matches)
+        enriched = enrich_alerts(job, alerts, events)
+    return enriched.read()

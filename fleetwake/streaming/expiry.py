@@ -11,28 +11,32 @@ from pyspark.sql import functions as F
 
 from fleetwake.functions.common import bundle
 from fleetwake.functions.rules import LIFETIME_SECONDS
-from fleetwake.functions.store import is_live, rover_key
+from fleetwake.functions.store import is_live
 from fleetwake.functions.times import Moment, micros, shifted
 from fleetwake.operators.chain import first_greater, follow_chain
 from fleetwake.operators.groups import values
 from fleetwake.operators.winners import least_per_key
-from fleetwake.plans.serving.fleet_view import serve_fleet
-from fleetwake.plans.serving.state import as_states
 from fleetwake.schemas import ARRIVAL, CLEAN_EVENT, Payload, columns, ddl, only
 from fleetwake.sources.batch_table import UpsertTable
 from fleetwake.sources.messages import rover_reports
 from fleetwake.sources.tables import STORE_DUMP_TIME, stream_table
 from fleetwake.streaming.arrivals import CARRIED_FIRST, arrival_timeline, for_each_settled_batch, with_carried
-from fleetwake.streaming.clock import arrived_by
-from fleetwake.streaming.job import StreamJob
+from fleetwake.streaming.job import BatchHandler, StreamJob, fan_out
 
 _BOOKKEEPING = "msg_time timestamp, expires_at timestamp, accepted bigint, rejected bigint, revivals bigint"
 
 
 def keep_expiring_state(
-    job: StreamJob, clean_messages: DataFrame, lifetime_seconds: float = LIFETIME_SECONDS, kept: Payload = CLEAN_EVENT
+    job: StreamJob,
+    clean_messages: DataFrame,
+    lifetime_seconds: float = LIFETIME_SECONDS,
+    kept: Payload = CLEAN_EVENT,
+    on_update: BatchHandler | None = None,
 ) -> UpsertTable:
-    """Keep fields of each rover's last accepted report, its expiry, and counts of what became of its messages."""
+    """Keep fields of each rover's last accepted report, its expiry, and counts of what became of its messages.
+
+    ``on_update`` is given the rows that each batch upserts.
+    """
     states = job.upsert_table("expiring_states", f"{ddl(kept)}, {_BOOKKEEPING}", ["rover_id"])
 
     def advance(batch: DataFrame, batch_id: int) -> None:
@@ -42,7 +46,8 @@ def keep_expiring_state(
         )
         timeline = arrival_timeline(batch, ["rover_id"]).overlapping(micros(lifetime_seconds))
         judged = follow_chain(with_carried(instants, states, ["rover_id"], batch_id), timeline, _first_newer)
-        states.commit(_next_states(judged, kept, lifetime_seconds), batch_id)
+        handlers = [states.commit, on_update] if on_update else [states.commit]
+        fan_out(*handlers)(_next_states(judged, kept, lifetime_seconds), batch_id)
 
     reports = rover_reports(clean_messages).selectExpr(*columns(kept), *ARRIVAL)
     for_each_settled_batch(job, "expiring_states", reports, advance)
@@ -94,13 +99,3 @@ def fleet_state_expiry_stream(
     with StreamJob.once(spark, "expiring-state", home) as job:
         states = keep_expiring_state(job, stream_table(spark, data_dir, "clean_topic"), lifetime_seconds, kept)
     return expiry_report(states.read(), as_of)
-
-
-def expiring_fleet_view_stream(
-    spark: SparkSession, data_dir: str, as_of: Moment = STORE_DUMP_TIME, home: str | None = None
-) -> DataFrame:
-    """The fleet view from states that really expire, so one report from the future cannot hide a rover for good."""
-    with StreamJob.once(spark, "expiring-view", home) as job:
-        kept = keep_expiring_state(job, arrived_by(stream_table(spark, data_dir, "clean_topic"), as_of))
-    states = as_states(kept.read(), "expires_at")
-    return serve_fleet(states.select("*", rover_key()), states.select("rover_id"), as_of)

@@ -1,6 +1,8 @@
 """A set of streaming queries that start, fail and resume together."""
 
+import math
 import threading
+import time
 import zlib
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -10,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from fleetwake.sources import files
 from fleetwake.sources.batch_table import BatchTable, Merge, UpsertTable
-from fleetwake.workspace import fresh_folder
+from fleetwake.workspace import cached, fresh_folder
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -21,6 +23,8 @@ STREAM_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting state rows exactly would cost a read for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # Results are emitted as they change, so dropping old state can wait for the next batch with data.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
@@ -102,16 +106,18 @@ class StreamJob:
         """Start a query that calls ``handle(batch, batch_id)``, again for a batch that was cut short."""
         self.start(name, rows.writeStream.outputMode(mode).foreachBatch(handle))
 
-    def wait(self) -> None:
-        """Wait until the job ends. If a query fails, stop the others and raise its error."""
-        running = list(self.queries.values())
+    def wait(self, timeout_seconds: float = math.inf) -> bool:
+        """Wait for the job to end, and tell whether it has. If a query fails, stop the others and raise its error."""
+        deadline = time.monotonic() + timeout_seconds
         try:
-            while running:
-                running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
-                if self.trigger_seconds is not None and len(running) < len(self.queries):
-                    return
-        finally:
+            while not self._has_ended():
+                if time.monotonic() >= deadline:
+                    return False
+        except BaseException:
             self.stop()
+            raise
+        self.stop()
+        return True
 
     def stop(self) -> None:
         """Stop all queries."""
@@ -119,6 +125,10 @@ class StreamJob:
             if query.isActive:
                 query.stop()
 
+    def _has_ended(self) -> bool:
+        ended = [query.awaitTermination(_POLL_SECONDS) for query in self.queries.values()]
+        return all(ended) or (self.trigger_seconds is not None and any(ended))
+
     def _default_settings(self) -> dict[str, str]:
         context, settings = self.spark.sparkContext, dict(STREAM_DEFAULTS)
         if files.is_mounted(self.spark, self.home):
@@ -129,6 +139,24 @@ class StreamJob:
         return settings
 
 
+class JobReader(StreamJob):
+    """Stands in for a job in order to find its tables, and starts nothing. The job may be running elsewhere."""
+
+    def start(self, name: str, writer: DataStreamWriter, settings: Mapping[str, str] | None = None) -> None:
+        """Leave the query to the job itself."""
+
+
+def fan_out(*handlers: BatchHandler) -> BatchHandler:
+    """A handler that computes each batch once and gives it to all of ``handlers``."""
+
+    def handle_all(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            for handle in handlers:
+                handle(batch, batch_id)
+
+    return handlers[0] if len(handlers) == 1 else handle_all
+
+
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Set what the session leaves unset, for as long as it takes a query to copy its settings."""

@@ -11,17 +11,17 @@ from fleetwake.functions.times import Moment, shifted
 from fleetwake.operators.winners import greatest_per_key
 from fleetwake.plans.serving.alert_list import recent_list, serve_alerts, since_last_expiry
 from fleetwake.plans.serving.fleet_view import serve_fleet
-from fleetwake.plans.serving.state import latest_states
+from fleetwake.plans.serving.state import as_states, latest_states
 from fleetwake.schemas import ACTIVE_SET_SCHEMA, ALERT, ARRIVAL, ARRIVAL_SCHEMA, ROVER_STATE, STORE_SCHEMA, columns, ddl
 from fleetwake.sources.batch_table import BatchTable, UpsertTable
 from fleetwake.sources.messages import published_alerts, raw_events, rover_reports
-from fleetwake.sources.payloads import decode_strictly, encode, with_defaults
+from fleetwake.sources.payloads import decode_strictly, decode_trusted, encode, with_defaults
 from fleetwake.sources.tables import RAW_TOPIC_END, STORE_DUMP_TIME, read_table, stream_table, topic_table
 from fleetwake.sources.topics import ALERT_TOPIC, CLEAN_TOPIC, FolderTopic, Topic
 from fleetwake.streaming.clock import arrived_by, newest_arrival
+from fleetwake.streaming.expiry import keep_expiring_state
 from fleetwake.streaming.ingest import publish_clean_events
-from fleetwake.streaming.job import StreamJob
-from fleetwake.workspace import cached
+from fleetwake.streaming.job import StreamJob, fan_out
 
 
 class FleetState:
@@ -33,9 +33,7 @@ class FleetState:
 
     def commit(self, states: DataFrame, batch_id: int) -> None:
         """Upsert a batch's states and add their rovers to the active set."""
-        with cached(states):
-            self.states.commit(states, batch_id)
-            self.active.commit(states, batch_id)
+        fan_out(self.states.commit, self.active.commit)(states, batch_id)
 
     def view(self, as_of: Moment, stale_after_seconds: float = STALE_AFTER_SECONDS) -> DataFrame:
         """The fleet as the dashboard gets it at ``as_of``."""
@@ -68,14 +66,14 @@ class RecentAlerts:
 class AlertsById:
     """Each alert id's last arrival, as JSON with an expiry. A replayed alert overwrites itself.
 
-    Expired entries stay readable unless ``purge_expired`` is set, which keeps the table small.
+    Expired entries stay readable unless ``forget_expired`` is set, which keeps the table small.
     """
 
-    def __init__(self, job: StreamJob, lifetime_seconds: float = LIFETIME_SECONDS, purge_expired: bool = False):
+    def __init__(self, job: StreamJob, lifetime_seconds: float = LIFETIME_SECONDS, forget_expired: bool = False):
         schema = f"{STORE_SCHEMA}, {ARRIVAL_SCHEMA}, writes bigint, was_stored boolean"
         self.table = job.table("alerts_by_id", schema, self._last_writes)
         self._lifetime_seconds = lifetime_seconds
-        self._purge_expired = purge_expired
+        self._forget_expired = forget_expired
 
     def seed(self, store: DataFrame) -> None:
         """Start from the entries of an existing store. They have no arrival, so any message replaces them."""
@@ -92,7 +90,7 @@ class AlertsById:
             F.expr("1L AS writes"),
             F.expr("false AS was_stored"),
         )
-        has_expired = F.col("expires_at") <= newest_arrival(alerts) if self._purge_expired else F.lit(False)
+        has_expired = F.col("expires_at") <= newest_arrival(alerts) if self._forget_expired else F.lit(False)
         self.table.commit(self._last_writes(writes), batch_id, retain=~has_expired.eqNullSafe(True))
 
     def report(self, as_of: Moment) -> DataFrame:
@@ -127,7 +125,7 @@ class ReadModel(NamedTuple):
         states = self.fleet.states.read().select(
             rover_key(), F.expr("1L AS entries"), F.expr("last_event_id AS event_id")
         )
-        alerts = decode_strictly(self.alerts_by_id.table.read(), "store_value", ALERT).selectExpr(
+        alerts = decode_trusted(self.alerts_by_id.table.read(), "store_value", ALERT).selectExpr(
             "store_key", "1L AS entries", "event_id"
         )
         active = self.fleet.active.read().selectExpr(
@@ -140,29 +138,31 @@ class ReadModel(NamedTuple):
 
 
 def keep_fleet_state(
-    job: StreamJob, clean_messages: DataFrame, lifetime_seconds: float = LIFETIME_SECONDS
+    job: StreamJob, clean_messages: DataFrame, lifetime_seconds: float = LIFETIME_SECONDS, forget_expired: bool = False
 ) -> FleetState:
     """Keep each rover's latest state. Only a report that is accepted renews the state's lifetime.
 
-    Reports are reduced to one per rover in each task before they meet the keyed state, so a rover
-    that floods the topic costs no more there than a quiet one.
+    An expired state is never served, but goes on rejecting older reports unless ``forget_expired`` is
+    set. That lets each task reduce its reports to one per rover before they meet the keyed state.
     """
     fleet = FleetState(job)
-    expiry = shifted("msg_time", lifetime_seconds)
-    states = latest_states(rover_reports(clean_messages)).withColumn("expires_at", expiry)
-    job.for_each_batch("fleet_state", states, fleet.commit, mode="update")
+    if forget_expired:
+
+        def commit_reports(reports: DataFrame, batch_id: int) -> None:
+            fleet.commit(as_states(reports, "expires_at"), batch_id)
+
+        keep_expiring_state(job, clean_messages, lifetime_seconds, on_update=commit_reports)
+    else:
+        expiry = shifted("msg_time", lifetime_seconds)
+        states = latest_states(rover_reports(clean_messages)).withColumn("expires_at", expiry)
+        job.for_each_batch("fleet_state", states, fleet.commit, mode="update")
     return fleet
 
 
 def keep_alerts(job: StreamJob, alert_messages: DataFrame, *stores: RecentAlerts | AlertsById) -> None:
     """Feed the readable alerts to each of the stores, decoding them once."""
-
-    def feed(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            for store in stores:
-                store.commit(batch, batch_id)
-
-    job.for_each_batch("alert_stores", published_alerts(alert_messages).selectExpr(*columns(ALERT), *ARRIVAL), feed)
+    alerts = published_alerts(alert_messages).selectExpr(*columns(ALERT), *ARRIVAL)
+    job.for_each_batch("alert_stores", alerts, fan_out(*(store.commit for store in stores)))
 
 
 def start_read_model(
@@ -170,11 +170,11 @@ def start_read_model(
     clean: Topic = CLEAN_TOPIC,
     alerts: Topic = ALERT_TOPIC,
     lifetime_seconds: float = LIFETIME_SECONDS,
-    purge_expired: bool = False,
+    forget_expired: bool = False,
 ) -> ReadModel:
     """Keep the whole read model from both topics. Blank and undecodable messages are skipped."""
-    fleet = keep_fleet_state(job, clean.read_stream(job.spark), lifetime_seconds)
-    stores = RecentAlerts(job), AlertsById(job, lifetime_seconds, purge_expired)
+    fleet = keep_fleet_state(job, clean.read_stream(job.spark), lifetime_seconds, forget_expired)
+    stores = RecentAlerts(job), AlertsById(job, lifetime_seconds, forget_expired)
     keep_alerts(job, alerts.read_stream(job.spark), *stores)
     return ReadModel(fleet, *stores)
 
@@ -193,6 +193,16 @@ def fleet_state_stream(spark: SparkSession, data_dir: str, home: str | None = No
     return fleet.states.read().drop("expires_at")
 
 
+def expiring_fleet_view_stream(
+    spark: SparkSession, data_dir: str, as_of: Moment = STORE_DUMP_TIME, home: str | None = None
+) -> DataFrame:
+    """The fleet view from states that really expire, so one report from the future cannot hide a rover for good."""
+    with StreamJob.once(spark, "expiring-view", home) as job:
+        messages = arrived_by(stream_table(spark, data_dir, "clean_topic"), as_of)
+        fleet = keep_fleet_state(job, messages, forget_expired=True)
+    return fleet.view(as_of)
+
+
 def recent_alerts_stream(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """The bounded list of the 100 alerts that arrived last."""
     with StreamJob.once(spark, "recent-alerts", home) as job:

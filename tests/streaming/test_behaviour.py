@@ -2,6 +2,7 @@
 
 import json
 from datetime import timedelta
+from functools import partial
 from itertools import count
 
 import pyarrow.parquet as pq
@@ -15,7 +16,7 @@ from fleetwake.streaming.dedup import deduplicate_events
 from fleetwake.streaming.ingest import start_ingest_to_folders
 from fleetwake.streaming.job import STREAM_DEFAULTS, StreamJob
 from fleetwake.streaming.monitor import progress_report
-from fleetwake.streaming.read_model import RecentAlerts, keep_alerts
+from fleetwake.streaming.read_model import RecentAlerts, keep_alerts, keep_fleet_state
 from fleetwake.streaming.sessions import keep_sessions
 from fleetwake.streaming.silence import watch_for_silence
 from tests.comparing import assert_same_rows, records, rows_of, select
@@ -70,6 +71,13 @@ def test_a_silent_rover_is_reported_before_it_comes_back(feed):
     assert rows_of(silences.read()) == [("a", _micros(0), _micros(30), _micros(61))]
 
 
+@pytest.mark.parametrize("forget_expired, shown", [(False, []), (True, [(_micros(300),)])])
+def test_a_report_from_the_future_blocks_its_rover_until_it_is_forgotten(feed, forget_expired, shown):
+    start = partial(keep_fleet_state, forget_expired=forget_expired)
+    fleet = feed.deliver(start, _message(0, happened=86_400), _message(299), _message(300))
+    assert rows_of(fleet.view(_at(301)).select("last_seen_utc")) == shown
+
+
 def test_settling_puts_a_message_from_the_next_batch_in_its_place(feed):
     feed.deliver(feed_status_changes, _message(0), _message(20, batteryPercent=0), settle_seconds=15)
     changes = feed.deliver(feed_status_changes, _message(10, batteryPercent=9), _message(99), settle_seconds=15)
@@ -136,6 +144,7 @@ def test_running_ingest_ends_with_any_of_its_outputs_and_reports_its_backlog(fee
         start_ingest_to_folders(job, feed.topic)
         for query in job.queries.values():
             query.processAllAvailable()
+        assert not job.wait(timeout_seconds=0.1)
         job.queries["lake"].stop()
     assert not feed.spark.streams.active
     assert [feed.spark.conf.get(setting, None) for setting in STREAM_DEFAULTS] == [None] * len(STREAM_DEFAULTS)

@@ -8,21 +8,24 @@ from fleetwake.sources.lake import read_lake
 from fleetwake.sources.tables import RAW_TOPIC_END, read_table
 from fleetwake.sources.topics import FolderTopic
 from fleetwake.streaming.clock import arrived_by
-from tests.comparing import assert_same_table, query
+from tests.comparing import assert_same_table, query, rows_of
 from tests.scenarios import JOBS
 
 
 def test_ingest_state_keeping_serving_and_lake_upkeep_work_together(spark, scenarios, tmp_path, monkeypatch):
     data_dir = scenarios.folders["sample"]
-    for name in ("raw", "clean", "alerts", "lake"):
-        monkeypatch.setenv(f"FLEETWAKE_{name.upper()}", f"{tmp_path}/{name}")
+    for name, folder in {"RAW": "raw", "CLEAN": "clean_topic.parquet", "ALERTS": "alerts", "LAKE": "lake"}.items():
+        monkeypatch.setenv(f"FLEETWAKE_{name}", f"{tmp_path}/{folder}")
     FolderTopic(f"{tmp_path}/raw").publish(arrived_by(read_table(spark, data_dir, "raw_topic"), RAW_TOPIC_END))
 
     main(["ingest", f"{tmp_path}/ingest"])
     main(["keep-state", f"{tmp_path}/state"])
     main(["fleet", f"{tmp_path}/state", "--as-of", RAW_TOPIC_END, "--output", f"{tmp_path}/fleet"])
-    expected = query(data_dir, all_definitions()["raw_to_fleet_view"])
-    assert_same_table(spark.read.parquet(f"{tmp_path}/fleet").select(expected.schema.names), expected)
+    without_revivals = query(data_dir, all_definitions()["raw_to_fleet_view"])
+    served = rows_of(spark.read.parquet(f"{tmp_path}/fleet").select(without_revivals.schema.names))
+    assert len(without_revivals) > 0 and all(row in served for row in rows_of(without_revivals))
+    expected = JOBS["expiring_fleet_view_stream"](spark, str(tmp_path), as_of=RAW_TOPIC_END)
+    assert_same_table(spark.read.parquet(f"{tmp_path}/fleet"), expected)
 
     main(["alerts", f"{tmp_path}/state", "--as-of", RAW_TOPIC_END, "--take", "500", "--output", f"{tmp_path}/latest"])
     assert spark.read.parquet(f"{tmp_path}/latest").count() == 100
@@ -37,6 +40,9 @@ def test_watch_runs_several_streams_in_one_home(spark, scenarios, tmp_path):
     raw = str(scenarios.folders["made_up"] / "raw_topic.parquet")
     main(["watch", str(tmp_path), "traffic", "chatty-rovers", "--raw", raw])
     assert {path.parent.name for path in tmp_path.glob("*/commits")} == {"traffic", "chatty_rovers"}
+    main(["show", str(tmp_path), "traffic", "--raw", raw, "--output", f"{tmp_path}/shown"])
+    expected = query(scenarios.folders["made_up"], all_definitions()["ingest_metrics_stream"])
+    assert_same_table(spark.read.parquet(f"{tmp_path}/shown"), expected)
 
 
 def test_run_passes_settings_to_a_job(spark, scenarios, capsys):
