@@ -19,12 +19,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
-SINGLE_MACHINE_SETTINGS = {
-    "spark.ui.showConsoleProgress": "false",
-    # Without its native library, Hadoop starts a process for each local file, checksum files included.
-    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-}
-
 
 def build_session(name: str = "fleetwake", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session; ``settings`` override the recommended ones."""
@@ -34,5 +28,9 @@ def build_session(name: str = "fleetwake", settings: Mapping[str, str] | None =
 
 def build_local_session(cores: int, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session on this machine, with one shuffle partition per core."""
-    sizing = {"spark.master": f"local[{cores}]", "spark.sql.shuffle.partitions": str(cores)}
-    return build_session(settings={**SINGLE_MACHINE_SETTINGS, **sizing, **(settings or {})})
+    local = {
+        "spark.master": f"local[{cores}]",
+        "spark.sql.shuffle.partitions": str(cores),
+        "spark.ui.showConsoleProgress": "false",
+    }
+    return build_session(settings={**local, **(settings or {})})

@@ -33,11 +33,12 @@ def is_mounted(spark: SparkSession, path: str) -> bool:
 
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:
-    """The names of a folder's entries; none if the folder does not exist."""
+    """The names of a folder's entries, other than hidden ones; none if the folder does not exist."""
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
         return []
-    return [entry.getPath().getName() for entry in file_system.listStatus(location)]
+    names = (entry.getPath().getName() for entry in file_system.listStatus(location))
+    return [name for name in names if not name.startswith(".")]
 
 
 def spread_for_parsing(rows: DataFrame, path: str) -> DataFrame:

@@ -24,6 +24,7 @@ def test_a_replayed_batch_and_an_unfinished_one_add_nothing(spark, tmp_path):
     table.commit(_row(spark, 1, 10), 0)
     table.commit(_row(spark, 1, 10), 0)
     _row(spark, 9, 99).write.parquet(str(tmp_path / "data" / "1_1_crashed"))
+    (tmp_path / "commits" / ".left-by-another-tool").touch()
     table.commit(_row(spark, 2, 20), 1)
     assert_same_rows(rows_of(table.read()), [(1, 10), (2, 20)])
     assert rows_of(table.read(before=1)) == [(1, 10)]
