@@ -76,6 +76,11 @@ class Timeline:
         spaced = {(key, position - position % spacing) for key, position, *_ in self.cuts}
         return replace(self, cuts=tuple(sorted(spaced)), look_back=look_back, look_ahead=look_ahead)
 
+    def by_first_column(self) -> "Timeline":
+        """This timeline for rows that have been reduced to one per key and value of the first order column."""
+        cuts = tuple(dict.fromkeys(cut[:2] for cut in self.cuts))
+        return replace(self, order=self.order[:1], positions=self.positions[:1], cuts=cuts)
+
     @property
     def slice_keys(self) -> list[str]:
         """The columns that identify a slice. The number comes first, since it is the fastest to sort by."""

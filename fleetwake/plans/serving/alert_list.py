@@ -30,7 +30,9 @@ def since_last_expiry(recent: DataFrame, lifetime_seconds: float) -> DataFrame:
     newest_first = Window.orderBy("list_index")
     wait = micros_between("msg_time", F.lag("msg_time").over(newest_first))
     return (
-        recent.withColumn("expired", wait >= micros(lifetime_seconds))
+        recent.orderBy("list_index")
+        .limit(LIST_LENGTH)
+        .withColumn("expired", wait >= micros(lifetime_seconds))
         .withColumn("expired", F.count_if("expired").over(newest_first) > 0)
         .where("NOT expired")
         .drop("expired")

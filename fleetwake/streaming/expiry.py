@@ -15,13 +15,16 @@ from fleetwake.functions.store import is_live
 from fleetwake.functions.times import Moment, micros, shifted
 from fleetwake.operators.chain import first_greater, follow_chain
 from fleetwake.operators.groups import values
-from fleetwake.operators.winners import least_per_key
+from fleetwake.operators.measures import highest
+from fleetwake.operators.ordered import with_running
+from fleetwake.operators.timeline import Timeline
 from fleetwake.schemas import ARRIVAL, CLEAN_EVENT, Payload, columns, ddl, only
 from fleetwake.sources.batch_table import UpsertTable
 from fleetwake.sources.messages import rover_reports
 from fleetwake.sources.tables import STORE_DUMP_TIME, stream_table
 from fleetwake.streaming.arrivals import CARRIED_FIRST, arrival_timeline, for_each_settled_batch, with_carried
 from fleetwake.streaming.job import BatchHandler, StreamJob, fan_out
+from fleetwake.workspace import cached
 
 _BOOKKEEPING = "msg_time timestamp, expires_at timestamp, accepted bigint, rejected bigint, revivals bigint"
 
@@ -38,32 +41,56 @@ def keep_expiring_state(
     ``on_update`` is given the rows that each batch upserts.
     """
     states = job.upsert_table("expiring_states", f"{ddl(kept)}, {_BOOKKEEPING}", ["rover_id"])
+    upsert = fan_out(states.commit, on_update) if on_update else states.commit
 
     def advance(batch: DataFrame, batch_id: int) -> None:
-        # Of the copies of a report that arrive at one instant, only the first can be accepted.
-        instants = least_per_key(
-            batch, ["msg_time", "rover_id", "event_time"], *ARRIVAL, totals=[F.expr("count(*) AS copies")]
-        )
-        timeline = arrival_timeline(batch, ["rover_id"]).overlapping(micros(lifetime_seconds))
-        judged = follow_chain(with_carried(instants, states, ["rover_id"], batch_id), timeline, _first_newer)
-        handlers = [states.commit, on_update] if on_update else [states.commit]
-        fan_out(*handlers)(_next_states(judged, kept, lifetime_seconds), batch_id)
+        rows = with_carried(batch, states, ["rover_id"], batch_id)
+        timeline = arrival_timeline(batch, ["rover_id"])
+        with cached(_revivals(rows, timeline, lifetime_seconds)) as revivals:
+            upsert(_next_states(_judged(rows, revivals, timeline), kept, lifetime_seconds), batch_id)
 
     reports = rover_reports(clean_messages).selectExpr(*columns(kept), *ARRIVAL)
     for_each_settled_batch(job, "expiring_states", reports, advance)
     return states
 
 
+def _revivals(rows: DataFrame, timeline: Timeline, lifetime_seconds: float) -> DataFrame:
+    """The instants at which a rover's message finds its state expired.
+
+    Only the newest event of each broker millisecond matters here, so however much a rover sends, a
+    lifetime holds a bounded number of its rows.
+    """
+    instants = rows.groupBy("msg_time", "rover_id").agg(F.expr("max(event_time) AS event_time"))
+    return (
+        follow_chain(instants, timeline.by_first_column().overlapping(micros(lifetime_seconds)), _first_newer)
+        .where(F.col("msg_time") >= shifted("anchor_time", lifetime_seconds))
+        .selectExpr("rover_id", "msg_time", "msg_time AS revived_at")
+    )
+
+
+def _judged(rows: DataFrame, revivals: DataFrame, timeline: Timeline) -> DataFrame:
+    """The rows and the revivals. A row ``is_accepted`` if it is the newest since the last revival.
+
+    A revival has no offset, so it comes before the messages of its instant.
+    """
+    both = rows.unionByName(revivals, allowMissingColumns=True)
+    claim = F.when(F.isnull("revived_at"), bundle("life", "event_time"))
+    in_lives = with_running(both, timeline, "life", highest("revived_at"))
+    return with_running(in_lives, timeline, "leader", highest(claim)).withColumn(
+        "is_accepted", F.isnull("leader") | (claim > F.col("leader"))
+    )
+
+
 def _next_states(judged: DataFrame, kept: Payload, lifetime_seconds: float) -> DataFrame:
+    """Each rover's last accepted report, with the batch's counts added to those that it carried in."""
     report = bundle(*CARRIED_FIRST, *(name for name in columns(kept) if name != "rover_id"))
     return (
-        judged.withColumn("had_expired", F.col("msg_time") >= shifted("anchor_time", lifetime_seconds))
-        .groupBy("rover_id")
+        judged.groupBy("rover_id")
         .agg(
             F.max(F.when(F.col("is_accepted"), report)).alias("last"),
-            F.expr("sum(IF(is_new, CAST(is_accepted AS bigint), accepted)) AS accepted"),
-            F.expr("sum(IF(is_new, copies - CAST(is_accepted AS bigint), rejected)) AS rejected"),
-            F.expr("sum(IF(is_new, IF(had_expired, 1, 0), revivals)) AS revivals"),
+            F.expr("zeroifnull(sum(accepted)) + count_if(is_new AND is_accepted) AS accepted"),
+            F.expr("zeroifnull(sum(rejected)) + count_if(is_new AND NOT is_accepted) AS rejected"),
+            F.expr("zeroifnull(sum(revivals)) + count(revived_at) AS revivals"),
         )
         .select("*", "last.*", shifted("last.msg_time", lifetime_seconds).alias("expires_at"))
     )
