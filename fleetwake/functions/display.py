@@ -37,8 +37,8 @@ def nearest_whole(value: ColumnOrName) -> Column:
 
 
 def battery_text(battery: ColumnOrName = "battery_percent") -> Column:
-    """A battery level such as ``57.0%``."""
-    return F.format_string("%.1f%%", battery)
+    """A battery level such as ``57.0%``; zero has no sign."""
+    return F.replace(F.format_string("%.1f%%", battery), F.lit("-0.0%"), F.lit("0.0%"))
 
 
 def age_label(time: ColumnOrName, now: ColumnOrName) -> Column:

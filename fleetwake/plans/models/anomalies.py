@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwake.functions.air import INDEX_FLOOR, INDEX_SPAN
+from fleetwake.functions.common import clamp
 from fleetwake.functions.geo import course_error
 from fleetwake.plans.readings import CONTACT_GAP_SECONDS, readings, seconds_driven, with_step
 from fleetwake.sources.tables import lake_table
@@ -22,6 +23,7 @@ TAME_DEVIATIONS = 6.0
 # The 5% and 95% quantiles of a normal distribution lie this many standard deviations apart.
 _QUANTILE_SPAN = 3.29
 _VARIANCE_FLOOR = 0.25
+_WILDEST_DEVIATION = 1e9
 
 
 class Signal(NamedTuple):
@@ -105,8 +107,12 @@ def score_signals(signals: DataFrame, normal: NormalBehaviour, threshold: float
 
 
 def _deviations(signals: DataFrame, centre: np.ndarray, scale: np.ndarray) -> DataFrame:
-    scaled = zip(SIGNALS, centre.tolist(), scale.tolist())
-    return signals.withColumns({name: F.expr(f"zeroifnull(({name} - {c!r}D) / {s!r}D)") for name, c, s in scaled})
+    """The signals in units of their scale, limited so that even absurd readings get a finite score."""
+    deviations = {
+        name: clamp(F.zeroifnull((F.col(name) - middle) / unit), -_WILDEST_DEVIATION, _WILDEST_DEVIATION)
+        for name, middle, unit in zip(SIGNALS, centre.tolist(), scale.tolist())
+    }
+    return signals.withColumns(deviations)
 
 
 def score_anomalies(lake: DataFrame) -> DataFrame:

@@ -13,7 +13,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetwake.functions.geo import METERS_PER_DEGREE, POSITION_NOISE_METERS, course_error, driven, reach_meters
+from fleetwake.functions.geo import (
+    METERS_PER_DEGREE,
+    POSITION_NOISE_METERS,
+    TOP_SPEED,
+    course_error,
+    driven,
+    reach_meters,
+)
 from fleetwake.functions.times import MICROS_PER_SECOND, micros
 from fleetwake.operators.groups import extended, map_sorted_groups, values
 from fleetwake.operators.timeline import OWN
@@ -61,12 +68,15 @@ def smooth_tracks(lake: DataFrame) -> DataFrame:
 def track_steps(series: Series) -> DataFrame:
     """Each position with the metres driven since the previous one, and how far off that prediction is.
 
-    ``error_product`` is the dot product of this error and the one before it in the same slice.
+    ``error_product`` is the dot product of this error and the one before it in the same slice. A speed
+    that no rover can reach counts as missing.
     """
     steps = with_step(series, "latitude", "longitude", "is_alive", within_seconds=CONTACT_GAP_SECONDS)
     north, east = course_error("previous", seconds_driven())
+    speed = F.col("speed_meters_per_second")
     return (
-        steps.withColumns(dict(zip(["driven_north", "driven_east"], driven(seconds_driven()))))
+        steps.withColumn("speed_meters_per_second", F.when(speed.between(0, TOP_SPEED), speed))
+        .withColumns(dict(zip(["driven_north", "driven_east"], driven(seconds_driven()))))
         .withColumn("error", F.struct(north.alias("north"), east.alias("east")))
         .withColumn("before", F.lag("error").over(series.timeline.in_slice()))
         .selectExpr(

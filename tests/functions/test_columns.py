@@ -108,6 +108,10 @@ def test_halves_round_toward_positive_infinity(check):
     check(display.nearest_whole("value"), "value double", {0.5: 1, -0.5: 0, -15.5: -15, 0.49999999999999994: 0})
 
 
+def test_battery_levels_have_one_decimal(check):
+    check(display.battery_text(), "battery_percent double", {57.0: "57.0%", 19.96: "20.0%", -0.04: "0.0%"})
+
+
 def test_a_missing_status_shows_as_stale(check):
     check(display.status_class(), "status string", {"DEAD": "dead", " Dead": " dead", "": "stale", None: "stale"})
 

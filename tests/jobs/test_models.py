@@ -121,10 +121,12 @@ def test_planted_faults_are_flagged_and_explained(awkward):
     rows = {row["event_id"]: row for rover in "abc" for row in _northbound(rover, 300, 1, dice)}
     rows["a/299"]["latitude"] += 5000 * METER
     rows["b/299"]["battery_percent"] -= 30
+    rows["unnamed"] = {"event_id": "unnamed", "speed_meters_per_second": 1.7e308}
     rows["c/299"]["air_quality_index"] += 25
     flagged = records(score_anomalies(_lake(awkward, list(rows.values()))).where("is_anomaly"))
     causes = {row.event_id: row.main_signal for row in flagged}
-    assert causes == {"a/299": "course_error", "b/299": "battery_drain", "c/299": "index_mismatch"}
+    assert causes == {"a/299": "course_error", "b/299": "battery_drain", "c/299": "index_mismatch", "unnamed": "speed"}
+    assert all(math.isfinite(row.anomaly_score) for row in flagged)
 
 
 @run_of("track_smoothing_model", "sample", "made_up")
@@ -138,7 +140,7 @@ def test_every_position_gets_a_finite_estimate(result, data_dir):
 def test_smoothing_finds_the_true_path_and_knows_its_error(awkward):
     dice = random.Random(4)
     rows = [row for rover in "ab" for row in _northbound(rover, 800, 4, dice)]
-    rows[300]["longitude"] += 3000 * METER
+    rows[300] |= {"longitude": 3000 * METER, "speed_meters_per_second": 1.7e308}
     smoothed = records(smooth_tracks(_lake(awkward, rows)))
     start = min(row.event_time for row in smoothed)
     north = [row.smoothed_latitude / METER - 2 * (row.event_time - start) / 1e6 for row in smoothed]
