@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetwake.functions.common import ColumnOrName
+from fleetwake.operators.lookups import lookup
 from fleetwake.workspace import checkpointed
 
 
@@ -36,4 +37,4 @@ def with_position(frame: DataFrame, keys: Sequence[str], order: Sequence[ColumnO
         .agg(F.expr("count(*) AS _rows"), F.expr("max(_serial) AS _last"))
         .select("_share", (F.sum("_rows").over(by_range) - F.col("_last")).alias("_shift"))
     )
-    return numbered.join(shifts, "_share").selectExpr(*frame.columns, f"_serial + _shift AS {name}")
+    return numbered.join(lookup(shifts), "_share").selectExpr(*frame.columns, f"_serial + _shift AS {name}")

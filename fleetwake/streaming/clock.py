@@ -1,8 +1,6 @@
 """Time in a stream. The broker's timestamps are the clock, so a replay gives the same results."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from fleetwake.functions.times import MINUTE, Moment, instant, micros, micros_between
@@ -48,17 +46,19 @@ def timely_events(events: DataFrame) -> DataFrame:
     return events.where(is_timely()).withWatermark("event_time", f"{delay} seconds")
 
 
-def first_sightings(stream: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
-    """In update mode, each key once, with the aggregates over the batch in which it first appears.
+def grouped_by_sighting(stream: DataFrame, *keys: str) -> GroupedData:
+    """Group a stream for an update-mode aggregation that uses :func:`is_first_sighting`.
 
     ``dropDuplicates`` would shuffle every copy to one task and keep an arbitrary one. An aggregation
-    reduces copies where they are read; it remembers the time of the first batch, which a replay of
-    that batch repeats. A key is forgotten when the watermark passes its event-time column.
+    reduces copies where they are read. A key is forgotten when the watermark passes its event time.
+    """
+    return stream.withColumn("_batch_time", F.current_timestamp()).groupBy(*keys)
+
+
+def is_first_sighting(condition: Column | None = None) -> Column:
+    """The aggregate of whether this batch is the first with a row of the key, or one that meets ``condition``.
+
+    Batches are told apart by their start time, which the replay of a batch repeats.
     """
-    return (
-        stream.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(*keys)
-        .agg(F.expr("min(_batch_time) = max(_batch_time) AS _is_new"), *aggregates)
-        .where("_is_new")
-        .drop("_is_new")
-    )
+    batch_time = F.col("_batch_time")
+    return F.min(batch_time if condition is None else F.when(condition, batch_time)).eqNullSafe(F.max(batch_time))

@@ -11,7 +11,7 @@ from fleetwake.sources.batch_table import BatchTable
 from fleetwake.sources.messages import raw_events
 from fleetwake.sources.tables import stream_table
 from fleetwake.sources.topics import FolderTopic
-from fleetwake.streaming.clock import first_sightings, is_timely, timely_events
+from fleetwake.streaming.clock import grouped_by_sighting, is_first_sighting, is_timely, timely_events
 from fleetwake.streaming.job import StreamJob
 
 # An id that is reused with another time is another event.
@@ -38,7 +38,11 @@ def deduplicate_events(job: StreamJob, raw_messages: DataFrame) -> Deduplicated:
     schema = f"{ddl(RAW_EVENT)}, {ARRIVAL_SCHEMA}"
     result = Deduplicated(job.table("events", schema), FolderTopic(job.path("set_aside")))
     details = bundle(*ARRIVAL, *(name for name in columns(RAW_EVENT) if name not in EVENT_KEY))
-    firsts = first_sightings(timely_events(raw_events(raw_messages)), EVENT_KEY, F.min(details).alias("first"))
+    firsts = (
+        grouped_by_sighting(timely_events(raw_events(raw_messages)), *EVENT_KEY)
+        .agg(F.min(details).alias("first"), is_first_sighting().alias("is_new"))
+        .where("is_new")
+    )
     job.for_each_batch("events", firsts.select(*EVENT_KEY, "first.*"), result.events.commit, mode="update")
     untimely = raw_events(raw_messages, "event_time").where(~is_timely()).select(raw_messages.columns)
     job.start("set_aside", result.set_aside.stream_writer(untimely))

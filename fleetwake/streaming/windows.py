@@ -5,22 +5,22 @@ from pyspark.sql import functions as F
 
 from fleetwake.functions.geo import is_valid_position, map_cell
 from fleetwake.functions.rules import is_polluted
+from fleetwake.functions.times import MINUTE, seconds_between
 from fleetwake.sources.batch_table import BatchTable, UpsertTable, summed_by
 from fleetwake.sources.messages import clean_events, published_alerts
 from fleetwake.sources.tables import stream_table
-from fleetwake.streaming.clock import first_sightings, timely_events
+from fleetwake.streaming.clock import grouped_by_sighting, is_first_sighting, timely_events
 from fleetwake.streaming.job import StreamJob
 
-WINDOW = "5 minutes"
-SLIDE = "1 minute"
+WINDOW_MINUTES = 5
 
 
-def keep_cell_windows(job: StreamJob, clean_messages: DataFrame, window: str = WINDOW) -> UpsertTable:
+def keep_cell_windows(job: StreamJob, clean_messages: DataFrame, window_minutes: int = WINDOW_MINUTES) -> UpsertTable:
     """Keep the air-quality figures of each map cell per tumbling window."""
     measured = clean_events(clean_messages).where(F.isnotnull("air_quality_index") & is_valid_position())
     figures = (
         timely_events(measured)
-        .groupBy(F.window("event_time", window), *map_cell())
+        .groupBy(F.window("event_time", f"{window_minutes} minutes"), *map_cell())
         .agg(
             F.expr("count(*) AS readings"),
             F.expr("avg(air_quality_index) AS mean_aqi"),
@@ -34,11 +34,11 @@ def keep_cell_windows(job: StreamJob, clean_messages: DataFrame, window: str = W
     return table
 
 
-def keep_alert_rates(job: StreamJob, alert_messages: DataFrame, window: str = WINDOW, slide: str = SLIDE) -> BatchTable:
-    """Keep exact counts of distinct alerts and rovers per sliding window and alert type.
+def keep_alert_rates(job: StreamJob, alert_messages: DataFrame, window_minutes: int = WINDOW_MINUTES) -> BatchTable:
+    """Keep exact counts of distinct alerts and rovers per alert type, in a window that slides by the minute.
 
     Each alert and rover counts once in a window, at its first sighting there. The state has one small
-    row per member, so no task ever holds all the members of a busy window.
+    row per member and block of successive windows, so no task ever holds all members of a busy window.
     """
     key = ["window_start", "alert_type"]
     rates = job.table(
@@ -48,17 +48,23 @@ def keep_alert_rates(job: StreamJob, alert_messages: DataFrame, window: str = WI
         timely_events(published_alerts(alert_messages).where("alert_id IS NOT NULL AND alert_type IS NOT NULL"))
         .selectExpr("event_time", "alert_type", "stack(2, true, alert_id, false, rover_id) AS (is_alert, member)")
         .where("member IS NOT NULL")
-        .withColumn("window", F.window("event_time", window, slide))
+        .withColumn("block", F.window("event_time", f"{2 * window_minutes - 1} minutes", f"{window_minutes} minutes"))
+    )
+    minute = F.floor(seconds_between("block.start", "event_time") / MINUTE)
+    is_new = F.array(*(is_first_sighting(minute.between(n, n + window_minutes - 1)) for n in range(window_minutes)))
+    newcomers = (
+        grouped_by_sighting(members, "block", "alert_type", "is_alert", "member")
+        .agg(is_new.alias("is_new"))
+        .selectExpr("block", "alert_type", "is_alert", "posexplode(is_new) AS (minute, is_new)")
+        .where("is_new")
+        .withColumn("window_start", F.expr(f"timestamp_seconds(unix_seconds(block.start) + minute * {MINUTE})"))
     )
 
-    def count_newcomers(newcomers: DataFrame, batch_id: int) -> None:
-        counts = newcomers.groupBy(F.col("window.start").alias("window_start"), "alert_type").agg(
-            F.expr("count_if(is_alert) AS alerts"), F.expr("count_if(NOT is_alert) AS rovers")
-        )
-        rates.commit(counts, batch_id)
+    def count_newcomers(batch: DataFrame, batch_id: int) -> None:
+        counts = F.expr("count_if(is_alert) AS alerts"), F.expr("count_if(NOT is_alert) AS rovers")
+        rates.commit(batch.groupBy(*key).agg(*counts), batch_id)
 
-    sightings = first_sightings(members, ["window", "alert_type", "is_alert", "member"])
-    job.for_each_batch("alert_rates", sightings, count_newcomers, mode="update")
+    job.for_each_batch("alert_rates", newcomers, count_newcomers, mode="update")
     return rates
 
 
