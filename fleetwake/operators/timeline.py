@@ -7,6 +7,7 @@ sorted just once. Where the cuts fall affects the size of tasks, never what an e
 """
 
 import json
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
@@ -68,13 +69,22 @@ class Timeline:
         return replace(uncut, cuts=_cuts(points, step), has_crowded_ties=bool(is_crowded.any()))
 
     def overlapping(self, look_back: int, look_ahead: int = 0) -> "Timeline":
-        """This timeline with each slice lent the rows that lie that near in the first order column.
+        """This timeline with each slice lent all rows that lie that near in the first order column.
 
-        Cuts move to multiples of the overlap, so that a row is lent at most once in each direction.
+        Cuts move to multiples of the overlap, so that those rows are all in the neighbouring slices.
         """
         spacing = max(look_back, look_ahead, 1)
         spaced = {(key, position - position % spacing) for key, position, *_ in self.cuts}
-        return replace(self, cuts=tuple(sorted(spaced)), look_back=look_back, look_ahead=look_ahead)
+        return replace(self, cuts=tuple(sorted(spaced))).with_context(look_back, look_ahead)
+
+    def with_context(self, look_back: int, look_ahead: int) -> "Timeline":
+        """This timeline with each slice lent the rows of its two neighbours that lie that near."""
+        return replace(self, look_back=look_back, look_ahead=look_ahead)
+
+    def is_crowded(self, width: int) -> bool:
+        """Whether some key has more than an average task's worth of rows within ``width`` positions."""
+        cuts_per_stretch = Counter((key, position // width) for key, position, *_ in self.cuts)
+        return max(cuts_per_stretch.values(), default=0) > _SLICES_PER_TASK
 
     def by_first_column(self) -> "Timeline":
         """This timeline for rows that have been reduced to one per key and value of the first order column."""
@@ -104,9 +114,11 @@ class Timeline:
         shifts = (-self.look_ahead, 0, self.look_back) if self.cuts else (0, 0, 0)
         counters = {shift: f"_passed_{index}" for index, shift in enumerate(shifts)}
         first, own, last = (f"{self._key_hash} + zeroifnull({counters[shift]})" for shift in shifts)
+        reached = f"sequence(greatest({first}, _home - 1), least({last}, _home + 1))" if any(shifts) else "array(_home)"
         return (
             self._with_cuts_passed(frame, counters)
-            .selectExpr(*frame.columns, f"explode(sequence({first}, {last})) AS {SLICE}", f"{own} AS _home")
+            .selectExpr("*", f"{own} AS _home")
+            .selectExpr("*", f"explode({reached}) AS {SLICE}")
             .selectExpr(*frame.columns, SLICE, f"{SLICE} = _home AS {OWN}")
         )
 

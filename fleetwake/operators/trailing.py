@@ -5,33 +5,75 @@ dense bursts. With blocks exactly one window long, a window is the start of the
 plus the end of the block before, and both of those are running aggregates (van Herk, 1992).
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetwake.operators.measures import Measure
+from fleetwake.operators.ordered import with_running
+from fleetwake.operators.timeline import Timeline, unsliced
+from fleetwake.workspace import checkpointed
 
 
-def with_trailing(frame: DataFrame, keys: Sequence[str], position: str, span: int, **measures: Measure) -> DataFrame:
-    """Add each measure over the key's rows with a position in ``(own - span, own]``.
+def for_windows(timeline: Timeline, back: int, ahead: int = 0) -> Timeline:
+    """The timeline with slices that hold their rows' whole windows, unless one window is too much for a task."""
+    return timeline if timeline.is_crowded(max(back, ahead)) else timeline.overlapping(back, ahead)
 
-    ``position`` is a bigint SQL expression; negate it for a window that looks ahead. A frame that is
-    already partitioned by ``keys`` is not shuffled again.
+
+def with_trailing(
+    frame: DataFrame, timeline: Timeline, span: int, *, ahead: bool = False, **measures: Measure
+) -> DataFrame:
+    """Add each measure over the key's rows in ``(own - span, own]``, or ``ahead`` in ``[own, own + span)``.
+
+    No two rows of a key may share a position. The result is sliced. If the slices overlap by ``span``,
+    this takes no shuffle of its own.
     """
-    copies = frame.selectExpr("*", "explode(array(true, false)) AS _is_original").selectExpr(
-        "*", f"{position} + IF(_is_original, 0, {span}) AS _at"
+    position = f"-{timeline.positions[0]}" if ahead else timeline.positions[0]
+    rows = timeline.sliced(frame)
+    if not timeline.cuts or span <= (timeline.look_ahead if ahead else timeline.look_back):
+        measured = _in_whole_blocks(_blocks(rows, position, span), timeline.slice_keys, measures)
+        return measured.select(*rows.columns, *measures)
+    rows = unsliced(rows)
+    measured = _in_sliced_blocks(_blocks(rows, position, span), timeline.keys, measures)
+    return timeline.sliced(measured.select(*rows.columns, *measures))
+
+
+def _blocks(rows: DataFrame, position: str, span: int) -> DataFrame:
+    """Each row in its own block, and a copy in the next one at the place where it expires."""
+    return (
+        rows.selectExpr("*", "explode(array(false, true)) AS _is_copy")
+        .selectExpr("*", f"{position} + IF(_is_copy, {span}, 0) AS _at")
+        .selectExpr("*", f"_at - pmod(_at, {span}) AS _block")
     )
-    block = Window.partitionBy(*keys, "_block")
+
+
+def _in_whole_blocks(blocks: DataFrame, keys: Sequence[str], measures: Mapping[str, Measure]) -> DataFrame:
+    block = Window.partitionBy("_block", *keys)
     up_to_here = block.orderBy("_at").rangeBetween(Window.unboundedPreceding, 0)
     not_yet_expired = block.orderBy(F.desc("_at")).rangeBetween(Window.unboundedPreceding, -1)
-    own = F.col("_is_original")
+    is_copy = F.col("_is_copy")
     results = {
         name: combine(
-            aggregate(F.when(own, value)).over(up_to_here),
-            aggregate(F.when(~own, value)).over(not_yet_expired),
+            aggregate(F.when(~is_copy, value)).over(up_to_here),
+            aggregate(F.when(is_copy, value)).over(not_yet_expired),
         )
         for name, (value, aggregate, combine) in measures.items()
     }
-    blocks = copies.selectExpr("*", f"_at - pmod(_at, {span}) AS _block")
-    return blocks.withColumns(results).where(own).drop("_is_original", "_at", "_block")
+    return blocks.withColumns(results).where(~is_copy)
+
+
+def _in_sliced_blocks(blocks: DataFrame, keys: Sequence[str], measures: Mapping[str, Measure]) -> DataFrame:
+    """The same two running aggregates, with each crowded block cut like a busy key."""
+    block, is_copy = ["_block", *keys], F.col("_is_copy")
+    rows = checkpointed(blocks.withColumn("_countdown", -F.col("_at")))
+    backward = Timeline.of(rows, block, ["_countdown", "_is_copy"])
+    for name, measure in measures.items():
+        rows = with_running(rows, backward, name, measure._replace(value=F.when(is_copy, measure.value)))
+
+    rows = checkpointed(unsliced(rows).where(~is_copy))
+    forward = Timeline.of(rows, block, ["_at"])
+    for name, measure in measures.items():
+        whole = measure.combine(name, measure.combine("_earlier", measure.value))
+        rows = with_running(rows, forward, "_earlier", measure).withColumn(name, whole).drop("_earlier")
+    return unsliced(rows)

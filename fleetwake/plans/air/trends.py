@@ -1,5 +1,7 @@
 """Air quality over time: by station and day, by hour, and along each rover's way."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from fleetwake.functions.air import BANDS, aqi_band
 from fleetwake.functions.times import HOUR, MINUTE, floor_time, micros, utc_date
 from fleetwake.operators.measures import highest, total
 from fleetwake.operators.timeline import unsliced
-from fleetwake.operators.trailing import with_trailing
+from fleetwake.operators.trailing import for_windows, with_trailing
 from fleetwake.plans.readings import readings
 from fleetwake.schemas import TRACE_METADATA
 from fleetwake.sources.payloads import decode_leniently
@@ -53,11 +55,9 @@ def estimate_hourly_quantiles(lake: DataFrame) -> DataFrame:
 def smooth_over_time(lake: DataFrame, window_seconds: float = ROLLING_SECONDS) -> DataFrame:
     """Each reading with the count, mean and maximum of its rover's index over the trailing window."""
     span = micros(window_seconds)
-    rows, timeline = readings(lake.where("air_quality_index IS NOT NULL"), "air_quality_index", look_back=span)
+    measured = lake.where("air_quality_index IS NOT NULL")
     windows = with_trailing(
-        rows,
-        timeline.slice_keys,
-        "unix_micros(event_time)",
+        *readings(measured, "air_quality_index", lending=partial(for_windows, back=span)),
         span,
         window_readings=total(F.lit(1)),
         window_sum=total("air_quality_index"),

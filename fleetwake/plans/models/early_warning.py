@@ -1,5 +1,7 @@
 """Warning that a rover in acceptable air is about to enter lasting pollution."""
 
+from functools import partial
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -12,7 +14,7 @@ from fleetwake.functions.rules import AQI_LIMIT, is_polluted
 from fleetwake.functions.times import Moment, instant, micros
 from fleetwake.operators.measures import total
 from fleetwake.operators.timeline import unsliced
-from fleetwake.operators.trailing import with_trailing
+from fleetwake.operators.trailing import for_windows, with_trailing
 from fleetwake.plans.readings import readings
 from fleetwake.sources.tables import lake_table
 from fleetwake.workspace import cached, checkpointed
@@ -40,20 +42,19 @@ def warning_examples(lake: DataFrame, horizon_seconds: float = HORIZON_SECONDS)
     """
     horizon, memory = micros(horizon_seconds) + 1, micros(MEMORY_SECONDS)
     measured = lake.where("air_quality_index IS NOT NULL")
-    rows, timeline = readings(measured, "air_quality_index", look_back=memory, look_ahead=horizon)
+    rows, timeline = readings(measured, "air_quality_index", lending=partial(for_windows, back=memory, ahead=horizon))
     count, polluted = total(F.lit(1)), total(is_polluted().cast("int"))
-    ahead = with_trailing(
+    labelled = with_trailing(
         rows.withColumn("index", clamp(F.col("air_quality_index"), INDEX_FLOOR, INDEX_FLOOR + INDEX_SPAN)),
-        timeline.slice_keys,
-        "-unix_micros(event_time)",
+        timeline,
         horizon,
+        ahead=True,
         readings_from_here=count,
         polluted_ahead=polluted,
     )
     both_ways = with_trailing(
-        ahead,
-        timeline.slice_keys,
-        "unix_micros(event_time)",
+        labelled,
+        timeline,
         memory,
         recent_readings=count,
         recent_polluted=polluted,

@@ -28,7 +28,7 @@ from fleetwake.plans.readings import CONTACT_GAP_SECONDS, Series, positions, sec
 from fleetwake.sources.tables import lake_table
 from fleetwake.workspace import checkpointed
 
-# An estimate draws on at least this much of the track on either side.
+# An estimate draws on this much of the track on either side, or in a dense burst on a whole slice.
 CONTEXT_SECONDS = 120
 
 _LEAST_VARIANCE = 1e-4
@@ -52,7 +52,7 @@ def smooth_tracks(lake: DataFrame) -> DataFrame:
     """
     series = positions(lake, "heading_degrees", "speed_meters_per_second", "is_alive")
     steps = checkpointed(track_steps(series))
-    with_context = series.timeline.overlapping(micros(CONTEXT_SECONDS), micros(CONTEXT_SECONDS))
+    with_context = series.timeline.with_context(micros(CONTEXT_SECONDS), micros(CONTEXT_SECONDS))
     return map_sorted_groups(
         with_context.sliced(steps.select(*_FIX, "driven_north", "driven_east")),
         with_context.slice_keys,

@@ -1,5 +1,6 @@
 """The lake as one clean series per rover, which all ordered analyses start from."""
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +17,8 @@ LAKE_ARRIVAL = ("kafka_timestamp", "event_id")
 # Reports farther apart than this have an outage between them.
 CONTACT_GAP_SECONDS = 30
 
+Lending = Callable[[Timeline], Timeline]
+
 
 class Series(NamedTuple):
     """One row per rover and event time, in the slices of ``timeline``."""
@@ -30,21 +33,21 @@ def timed_rows(lake: DataFrame) -> DataFrame:
 
 
 def readings(
-    lake: DataFrame, *columns: str, look_back: int = 0, look_ahead: int = 0, least_slice_rows: int = LEAST_SLICE_ROWS
+    lake: DataFrame, *columns: str, lending: Lending | None = None, least_slice_rows: int = LEAST_SLICE_ROWS
 ) -> Series:
     """``columns`` of the first arrival per ``rover_id`` and ``event_time``, so redelivery is harmless.
 
-    Each slice is also lent the readings within ``look_back`` and ``look_ahead`` microseconds of it.
+    ``lending`` makes the slices overlap, for an analysis that looks beyond the previous reading.
     """
     rows = timed_rows(lake).selectExpr(*dict.fromkeys(["rover_id", "event_time", *LAKE_ARRIVAL, *columns]))
     timeline = Timeline.of(rows, ["rover_id"], ["event_time"], least_slice_rows)
-    if look_back or look_ahead:
-        timeline = timeline.overlapping(look_back, look_ahead)
+    if lending:
+        timeline = lending(timeline)
     firsts = first_of_ties(rows, timeline, *LAKE_ARRIVAL)
     return Series(firsts.drop(*(name for name in LAKE_ARRIVAL if name not in columns)), timeline)
 
 
-def positions(lake: DataFrame, *columns: str, **slicing: int) -> Series:
+def positions(lake: DataFrame, *columns: str, **slicing) -> Series:
     """The :func:`readings` that have a valid ``latitude`` and ``longitude``."""
     return readings(lake.where(is_valid_position()), "latitude", "longitude", *columns, **slicing)
 

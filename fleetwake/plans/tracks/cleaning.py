@@ -23,7 +23,8 @@ def filter_outliers(lake: DataFrame) -> DataFrame:
     A dropped position is never an anchor, so it does not condemn the next one. An anchor older
     than the contact gap is no longer trusted, which lets a rover that was really moved go on.
     """
-    series = positions(lake, "event_id", look_back=micros(CONTACT_GAP_SECONDS) + 1)
+    horizon = micros(CONTACT_GAP_SECONDS) + 1
+    series = positions(lake, "event_id", lending=lambda timeline: timeline.overlapping(horizon))
     marked = follow_chain(*series, _first_reachable)
     return marked.selectExpr("rover_id", "event_time", "event_id", "is_accepted AS is_kept", "anchor_time")
 

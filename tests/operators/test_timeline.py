@@ -12,7 +12,7 @@ from fleetwake.operators.measures import highest, lowest, total
 from fleetwake.operators.ordered import first_of_ties, with_previous, with_running, with_session_start, with_total
 from fleetwake.operators.runs import changes, collapse_runs
 from fleetwake.operators.timeline import MOST_CUTS, SLICE, SLICE_ROWS_SETTING, Timeline, unsliced
-from fleetwake.operators.trailing import with_trailing
+from fleetwake.operators.trailing import for_windows, with_trailing
 from tests.comparing import assert_same_rows, rows_of
 
 _DICE = random.Random(11)
@@ -68,8 +68,9 @@ def test_copies_are_dropped_and_a_crowd_of_them_before_the_shuffle(awkward, copi
     assert_same_rows(rows_of(firsts), [("key", 0, 1 - copies)] + [("key", n, -n) for n in range(copies, 1200)])
 
 
-def test_a_row_is_lent_at_most_once_each_way(frame, timeline):
-    lent = timeline.overlapping(300, 700).sliced(frame)
+@pytest.mark.parametrize("lend", [Timeline.overlapping, Timeline.with_context])
+def test_a_row_is_lent_at_most_once_each_way(frame, timeline, lend):
+    lent = lend(timeline, 3000, 7000).sliced(frame)
     assert lent.groupBy("key", "at").agg(F.count(SLICE).alias("slices")).agg(F.max("slices")).first()[0] == 3
     assert unsliced(lent).count() == frame.count()
 
@@ -106,18 +107,23 @@ def test_runs_are_stitched_across_cuts(frame, timeline, least_rows):
     assert_same_rows(rows_of(found), expected)
 
 
-@pytest.mark.parametrize("span", [50, 3000])
-def test_trailing_windows_exclude_their_start_and_include_their_end(frame, timeline, span):
-    lent = timeline.overlapping(span).sliced(frame)
-    windows = with_trailing(lent, timeline.slice_keys, "at", span, sum=total("value"), max=highest("value"))
-    expected = []
+@pytest.mark.parametrize("ahead", [False, True])
+@pytest.mark.parametrize("span, overlap", [(50, 50), (3000, 3000), (50, 0), (9000, 0)])
+def test_trailing_windows_include_their_own_row_and_exclude_their_far_end(frame, timeline, span, overlap, ahead):
+    measures = {"sum": total("value"), "max": highest("value")}
+    windows = with_trailing(frame, timeline.overlapping(overlap, overlap), span, ahead=ahead, **measures)
+    direction, expected = 1 if ahead else -1, []
     for key, series in SERIES.items():
-        for end, _ in series:
-            inside = [value for time, value in series if end - span < time <= end and value is not None]
-            expected.append((key, end, sum(inside), max(inside, default=None)))
+        for own, _ in series:
+            inside = [value for time, value in series if 0 <= (time - own) * direction < span and value is not None]
+            expected.append((key, own, sum(inside), max(inside, default=None)))
     assert_same_rows(rows_of(unsliced(windows).select("key", "at", "sum", "max")), expected)
 
 
+def test_slices_overlap_only_by_windows_that_fit_a_task(timeline):
+    assert (for_windows(timeline, 50).look_back, for_windows(timeline, 9000).look_back) == (50, 0)
+
+
 def test_as_of_matches_survive_ties_nulls_and_a_crowded_instant(awkward):
     dice = random.Random(12)
     rows = [
