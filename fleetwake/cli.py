@@ -15,7 +15,7 @@ from fleetwake.plans.lake.compaction import compact
 from fleetwake.plans.lake.replay import replay
 from fleetwake.session import build_local_session, build_session
 from fleetwake.sources import files
-from fleetwake.sources.lake import read_lake
+from fleetwake.sources.lake import filed_between, read_lake
 from fleetwake.sources.topics import ALERT_TOPIC, CLEAN_TOPIC, RAW_TOPIC, topic_at
 from fleetwake.streaming import changes, cooldown, dedup, enrichment, expiry, sessions, silence, traffic, windows
 from fleetwake.streaming.ingest import start_ingest
@@ -99,7 +99,7 @@ def _alerts(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _replay(spark: SparkSession, options: argparse.Namespace) -> None:
     """Publish a date range of the lake to the clean topic."""
-    replay(read_lake(spark, options.lake), options.first_date, options.last_date, options.clean)
+    replay(read_lake(spark, options.lake), *options.dates, options.clean)
 
 
 def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -108,8 +108,8 @@ def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Rewrite a lake as few large files in a new folder."""
-    compact(spark, options.lake, options.target)
+    """Copy a lake, or a range of its dates, to another lake in few large files."""
+    compact(spark, options.lake, options.target, filed_between(*options.dates) if options.dates else "true")
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -147,7 +147,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--cores", type=int, help="run on this machine; leave it out under spark-submit")
     commands = parser.add_subparsers(dest="name", required=True)
     commands.add_parser("list", help="List the jobs that run on a data folder.")
-    topics, home, pace, moment, output = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    topics, lake, home, pace, moment, output = (argparse.ArgumentParser(add_help=False) for _ in range(6))
 
     def add(name: str, command: Command, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
         added = commands.add_parser(name, parents=shared, help=command.__doc__, description=command.__doc__)
@@ -157,6 +157,7 @@ def _parser() -> argparse.ArgumentParser:
     for name, topic in TOPICS.items():
         default = os.environ.get(f"FLEETWAKE_{name.upper()}", topic)
         topics.add_argument(f"--{name}", type=topic_at, default=default, help="kafka://host:port/topic, or a path")
+    lake.add_argument("lake", help="the folder of the lake")
     home.add_argument("home", help="the folder for checkpoints and tables; use it again to resume")
     pace.add_argument("--every", type=float, metavar="SECONDS", help="keep running, with a batch this often")
     moment.add_argument("--as-of", type=datetime.fromisoformat, default=datetime.now(timezone.utc))
@@ -174,13 +175,11 @@ def _parser() -> argparse.ArgumentParser:
     add("show", _show, home, topics, output).add_argument("stream", choices=WATCHERS)
     add("fleet", _fleet, home, moment, output).add_argument("--stale-after", type=float, default=STALE_AFTER_SECONDS)
     add("alerts", _alerts, home, moment, output).add_argument("--take", type=int)
-    for command, arguments in (
-        (add("replay", _replay, topics), ["lake", "first_date", "last_date"]),
-        (add("backfill", _backfill, topics), ["lake"]),
-        (add("compact", _compact), ["lake", "target"]),
-    ):
-        for argument in arguments:
-            command.add_argument(argument)
+    add("replay", _replay, lake, topics).add_argument("dates", nargs=2, metavar="date", help="the first and the last")
+    add("backfill", _backfill, lake, topics)
+    compaction = add("compact", _compact, lake)
+    compaction.add_argument("target")
+    compaction.add_argument("--dates", nargs=2, metavar=("FIRST", "LAST"))
     run = add("run", _run, output)
     run.add_argument("job", choices=catalog.jobs(), metavar="job")
     run.add_argument("data_dir")

@@ -3,35 +3,46 @@
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from fleetwake.sources.files import publishing
+from fleetwake.sources.files import exists, publishing, refuse_stream_output
 from fleetwake.sources.lake import PARTITION_COLUMN, date_folder, read_lake, write_lake
 
 TARGET_FILE_BYTES = 256 * 2**20
 DATES_AT_ONCE = 16
 
 
-def compact(spark: SparkSession, source: str, target: str, target_file_bytes: int = TARGET_FILE_BYTES) -> None:
-    """Publish the rows of the lake at ``source`` as ``target``, in files of about the given size.
+def compact(
+    spark: SparkSession,
+    source: str,
+    target: str,
+    dates: Column | str = "true",
+    target_file_bytes: int = TARGET_FILE_BYTES,
+) -> None:
+    """Copy the lake at ``source``, or its chosen ``dates``, to the lake at ``target`` in large files.
 
     Each task reads small files of one date and writes one large file, so no row is shuffled and no
-    date ends with more files than it had. ``source`` is left alone and ``target`` appears only when
-    it is complete, so a stop midway loses and doubles nothing.
+    date ends with more files than it had. ``source`` is left alone, and a date appears in ``target``
+    only when it is complete. After a stop, a rerun goes on with the dates that are still missing.
     """
-    lake = read_lake(spark, source)
-    with publishing(spark, target) as staging:
+    refuse_stream_output(spark, target)
+    lake = read_lake(spark, source).where(dates)
 
-        @inheritable_thread_target(spark)
-        def rewrite(planned: Row) -> None:
-            rows = lake.where(F.col(PARTITION_COLUMN).eqNullSafe(F.lit(planned.day).cast("date")))
-            writer = rows.drop(PARTITION_COLUMN).coalesce(planned.files).write.option("maxRecordsPerFile", 0)
-            writer.parquet(date_folder(staging, planned.day))
+    @inheritable_thread_target(spark)
+    def rewrite(planned: Row) -> None:
+        rows = lake.where(F.col(PARTITION_COLUMN).eqNullSafe(F.lit(planned.day).cast("date")))
+        folder = date_folder(target, planned.day)
+        if not exists(spark, folder):
+            with publishing(spark, folder) as staging:
+                packed = rows.drop(PARTITION_COLUMN).coalesce(planned.files)
+                packed.write.option("maxRecordsPerFile", 0).parquet(staging)
+        elif read_lake(spark, folder).count() != rows.count():
+            raise ValueError(f"{folder} was compacted before its date was complete; choose a new target")
 
-        write_lake(lake.limit(0), staging)
-        with ThreadPoolExecutor(DATES_AT_ONCE) as jobs:
-            list(jobs.map(rewrite, _files_per_date(lake, target_file_bytes).collect()))
+    write_lake(lake.limit(0), target, append=True)
+    with ThreadPoolExecutor(DATES_AT_ONCE) as jobs:
+        list(jobs.map(rewrite, _files_per_date(lake, target_file_bytes).collect()))
 
 
 def compaction_report(spark: SparkSession, source: str, target: str) -> DataFrame:

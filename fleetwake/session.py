@@ -14,9 +14,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Recording the call site of every column expression slows down each micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Streams run in copies of the session, which then share generated code in place of compiling it again.
-    "spark.sql.artifact.isolation.enabled": "false",
-    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 

@@ -95,7 +95,7 @@ class OwnPaths:
 
 @contextmanager
 def publishing(spark: SparkSession, target: str) -> Iterator[str]:
-    """Give a staging folder to write into, and rename it to ``target`` once the block succeeds.
+    """Give a hidden folder to write into, and rename it to ``target`` once the block succeeds.
 
     A stop midway leaves no ``target``, so the job can simply run again. An existing ``target`` is
     never replaced.
@@ -104,7 +104,8 @@ def publishing(spark: SparkSession, target: str) -> Iterator[str]:
     if exists(spark, target):
         raise FileExistsError(f"{target} already exists; choose a new folder")
     own = OwnPaths(spark)
-    staging = own.claim(f"{target}.staging-{uuid.uuid4().hex}")
+    parent, slash, _ = target.rpartition("/")
+    staging = own.claim(f"{parent}{slash}_staging-{uuid.uuid4().hex}")
     try:
         yield staging
         file_system, location = _locate(spark, staging)

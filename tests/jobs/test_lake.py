@@ -13,7 +13,7 @@ from fleetwake.plans.lake.repair import drop_redeliveries, refile_by_utc_date
 from fleetwake.plans.quality.validation import split_by_validity
 from fleetwake.plans.serving.state import write_merged_store
 from fleetwake.schemas import LAKE_COLUMNS
-from fleetwake.sources.lake import read_lake
+from fleetwake.sources.lake import filed_between, read_lake, write_lake
 from fleetwake.sources.messages import raw_events, rover_reports
 from fleetwake.sources.tables import read_table
 from tests.comparing import assert_same_table, physical_plan, records, rows_of
@@ -51,6 +51,21 @@ def test_compaction_spreads_a_large_date_but_never_adds_files(spark, lake_path,
     assert sum(row.records for row in report) == read_lake(spark, lake_path).count()
 
 
+def test_compaction_goes_on_with_missing_dates_and_notices_late_rows(spark, lake_path, tmp_path):
+    target = tmp_path / "archive"
+    compact(spark, lake_path, str(target), filed_between("2025-03-05", "2025-03-06"))
+    archived = set(target.rglob("*.parquet"))
+    assert {path.parent.name for path in archived} == {"event_date=2025-03-05", "event_date=2025-03-06"}
+    read_lake(spark, lake_path).write.parquet(str(target / "_staging-of-a-crashed-run"))
+    compact(spark, lake_path, str(target))
+    assert archived < set(target.rglob("*.parquet"))
+    assert_same_table(read_lake(spark, str(target)), read_lake(spark, lake_path))
+
+    write_lake(read_lake(spark, str(target)).limit(1), lake_path, append=True)
+    with pytest.raises(ValueError, match="before its date was complete"):
+        compact(spark, lake_path, str(target))
+
+
 def test_refiling_changes_only_dates_and_a_second_run_moves_nothing(awkward, table, tmp_path):
     lake = table("telemetry_lake")
     assert any(row.moved for row in records(refile_by_utc_date(lake, str(tmp_path / "once"))))

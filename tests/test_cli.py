@@ -1,5 +1,8 @@
 """The command line, from raw messages to the dashboard's answers."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from fleetwake.cli import main
@@ -57,6 +60,12 @@ def test_mistakes_are_explained(spark, tmp_path):
         main(["fleet", str(tmp_path / "typo")])
 
 
+def test_the_documentation_lists_every_job_with_its_purpose():
+    page = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
+    listed = dict(re.findall(r"^\| `(\w+)` \| (.*?) \|", page, re.MULTILINE))
+    assert listed == {name: job.__doc__.splitlines()[0] for name, job in JOBS.items()}
+
+
 def test_list_describes_every_job(capsys):
     main(["list"])
     assert [line.split("(")[0] for line in capsys.readouterr().out.splitlines()[::2]] == list(JOBS)
