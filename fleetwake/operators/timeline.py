@@ -21,6 +21,9 @@ from fleetwake.operators.groups import group_bounds
 SLICE_ROWS_SETTING = "spark.fleetwake.sliceRows"
 LEAST_SLICE_ROWS, MOST_SLICE_ROWS = 10_000, 1_000_000
 
+# Up to this many rows in all, the stages that join slices up would cost more than they save.
+SMALL_INPUT_ROWS = 100_000
+
 # Slices grow rather than exceed this number. It bounds the sample, and whatever is broadcast per cut.
 MOST_CUTS = 30_000
 
@@ -156,8 +159,8 @@ def _position(column: str, sql_type: str) -> str:
 
 def _slice_rows(spark: SparkSession, rows: int, least: int) -> int:
     share = rows // (_SLICES_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions")))
-    wanted = spark.conf.get(SLICE_ROWS_SETTING, None) or min(max(share, least), MOST_SLICE_ROWS)
-    return max(int(wanted), rows // MOST_CUTS + 1)
+    usual = rows if rows <= SMALL_INPUT_ROWS else min(max(share, least), MOST_SLICE_ROWS)
+    return max(int(spark.conf.get(SLICE_ROWS_SETTING, None) or usual), rows // MOST_CUTS + 1)
 
 
 def _cuts(points: np.ndarray, step: int) -> tuple[tuple[int, ...], ...]:

@@ -5,7 +5,8 @@ jobs instead put the one row that each key carries over in front of the batch, a
 batch operators on that, so a rover that floods the topic is still spread over many tasks.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -48,27 +49,30 @@ def for_each_settled_batch(job: StreamJob, name: str, messages: DataFrame, handl
 
 
 def arrival_timeline(batch: DataFrame, keys: Sequence[str]) -> Timeline:
-    """The timeline for the rows that :func:`with_carried` makes of a batch."""
+    """The timeline for the rows that :func:`carrying_over` makes of a batch."""
     return Timeline.of(batch.withColumn("is_new", F.lit(True)), keys, CARRIED_FIRST)
 
 
-def with_carried(batch: DataFrame, state: BatchTable | UpsertTable, keys: Sequence[str], batch_id: int) -> DataFrame:
+@contextmanager
+def carrying_over(
+    batch: DataFrame, state: BatchTable | UpsertTable, keys: Sequence[str], batch_id: int
+) -> Iterator[DataFrame]:
     """The batch's rows, flagged ``is_new``, and the rows that their keys had in ``state`` before it.
 
     A straggler that arrived before its key's carried row cannot undo what was already emitted, so it
-    is taken to have arrived right after that row.
+    is taken to have arrived right after that row. The state is read only once within the block.
     """
     new = batch.withColumn("is_new", F.lit(True))
+    stored = state.read(before=batch_id).withColumn("is_new", F.lit(False))
     if state.is_unwritten(before=batch_id):
-        return new.unionByName(state.read(before=batch_id).withColumn("is_new", F.lit(False)), True)
-    carried = state.read(before=batch_id).join(batch.select(*keys).distinct(), list(keys), "left_semi")
-    ahead = carried.where(F.col("msg_time") > oldest_arrival(batch)).selectExpr(*keys, "msg_time AS _not_before")
-    in_order = (
-        new.join(lookup(ahead), list(keys), "left")
-        .withColumn("msg_time", F.greatest("msg_time", "_not_before"))
-        .drop("_not_before")
-    )
-    return in_order.unionByName(carried.withColumn("is_new", F.lit(False)), allowMissingColumns=True)
+        yield new.unionByName(stored, allowMissingColumns=True)
+        return
+    with cached(stored.join(batch.select(*keys).distinct(), list(keys), "left_semi")) as carried:
+        ahead = carried.where(F.col("msg_time") > oldest_arrival(batch)).selectExpr(*keys, "msg_time AS _not_before")
+        if ahead.count():
+            new = new.join(lookup(ahead), list(keys), "left")
+            new = new.withColumn("msg_time", F.greatest("msg_time", "_not_before")).drop("_not_before")
+        yield new.unionByName(carried, allowMissingColumns=True)
 
 
 def latest_report_table(job: StreamJob, name: str, reports: DataFrame) -> BatchTable:
@@ -92,10 +96,10 @@ def for_each_accepted(
 
     def advance(batch: DataFrame, batch_id: int) -> None:
         latest.commit(_latest_reports(batch), batch_id)
-        rows = with_carried(batch, latest, ["rover_id"], batch_id)
-        ranked = with_running(rows, arrival_timeline(batch, ["rover_id"]), "leader", highest(claim))
-        accepted = ranked.where("is_new AND (leader IS NULL OR event_time > leader.report.event_time)")
-        handle(accepted.selectExpr(*reports.columns, "leader.report AS previous"), batch_id)
+        with carrying_over(batch, latest, ["rover_id"], batch_id) as rows:
+            ranked = with_running(rows, arrival_timeline(batch, ["rover_id"]), "leader", highest(claim))
+            accepted = ranked.where("is_new AND (leader IS NULL OR event_time > leader.report.event_time)")
+            handle(accepted.selectExpr(*reports.columns, "leader.report AS previous"), batch_id)
 
     for_each_settled_batch(job, name, reports, advance)
 

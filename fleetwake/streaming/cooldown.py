@@ -11,7 +11,7 @@ from fleetwake.schemas import ARRIVAL
 from fleetwake.sources.batch_table import BatchTable
 from fleetwake.sources.messages import published_alerts
 from fleetwake.sources.tables import stream_table
-from fleetwake.streaming.arrivals import arrival_timeline, for_each_settled_batch, with_carried
+from fleetwake.streaming.arrivals import arrival_timeline, for_each_settled_batch, carrying_over
 from fleetwake.streaming.job import StreamJob
 from fleetwake.workspace import cached
 
@@ -33,7 +33,10 @@ def send_notices(job: StreamJob, alert_messages: DataFrame, cooldown_seconds: fl
     def advance(batch: DataFrame, batch_id: int) -> None:
         instants = least_per_key(batch, ["msg_time", *_KEY], *ARRIVAL, totals=[F.expr("count(*) AS alerts")])
         timeline = arrival_timeline(batch, _KEY).overlapping(micros(cooldown_seconds))
-        with cached(_periods(with_carried(instants, open_periods, _KEY, batch_id), timeline)) as periods:
+        with (
+            carrying_over(instants, open_periods, _KEY, batch_id) as rows,
+            cached(_periods(rows, timeline)) as periods,
+        ):
             closed = periods.where("closed_by IS NOT NULL").selectExpr(
                 *_KEY, "closed_by.*", "greatest(alerts - 1, 0) AS suppressed_before"
             )

@@ -22,7 +22,7 @@ from fleetwake.schemas import ARRIVAL, CLEAN_EVENT, Payload, columns, ddl, only
 from fleetwake.sources.batch_table import UpsertTable
 from fleetwake.sources.messages import rover_reports
 from fleetwake.sources.tables import STORE_DUMP_TIME, stream_table
-from fleetwake.streaming.arrivals import CARRIED_FIRST, arrival_timeline, for_each_settled_batch, with_carried
+from fleetwake.streaming.arrivals import CARRIED_FIRST, arrival_timeline, for_each_settled_batch, carrying_over
 from fleetwake.streaming.job import BatchHandler, StreamJob, fan_out
 from fleetwake.workspace import cached
 
@@ -44,9 +44,11 @@ def keep_expiring_state(
     upsert = fan_out(states.commit, on_update) if on_update else states.commit
 
     def advance(batch: DataFrame, batch_id: int) -> None:
-        rows = with_carried(batch, states, ["rover_id"], batch_id)
         timeline = arrival_timeline(batch, ["rover_id"])
-        with cached(_revivals(rows, timeline, lifetime_seconds)) as revivals:
+        with (
+            carrying_over(batch, states, ["rover_id"], batch_id) as rows,
+            cached(_revivals(rows, timeline, lifetime_seconds)) as revivals,
+        ):
             upsert(_next_states(_judged(rows, revivals, timeline), kept, lifetime_seconds), batch_id)
 
     reports = rover_reports(clean_messages).selectExpr(*columns(kept), *ARRIVAL)

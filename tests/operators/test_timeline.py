@@ -11,7 +11,7 @@ from fleetwake.operators.as_of import match_as_of
 from fleetwake.operators.measures import highest, lowest, total
 from fleetwake.operators.ordered import first_of_ties, with_previous, with_running, with_session_start, with_total
 from fleetwake.operators.runs import changes, collapse_runs
-from fleetwake.operators.timeline import MOST_CUTS, SLICE, SLICE_ROWS_SETTING, Timeline, unsliced
+from fleetwake.operators.timeline import MOST_CUTS, SLICE, SLICE_ROWS_SETTING, SMALL_INPUT_ROWS, Timeline, unsliced
 from fleetwake.operators.trailing import for_windows, with_trailing
 from tests.comparing import assert_same_rows, rows_of
 
@@ -53,6 +53,11 @@ def test_a_third_of_all_rows_is_spread_evenly_however_it_lies_in_time(spark, hot
     assert not timeline.has_crowded_ties
 
 
+def test_a_small_input_is_not_cut(spark):
+    cuts = [len(Timeline.of(spark.range(rows), [], ["id"]).cuts) for rows in (SMALL_INPUT_ROWS, SMALL_INPUT_ROWS + 1)]
+    assert cuts[0] == 0 < cuts[1]
+
+
 def test_cuts_stay_bounded_whatever_size_is_asked_for(spark):
     session = spark.newSession()
     session.conf.set(SLICE_ROWS_SETTING, "1")
