@@ -116,7 +116,7 @@ class _Reader:
                     self._end_block()
                 if slash:
                     self._close(name)
-                elif name not in _VOID and (name in _BLOCKS or not attributes.endswith("/")):
+                elif name not in _VOID and not (name in _UNSEEN and attributes.endswith("/")):
                     self._enter(name, attributes)
             if text and not self._open[-1].unseen:
                 self._runs.append((text, self._open[-1]))
