@@ -4,6 +4,7 @@ _LOWERED = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefg
 _WORD = r"'[^\x20\x09-\x0D]+'"
 _PLAIN_WORD = r"'[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'"
 
+# DuckDB has no CRC-32, so this needs a table folds (doc_id, held_out) beside the documents.
 UNIGRAM_SCORES_SQL = f"""
 WITH tokens AS (
     SELECT doc_id, held_out, unnest(list_append(regexp_extract_all({_LOWERED}, {_WORD}), ' ')) AS token
@@ -48,9 +49,11 @@ WITH parts AS (
     SELECT doc_id, body, regexp_extract_all(body, {_WORD}) AS w,
         [line FOR line IN string_split(body, chr(10)) IF regexp_matches(line, {_WORD})] AS lines
     FROM (SELECT doc_id, coalesce(text, '') AS body FROM documents)
+), words AS (
+    SELECT doc_id, len(w) AS n, unnest(w) AS word, generate_subscripts(w, 1) AS place FROM parts
 ), windows AS (
-    SELECT doc_id, unnest(range(1, len(w) - 6)) AS place, unnest([w[i:i + 7] FOR i IN range(1, len(w) - 6)]) AS words
-    FROM parts
+    SELECT doc_id, place, string_agg(word, ' ') OVER ahead AS words FROM words
+    WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 7 FOLLOWING) QUALIFY place + 7 <= n
 ), repeated AS (
     SELECT doc_id, place FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, words) > 1
 ), covered AS (
@@ -69,13 +72,14 @@ WITH texts AS (
     SELECT item_id::VARCHAR AS item, regexp_extract_all({_LOWERED}, {_PLAIN_WORD}) AS w, least(len(w), 13) AS size
     FROM benchmark WHERE size > 0
 ), wanted AS (
-    SELECT item, unnest([w[i:i + size - 1] FOR i IN range(1, len(w) - size + 2)]) AS words FROM items
-), windows AS (
-    SELECT doc_id, size, unnest(range(1, len(w) - size + 2)) AS place,
-        unnest([w[i:i + size - 1] FOR i IN range(1, len(w) - size + 2)]) AS words
-    FROM texts, (SELECT DISTINCT size FROM items)
+    SELECT item, size, unnest([w[i:i + size - 1] FOR i IN range(1, len(w) - size + 2)]) AS words FROM items
+), holders AS (
+    SELECT * FROM (SELECT *, array_to_string(w, ' ') AS whole FROM texts)
+    JOIN (SELECT *, array_to_string(words, ' ') AS part FROM wanted) ON contains(whole, part)
 ), hits AS (
-    SELECT doc_id, item, unnest(range(place, place + size)) AS word FROM windows JOIN wanted USING (words)
+    SELECT doc_id, item,
+        unnest(flatten([range(i, i + size) FOR i IN range(1, len(w) + 1) IF w[i:i + size - 1] = words])) AS word
+    FROM holders
 )
 SELECT doc_id, n_words, count(DISTINCT word) AS n_hit, count(DISTINCT item) AS n_items,
     sha256(coalesce(string_agg(DISTINCT item, ',' ORDER BY item), '')) AS items_sha256,
