@@ -4,6 +4,8 @@ Ingest reads leniently: a mistyped field is null and the rest of the message sta
 downstream reads strictly: one mistyped field spoils the message, while an absent one does not.
 """
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,22 +20,28 @@ _STANDARD_JSON = {
 }
 _DEFAULTS = {"double": "0D", "int": "0", "boolean": "false", "array<string>": "array()"}
 _SCALAR_TYPES = ("double", "int", "boolean")
+# A name that no message can know, and so none can imitate the wrapper that it is parsed in.
+_SEAL = f"s{secrets.token_hex(4)}"
+_TEXT_ITEMS = r'(?:\s*+(?:"(?:[^"\\]++|\\.)*+"|null)\s*+,)*+'
 
 
 def parse_whole(text: Column, sql_type: str) -> Column:
-    """Parse text that must be exactly one JSON value, into ``struct<items, faulty>``.
+    """Parse text that must be exactly one JSON object into a struct or map, beside ``faulty``.
 
-    ``from_json`` ignores whatever follows the first value. Parsing the text as the first of two
-    array items exposes trailing junk; :func:`whole_value` takes the value out again. ``faulty`` is
-    not null if any part of the text did not fit ``sql_type``.
+    ``from_json`` ignores whatever follows the first value. So the text is parsed as the first of two array
+    items, and the second is a seal that is read only if nothing trails the text; :func:`whole_value` takes
+    the value out again. ``faulty`` is not null if any part of the text did not fit ``sql_type``.
     """
-    wrapped = F.when(F.is_valid_utf8(text), F.concat(F.lit('{"items":['), text, F.lit(",null]}")))
-    return F.from_json(wrapped, f"items array<{sql_type}>, faulty string", _STANDARD_JSON)
+    wrapped = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":""}}]}}'))
+    sealed_type = sql_type.replace("struct<", f"struct<{_SEAL}: string, ", 1)
+    schema = f"{_SEAL} array<{sealed_type}>, faulty string"
+    return F.from_json(F.when(F.is_valid_utf8(text), wrapped), schema, _STANDARD_JSON)
 
 
 def whole_value(parsed: str) -> Column:
     """The value in the column made by :func:`parse_whole`; null unless the text was well formed."""
-    return F.expr(f"IF(size({parsed}.items) = 2, {parsed}.items[0], NULL)")
+    items = f"{parsed}.{_SEAL}"
+    return F.expr(f"IF(get({items}, 1).{_SEAL} IS NOT NULL, {items}[0], NULL)")
 
 
 def decode_leniently(frame: DataFrame, source: str, payload: Payload) -> DataFrame:
@@ -57,15 +65,28 @@ def decode_strictly(frame: DataFrame, source: str, payload: Payload) -> DataFram
     """Add one column per payload field, ``is_object``, and ``is_readable``: no field is mistyped.
 
     Numbers, flags and times cannot be null, so one that is named yet has no value is mistyped.
+    So is an object or array in place of text, and anything but text in a list of it.
     """
     typed = [field for field in payload if field.sql_type in (*_SCALAR_TYPES, "timestamp")]
     is_complete = " AND ".join(f"{field.column} IS NOT NULL" for field in typed)
     valueless = ", ".join(f"IF({field.column} IS NULL, '{field.json_name}', NULL)" for field in typed)
     is_named = f"arrays_overlap(json_object_keys(CAST({source} AS string)), array({valueless}))"
     is_readable = F.expr(f"IF(is_object AND _fault IS NULL, {is_complete} OR {is_named} IS NOT TRUE, false)")
+    is_readable &= ~_passes_for_text(F.col(source).cast("string"), payload)
     return _with_fields(frame, source, payload, F.lit(True)).withColumn("is_readable", is_readable).drop("_fault")
 
 
+def _passes_for_text(text: Column, payload: Payload) -> Column:
+    """Whether the parser gave the JSON of another kind of value as text. Only suspects are searched for that."""
+    texts = [field for field in payload if field.sql_type == "string"]
+    is_suspect = F.expr(" OR ".join(f"left({field.column}, 1) IN ('[', '{{')" for field in texts) or "false")
+    found = F.when(is_suspect, text.rlike(rf'"(?:{"|".join(field.json_name for field in texts)})"\s*:\s*[\[{{]'))
+    for name, column, sql_type in payload:
+        if sql_type == "array<string>":
+            found |= F.when(F.size(column) > 0, text.rlike(rf'"{name}"\s*:\s*\[{_TEXT_ITEMS}\s*+[^"n\]]'))
+    return found.eqNullSafe(True)
+
+
 def readable(frame: DataFrame, source: str, payload: Payload) -> DataFrame:
     """Decode strictly, and skip the rows that are not JSON objects or that hold a mistyped field."""
     return decode_strictly(frame, source, payload).where("is_readable").drop("is_object", "is_readable")

@@ -25,6 +25,9 @@ SELECT source, msg_value, partition_id, msg_offset, msg_time, store_key, expires
         WHEN name IN ('eventTime', 'lastSeenUtc') THEN try_cast(j ->> name AS TIMESTAMPTZ) IS NULL
         WHEN name = 'isAlive' THEN json_type(j, name) != 'BOOLEAN'
         WHEN name = 'activeAlerts' THEN json_type(j, name) NOT IN ('ARRAY', 'NULL')
+            OR len(list_filter(json_type(j, '$.activeAlerts[*]'), lambda kind: kind NOT IN ('VARCHAR', 'NULL'))) > 0
+        WHEN name IN ('alertId', 'alertType', 'eventId', 'lastEventId', 'roverId', 'eventType', 'status')
+            THEN json_type(j, name) IN ('ARRAY', 'OBJECT')
     END)) = 0 AS is_readable
 FROM payloads
 WHERE source != 'raw_topic'

@@ -25,6 +25,9 @@ NOT_OBJECTS = [
     b'{"eventId": "a"}{"eventId": "b"}',
     b'{"eventId": "a"},{"eventId": "b"}',
     b'{"eventId": "a"}]}',
+    b'{"eventId": "a"},null]} junk',
+    b'{"eventId": "a"},{"b": 1}]}',
+    b'{"eventId": "a"},null],"more": [1',
     b'{"eventId": "a",}',
     b"{'eventId': 'a'}",
     b'{"eventId": "a", "batteryPercent": NaN}',
@@ -99,6 +102,18 @@ def test_a_stored_state_may_hold_null_text_and_lists(awkward):
     assert (state.is_readable, state.status, state.active_alerts, state.battery_percent) == (True, None, [], 0)
 
 
+def test_objects_and_arrays_do_not_pass_for_text(awkward):
+    cases = {
+        '{"roverId": {"x": 1}}': False,
+        '{"status" : []}': False,
+        '{"activeAlerts": [1, {}]}': False,
+        '{"activeAlerts": ["a\\"]", null, true]}': False,
+        '{"roverId": "{x}", "status": "[", "activeAlerts": ["1", "{}", null]}': True,
+    }
+    frame = awkward.createDataFrame([(text,) for text in cases], "text string")
+    assert {row.text: row.is_readable for row in records(decode_strictly(frame, "text", ROVER_STATE))} == cases
+
+
 def test_the_field_profile_sees_through_odd_names_and_ignores_broken_json(awkward):
     texts = [rb'{"a\":":"x","n":1,"n":"1"}', rb'{"s":"t\":1,","o":{"n":-0.5},"n":2e3}', b'{"n":01}', *NOT_OBJECTS]
     messages = awkward.createDataFrame([(text, None) for text in texts], "msg_value binary, msg_time timestamp")
