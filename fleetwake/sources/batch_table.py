@@ -26,6 +26,7 @@ FOLDERS_PER_REWRITE = 8
 READER_GRACE_SECONDS = 900
 
 _SEED_BATCH = -1
+_SWEEP = "sweep"
 
 
 class _Part(NamedTuple):
@@ -39,6 +40,10 @@ class _Part(NamedTuple):
     def name(self) -> str:
         return f"{self.first}_{self.last}_{self.attempt}"
 
+    @property
+    def is_sweep(self) -> bool:
+        return self.attempt.startswith(_SWEEP)
+
     @classmethod
     def named(cls, name: str) -> "_Part":
         first, last, attempt = name.split("_")
@@ -60,10 +65,11 @@ class BatchTable:
         self._merge = merge or (lambda rows: rows)
         self._own = files.OwnPaths(spark)
         self._superseded: list[tuple[float, _Part]] = []
+        self._last_sweep: _Part | None = None
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table's rows, or the rows that it had before the batch ``before``."""
-        parts = self._current_parts(before)
+        parts = self._current_parts(before, swept=before is None)
         rows = self._scan(parts)
         return self._merge(rows) if len(parts) > 1 else rows
 
@@ -76,18 +82,37 @@ class BatchTable:
         if self.is_unwritten():
             self.replace(rows, _SEED_BATCH)
 
-    def commit(self, rows: DataFrame, batch_id: int, retain: Column | str = "true") -> None:
+    def commit(self, rows: DataFrame, batch_id: int, retain: Column | None = None) -> None:
         """Add the rows of a batch, unless that batch is already in the table.
 
-        Earlier rows that fail ``retain`` are forgotten whenever their folder is rewritten.
+        With ``retain``, the whole table is rewritten without the rows that fail it, which suits a
+        table that this keeps small.
         """
-        self._write(rows, _rewrite_from(batch_id), batch_id, retain)
+        self._write(rows, _rewrite_from(batch_id) if retain is None else _SEED_BATCH, batch_id, retain)
 
     def replace(self, rows: DataFrame, batch_id: int) -> None:
         """Make ``rows`` the whole table as of a batch, unless that batch is already in it."""
-        self._write(rows, _SEED_BATCH, batch_id, retain=None)
+        self._write(rows, _SEED_BATCH, batch_id, absorb=False)
+
+    def sweep(self, retain: Callable[[DataFrame], DataFrame]) -> None:
+        """Between batches, rewrite the table as ``retain`` of its rows.
 
-    def _write(self, rows: DataFrame, first: int, batch_id: int, retain: Column | str | None) -> None:
+        A later batch builds on the one before it and not on this, so when sweeps happen changes no result.
+        """
+        if parts := self._current_parts():
+            part = _Part(_SEED_BATCH, parts[0].last, f"{_SWEEP}{time.time_ns()}")
+            self._publish(retain(self.read(before=part.last + 1)), part)
+
+    def superseded_folders(self) -> list[str]:
+        """The folders that neither a new reader nor a replay of the last batch needs, whichever run wrote them."""
+        committed, current = self._committed_parts(), self._current_parts()
+        replayed = self._current_parts(before=current[0].last) if current else []
+        needed = {*current, *replayed, *self._current_parts(swept=True)}
+        return [self._folder(part) for part in committed if part not in needed]
+
+    def _write(
+        self, rows: DataFrame, first: int, batch_id: int, retain: Column | None = None, absorb: bool = True
+    ) -> None:
         parts = self._current_parts()
         if parts and parts[0].last > batch_id:
             raise ValueError(f"{self.path} is ahead of its stream; was the checkpoint replaced?")
@@ -98,13 +123,19 @@ class BatchTable:
         self._discard_superseded()
         absorbed = [part for part in parts if part.first >= first]
         rows = rows.selectExpr(*self._schema.names)
-        if absorbed and retain is not None:
-            rows = self._merge(rows.unionByName(self._scan(absorbed).where(retain)))
+        if absorbed and absorb:
+            rows = self._merge(rows.unionByName(self._scan(absorbed)))
         part = _Part(absorbed[-1].first if absorbed else batch_id, batch_id, uuid.uuid4().hex)
-        rows.to(self._schema).write.parquet(self._own.claim(self._folder(part)))
-        files.touch(self.spark, self._own.claim(self._marker(part)))
+        self._publish(rows if retain is None else rows.where(retain), part)
         self._superseded += [(time.monotonic(), old) for old in absorbed]
 
+    def _publish(self, rows: DataFrame, part: _Part) -> None:
+        rows.to(self._schema).write.parquet(self._own.claim(self._folder(part)))
+        files.create(self.spark, self._own.claim(self._marker(part)))
+        if self._last_sweep:
+            self._superseded.append((time.monotonic(), self._last_sweep))
+        self._last_sweep = part if part.is_sweep else None
+
     def _discard_superseded(self) -> None:
         """Remove rewritten folders that this run made, once readers have had time to finish."""
         while self._superseded and time.monotonic() - self._superseded[0][0] >= READER_GRACE_SECONDS:
@@ -112,15 +143,18 @@ class BatchTable:
             self._own.discard(self._marker(part))
             self._own.discard(self._folder(part))
 
-    def _current_parts(self, before: int | None = None) -> list[_Part]:
-        """The fewest committed folders that hold each batch once, newest first."""
-        committed = map(_Part.named, files.names_in(self.spark, f"{self.path}/commits"))
-        chosen = []
+    def _committed_parts(self) -> list[_Part]:
+        return [_Part.named(name) for name in files.names_in(self.spark, f"{self.path}/commits")]
+
+    def _current_parts(self, before: int | None = None, swept: bool = False) -> list[_Part]:
+        """The fewest committed folders that hold each batch once, newest first; if ``swept``, their last sweep."""
+        committed, chosen = self._committed_parts(), []
         for part in sorted(committed, key=lambda part: (-part.last, part.first)):
-            if before is None or part.last < before:
+            if not part.is_sweep and (before is None or part.last < before):
                 chosen.append(part)
                 before = part.first
-        return chosen
+        sweeps = [part for part in committed if swept and part.is_sweep and part.last == chosen[0].last]
+        return [max(sweeps)] if sweeps else chosen
 
     def _scan(self, parts: Sequence[_Part]) -> DataFrame:
         if not parts:
@@ -150,9 +184,13 @@ class UpsertTable:
         """Whether no batch, or none before the batch ``before``, has been committed."""
         return self._versions.is_unwritten(before)
 
-    def commit(self, rows: DataFrame, batch_id: int) -> None:
-        """Upsert the rows of a batch, one per key, unless that batch is already in the table."""
-        self._versions.commit(rows.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)
+    def commit(self, rows: DataFrame, batch_id: int, retain: Column | None = None) -> None:
+        """Upsert the rows of a batch, one per key; see :meth:`BatchTable.commit`."""
+        self._versions.commit(rows.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id, retain)
+
+    def sweep(self, retain: Callable[[DataFrame], DataFrame]) -> None:
+        """See :meth:`BatchTable.sweep`."""
+        self._versions.sweep(retain)
 
 
 def summed_by(*key: str) -> Merge:

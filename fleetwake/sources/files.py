@@ -59,10 +59,18 @@ def spread_for_parsing(rows: DataFrame, path: str) -> DataFrame:
     return rows.repartition(tasks) if tasks > 2 * row_groups else rows
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty file, which must not exist yet."""
+def create(spark: SparkSession, path: str, text: str = "") -> None:
+    """Create a small file, which must not exist yet."""
     file_system, location = _locate(spark, path)
-    file_system.create(location, False).close()
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The contents of a small file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
 
 
 def refuse_stream_output(spark: SparkSession, folder: str) -> None:
@@ -87,10 +95,21 @@ class OwnPaths:
 
     def discard(self, path: str) -> None:
         """Remove ``path`` if it was claimed here; leave anything else alone."""
-        if path in self._claimed:
-            file_system, location = _locate(self._spark, path)
+        self.discard_inside(path, "")
+        self._claimed.discard(path)
+
+    def discard_inside(self, folder: str, name: str) -> None:
+        """Remove a part of ``folder`` if that was claimed here."""
+        if folder in self._claimed:
+            file_system, location = _locate(self._spark, f"{folder}/{name}")
             file_system.delete(location, True)
-            self._claimed.remove(path)
+
+    @contextmanager
+    def publishing(self, target: str) -> Iterator[str]:
+        """Like :func:`publishing`, and ``target`` counts as claimed once it is there."""
+        with publishing(self._spark, target) as staging:
+            yield staging
+        self._claimed.add(target)
 
 
 @contextmanager

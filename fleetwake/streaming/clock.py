@@ -1,6 +1,6 @@
 """Time in a stream. The broker's timestamps are the clock, so a replay gives the same results."""
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetwake.functions.times import MINUTE, Moment, instant, micros, micros_between
@@ -8,9 +8,6 @@ from fleetwake.functions.times import MINUTE, Moment, instant, micros, micros_be
 # Event-time jobs ignore events dated farther than this from their arrival, either way.
 CLOCK_TOLERANCE_SECONDS = 10 * MINUTE
 
-# How far one partition may be read behind another before the watermark would cut it off.
-PARTITION_LAG_SECONDS = 5 * MINUTE
-
 
 def arrived_by(messages: DataFrame, moment: Moment) -> DataFrame:
     """The messages that had arrived at ``moment``."""
@@ -27,6 +24,11 @@ def oldest_arrival(batch: DataFrame) -> Column:
     return _literal_time(batch, F.min("msg_time"))
 
 
+def outlives(batch: DataFrame) -> Column:
+    """Whether a row's ``expires_at`` is still ahead when the batch's last message arrives."""
+    return ~(F.col("expires_at") <= newest_arrival(batch)).eqNullSafe(True)
+
+
 def _literal_time(batch: DataFrame, aggregate: Column) -> Column:
     return F.timestamp_micros(F.lit(batch.select(F.unix_micros(aggregate)).first()[0]).cast("long"))
 
@@ -36,29 +38,12 @@ def is_timely() -> Column:
     return (F.abs(micros_between("event_time", "msg_time")) <= micros(CLOCK_TOLERANCE_SECONDS)).eqNullSafe(True)
 
 
-def timely_events(events: DataFrame) -> DataFrame:
-    """The timely events, under a watermark that none of them can fall behind.
-
-    The filter stops a wild clock from dragging the watermark forward. One timely event may still be
-    ahead by the tolerance while the next is behind by it, so the watermark trails by twice that.
-    """
-    delay = 2 * CLOCK_TOLERANCE_SECONDS + PARTITION_LAG_SECONDS
-    return events.where(is_timely()).withWatermark("event_time", f"{delay} seconds")
-
-
-def grouped_by_sighting(stream: DataFrame, *keys: str) -> GroupedData:
-    """Group a stream for an update-mode aggregation that uses :func:`is_first_sighting`.
-
-    ``dropDuplicates`` would shuffle every copy to one task and keep an arbitrary one. An aggregation
-    reduces copies where they are read. A key is forgotten when the watermark passes its event time.
-    """
-    return stream.withColumn("_batch_time", F.current_timestamp()).groupBy(*keys)
-
-
-def is_first_sighting(condition: Column | None = None) -> Column:
-    """The aggregate of whether this batch is the first with a row of the key, or one that meets ``condition``.
+def within_span_of(batch: DataFrame, time: str, margin_seconds: float = 0) -> Column:
+    """Whether ``time`` lies in the batch's own range of it, give or take the margin.
 
-    Batches are told apart by their start time, which the replay of a batch repeats.
+    The bounds are literals, so a scan skips the Parquet data of all other times. Looking earlier rows up
+    this way needs no watermark, and so loses nothing however far one partition is read behind another.
     """
-    batch_time = F.col("_batch_time")
-    return F.min(batch_time if condition is None else F.when(condition, batch_time)).eqNullSafe(F.max(batch_time))
+    margin = micros(margin_seconds)
+    bounds = batch.select(F.unix_micros(F.min(time)) - margin, F.unix_micros(F.max(time)) + margin).first()
+    return F.col(time).between(*(F.timestamp_micros(F.lit(bound).cast("long")) for bound in bounds))

@@ -3,16 +3,16 @@
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from fleetwake.functions.common import bundle
+from fleetwake.operators.winners import least_per_key
 from fleetwake.schemas import ARRIVAL, ARRIVAL_SCHEMA, RAW_EVENT, columns, ddl
 from fleetwake.sources.batch_table import BatchTable
 from fleetwake.sources.messages import raw_events
 from fleetwake.sources.tables import stream_table
 from fleetwake.sources.topics import FolderTopic
-from fleetwake.streaming.clock import grouped_by_sighting, is_first_sighting, is_timely, timely_events
+from fleetwake.streaming.clock import is_timely, within_span_of
 from fleetwake.streaming.job import StreamJob
+from fleetwake.workspace import cached
 
 # An id that is reused with another time is another event.
 EVENT_KEY = ["event_time", "event_id"]
@@ -32,18 +32,23 @@ class Deduplicated(NamedTuple):
 def deduplicate_events(job: StreamJob, raw_messages: DataFrame) -> Deduplicated:
     """Append each event's first arrival, in the batch in which it comes.
 
-    Only timely messages can be judged, so an event is remembered only for as long as a timely
-    repeat of it could still come. Messages without a time, or far from it, go to a side output.
+    A repeat has the time of its original, so a batch is compared only with the appended events of its own
+    span of time, and no ids are kept in memory. Messages without a time, or far from it, go to a side output.
     """
     schema = f"{ddl(RAW_EVENT)}, {ARRIVAL_SCHEMA}"
     result = Deduplicated(job.table("events", schema), FolderTopic(job.path("set_aside")))
-    details = bundle(*ARRIVAL, *(name for name in columns(RAW_EVENT) if name not in EVENT_KEY))
-    firsts = (
-        grouped_by_sighting(timely_events(raw_events(raw_messages)), *EVENT_KEY)
-        .agg(F.min(details).alias("first"), is_first_sighting().alias("is_new"))
-        .where("is_new")
-    )
-    job.for_each_batch("events", firsts.select(*EVENT_KEY, "first.*"), result.events.commit, mode="update")
+
+    def append_new(batch: DataFrame, batch_id: int) -> None:
+        firsts = least_per_key(batch, EVENT_KEY, *ARRIVAL)
+        if result.events.is_unwritten(before=batch_id):
+            result.events.commit(firsts, batch_id)
+            return
+        with cached(firsts):
+            known = result.events.read(before=batch_id).where(within_span_of(firsts, "event_time"))
+            result.events.commit(firsts.join(known, EVENT_KEY, "left_anti"), batch_id)
+
+    timely = raw_events(raw_messages).where(is_timely()).select(*columns(RAW_EVENT), *ARRIVAL)
+    job.for_each_batch("events", timely, append_new)
     untimely = raw_events(raw_messages, "event_time").where(~is_timely()).select(raw_messages.columns)
     job.start("set_aside", result.set_aside.stream_writer(untimely))
     return result

@@ -2,7 +2,8 @@
 
 A stream-to-stream join would pair every copy of an alert with every copy of its event, and would
 hold back unmatched alerts until the watermark passes. Here each batch runs an as-of join against the
-recent messages of both topics: an alert is listed at once, and is updated if its event comes later.
+stored messages of its own span of time: an alert is listed at once, and is updated if its event comes
+later. No message is forgotten, since a partition that has not been read yet may hold its partner.
 """
 
 from typing import NamedTuple
@@ -11,21 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwake.functions.common import bundle
-from fleetwake.functions.times import HOUR, MINUTE, micros
+from fleetwake.functions.times import MINUTE, micros
 from fleetwake.operators.as_of import match_as_of
 from fleetwake.operators.lookups import lookup
 from fleetwake.schemas import ARRIVAL, ARRIVAL_SCHEMA, CLEAN_EVENT, columns, ddl, only
 from fleetwake.sources.batch_table import BatchTable
 from fleetwake.sources.messages import clean_events, published_alerts
 from fleetwake.sources.tables import stream_table
+from fleetwake.streaming.clock import within_span_of
 from fleetwake.streaming.job import StreamJob
 from fleetwake.workspace import cached
 
 MATCH_SECONDS = 5 * MINUTE
 
-# How far one topic may be read behind the other before matches are missed.
-TOPIC_LAG_SECONDS = HOUR
-
 _DETAILS = only(CLEAN_EVENT, "heading_degrees", "speed_meters_per_second", "is_alive", "sequence_no")
 _MATCHES_SCHEMA = (
     f"partition_id bigint, msg_offset bigint, alert_id string, match struct<{ARRIVAL_SCHEMA}, {ddl(_DETAILS)}>"
@@ -52,26 +51,18 @@ def enrich_alerts(
     details = bundle(*ARRIVAL, *columns(_DETAILS))
     events = clean_events(clean_messages).select(*ARRIVAL, event_id, details.alias("match"))
     both = alerts.unionByName(events.where("event_id IS NOT NULL"), allowMissingColumns=True)
-    recent = job.table("recent_messages", both.schema.toDDL())
+    earlier = job.table("recent_messages", both.schema.toDDL())
     matches = job.table("alert_matches", _MATCHES_SCHEMA, _earliest_matches)
     reach = micros(match_seconds)
 
     def match_batch(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            oldest, newest, end_of_slower_topic = batch.selectExpr(
-                "unix_micros(min(msg_time))",
-                "unix_micros(max(msg_time))",
-                "unix_micros(least(max(nvl2(match, msg_time, NULL)), max(nvl2(match, NULL, msg_time))))",
-            ).first()
-            if oldest is None:
-                return
-            in_reach = f"msg_time BETWEEN timestamp_micros({oldest - reach}) AND timestamp_micros({newest + reach})"
-            related = recent.read(before=batch_id).where(in_reach)
-            if not recent.is_unwritten(before=batch_id):
-                related = related.join(lookup(batch.select("event_id").distinct()), "event_id", "left_semi")
+            related = earlier.read(before=batch_id)
+            if not earlier.is_unwritten(before=batch_id):
+                in_reach = related.where(within_span_of(batch, "msg_time", match_seconds))
+                related = in_reach.join(lookup(batch.select("event_id").distinct()), "event_id", "left_semi")
             matches.commit(_match(batch.unionByName(related), reach), batch_id)
-            still_needed = f"msg_time >= timestamp_micros({end_of_slower_topic - reach - micros(TOPIC_LAG_SECONDS)})"
-            recent.commit(batch.where(still_needed), batch_id, retain=still_needed)
+            earlier.commit(batch, batch_id)
 
     job.for_each_batch("alert_matches", both, match_batch)
     return EnrichedAlerts(matches)

@@ -1,5 +1,6 @@
 """A set of streaming queries that start, fail and resume together."""
 
+import json
 import math
 import threading
 import time
@@ -27,6 +28,8 @@ STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # Results are emitted as they change, so dropping old state can wait for the next batch with data.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    # Unlike the legacy encoding, this one lets a batch skip the stored rows of other times.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
 # For checkpoints on a mounted file system. Hadoop already checksums files there, and Spark's default
@@ -80,6 +83,10 @@ class StreamJob:
         """Where the job keeps the output ``name``."""
         return f"{self.home}/{name}"
 
+    def query_id(self, name: str) -> str:
+        """The id of a started query, which lasts as long as its checkpoint and its batch numbers."""
+        return json.loads(files.read_text(self.spark, f"{self.checkpoint(name)}/metadata"))["id"]
+
     def checkpoint(self, name: str) -> str:
         """Where the query ``name`` records its progress and state."""
         return self.path(f"checkpoints/{name}")
@@ -92,14 +99,19 @@ class StreamJob:
         """A keyed table of this job."""
         return UpsertTable(self.spark, self.path(name), schema, key)
 
-    def start(self, name: str, writer: DataStreamWriter, settings: Mapping[str, str] | None = None) -> None:
+    def superseded_folders(self) -> list[str]:
+        """The folders of this job's tables that are no longer needed. A run removes only those that it wrote."""
+        tables = (self.table(name, "unread int") for name in files.names_in(self.spark, self.home))
+        return [path for table in tables for path in table.superseded_folders() if files.exists(self.spark, path)]
+
+    def start(self, name: str, writer: DataStreamWriter) -> None:
         """Start a query with its own checkpoint and the job's trigger."""
         if self.trigger_seconds is None:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{round(self.trigger_seconds * 1000)} milliseconds")
         writer = writer.queryName(f"{name}_{zlib.crc32(self.home.encode()):08x}")
-        with _SETTINGS_LOCK, _defaults(self.spark, {**self._default_settings(), **(settings or {})}):
+        with _SETTINGS_LOCK, _defaults(self.spark, self._default_settings()):
             self.queries[name] = writer.option("checkpointLocation", self.checkpoint(name)).start()
 
     def for_each_batch(self, name: str, rows: DataFrame, handle: BatchHandler, mode: str = "append") -> None:
@@ -142,7 +154,7 @@ class StreamJob:
 class JobReader(StreamJob):
     """Stands in for a job in order to find its tables, and starts nothing. The job may be running elsewhere."""
 
-    def start(self, name: str, writer: DataStreamWriter, settings: Mapping[str, str] | None = None) -> None:
+    def start(self, name: str, writer: DataStreamWriter) -> None:
         """Leave the query to the job itself."""
 
 

@@ -1,72 +1,61 @@
 """Each rover's sessions of unbroken contact, by event time."""
 
-from typing import NamedTuple
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fleetwake.functions.times import floor_time, micros, micros_between
 from fleetwake.plans.readings import CONTACT_GAP_SECONDS
-from fleetwake.sources import files
 from fleetwake.sources.batch_table import BatchTable
 from fleetwake.sources.messages import clean_events
 from fleetwake.sources.tables import stream_table
-from fleetwake.streaming.clock import timely_events
+from fleetwake.streaming.clock import is_timely
 from fleetwake.streaming.job import StreamJob
 
-_MEASURES = "session_end timestamp, messages bigint, min_battery double, max_aqi int"
-SESSION_SCHEMA = f"rover_id string, session_start timestamp, {_MEASURES}"
 
-_SETTINGS = {
-    # Each task merges its reports into sessions first, so a busy rover shuffles sessions, not reports.
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-    # A session is written when the watermark passes it, which should not wait for more input.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "true",
-}
-
-
-class Sessions(NamedTuple):
-    """The ``closed`` sessions, which no late report can change, and the checkpoint that holds the rest."""
-
-    closed: BatchTable
-    checkpoint: str
+def keep_sessions(job: StreamJob, clean_messages: DataFrame, gap_seconds: float = CONTACT_GAP_SECONDS) -> BatchTable:
+    """Group each rover's reports while they are at most ``gap_seconds`` apart.
+
+    Each batch adds the sessions of its own reports, and the table merges those that touch. So a report
+    can extend or join sessions however late it is read.
+    """
+    reports = clean_events(clean_messages).where(F.isnotnull("rover_id") & is_timely())
+    singles = reports.selectExpr(
+        "rover_id",
+        "event_time AS session_start",
+        "event_time AS session_end",
+        "1L AS messages",
+        "battery_percent AS min_battery",
+        "air_quality_index AS max_aqi",
+    )
+    merge = partial(_merge_touching, gap_seconds=gap_seconds)
+    sessions = job.table("sessions", singles.schema.toDDL(), merge)
 
-    def read(self) -> DataFrame:
-        """All sessions as of the last finished batch.
+    def add(batch: DataFrame, batch_id: int) -> None:
+        # Reports within one gap's length share a session, which bounds the rows of even the busiest rover.
+        stretches = _combined(batch.groupBy("rover_id", floor_time("session_start", gap_seconds).alias("part")))
+        sessions.commit(merge(stretches), batch_id)
 
-        Open ones are read from the query's state, which leaves them open for when the stream goes on.
-        """
-        spark = self.closed.spark
-        finished = [int(name) for name in files.names_in(spark, f"{self.checkpoint}/commits") if name.isdigit()]
-        last_batch = max(finished, default=-1)
-        closed = self.closed.read(before=last_batch + 1)
-        if not finished:
-            return closed
-        # The state holds the grouping columns, and then one value for each of these aggregates.
-        layout = f"struct<rover_id string, window struct<start timestamp, end timestamp>, {_MEASURES}>"
-        state = spark.read.format("statestore").option("batchId", last_batch).load(self.checkpoint)
-        return closed.unionByName(_as_rows(state.select(F.col("value").cast(layout)).select("value.*")))
+    job.for_each_batch("sessions", singles, add)
+    return sessions
 
 
-def keep_sessions(job: StreamJob, clean_messages: DataFrame, gap_seconds: int = CONTACT_GAP_SECONDS) -> Sessions:
-    """Group each rover's reports while they are at most ``gap_seconds`` apart. A late one can join two sessions."""
-    sessions = (
-        timely_events(clean_events(clean_messages).where("rover_id IS NOT NULL"))
-        .groupBy("rover_id", F.session_window("event_time", f"{gap_seconds} seconds"))
-        .agg(
-            F.expr("max(event_time) AS session_end"),
-            F.expr("count(*) AS messages"),
-            F.expr("min(battery_percent) AS min_battery"),
-            F.expr("max(air_quality_index) AS max_aqi"),
-        )
-        .withColumnRenamed("session_window", "window")
-    )
-    closed = job.table("sessions", SESSION_SCHEMA)
-    job.start("sessions", _as_rows(sessions).writeStream.foreachBatch(closed.commit), _SETTINGS)
-    return Sessions(closed, job.checkpoint("sessions"))
+def _merge_touching(sessions: DataFrame, gap_seconds: float) -> DataFrame:
+    in_order = Window.partitionBy("rover_id").orderBy("session_start")
+    reached = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    marked = sessions.withColumn("opens", micros_between(reached, "session_start") > micros(gap_seconds))
+    return _combined(marked.withColumn("part", F.count_if("opens").over(in_order)).groupBy("rover_id", "part"))
 
 
-def _as_rows(sessions: DataFrame) -> DataFrame:
-    return sessions.selectExpr("rover_id", "window.start AS session_start", "* EXCEPT (rover_id, window)")
+def _combined(parts: GroupedData) -> DataFrame:
+    return parts.agg(
+        F.expr("min(session_start) AS session_start"),
+        F.expr("max(session_end) AS session_end"),
+        F.expr("sum(messages) AS messages"),
+        F.expr("min(min_battery) AS min_battery"),
+        F.expr("max(max_aqi) AS max_aqi"),
+    ).drop("part")
 
 
 def rover_session_stream(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:

@@ -14,6 +14,7 @@ from fleetwake.sources.tables import STORE_DUMP_TIME, stream_table
 from fleetwake.streaming.arrivals import for_each_accepted, latest_report_table
 from fleetwake.streaming.clock import arrived_by, newest_arrival
 from fleetwake.streaming.job import StreamJob
+from fleetwake.workspace import cached
 
 SILENCE_SCHEMA = "rover_id string, last_seen_utc timestamp, stale_at timestamp, recovered_at timestamp"
 
@@ -28,13 +29,12 @@ class Silences(NamedTuple):
 
     def read(self, as_of: Moment | None = None) -> DataFrame:
         """All silences. ``as_of`` moves the clock on past the last batch, for when the whole topic is quiet."""
-        ongoing = self.ongoing.read() if as_of is None else self.ongoing_at(instant(as_of))
+        ongoing = self.ongoing.read() if as_of is None else self.ongoing_at(self.latest.read(), instant(as_of))
         return self.ended.read().unionByName(ongoing)
 
-    def ongoing_at(self, now: Column) -> DataFrame:
+    def ongoing_at(self, latest: DataFrame, now: Column) -> DataFrame:
         """The rovers whose last accepted report is stale at ``now``."""
-        unanswered = self.latest.read().withColumn("recovered_at", F.lit(None).cast("timestamp"))
-        return self.gone_stale(unanswered, now)
+        return self.gone_stale(latest.withColumn("recovered_at", F.lit(None).cast("timestamp")), now)
 
     def gone_stale(self, reports: DataFrame, until: Column) -> DataFrame:
         """A silence for each report that is stale by ``until``. It cannot go stale before it has arrived."""
@@ -61,7 +61,8 @@ def watch_for_silence(
     def emit(accepted: DataFrame, batch_id: int) -> None:
         replaced = accepted.selectExpr("previous.*", "msg_time AS recovered_at")
         silences.ended.commit(silences.gone_stale(replaced, F.col("recovered_at")), batch_id)
-        silences.ongoing.replace(silences.ongoing_at(newest_arrival(silences.latest.read())), batch_id)
+        with cached(silences.latest.read()) as latest:
+            silences.ongoing.replace(silences.ongoing_at(latest, newest_arrival(latest)), batch_id)
 
     for_each_accepted(job, "silences", reports, silences.latest, emit)
     return silences

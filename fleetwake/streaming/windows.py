@@ -1,70 +1,98 @@
-"""Live figures over windows of event time. A window's row is there from its first event on."""
+"""Live figures over windows of event time.
+
+A window's row is there from its first event on and is never closed. Each batch adds its own share to a
+merging table, so a message counts however far its partition is read behind the others.
+"""
+
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwake.functions.geo import is_valid_position, map_cell
 from fleetwake.functions.rules import is_polluted
-from fleetwake.functions.times import MINUTE, seconds_between
-from fleetwake.sources.batch_table import BatchTable, UpsertTable, summed_by
+from fleetwake.functions.times import MINUTE, floor_time, shifted
+from fleetwake.operators.unions import labelled_union
+from fleetwake.sources.batch_table import BatchTable, summed_by
 from fleetwake.sources.messages import clean_events, published_alerts
 from fleetwake.sources.tables import stream_table
-from fleetwake.streaming.clock import grouped_by_sighting, is_first_sighting, timely_events
+from fleetwake.streaming.clock import is_timely, within_span_of
 from fleetwake.streaming.job import StreamJob
+from fleetwake.workspace import cached
 
 WINDOW_MINUTES = 5
 
 
-def keep_cell_windows(job: StreamJob, clean_messages: DataFrame, window_minutes: int = WINDOW_MINUTES) -> UpsertTable:
+class CellWindows(NamedTuple):
+    """Counts, sums and maxima per window and map cell."""
+
+    totals: BatchTable
+
+    def read(self) -> DataFrame:
+        """The figures so far."""
+        return self.totals.read().withColumn("aqi", F.expr("aqi / readings")).withColumnRenamed("aqi", "mean_aqi")
+
+
+def keep_cell_windows(job: StreamJob, clean_messages: DataFrame, window_minutes: int = WINDOW_MINUTES) -> CellWindows:
     """Keep the air-quality figures of each map cell per tumbling window."""
-    measured = clean_events(clean_messages).where(F.isnotnull("air_quality_index") & is_valid_position())
-    figures = (
-        timely_events(measured)
-        .groupBy(F.window("event_time", f"{window_minutes} minutes"), *map_cell())
-        .agg(
-            F.expr("count(*) AS readings"),
-            F.expr("avg(air_quality_index) AS mean_aqi"),
-            F.expr("max(air_quality_index) AS max_aqi"),
-            F.count_if(is_polluted()).alias("polluted_readings"),
-        )
-        .selectExpr("window.start AS window_start", "* EXCEPT (window)")
+    measured = clean_events(clean_messages).where(F.isnotnull("air_quality_index") & is_valid_position() & is_timely())
+    singles = measured.select(
+        floor_time("event_time", window_minutes * MINUTE).alias("window_start"),
+        *map_cell(),
+        F.expr("1L AS readings"),
+        F.expr("bigint(air_quality_index) AS aqi"),
+        F.expr("air_quality_index AS max_aqi"),
+        is_polluted().cast("long").alias("polluted_readings"),
+    )
+    totals = job.table("cell_windows", singles.schema.toDDL(), _cell_totals)
+    job.for_each_batch("cell_windows", singles, lambda batch, batch_id: totals.commit(_cell_totals(batch), batch_id))
+    return CellWindows(totals)
+
+
+def _cell_totals(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("window_start", "cell_y", "cell_x").agg(
+        F.expr("sum(readings) AS readings"),
+        F.expr("sum(aqi) AS aqi"),
+        F.expr("max(max_aqi) AS max_aqi"),
+        F.expr("sum(polluted_readings) AS polluted_readings"),
     )
-    table = job.upsert_table("cell_windows", figures.schema.toDDL(), ["window_start", "cell_y", "cell_x"])
-    job.for_each_batch("cell_windows", figures, table.commit, mode="update")
-    return table
 
 
 def keep_alert_rates(job: StreamJob, alert_messages: DataFrame, window_minutes: int = WINDOW_MINUTES) -> BatchTable:
     """Keep exact counts of distinct alerts and rovers per alert type, in a window that slides by the minute.
 
-    Each alert and rover counts once in a window, at its first sighting there. The state has one small
-    row per member and block of successive windows, so no task ever holds all members of a busy window.
+    Each alert and rover counts in a window at its first sighting there. Sightings are stored by the minute,
+    and a batch looks only at those that share a window with its own.
     """
     key = ["window_start", "alert_type"]
     rates = job.table(
         "alert_rates", "window_start timestamp, alert_type string, alerts bigint, rovers bigint", summed_by(*key)
     )
     members = (
-        timely_events(published_alerts(alert_messages).where("alert_id IS NOT NULL AND alert_type IS NOT NULL"))
-        .selectExpr("event_time", "alert_type", "stack(2, true, alert_id, false, rover_id) AS (is_alert, member)")
+        published_alerts(alert_messages)
+        .where(F.expr("alert_id IS NOT NULL AND alert_type IS NOT NULL") & is_timely())
+        .withColumn("minute", floor_time("event_time", MINUTE))
+        .selectExpr("minute", "alert_type", "stack(2, true, alert_id, false, rover_id) AS (is_alert, member)")
         .where("member IS NOT NULL")
-        .withColumn("block", F.window("event_time", f"{2 * window_minutes - 1} minutes", f"{window_minutes} minutes"))
-    )
-    minute = F.floor(seconds_between("block.start", "event_time") / MINUTE)
-    is_new = F.array(*(is_first_sighting(minute.between(n, n + window_minutes - 1)) for n in range(window_minutes)))
-    newcomers = (
-        grouped_by_sighting(members, "block", "alert_type", "is_alert", "member")
-        .agg(is_new.alias("is_new"))
-        .selectExpr("block", "alert_type", "is_alert", "posexplode(is_new) AS (minute, is_new)")
-        .where("is_new")
-        .withColumn("window_start", F.expr(f"timestamp_seconds(unix_seconds(block.start) + minute * {MINUTE})"))
     )
+    sightings = job.table("alert_sightings", members.schema.toDDL())
+    windows = F.array(*(shifted("minute", -back * MINUTE) for back in range(window_minutes)))
 
     def count_newcomers(batch: DataFrame, batch_id: int) -> None:
-        counts = F.expr("count_if(is_alert) AS alerts"), F.expr("count_if(NOT is_alert) AS rovers")
-        rates.commit(batch.groupBy(*key).agg(*counts), batch_id)
+        with cached(batch.distinct()) as seen:
+            nearby = within_span_of(seen, "minute", (window_minutes - 1) * MINUTE)
+            newcomers = (
+                labelled_union("age", {"new": seen, "old": sightings.read(before=batch_id).where(nearby)})
+                .withColumn("window_start", F.explode(windows))
+                .groupBy(*key, "is_alert", "member")
+                .agg(F.expr("bool_and(age = 'new') AS is_new"))
+                .where("is_new")
+            )
+            counts = F.expr("count_if(is_alert) AS alerts"), F.expr("count_if(NOT is_alert) AS rovers")
+            rates.commit(newcomers.groupBy(*key).agg(*counts), batch_id)
+            sightings.commit(seen, batch_id)
 
-    job.for_each_batch("alert_rates", newcomers, count_newcomers, mode="update")
+    job.for_each_batch("alert_rates", members, count_newcomers)
     return rates
 
 

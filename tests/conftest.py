@@ -38,8 +38,15 @@ def awkward(spark: SparkSession) -> SparkSession:
 
 
 @pytest.fixture(scope="session")
-def scenarios(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Scenarios:
-    return Scenarios(spark, Path(os.environ["TEST_DATA_DIR"]), tmp_path_factory.mktemp("scenarios"))
+def samples() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def scenarios(spark: SparkSession, samples: Path, tmp_path_factory: pytest.TempPathFactory) -> Scenarios:
+    return Scenarios(spark, samples, tmp_path_factory.mktemp("scenarios"))
 
 
 @pytest.fixture(scope="session")

@@ -8,6 +8,14 @@ from tests.scenarios import JOBS, run_of
 DEFINITIONS = all_definitions()
 STREAMS = [name for name in DEFINITIONS if "home" in settings_of(JOBS[name])]
 
+ORDER_FREE_STREAMS = [
+    "alert_enrichment_stream",
+    "alert_rate_sliding_stream",
+    "cell_aqi_window_stream",
+    "event_dedup_stream",
+    "rover_session_stream",
+]
+
 # One job for each way in which a crowd of copies is dealt with.
 SENSITIVE_TO_COPIES = [
     "alert_enrichment_stream",
@@ -30,6 +38,16 @@ def test_batch_boundaries_restarts_and_a_crash_change_nothing(result, job, data_
     assert_same_table(result, query(data_dir, DEFINITIONS[job]))
 
 
+@run_of(ORDER_FREE_STREAMS, "by_offset", "by_partition")
+def test_no_message_is_lost_when_a_partition_is_read_behind_another(result, job, data_dir):
+    assert_same_table(result, query(data_dir, DEFINITIONS[job]))
+
+
+@run_of("alert_enrichment_stream", "clean_first", "alerts_first")
+def test_no_match_is_lost_when_a_topic_is_read_behind_the_other(result, job, data_dir):
+    assert_same_table(result, query(data_dir, DEFINITIONS[job]))
+
+
 @run_of(list(DEFINITIONS), "sample", "made_up")
 def test_a_job_matches_its_definition(result, job, data_dir):
     assert len(result) > 0

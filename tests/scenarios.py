@@ -6,10 +6,18 @@ made_up    a fleet full of faults and boundary values, in an awkward session
 copies     the same with a third of the rows being copies of one message
 empty      tables without rows
 restarted  the made-up topics arriving in instalments, with a restart before each and one crash
+
+Further scenarios are like ``restarted``, but deliver the topics as a broker might:
+
+by_offset     a third of every partition at a time
+by_partition  one partition after the other
+clean_first   the whole clean topic before any alert
+alerts_first  the other way round
 """
 
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import SparkSession
@@ -20,6 +28,7 @@ from tests import made_up
 
 JOBS = jobs()
 INSTALMENTS = 3
+DELIVERIES = ("restarted", "by_offset", "by_partition", "clean_first", "alerts_first")
 
 
 def run_of(job: str | list[str], *scenarios: str) -> pytest.MarkDecorator:
@@ -49,33 +58,43 @@ class Scenarios:
             "made_up": made_up.write_folder(scratch / "made_up", self._tables),
             "copies": made_up.write_folder(scratch / "copies", made_up.tables(with_copies=True)),
             "empty": made_up.write_folder(scratch / "empty", {name: rows[:0] for name, rows in self._tables.items()}),
-            "restarted": scratch / "made_up",
+            **dict.fromkeys(DELIVERIES, scratch / "made_up"),
         }
 
     def run(self, job: str, scenario: str) -> pa.Table:
         """A job's result."""
-        if scenario == "restarted":
-            return self._run_in_instalments(job)
+        if scenario in DELIVERIES:
+            return self._run_in_instalments(job, scenario)
         session = self._awkward if scenario in ("made_up", "copies") else self._spark
         return JOBS[job](session, str(self.folders[scenario])).toArrow()
 
-    def _run_in_instalments(self, job: str) -> pa.Table:
-        folder, home = self._scratch / job / "data", self._scratch / job / "home"
+    def _run_in_instalments(self, job: str, delivery: str) -> pa.Table:
+        folder, home = (self._scratch / delivery / job / name for name in ("data", "home"))
         made_up.write_folder(folder, {name: rows for name, rows in self._tables.items() if name not in made_up.TOPICS})
         for instalment in range(INSTALMENTS):
-            arrivals = {name: _share(self._tables[name], instalment) for name in made_up.TOPICS}
+            arrivals = {name: _share(name, self._tables[name], delivery, instalment) for name in made_up.TOPICS}
             made_up.write_folder(folder, arrivals, prefix=f"instalment-{instalment}")
             if instalment == INSTALMENTS - 1:
-                _forget_last_commits(home)
+                forget_last_commits(home)
             result = JOBS[job](self._awkward, str(folder), home=str(home))
         return result.toArrow()
 
 
-def _share(messages: pa.Table, instalment: int) -> pa.Table:
-    return messages[len(messages) * instalment // INSTALMENTS : len(messages) * (instalment + 1) // INSTALMENTS]
+def _share(topic: str, messages: pa.Table, delivery: str, instalment: int) -> pa.Table:
+    """An instalment of a topic's messages, which are given in arrival order."""
+    places = messages.select(["partition_id", "msg_offset"]).to_pandas()
+    progress = np.arange(len(messages)) / len(messages)
+    turns = {
+        "restarted": INSTALMENTS * progress,
+        "by_offset": np.ceil(INSTALMENTS * places.groupby("partition_id").msg_offset.rank(pct=True)) - 1,
+        "by_partition": places.partition_id % INSTALMENTS,
+        "clean_first": np.where(topic == "clean_topic", 2 * progress, 2),
+        "alerts_first": np.where(topic == "alert_topic", 2 * progress, 2),
+    }
+    return messages.filter(np.asarray(turns[delivery], dtype=int) == instalment)
 
 
-def _forget_last_commits(home: Path) -> None:
+def forget_last_commits(home: Path) -> None:
     """Leave the checkpoints as a crash would: the last batch has written its output but is not recorded."""
     for commits in home.glob("checkpoints/*/commits"):
         max((path for path in commits.iterdir() if path.name.isdigit()), key=lambda path: int(path.name)).unlink()
