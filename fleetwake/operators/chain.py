@@ -1,24 +1,27 @@
 """Rules that judge each row against the last accepted one, evaluated exactly and in parallel.
 
 Cooldowns, expiring state and outlier gates all have this shape, and look inherently sequential.
-But the last accepted row, the *anchor*, stops mattering after a horizon. So a slice can only be
-entered with one of the few rows just before it as its anchor, or with none, and three steps do:
+But a slice can only be left with one of its *dead ends* as the last accepted row, or *anchor*: a row that accepts
+none of the slice's later rows. And an anchor stops mattering after a horizon. So four steps do:
 
-1. Each slice works out the anchor that it would end with for each one that it could start with.
-2. A walk over each key's slices, one short row per slice, finds the anchors that really occur.
-3. Each slice marks its rows, starting from its real anchor.
+1. Each slice lends its dead ends to the later slices within their horizon.
+2. Each slice works out the anchor that it would end with for each one that it could start with.
+3. A walk over each key's slices, a few rows per slice, finds the anchors that really occur.
+4. Each slice marks its rows, starting from its real anchor.
 
 A key that is a single slice, as most are, needs only the last step.
 """
 
 from collections.abc import Callable
 from functools import partial
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fleetwake.operators.groups import extended, group_bounds, map_sorted_groups, values
 from fleetwake.operators.timeline import OWN, SLICE, Timeline, unsliced
@@ -26,69 +29,72 @@ from fleetwake.operators.timeline import OWN, SLICE, Timeline, unsliced
 # finder(rows, start, stop)[i] is the first row in start[i]..stop[i]-1 that anchor i accepts, or stop[i].
 Finder = Callable[[pa.Table, np.ndarray, np.ndarray], np.ndarray]
 
-_COMPARISONS_PER_STEP = 1 << 20
+# A dead end's name holds its place in its slice in this many bits, under the low bits of the slice's number.
+_PLACE_BITS = 40
 
 
-def follow_chain(frame: DataFrame, timeline: Timeline, finder: Finder | None = None) -> DataFrame:
+def follow_chain(frame: DataFrame, timeline: Timeline, horizon: int, finder: Finder | None = None) -> DataFrame:
     """The rows with ``is_accepted``, and ``anchor_time``: when the last accepted row before each was.
 
-    A key's first row is accepted, and so is a row at least ``timeline.look_back``, the horizon, after
-    its anchor. Sooner than that, ``finder`` decides; without one, nothing is accepted sooner.
-    ``timeline`` must run by time and leave no ties between rows that differ.
+    A key's first row is accepted, and so is a row at least ``horizon`` microseconds after its anchor. Sooner
+    than that, ``finder`` decides; without one, nothing is accepted sooner. ``timeline`` must run by time and
+    leave no ties between rows that differ. Where most rows are dead ends, its cuts should be a horizon apart.
     """
-    if timeline.look_back <= 0:
+    if horizon <= 0:
         raise ValueError("the horizon must be positive")
-    link = partial(_link, time_column=timeline.order[0], horizon=timeline.look_back, finder=finder)
+    time = timeline.order[0]
+    link = partial(_link, time_column=time, horizon=horizon, finder=finder)
     rows = timeline.sliced(frame)
     plain = unsliced(rows)
-    marked = map_sorted_groups(
-        _with_entries(rows, timeline, link),
-        timeline.slice_keys,
-        timeline.order,
-        partial(_mark, link=link, columns=plain.columns),
-        extended(plain, "is_accepted boolean, anchor_time bigint"),
-    )
+
+    def by_slice(sliced: DataFrame, function: Callable[..., pa.Table], schema: StructType) -> DataFrame:
+        return map_sorted_groups(sliced, timeline.slice_keys, timeline.order, partial(function, link=link), schema)
+
+    if timeline.cuts:
+        cut = rows.where(timeline.is_cut())
+        lent = timeline.lent_onward(by_slice(cut, _dead_ends, extended(cut, "_name bigint")), horizon)
+        outcomes = by_slice(
+            cut.unionByName(lent, allowMissingColumns=True),
+            partial(_slice_outcomes, horizon=horizon),
+            extended(cut, "_name bigint, _entered_with bigint, _outlasted_until bigint"),
+        )
+        # At most one row per cut; the timeline limits its cuts.
+        entries = map_sorted_groups(outcomes, timeline.keys, [SLICE], partial(_real_entries, time=time), cut.schema)
+        entries = entries.select(*timeline.slice_keys, F.struct(*cut.columns).alias("_entry"))
+        rows = rows.join(F.broadcast(entries), timeline.slice_keys, "left").select(*cut.columns, "_entry")
+    schema = extended(plain, "is_accepted boolean, anchor_time bigint")
+    marked = by_slice(rows, partial(_mark, columns=plain.columns), schema)
     return marked.withColumn("anchor_time", F.timestamp_micros("anchor_time"))
 
 
-def _with_entries(rows: DataFrame, timeline: Timeline, link: Callable[..., "_Links"]) -> DataFrame:
-    """Add the anchor with which each row's slice is entered; null for a key's first slice."""
-    if not timeline.cuts:
-        return rows.selectExpr("*", "CAST(NULL AS bigint) AS _entry", "CAST(NULL AS bigint) AS _entry_time")
-    slice_keys = timeline.slice_keys
-    slices = rows.select(*slice_keys)
-    outcomes = map_sorted_groups(
-        rows.where(timeline.is_cut()),
-        slice_keys,
-        timeline.order,
-        partial(_slice_outcomes, link=link, slice_keys=slice_keys),
-        extended(slices, "exit bigint, exit_time bigint, exceptions array<bigint>"),
-    )
-    # At most one row per cut; the timeline limits its cuts.
-    entries = map_sorted_groups(
-        outcomes,
-        timeline.keys,
-        [SLICE],
-        partial(_real_entries, slice_keys=slice_keys),
-        extended(slices, "_entry bigint, _entry_time bigint"),
-    )
-    return rows.join(F.broadcast(entries), slice_keys, "left")
+def block_tree(numbers: np.ndarray, extreme: np.ufunc) -> np.ndarray:
+    """The ``extreme`` of every aligned block of rows, as a heap: node n covers the nodes 2n and 2n + 1."""
+    levels = [np.pad(numbers, (0, (1 << len(numbers).bit_length()) - len(numbers)), "edge")]
+    while len(levels[-1]) > 1:
+        levels.append(extreme(levels[-1][::2], levels[-1][1::2]))
+    return np.concatenate([levels[-1], *reversed(levels)])
 
 
 def first_matching(
-    accepts: Callable[[np.ndarray, np.ndarray], np.ndarray], start: np.ndarray, stop: np.ndarray
+    may_accept: Callable[[np.ndarray, np.ndarray], np.ndarray], rows: int, start: np.ndarray, stop: np.ndarray
 ) -> np.ndarray:
-    """The search behind a finder for any test ``accepts(anchors, rows)`` on arrays of row indices."""
-    found, cursor = stop.copy(), start.copy()
-    anchors, width = np.flatnonzero(start < stop), 1
-    while anchors.size:
-        tried = np.minimum(cursor[anchors, None] + np.arange(width), stop[anchors, None] - 1)
-        hits = accepts(anchors[:, None], tried)
-        done = hits.any(axis=1)
-        found[anchors[done]] = tried[done, hits[done].argmax(axis=1)]
-        cursor[anchors] += width
-        anchors = anchors[~done & (cursor[anchors] < stop[anchors])]
-        width = min(2 * width, 1 + _COMPARISONS_PER_STEP // (1 + anchors.size))
+    """For each search, the first row from ``start`` on that it accepts, or ``stop``.
+
+    ``may_accept(searches, nodes)`` tells whether a node of a :func:`block_tree` over the ``rows`` could hold
+    such a row, and must be exact for a single row. Blocks that cannot are skipped whole.
+    """
+    leaves = 1 << rows.bit_length()
+    found = stop.copy()
+    searches = np.flatnonzero(start < stop)
+    cursor, level = start[searches], np.zeros(len(searches), np.int64)
+    while searches.size:
+        is_possible = may_accept(searches, (leaves + cursor) >> level)
+        is_found = is_possible & (level == 0)
+        found[searches[is_found]] = cursor[is_found]
+        cursor = np.where(is_possible, cursor, cursor + (1 << level))
+        level = np.where(is_possible, level - 1, level + ((cursor >> level) % 2 == 0))
+        goes_on = ~is_found & (cursor < stop[searches])
+        searches, cursor, level = searches[goes_on], cursor[goes_on], level[goes_on]
     return found
 
 
@@ -126,17 +132,26 @@ def _link(rows: pa.Table, group: np.ndarray, time_column: str, horizon: int, fin
     waits = np.diff(time, prepend=0).clip(max=horizon)
     waits[start] = horizon
     axis = np.cumsum(waits)
-    successor = np.searchsorted(axis, axis + horizon)
+    successor = np.maximum(np.searchsorted(axis, axis + horizon), first_own[group])
     if finder:
         successor = finder(rows, np.maximum(np.arange(len(time)) + 1, first_own[group]), successor)
     return _Links(time, successor, start, first_own, end)
 
 
-def _slice_outcomes(rows: pa.Table, group: np.ndarray, link: Callable[..., _Links], slice_keys: list[str]) -> pa.Table:
-    """Each slice's last anchor if it starts with none, and the starting anchors that change it.
+def _names(rows: pa.Table, group: np.ndarray, first_own: np.ndarray) -> np.ndarray:
+    return (values(rows, SLICE) << _PLACE_BITS) + np.arange(len(group)) - first_own[group]
+
 
-    An anchor is named by its distance from the end of its slice, which the next slice can tell from
-    its borrowed rows. ``exceptions`` is a flat list of (entry, exit, exit time) triples.
+def _dead_ends(rows: pa.Table, group: np.ndarray, link: Callable[..., _Links]) -> pa.Table:
+    _, successor, _, first_own, end = link(rows, group)
+    return rows.append_column("_name", pa.array(_names(rows, group, first_own))).filter(successor >= end[group])
+
+
+def _slice_outcomes(rows: pa.Table, group: np.ndarray, link: Callable[..., _Links], horizon: int) -> pa.Table:
+    """The row that each slice ends with if it starts with no anchor, and those that it ends with exceptionally.
+
+    As a rule, an anchor from up to ``_outlasted_until`` expires inside the slice and makes no difference, and a
+    later one accepts nothing and stays. An anchor that breaks this rule is named in ``_entered_with``.
     """
     time, successor, _, first_own, end = link(rows, group)
     index = np.arange(len(time))
@@ -144,55 +159,63 @@ def _slice_outcomes(rows: pa.Table, group: np.ndarray, link: Callable[..., _Link
     while not np.array_equal(further := last[last], last):
         last = further
     is_occupied = first_own < end
-    usual = last[np.minimum(first_own, end - 1)]
-    odd = np.flatnonzero(is_occupied[group] & (index < first_own[group]) & (last != usual[group]))
-    triples = np.column_stack([first_own[group[odd]] - 1 - odd, end[group[odd]] - 1 - last[odd], time[last[odd]]])
-    offsets = 3 * np.searchsorted(group[odd], np.arange(len(end) + 1))
+    usual, outlasted_until = last[np.minimum(first_own, end - 1)], time[end - 1] - horizon
+    by_rule = np.where(time <= outlasted_until[group], usual[group], index)
+    odd = np.flatnonzero(is_occupied[group] & (index < first_own[group]) & (last != by_rule))
+    exits = np.concatenate([usual[is_occupied], last[odd]])
+    entered_with = pa.chunked_array([pa.nulls(is_occupied.sum(), pa.int64()), *rows["_name"].take(odd).chunks])
     return (
-        rows.select(slice_keys)
-        .take(end - 1)
-        .append_column("exit", pa.array(end - 1 - usual))
-        .append_column("exit_time", pa.array(time[usual]))
-        .append_column("exceptions", pa.ListArray.from_arrays(offsets.astype(np.int32), triples.ravel()))
-        .filter(is_occupied)
+        rows.drop_columns("_name")
+        .take(exits)
+        .append_column("_name", pa.array(_names(rows, group, first_own)[exits]))
+        .append_column("_entered_with", entered_with)
+        .append_column("_outlasted_until", pa.array(outlasted_until[group[exits]]))
     )
 
 
-def _real_entries(slices: pa.Table, key: np.ndarray, slice_keys: list[str]) -> pa.Table:
-    """The anchor with which each slice, other than a key's first, is really entered."""
-    exits, times = values(slices, "exit").copy(), values(slices, "exit_time").copy()
-    exceptions = slices["exceptions"].combine_chunks()
-    offsets, triples = exceptions.offsets.to_numpy() // 3, exceptions.values.to_numpy().reshape(-1, 3)
-    followers = np.flatnonzero(np.diff(key) == 0) + 1
-    for at in followers[np.diff(offsets)[followers] > 0]:
-        options = triples[offsets[at] : offsets[at + 1]]
-        for _, exit_index, exit_time in options[options[:, 0] == exits[at - 1]]:
-            exits[at], times[at] = exit_index, exit_time
-    return (
-        slices.select(slice_keys)
-        .take(followers)
-        .append_column("_entry", pa.array(exits[followers - 1]))
-        .append_column("_entry_time", pa.array(times[followers - 1]))
-    )
+def _real_entries(outcomes: pa.Table, key: np.ndarray, time: str) -> pa.Table:
+    """The anchor with which each slice, other than a key's first, is really entered, as a row lent to it."""
+    times, names, limits, slices = (values(outcomes, name) for name in (time, "_name", "_outlasted_until", SLICE))
+    entered_with = outcomes["_entered_with"].to_pylist()
+    anchors, entered = [], []
+    for of_key in map(range, *group_bounds(key)):
+        anchor = None
+        for number, of_slice in groupby(of_key, slices.__getitem__):
+            exits = {entered_with[row]: row for row in of_slice}
+            if anchor is None:
+                anchor = exits[None]
+                continue
+            anchors.append(anchor)
+            entered.append(number)
+            anchor = exits.get(names[anchor], exits[None] if times[anchor] <= limits[exits[None]] else anchor)
+    lent = outcomes.drop_columns(["_name", "_entered_with", "_outlasted_until"]).take(pa.array(anchors, pa.int64()))
+    changed = {SLICE: np.array(entered, np.int64), OWN: np.zeros(len(entered), bool)}
+    return pa.table(dict(zip(lent.column_names, lent.columns)) | changed)
+
+
+def _with_entry_rows(rows: pa.Table, group: np.ndarray) -> tuple[pa.Table, np.ndarray]:
+    """The slices, each with the row in its ``_entry`` column put in front."""
+    start = group_bounds(group)[0]
+    start = start[rows["_entry"].is_valid().to_numpy()[start]]
+    own = rows.drop_columns("_entry")
+    lent = pa.Table.from_arrays(rows["_entry"].take(start).flatten(), schema=own.schema)
+    order = np.insert(np.arange(len(own)), start, len(own) + np.arange(len(start)))
+    return pa.concat_tables([own, lent]).take(order), np.insert(group, start, group[start])
 
 
 def _mark(rows: pa.Table, group: np.ndarray, link: Callable[..., _Links], columns: list[str]) -> pa.Table:
-    time, successor, start, first_own, end = link(rows, group)
-    has_entry = rows["_entry"].is_valid().to_numpy()
-    borrowed = first_own - 1 - rows["_entry"].fill_null(0).to_numpy()[start]
-    origins = np.where(has_entry[start] & (borrowed >= start), borrowed, first_own)
+    if "_entry" in rows.column_names:
+        rows, group = _with_entry_rows(rows, group)
+    time, successor, start, _, end = link(rows, group)
     accepted, following = np.zeros(len(time), dtype=bool), successor.tolist()
-    for row, stop in zip(origins.tolist(), end.tolist()):
+    for row, stop in zip(start.tolist(), end.tolist()):
         while row < stop:
             accepted[row] = True
             row = following[row]
-    index = np.arange(len(time))
-    anchor = np.concatenate([[-1], np.maximum.accumulate(np.where(accepted, index, -1))[:-1]])
-    is_near = anchor >= start[group]
-    anchor_time = np.where(is_near, time[anchor], rows["_entry_time"].fill_null(0).to_numpy())
+    anchor = np.concatenate([[-1], np.maximum.accumulate(np.where(accepted, np.arange(len(time)), -1))[:-1]])
     return (
         rows.select(columns)
         .append_column("is_accepted", pa.array(accepted))
-        .append_column("anchor_time", pa.array(anchor_time, mask=~(is_near | has_entry)))
-        .filter(index >= first_own[group])
+        .append_column("anchor_time", pa.array(time[anchor], mask=anchor < start[group]))
+        .filter(rows[OWN])
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fleetwake.functions.common import bundle
 from fleetwake.functions.times import micros_between
 from fleetwake.operators.measures import Measure, highest
-from fleetwake.operators.timeline import SLICE, Timeline
+from fleetwake.operators.timeline import OWN, SLICE, Timeline
 from fleetwake.operators.winners import least_per_key
 
 
@@ -43,11 +43,39 @@ def with_previous(frame: DataFrame, timeline: Timeline, *columns: str) -> DataFr
 
 def with_session_start(frame: DataFrame, timeline: Timeline, gap: int, name: str) -> DataFrame:
     """Add ``name``: when the row's session began. Rows at most ``gap`` microseconds apart share one."""
-    time = timeline.order[0]
-    opens = ~(micros_between(f"previous.{time}", time) <= gap).eqNullSafe(True)
-    marked = with_previous(frame, timeline).withColumn("_opening", F.when(opens, F.col(time))).drop("previous")
-    carried = with_running(marked, timeline, name, highest("_opening"))
-    return carried.withColumn(name, F.coalesce("_opening", name)).drop("_opening")
+    time, in_slice = F.col(timeline.order[0]), timeline.in_slice()
+    so_far = in_slice.rowsBetween(Window.unboundedPreceding, 0)
+    rows = timeline.sliced(frame)
+    marked = rows.withColumn("_opening", F.when(micros_between(F.lag(time).over(in_slice), time) > gap, time))
+    started = marked.withColumns({name: F.max("_opening").over(so_far), "_first": F.min(time).over(so_far)})
+    if timeline.cuts:
+        slices = Window.partitionBy(*timeline.keys).orderBy(SLICE)
+        goes_on = (micros_between(F.lag("_last").over(slices), "_first") <= gap).eqNullSafe(True)
+        open_before = F.max(F.coalesce("_opening", "_own")).over(slices.rowsBetween(Window.unboundedPreceding, -1))
+        # One row per slice of a cut key, with the start of the session that its first row is in.
+        carries = (
+            marked.where(timeline.is_cut())
+            .groupBy(*timeline.slice_keys)
+            .agg(F.min(time).alias("_first"), F.max(time).alias("_last"), F.max("_opening").alias("_opening"))
+            .withColumn("_own", F.when(~goes_on, F.col("_first")))
+            .select(*timeline.slice_keys, F.coalesce("_own", open_before).alias("_carry"))
+        )
+        started = started.join(F.broadcast(carries), timeline.slice_keys, "left")
+        started = started.withColumn("_first", F.coalesce("_carry", "_first"))
+    return started.select(*rows.columns, F.coalesce(name, "_first").alias(name))
+
+
+def with_neighbours(frame: DataFrame, timeline: Timeline, count: int) -> DataFrame:
+    """The sliced rows, with each slice lent the ``count`` rows before it and after it."""
+    rows = timeline.sliced(frame)
+    if not timeline.cuts:
+        return rows
+    is_inner = F.lag(OWN, count).over(timeline.in_slice()) & F.lead(OWN, count).over(timeline.in_slice())
+    edges = rows.where(timeline.is_cut()).withColumn("_is_inner", is_inner).where("_is_inner IS NULL")
+    around = Window.partitionBy(*timeline.keys).orderBy(*timeline.order).rowsBetween(-count, count)
+    reaching = edges.withColumn("_others", F.array_except(F.collect_set(SLICE).over(around), F.array(SLICE)))
+    lent = reaching.withColumn(SLICE, F.explode("_others")).withColumn(OWN, F.lit(False))
+    return rows.unionByName(lent.select(rows.columns))
 
 
 def with_total(frame: DataFrame, timeline: Timeline, name: str, value: Column) -> DataFrame:

@@ -42,7 +42,8 @@ class Timeline:
 
     ``positions`` are the ``order`` columns as bigint SQL expressions. A cut is the hash of a key and
     the positions at which one of its slices starts. ``has_crowded_ties`` warns that more than a
-    slice's worth of rows are equal in key and order, which no cut can part.
+    slice's worth of rows are equal in key and order, which no cut can part. ``busy_names`` are the
+    values that a first key column of text has in the cut keys.
     """
 
     keys: tuple[str, ...]
@@ -50,39 +51,44 @@ class Timeline:
     positions: tuple[str, ...]
     cuts: tuple[tuple[int, ...], ...] = ()
     has_crowded_ties: bool = False
+    busy_names: tuple[str | None, ...] = ()
     look_back: int = 0
     look_ahead: int = 0
 
     @classmethod
-    def of(
-        cls, frame: DataFrame, keys: Sequence[str], order: Sequence[str], least_slice_rows: int = LEAST_SLICE_ROWS
-    ) -> "Timeline":
+    def of(cls, frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Timeline":
         """Count and sample ``frame``, whose ``order`` columns are timestamps, integers or flags."""
         types = dict(frame.dtypes)
         uncut = cls(tuple(keys), tuple(order), tuple(_position(name, types[name]) for name in order))
         rows = frame.count()
-        slice_rows = _slice_rows(frame.sparkSession, rows, least_slice_rows)
+        slice_rows = rows_per_slice(frame.sparkSession, rows)
         if rows <= slice_rows:
             return uncut
         step = min(_SAMPLES_PER_SLICE, slice_rows)
-        sample = frame.sample(step / slice_rows, seed=0).selectExpr(uncut._key_hash, *uncut.positions).toArrow()
-        points = np.column_stack([column.to_numpy() for column in sample.columns])
-        points = points[np.lexsort(points.T[::-1])]
-        is_crowded = (points[step:] == points[:-step]).all(axis=1)
-        return replace(uncut, cuts=_cuts(points, step), has_crowded_ties=bool(is_crowded.any()))
+        name = keys[0] if keys and types[keys[0]] == "string" else "string(NULL)"
+        sample = frame.sample(step / slice_rows, seed=0).selectExpr(name, uncut._key_hash, *uncut.positions).toArrow()
+        points = np.column_stack([column.to_numpy() for column in sample.columns[1:]])
+        in_order = np.lexsort(points.T[::-1])
+        points = points[in_order]
+        chosen = _cut_points(points, step)
+        return replace(
+            uncut,
+            cuts=tuple(dict.fromkeys(map(tuple, points[chosen].tolist()))),
+            has_crowded_ties=bool((points[step:] == points[:-step]).all(axis=1).any()),
+            busy_names=tuple(sample[0].take(in_order[chosen]).unique().to_pylist()),
+        )
+
+    def spaced(self, spacing: int) -> "Timeline":
+        """This timeline with its cuts moved to multiples of ``spacing`` in the first order column."""
+        cuts = {(key, position - position % spacing) for key, position, *_ in self.cuts}
+        return replace(self, cuts=tuple(sorted(cuts)))
 
     def overlapping(self, look_back: int, look_ahead: int = 0) -> "Timeline":
         """This timeline with each slice lent all rows that lie that near in the first order column.
 
         Cuts move to multiples of the overlap, so that those rows are all in the neighbouring slices.
         """
-        spacing = max(look_back, look_ahead, 1)
-        spaced = {(key, position - position % spacing) for key, position, *_ in self.cuts}
-        return replace(self, cuts=tuple(sorted(spaced))).with_context(look_back, look_ahead)
-
-    def with_context(self, look_back: int, look_ahead: int) -> "Timeline":
-        """This timeline with each slice lent the rows of its two neighbours that lie that near."""
-        return replace(self, look_back=look_back, look_ahead=look_ahead)
+        return replace(self.spaced(max(look_back, look_ahead, 1)), look_back=look_back, look_ahead=look_ahead)
 
     def is_crowded(self, width: int) -> bool:
         """Whether some key has more than an average task's worth of rows within ``width`` positions."""
@@ -108,7 +114,9 @@ class Timeline:
         if not (self.keys and self.cuts):
             return F.lit(not self.keys)
         hashes = ", ".join(dict.fromkeys(f"{cut[0]}L" for cut in self.cuts))
-        return F.expr(f"{self._key_hash} IN ({hashes})")
+        has_hash = F.expr(f"{self._key_hash} IN ({hashes})")
+        # Parquet can skip data by a name, but not by a hash.
+        return has_hash if None in self.busy_names else F.col(self.keys[0]).isin(*self.busy_names) & has_hash
 
     def sliced(self, frame: DataFrame) -> DataFrame:
         """Put rows into their slices. Rows that already are keep their partitioning."""
@@ -125,6 +133,13 @@ class Timeline:
             .selectExpr(*frame.columns, SLICE, f"{SLICE} = _home AS {OWN}")
         )
 
+    def lent_onward(self, rows: DataFrame, reach: int) -> DataFrame:
+        """Copies of sliced rows, one for each later slice that starts within ``reach`` of them."""
+        last = f"{self._key_hash} + _passed"
+        reaching = self._with_cuts_passed(rows, {reach: "_passed"}).where(f"{last} > {SLICE}")
+        lent = reaching.withColumn(SLICE, F.expr(f"explode(sequence({SLICE} + 1, {last}))"))
+        return lent.withColumn(OWN, F.lit(False)).drop("_passed")
+
     @property
     def _key_hash(self) -> str:
         return f"shiftright(xxhash64({', '.join(self.keys)}), 1)" if self.keys else "0L"
@@ -157,16 +172,16 @@ def _position(column: str, sql_type: str) -> str:
     return f"coalesce({number}, {_NULL_POSITION}L)"
 
 
-def _slice_rows(spark: SparkSession, rows: int, least: int) -> int:
+def rows_per_slice(spark: SparkSession, rows: int) -> int:
+    """How many rows of one key a task should get, out of this many rows in all."""
     share = rows // (_SLICES_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions")))
-    usual = rows if rows <= SMALL_INPUT_ROWS else min(max(share, least), MOST_SLICE_ROWS)
+    usual = rows if rows <= SMALL_INPUT_ROWS else min(max(share, LEAST_SLICE_ROWS), MOST_SLICE_ROWS)
     return max(int(spark.conf.get(SLICE_ROWS_SETTING, None) or usual), rows // MOST_CUTS + 1)
 
 
-def _cuts(points: np.ndarray, step: int) -> tuple[tuple[int, ...], ...]:
+def _cut_points(points: np.ndarray, step: int) -> np.ndarray:
     """Every ``step``-th sorted point of each key, unless that would leave under half a slice."""
     key = np.unique(points[:, 0], return_inverse=True)[1]
     start, end = group_bounds(key)
     index = np.arange(len(points))
-    chosen = (index > start[key]) & ((index - start[key]) % step == 0) & (2 * (end[key] - index) >= step)
-    return tuple(dict.fromkeys(map(tuple, points[chosen].tolist())))
+    return (index > start[key]) & ((index - start[key]) % step == 0) & (2 * (end[key] - index) >= step)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from fleetwake.functions.air import INDEX_FLOOR, INDEX_SPAN
 from fleetwake.functions.common import clamp
 from fleetwake.functions.geo import course_error
-from fleetwake.plans.readings import CONTACT_GAP_SECONDS, readings, seconds_driven, with_step
+from fleetwake.plans.readings import CONTACT_GAP_SECONDS, is_timed, readings, seconds_driven, with_step
 from fleetwake.sources.tables import lake_table
 from fleetwake.workspace import checkpointed
 
@@ -60,8 +60,12 @@ def event_signals(lake: DataFrame) -> DataFrame:
     compared += ["battery_percent", "air_quality_raw", "is_alive"]
     steps = with_step(readings(lake, *compared), *compared, within_seconds=CONTACT_GAP_SECONDS)
     reading = ["event_time", "rover_id"]
+    # Rows without a real time have no step, and a busy rover's would all meet under one join key.
+    untimed = lake.where(~is_timed().eqNullSafe(True))
     return (
-        lake.join(steps.select(*reading, "previous", "elapsed_seconds"), reading, "left")
+        lake.where(is_timed())
+        .join(steps.select(*reading, "previous", "elapsed_seconds"), reading, "left")
+        .unionByName(untimed, allowMissingColumns=True)
         .withColumn("miss_m", F.hypot(*course_error("previous", seconds_driven())))
         .selectExpr(
             "event_id",

@@ -3,6 +3,9 @@
 Along each axis a rover moves as speed and heading say, plus a drift whose variance grows with time;
 a fix is the true position plus noise. Both variances are learned from the fleet's course errors: a
 fix's noise enters two successive errors with opposite signs, while drift enters only one.
+
+The filter is an associative scan (Särkkä and García-Fernández, 2021). So each slice of a busy rover is summed
+up in one step per direction, and every estimate draws on the whole track, wherever that was cut.
 """
 
 from functools import partial
@@ -22,18 +25,20 @@ from fleetwake.functions.geo import (
     reach_meters,
 )
 from fleetwake.functions.times import MICROS_PER_SECOND, micros
-from fleetwake.operators.groups import extended, map_sorted_groups, values
-from fleetwake.operators.timeline import OWN
+from fleetwake.operators.groups import extended, group_bounds, map_sorted_groups, values
+from fleetwake.operators.ordered import with_neighbours, with_previous
+from fleetwake.operators.timeline import OWN, SLICE, Timeline
 from fleetwake.plans.readings import CONTACT_GAP_SECONDS, Series, positions, seconds_driven, with_step
 from fleetwake.sources.tables import lake_table
 from fleetwake.workspace import checkpointed
 
-# An estimate draws on this much of the track on either side, or in a dense burst on a whole slice.
-CONTEXT_SECONDS = 120
-
 _LEAST_VARIANCE = 1e-4
 _UNTRUSTED_VARIANCE = 1e14
 _OUTLIER_MEDIANS = 6
+_BINS_PER_DOUBLING = 32
+# Whether a fix and the moves around it are trusted depends on this many fixes on either side.
+_JUDGING_FIXES = 4
+_DIRECTIONS = {"_past": 1, "_future": -1}
 _FIX = ["rover_id", "event_time", "latitude", "longitude"]
 
 
@@ -44,6 +49,59 @@ class Noise(NamedTuple):
     drift: float
 
 
+class _Stretch(NamedTuple):
+    """What stretches of fixes say about their last position, given the position x before them, and about x.
+
+    The last position is ``carry * x + mean``, with ``variance``. The fixes put x at ``evidence / precision``.
+    """
+
+    carry: np.ndarray
+    mean: np.ndarray
+    variance: np.ndarray
+    evidence: np.ndarray
+    precision: np.ndarray
+
+    @classmethod
+    def unpacked(cls, column: pa.ChunkedArray) -> "_Stretch":
+        carry, variance, precision, *pairs = column.combine_chunks().flatten().to_numpy().reshape(-1, 7).T
+        return cls(carry, pairs[0] + 1j * pairs[1], variance, pairs[2] + 1j * pairs[3], precision)
+
+    def packed(self) -> pa.Array:
+        pairs = self.mean.real, self.mean.imag, self.evidence.real, self.evidence.imag
+        numbers = np.column_stack([self.carry, self.variance, self.precision, *pairs])
+        return pa.array(list(numbers), pa.list_(pa.float64()))
+
+    def at(self, rows: np.ndarray | slice) -> "_Stretch":
+        return _Stretch(*(part[rows] for part in self))
+
+    def then(self, late: "_Stretch") -> "_Stretch":
+        damping = 1 / (1 + self.variance * late.precision)
+        onward, back = late.carry * damping, self.carry * damping
+        return _Stretch(
+            onward * self.carry,
+            onward * (self.mean + self.variance * late.evidence) + late.mean,
+            onward * late.carry * self.variance + late.variance,
+            back * (late.evidence - late.precision * self.mean) + self.evidence,
+            back * self.carry * late.precision + self.precision,
+        )
+
+    def scanned(self, group: np.ndarray, direction: int) -> "_Stretch":
+        """Each stretch extended to the start of its group, or for direction -1 to its end, by doubling."""
+        whole, stride = _Stretch(*(part.copy() for part in self)), direction
+        start, end = group_bounds(group)
+        rows = np.arange(len(group))
+        while rows.size:
+            is_inside = (rows - stride >= start[group[rows]]) & (rows - stride < end[group[rows]])
+            rows = rows[is_inside & (whole.carry[rows] != 0)]
+            whole.put(rows, whole.at(rows - stride).then(whole.at(rows)))
+            stride *= 2
+        return whole
+
+    def put(self, rows: np.ndarray, stretches: "_Stretch") -> None:
+        for part, new in zip(self, stretches):
+            part[rows] = new
+
+
 def smooth_tracks(lake: DataFrame) -> DataFrame:
     """Each position with its smoothed one, the standard error ``sigma_m``, and ``is_outlier``.
 
@@ -52,12 +110,13 @@ def smooth_tracks(lake: DataFrame) -> DataFrame:
     """
     series = positions(lake, "heading_degrees", "speed_meters_per_second", "is_alive")
     steps = checkpointed(track_steps(series))
-    with_context = series.timeline.with_context(micros(CONTEXT_SECONDS), micros(CONTEXT_SECONDS))
+    noise, timeline = learn_noise(steps), series.timeline
+    rows = with_neighbours(steps.select(*_FIX, SLICE, OWN, "driven_north", "driven_east"), timeline, _JUDGING_FIXES)
     return map_sorted_groups(
-        with_context.sliced(steps.select(*_FIX, "driven_north", "driven_east")),
-        with_context.slice_keys,
-        with_context.order,
-        partial(_smooth_slices, noise=learn_noise(steps)),
+        _with_other_slices(rows, timeline, noise) if timeline.cuts else rows,
+        timeline.slice_keys,
+        timeline.order,
+        partial(_smooth_slices, noise=noise),
         extended(
             steps.select(*_FIX),
             "smoothed_latitude double, smoothed_longitude double, sigma_m double, is_outlier boolean",
@@ -68,34 +127,40 @@ def smooth_tracks(lake: DataFrame) -> DataFrame:
 def track_steps(series: Series) -> DataFrame:
     """Each position with the metres driven since the previous one, and how far off that prediction is.
 
-    ``error_product`` is the dot product of this error and the one before it in the same slice. A speed
-    that no rover can reach counts as missing.
+    ``error_product`` is the dot product of this error and the one before it. A speed that no rover can
+    reach counts as missing.
     """
     steps = with_step(series, "latitude", "longitude", "is_alive", within_seconds=CONTACT_GAP_SECONDS)
     north, east = course_error("previous", seconds_driven())
     speed = F.col("speed_meters_per_second")
-    return (
+    errors = (
         steps.withColumn("speed_meters_per_second", F.when(speed.between(0, TOP_SPEED), speed))
         .withColumns(dict(zip(["driven_north", "driven_east"], driven(seconds_driven()))))
         .withColumn("error", F.struct(north.alias("north"), east.alias("east")))
-        .withColumn("before", F.lag("error").over(series.timeline.in_slice()))
-        .selectExpr(
-            *_FIX,
-            "elapsed_seconds",
-            "driven_north",
-            "driven_east",
-            "hypot(error.north, error.east) AS error_m",
-            "hypot(before.north, before.east) AS error_before_m",
-            "error.north * before.north + error.east * before.east AS error_product",
-        )
+        .drop("previous")
+    )
+    return with_previous(errors, series.timeline, "error").selectExpr(
+        *_FIX,
+        SLICE,
+        OWN,
+        "elapsed_seconds",
+        "driven_north",
+        "driven_east",
+        "hypot(error.north, error.east) AS error_m",
+        "hypot(previous.error.north, previous.error.east) AS error_before_m",
+        "error.north * previous.error.north + error.east * previous.error.east AS error_product",
     )
 
 
 def learn_noise(steps: DataFrame) -> Noise:
     """Estimate both variances by the method of moments, leaving out errors far above the median."""
-    median = steps.selectExpr("percentile_approx(error_m, 0.5D, 1000)").first()[0]
-    if median is None:
+    size = F.expr(f"ceil({_BINS_PER_DOUBLING} * log2(error_m + 1e-9)) AS size")
+    # Unlike a sketch, a histogram gives the same median however the rows are partitioned.
+    histogram = sorted(steps.where("error_m < double('inf')").groupBy(size).count().collect())
+    if not histogram:
         return Noise(POSITION_NOISE_METERS**2, _LEAST_VARIANCE)
+    sizes, counts = np.array(histogram).T
+    median = 2 ** float(sizes[np.searchsorted(np.cumsum(counts), counts.sum() / 2)] / _BINS_PER_DOUBLING)
     limit = _OUTLIER_MEDIANS * median
     variance, covariance, seconds = (
         steps.where(F.col("error_m") <= limit)
@@ -110,9 +175,60 @@ def learn_noise(steps: DataFrame) -> Noise:
     return Noise(fix, max((variance - 2 * fix) / seconds, _LEAST_VARIANCE))
 
 
+def _with_other_slices(rows: DataFrame, timeline: Timeline, noise: Noise) -> DataFrame:
+    """Add ``_past`` and ``_future``: the stretches of all the rover's fixes before and after the row's slice."""
+    keys = timeline.slice_keys
+    schema = extended(rows.select(keys), "_past array<double>, _future array<double>")
+
+    def summarise(fixes: pa.Table, group: np.ndarray) -> pa.Table:
+        own, group, (past, future) = _filtered(fixes, group, noise)
+        start, end = group_bounds(group)
+        stretches = [past.at(end - 1).packed(), future.at(start).packed()]
+        return pa.table([*own.select(keys).take(start).columns, *stretches], [*keys, *_DIRECTIONS])
+
+    def chain(slices: pa.Table, rover: np.ndarray) -> pa.Table:
+        chained = slices.select(keys)
+        for (name, direction), outermost in zip(_DIRECTIONS.items(), group_bounds(rover) - np.array([[0], [1]])):
+            index = np.arange(len(rover))
+            neighbour = pa.array(index - direction, mask=index == outermost[rover])
+            stretches = _Stretch.unpacked(slices[name]).scanned(rover, direction)
+            chained = chained.append_column(name, stretches.packed().take(neighbour))
+        return chained
+
+    summaries = map_sorted_groups(rows.where(timeline.is_cut()), keys, timeline.order, summarise, schema)
+    # One row per slice of a cut key; the timeline limits its cuts.
+    others = map_sorted_groups(summaries, timeline.keys, [SLICE], chain, schema)
+    return rows.repartition(*keys).join(F.broadcast(others), keys, "left")
+
+
 def _smooth_slices(rows: pa.Table, group: np.ndarray, noise: Noise) -> pa.Table:
-    """Two-filter smoothing. Positions are complex numbers, longitude + i latitude, in degrees."""
-    fix = values(rows, "longitude") + 1j * values(rows, "latitude")
+    """Two-filter smoothing: the estimates from the past and from the future, with their shared fix counted once."""
+    own, group, scans = _filtered(rows, group, noise)
+    for name, scan in zip(_DIRECTIONS, scans):
+        if name in own.column_names:
+            continued = np.flatnonzero(own[name].is_valid())
+            scan.put(continued, _Stretch.unpacked(own[name].drop_null()).then(scan.at(continued)))
+    fix, (past, future) = _fixes(own), scans
+    fix_variance = np.where(values(own, "is_outlier"), _UNTRUSTED_VARIANCE, noise.fix)
+    variance = 1 / (1 / past.variance + 1 / future.variance - 1 / fix_variance)
+    smoothed = fix + variance * ((past.mean - fix) / past.variance + (future.mean - fix) / future.variance)
+    return (
+        own.select(_FIX)
+        .append_column("smoothed_latitude", pa.array(smoothed.imag))
+        .append_column("smoothed_longitude", pa.array(smoothed.real))
+        .append_column("sigma_m", pa.array(np.sqrt(variance)))
+        .append_column("is_outlier", own["is_outlier"])
+    )
+
+
+def _fixes(rows: pa.Table) -> np.ndarray:
+    """Positions as complex numbers, longitude + i latitude, in degrees."""
+    return values(rows, "longitude") + 1j * values(rows, "latitude")
+
+
+def _filtered(rows: pa.Table, group: np.ndarray, noise: Noise) -> tuple[pa.Table, np.ndarray, list[_Stretch]]:
+    """The slices' own rows with ``is_outlier``, their groups, and their stretches from either end of the slice."""
+    fix = _fixes(rows)
     seconds = np.diff(values(rows, "event_time"), prepend=0) / MICROS_PER_SECOND
     in_contact = (np.diff(group, prepend=-1) == 0) & (seconds <= CONTACT_GAP_SECONDS)
     seconds = np.where(in_contact, seconds, 1.0)
@@ -128,19 +244,11 @@ def _smooth_slices(rows: pa.Table, group: np.ndarray, noise: Noise) -> pa.Table:
     move = np.where(belied, 0, np.nan_to_num(move))
     fix_variance = np.where(is_outlier, _UNTRUSTED_VARIANCE, noise.fix)
 
-    past, past_variance = _kalman_filter(fix, fix_variance, move, move_variance, continues)
-    backward = (fix, fix_variance, -np.roll(move, -1), np.roll(move_variance, -1), np.roll(continues, -1))
-    future, future_variance = (result[::-1] for result in _kalman_filter(*(column[::-1] for column in backward)))
-    variance = 1 / (1 / past_variance + 1 / future_variance - 1 / fix_variance)
-    smoothed = fix + variance * ((past - fix) / past_variance + (future - fix) / future_variance)
-    return (
-        rows.select(_FIX)
-        .append_column("smoothed_latitude", pa.array(smoothed.imag))
-        .append_column("smoothed_longitude", pa.array(smoothed.real))
-        .append_column("sigma_m", pa.array(np.sqrt(variance)))
-        .append_column("is_outlier", pa.array(is_outlier))
-        .filter(rows[OWN])
-    )
+    forward = _single_fixes(fix, fix_variance, move, move_variance, continues)
+    backward = _single_fixes(fix, fix_variance, *(np.roll(step, -1) for step in (-move, move_variance, continues)))
+    is_own = values(rows, OWN)
+    scans = [forward.at(is_own).scanned(group[is_own], 1), backward.at(is_own).scanned(group[is_own], -1)]
+    return rows.append_column("is_outlier", pa.array(is_outlier)).filter(is_own), group[is_own], scans
 
 
 def _meters(degrees: np.ndarray, latitude: np.ndarray) -> np.ndarray:
@@ -164,34 +272,15 @@ def _judge_fixes(fix: np.ndarray, seconds: np.ndarray, in_contact: np.ndarray) -
     return is_outlier, continues, np.where(is_outlier, np.where(in_contact, before, after), fix).imag
 
 
-def _kalman_filter(
+def _single_fixes(
     fix: np.ndarray, fix_variance: np.ndarray, move: np.ndarray, move_variance: np.ndarray, continues: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Each position's mean and variance given the fixes up to it.
-
-    The recursion is evaluated as a prefix scan (Särkkä and García-Fernández, 2021), which takes a
-    logarithmic number of array operations in place of one Python step per fix.
-    """
+) -> _Stretch:
+    """Each fix, with the move that leads to it, as a stretch of its own."""
     total_variance = move_variance + fix_variance
     carry = np.where(continues, fix_variance / total_variance, 0.0)
     gain = np.where(continues, move_variance / total_variance, 1.0)
-    mean, variance = carry * move + gain * fix, gain * fix_variance
     precision = continues / total_variance
-    evidence = (fix - move) * precision
-    stride = 1
-    while carry.any():
-        early, late = slice(None, -stride), slice(stride, None)
-        damping = 1 / (1 + variance[early] * precision[late])
-        onward, back = carry[late] * damping, carry[early] * damping
-        mean[late], variance[late], evidence[late], precision[late], carry[late] = (
-            onward * (mean[early] + variance[early] * evidence[late]) + mean[late],
-            onward * carry[late] * variance[early] + variance[late],
-            back * (evidence[late] - precision[late] * mean[early]) + evidence[early],
-            back * carry[early] * precision[late] + precision[early],
-            onward * carry[early],
-        )
-        stride *= 2
-    return mean, variance
+    return _Stretch(carry, carry * move + gain * fix, gain * fix_variance, (fix - move) * precision, precision)
 
 
 def track_smoothing_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from fleetwake.functions.geo import is_valid_position
 from fleetwake.functions.times import after_epoch, micros, micros_between, seconds_between
 from fleetwake.operators.ordered import first_of_ties, with_previous
-from fleetwake.operators.timeline import LEAST_SLICE_ROWS, Timeline
+from fleetwake.operators.timeline import Timeline
 
 # The lake keeps no offsets, so this is the nearest thing it has to an arrival order.
 LAKE_ARRIVAL = ("kafka_timestamp", "event_id")
@@ -27,29 +27,32 @@ class Series(NamedTuple):
     timeline: Timeline
 
 
+def is_timed() -> Column:
+    """Whether a row names a rover and has a real event time."""
+    return F.isnotnull("rover_id") & after_epoch("event_time")
+
+
 def timed_rows(lake: DataFrame) -> DataFrame:
     """The rows that name a rover and have a real event time."""
-    return lake.where(F.isnotnull("rover_id") & after_epoch("event_time"))
+    return lake.where(is_timed())
 
 
-def readings(
-    lake: DataFrame, *columns: str, lending: Lending | None = None, least_slice_rows: int = LEAST_SLICE_ROWS
-) -> Series:
+def readings(lake: DataFrame, *columns: str, lending: Lending | None = None) -> Series:
     """``columns`` of the first arrival per ``rover_id`` and ``event_time``, so redelivery is harmless.
 
     ``lending`` makes the slices overlap, for an analysis that looks beyond the previous reading.
     """
     rows = timed_rows(lake).selectExpr(*dict.fromkeys(["rover_id", "event_time", *LAKE_ARRIVAL, *columns]))
-    timeline = Timeline.of(rows, ["rover_id"], ["event_time"], least_slice_rows)
+    timeline = Timeline.of(rows, ["rover_id"], ["event_time"])
     if lending:
         timeline = lending(timeline)
     firsts = first_of_ties(rows, timeline, *LAKE_ARRIVAL)
     return Series(firsts.drop(*(name for name in LAKE_ARRIVAL if name not in columns)), timeline)
 
 
-def positions(lake: DataFrame, *columns: str, **slicing) -> Series:
+def positions(lake: DataFrame, *columns: str, lending: Lending | None = None) -> Series:
     """The :func:`readings` that have a valid ``latitude`` and ``longitude``."""
-    return readings(lake.where(is_valid_position()), "latitude", "longitude", *columns, **slicing)
+    return readings(lake.where(is_valid_position()), "latitude", "longitude", *columns, lending=lending)
 
 
 def with_step(series: Series, *columns: str, within_seconds: float | None = None) -> DataFrame:

@@ -1,5 +1,7 @@
 """Making tracks fit for use: dropping stray positions, and putting all rovers on one clock."""
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -7,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetwake.functions.geo import METERS_PER_DEGREE, reach_meters
 from fleetwake.functions.times import MICROS_PER_SECOND, micros, seconds_between, shifted, ticks
-from fleetwake.operators.chain import first_matching, follow_chain
+from fleetwake.operators.chain import block_tree, first_matching, follow_chain
 from fleetwake.operators.groups import values
 from fleetwake.plans.readings import CONTACT_GAP_SECONDS, positions, with_step
 from fleetwake.sources.tables import lake_table
@@ -23,22 +25,37 @@ def filter_outliers(lake: DataFrame) -> DataFrame:
     A dropped position is never an anchor, so it does not condemn the next one. An anchor older
     than the contact gap is no longer trusted, which lets a rover that was really moved go on.
     """
-    horizon = micros(CONTACT_GAP_SECONDS) + 1
-    series = positions(lake, "event_id", lending=lambda timeline: timeline.overlapping(horizon))
-    marked = follow_chain(*series, _first_reachable)
+    marked = follow_chain(*positions(lake, "event_id"), micros(CONTACT_GAP_SECONDS) + 1, first_reachable)
     return marked.selectExpr("rover_id", "event_time", "event_id", "is_accepted AS is_kept", "anchor_time")
 
 
-def _first_reachable(rows: pa.Table, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
-    time, latitude, longitude = (values(rows, name) for name in ("event_time", "latitude", "longitude"))
-    narrowing = np.cos(np.radians(latitude))
-
-    def is_reachable(anchor: np.ndarray, row: np.ndarray) -> np.ndarray:
-        north = (latitude[row] - latitude[anchor]) * METERS_PER_DEGREE
-        east = (longitude[row] - longitude[anchor]) * METERS_PER_DEGREE * narrowing[row]
-        return np.hypot(north, east) <= reach_meters((time[row] - time[anchor]) / MICROS_PER_SECOND)
+def first_reachable(rows: pa.Table, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
+    """For each position, the first row from ``start`` on that can be reached from it, or ``stop``.
 
-    return first_matching(is_reachable, start, stop)
+    That is nearly always the very next row. The others are sought in the three bands of latitude within reach,
+    skipping blocks of rows by their bounding boxes, so a stray position is not compared with its whole horizon.
+    """
+    time, latitude, longitude = (values(rows, name) for name in ("event_time", "latitude", "longitude"))
+    count = len(time)
+    band = np.floor(latitude * METERS_PER_DEGREE / (reach_meters(CONTACT_GAP_SECONDS) + 1)).astype(np.int64)
+    by_band = np.argsort(band, kind="stable")
+    south, west = (block_tree(column[by_band], np.minimum) for column in (latitude, longitude))
+    north, east, latest = (block_tree(column[by_band], np.maximum) for column in (latitude, longitude, time))
+    narrowing = block_tree(np.cos(np.radians(latitude[by_band])), np.minimum)
+
+    def may_reach(anchors: np.ndarray, searches: np.ndarray, box: np.ndarray) -> np.ndarray:
+        anchor = anchors[searches]
+        up = (latitude[anchor].clip(south[box], north[box]) - latitude[anchor]) * METERS_PER_DEGREE
+        across = (longitude[anchor].clip(west[box], east[box]) - longitude[anchor]) * METERS_PER_DEGREE
+        return np.hypot(up, across * narrowing[box]) <= reach_meters((latest[box] - time[anchor]) / MICROS_PER_SECOND)
+
+    found, places = stop.copy(), band[by_band] * (count + 1) + by_band
+    for step in (0, -1, 1):
+        anchors = np.flatnonzero(start < found)
+        first, past = np.searchsorted(places, (band[anchors] + step) * (count + 1) + [start[anchors], found[anchors]])
+        hits = first_matching(partial(may_reach, anchors), count, first, past)
+        found[anchors[hits < past]] = by_band[hits[hits < past]]
+    return found
 
 
 def resample(lake: DataFrame, tick_seconds: float = TICK_SECONDS) -> DataFrame:

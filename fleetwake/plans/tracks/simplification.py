@@ -1,74 +1,117 @@
 """Thinning tracks for display with the Douglas-Peucker algorithm."""
 
-from functools import partial
+from collections.abc import Callable, Iterator
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from fleetwake.functions.common import clamp
 from fleetwake.functions.geo import METERS_PER_DEGREE, METERS_PER_DEGREE_EAST_AT_BASE
 from fleetwake.functions.times import micros
 from fleetwake.operators.groups import group_bounds, map_sorted_groups, values
 from fleetwake.operators.ordered import with_session_start
+from fleetwake.operators.timeline import rows_per_slice
 from fleetwake.plans.readings import CONTACT_GAP_SECONDS, positions
 from fleetwake.sources.tables import lake_table
+from fleetwake.workspace import checkpointed
 
 TOLERANCE_METERS = 5.0
-LEAST_SLICE_READINGS = 100_000
 
-# A track that sheds one point per split would take quadratic time; from here on splits halve it.
-_UNBALANCED_DEPTH = 200
+_SHOWN = ["rover_id", "event_time", "trip_start", "latitude", "longitude"]
+# A leg is a trip, or its part between two kept readings, named by when it starts.
+_LEG = ["rover_id", "leg"]
 
 
 def simplify_tracks(lake: DataFrame, tolerance_meters: float = TOLERANCE_METERS) -> DataFrame:
     """The readings needed to draw each trip, an unbroken spell of contact, to within the tolerance.
 
-    A very long history is thinned in slices, in parallel. Each slice keeps its own ends, which costs a
-    few points per cut and never loosens the tolerance.
+    A leg is split at its farthest reading; of equally far ones, at the nearest to its middle in time. Spark
+    makes those splits while a leg is too long for a task, and tasks make the rest by the same arithmetic, so
+    the result does not depend on how the work is divided.
     """
-    rows, timeline = positions(lake, least_slice_rows=LEAST_SLICE_READINGS)
+    rows, timeline = positions(lake)
     trips = with_session_start(rows, timeline, micros(CONTACT_GAP_SECONDS), "trip_start")
-    thin = partial(_thin_legs, tolerance=tolerance_meters)
-    kept = map_sorted_groups(trips, timeline.slice_keys, timeline.order, thin, trips.schema)
-    return kept.select("rover_id", "event_time", "trip_start", "latitude", "longitude")
+    trips = trips.withColumn("leg", F.unix_micros("trip_start"))
+
+    def thinned(legs: DataFrame, keys: list[str]) -> DataFrame:
+        thin = partial(_thin_legs, tolerance=tolerance_meters)
+        return map_sorted_groups(legs, keys, timeline.order, thin, legs.schema).select(_SHOWN)
+
+    if not timeline.cuts:
+        return thinned(trips, timeline.slice_keys)
+    busy = trips.where(timeline.is_cut()).select(*_SHOWN, "leg")
+    short_legs = reduce(DataFrame.unionByName, _short_legs(busy, tolerance_meters))
+    others = thinned(trips.where(~timeline.is_cut()), timeline.slice_keys)
+    return others.unionByName(thinned(short_legs, _LEG).distinct())
+
+
+def _short_legs(trips: DataFrame, tolerance: float) -> Iterator[DataFrame]:
+    """The trips as legs that each fit a task, one round of splits at a time. Adjoining legs share a reading."""
+    rows = checkpointed(trips)
+    most_rows = max(rows_per_slice(rows.sparkSession, rows.count()), 2)
+    time = F.unix_micros("event_time")
+    x, y = _on_plane(F.col("latitude"), F.col("longitude"))
+    point = F.struct(time.alias("time"), x.alias("x"), y.alias("y"))
+    first, last = F.col("first"), F.col("last")
+    offset = _squared_offset(x - first.x, y - first.y, last.x - first.x, last.y - first.y, clamp)
+    claim = F.struct(-offset, F.abs(2 * time - first.time - last.time), time.alias("time"))
+    while True:
+        # The size of slices bounds the number of longer legs, and with it both broadcasts.
+        legs = rows.groupBy(*_LEG).agg(F.min(point).alias("first"), F.max(point).alias("last"), F.count("*").alias("n"))
+        long_legs = checkpointed(legs.where(F.col("n") > most_rows))
+        if long_legs.isEmpty():
+            yield rows
+            return
+        measured = rows.join(F.broadcast(long_legs), _LEG, "left")
+        yield measured.where("n IS NULL").select(rows.columns)
+        splits = measured.where(offset > tolerance**2).groupBy(*_LEG).agg(F.min(claim).time.alias("split"))
+        split, leg = F.col("split"), F.col("leg")
+        stays = F.coalesce(time <= split, (time == first.time) | (time == last.time))
+        new_legs = F.array_compact(F.array(F.when(stays, leg), F.when(time >= split, split)))
+        remaining = measured.where("n IS NOT NULL").join(F.broadcast(splits), _LEG, "left")
+        rows = checkpointed(remaining.select(*_SHOWN, F.explode(new_legs).alias("leg")))
 
 
 def _thin_legs(rows: pa.Table, group: np.ndarray, tolerance: float) -> pa.Table:
-    """Thin every leg, a trip's part in one slice: each pass splits all segments that are still too coarse."""
-    leg = np.cumsum(np.append(0, (np.diff(group) != 0) | (np.diff(values(rows, "trip_start")) != 0)))
-    east = values(rows, "longitude") * METERS_PER_DEGREE_EAST_AT_BASE
-    point = east + 1j * values(rows, "latitude") * METERS_PER_DEGREE
+    """Thin every leg: each pass splits all segments that are still too coarse."""
+    leg = np.cumsum(np.append(0, (np.diff(group) != 0) | (np.diff(values(rows, "leg")) != 0)))
+    time, (x, y) = values(rows, "event_time"), _on_plane(values(rows, "latitude"), values(rows, "longitude"))
     start, end = group_bounds(leg)
-    kept = np.zeros(len(point), dtype=bool)
+    kept = np.zeros(len(time), dtype=bool)
     kept[start] = kept[end - 1] = True
 
     undecided = np.flatnonzero(~kept)
     left, right = start[leg[undecided]], end[leg[undecided]] - 1
-    depth = 0
     while undecided.size:
-        offset = _distance_to_segment(point[undecided], point[left], point[right])
+        away, along = (x[undecided] - x[left], y[undecided] - y[left]), (x[right] - x[left], y[right] - y[left])
+        offset = _squared_offset(*away, *along, np.clip)
         first, past = group_bounds(left)
         worst = np.repeat(np.maximum.reduceat(offset, first), past - first)
-        if depth < _UNBALANCED_DEPTH:
-            farthest = np.minimum.reduceat(np.where(offset == worst, undecided, len(point)), first)
-            split = np.repeat(farthest, past - first)
-        else:
-            split = (left + right) // 2
-        too_coarse = worst > tolerance
+        tied = np.flatnonzero(offset == worst)
+        off_middle = np.abs(2 * time[undecided[tied]] - time[left[tied]] - time[right[tied]])
+        tied = tied[np.lexsort((off_middle, left[tied]))]
+        split = np.repeat(undecided[tied[group_bounds(left[tied])[0]]], past - first)
+        too_coarse = worst > tolerance**2
         kept[split[too_coarse]] = True
         left, right = np.where(undecided > split, split, left), np.where(undecided < split, split, right)
         goes_on = too_coarse & (undecided != split)
         undecided, left, right = undecided[goes_on], left[goes_on], right[goes_on]
-        depth += 1
     return rows.filter(kept)
 
 
-def _distance_to_segment(point: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """Distances in a plane whose points are complex numbers."""
-    along, away = end - start, point - start
-    length_squared = along.real**2 + along.imag**2
-    share = (away * along.conj()).real / np.where(length_squared > 0, length_squared, 1)
-    return np.abs(away - along * share.clip(0, 1))
+def _on_plane(latitude, longitude):
+    """Metres east and north. Takes columns or arrays."""
+    return longitude * METERS_PER_DEGREE_EAST_AT_BASE, latitude * METERS_PER_DEGREE
+
+
+def _squared_offset(x, y, end_x, end_y, clip: Callable):
+    """The squared distance of a point from the segment between the origin and an end. Takes columns or arrays."""
+    share = clip((x * end_x + y * end_y) / (end_x * end_x + end_y * end_y + 1e-30), 0.0, 1.0)
+    off_x, off_y = x - share * end_x, y - share * end_y
+    return off_x * off_x + off_y * off_y
 
 
 def track_simplification(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,13 +29,14 @@ def send_notices(job: StreamJob, alert_messages: DataFrame, cooldown_seconds: fl
     """
     notices = job.table("notices", NOTICE_SCHEMA)
     open_periods = job.upsert_table("open_cooldowns", _OPEN_PERIOD_SCHEMA, _KEY)
+    cooldown = micros(cooldown_seconds)
 
     def advance(batch: DataFrame, batch_id: int) -> None:
         instants = least_per_key(batch, ["msg_time", *_KEY], *ARRIVAL, totals=[F.expr("count(*) AS alerts")])
-        timeline = arrival_timeline(batch, _KEY).overlapping(micros(cooldown_seconds))
+        timeline = arrival_timeline(batch, _KEY).spaced(cooldown)
         with (
             carrying_over(instants, open_periods, _KEY, batch_id) as rows,
-            cached(_periods(rows, timeline)) as periods,
+            cached(_periods(rows, timeline, cooldown)) as periods,
         ):
             closed = periods.where("closed_by IS NOT NULL").selectExpr(
                 *_KEY, "closed_by.*", "greatest(alerts - 1, 0) AS suppressed_before"
@@ -48,7 +49,7 @@ def send_notices(job: StreamJob, alert_messages: DataFrame, cooldown_seconds: fl
     return notices
 
 
-def _periods(instants: DataFrame, timeline: Timeline) -> DataFrame:
+def _periods(instants: DataFrame, timeline: Timeline, cooldown: int) -> DataFrame:
     """The periods from one notice to the next: their ``alerts``, and the notice they were ``closed_by``.
 
     Every row adds its alerts to the period that it lies in, and a new notice also closes the period
@@ -59,7 +60,7 @@ def _periods(instants: DataFrame, timeline: Timeline) -> DataFrame:
         anchor_time, 0L, IF(is_accepted AND is_new, struct(msg_time AS notified_at, alert_id), NULL)
     ) AS (opened_at, alerts, closed_by)"""
     return (
-        follow_chain(instants, timeline)
+        follow_chain(instants, timeline, cooldown)
         .selectExpr(*_KEY, contributions)
         .where("alerts > 0 OR closed_by IS NOT NULL")
         .groupBy(*_KEY, "opened_at")

@@ -22,8 +22,9 @@ from fleetwake.schemas import ARRIVAL, CLEAN_EVENT, Payload, columns, ddl, only
 from fleetwake.sources.batch_table import UpsertTable
 from fleetwake.sources.messages import rover_reports
 from fleetwake.sources.tables import STORE_DUMP_TIME, stream_table
-from fleetwake.streaming.arrivals import CARRIED_FIRST, arrival_timeline, for_each_settled_batch, carrying_over
-from fleetwake.streaming.job import BatchHandler, StreamJob, fan_out
+from fleetwake.streaming.arrivals import CARRIED_FIRST, arrival_timeline, carrying_over, for_each_settled_batch
+from fleetwake.streaming.clock import outlives
+from fleetwake.streaming.job import BatchHandler, StreamJob
 from fleetwake.workspace import cached
 
 _BOOKKEEPING = "msg_time timestamp, expires_at timestamp, accepted bigint, rejected bigint, revivals bigint"
@@ -34,22 +35,28 @@ def keep_expiring_state(
     clean_messages: DataFrame,
     lifetime_seconds: float = LIFETIME_SECONDS,
     kept: Payload = CLEAN_EVENT,
-    on_update: BatchHandler | None = None,
+    on_accept: BatchHandler | None = None,
+    forget_expired: bool = False,
 ) -> UpsertTable:
     """Keep fields of each rover's last accepted report, its expiry, and counts of what became of its messages.
 
-    ``on_update`` is given the rows that each batch upserts.
+    ``on_accept`` is given each batch's accepted reports, with their arrival and ``expires_at``. With
+    ``forget_expired``, a rover's row goes, counts and all, when its state expires.
     """
     states = job.upsert_table("expiring_states", f"{ddl(kept)}, {_BOOKKEEPING}", ["rover_id"])
-    upsert = fan_out(states.commit, on_update) if on_update else states.commit
+    expiry = shifted("msg_time", lifetime_seconds).alias("expires_at")
 
     def advance(batch: DataFrame, batch_id: int) -> None:
         timeline = arrival_timeline(batch, ["rover_id"])
         with (
             carrying_over(batch, states, ["rover_id"], batch_id) as rows,
             cached(_revivals(rows, timeline, lifetime_seconds)) as revivals,
+            cached(_judged(rows, revivals, timeline)) as judged,
         ):
-            upsert(_next_states(_judged(rows, revivals, timeline), kept, lifetime_seconds), batch_id)
+            if on_accept:
+                on_accept(judged.where("is_new AND is_accepted").select(*batch.columns, expiry), batch_id)
+            retain = outlives(batch) if forget_expired else None
+            states.commit(_next_states(judged, kept, lifetime_seconds), batch_id, retain)
 
     reports = rover_reports(clean_messages).selectExpr(*columns(kept), *ARRIVAL)
     for_each_settled_batch(job, "expiring_states", reports, advance)
@@ -63,8 +70,9 @@ def _revivals(rows: DataFrame, timeline: Timeline, lifetime_seconds: float) -> D
     lifetime holds a bounded number of its rows.
     """
     instants = rows.groupBy("msg_time", "rover_id").agg(F.expr("max(event_time) AS event_time"))
+    lifetime = micros(lifetime_seconds)
     return (
-        follow_chain(instants, timeline.by_first_column().overlapping(micros(lifetime_seconds)), _first_newer)
+        follow_chain(instants, timeline.by_first_column().spaced(lifetime), lifetime, _first_newer)
         .where(F.col("msg_time") >= shifted("anchor_time", lifetime_seconds))
         .selectExpr("rover_id", "msg_time", "msg_time AS revived_at")
     )

@@ -3,7 +3,7 @@
 import pytest
 
 from tests.comparing import grouped, records, select
-from tests.scenarios import run_of
+from tests.scenarios import JOBS, run_of
 
 
 def _assert_quantile(value, values, fraction, tolerance):
@@ -71,3 +71,18 @@ def test_chatty_rovers_are_all_found_and_quiet_ones_never_named(result, data_dir
         assert row.total_messages == total
         assert counts[row.rover_key] >= 0.005 * total
         assert abs(row.approx_messages - counts[row.rover_key]) <= 0.005 * total
+
+
+def test_chatty_rovers_are_found_among_far_more_keys_than_the_sketch_has_counters(spark, tmp_path):
+    key = "CASE WHEN id % 100 = 0 THEN 'chatty' WHEN id % 250 = 1 THEN 'talkative' ELSE string(id) END"
+    spark.range(300_000).selectExpr(f"binary({key}) AS msg_key").write.parquet(str(tmp_path / "raw_topic.parquet"))
+    (found,) = records(JOBS["approx_chatty_rovers_stream"](spark, str(tmp_path)))
+    assert (found.rover_key, found.approx_messages) == ("chatty", pytest.approx(3000, abs=1500))
+
+
+def test_coverage_holds_for_far_more_rovers_than_the_sketch_has_registers(spark, tmp_path):
+    place = "52.2D AS latitude", "21D AS longitude", "timestamp_seconds(1741500000) AS event_time"
+    lake = spark.range(300_000).selectExpr("string(id % 200000) AS rover_id", *place)
+    lake.write.parquet(str(tmp_path / "telemetry_lake.parquet"))
+    estimates = [row.approx_rovers for row in records(JOBS["approx_cell_coverage"](spark, str(tmp_path)))]
+    assert estimates == pytest.approx([200_000] * 2, rel=0.05)

@@ -14,7 +14,9 @@ from fleetwake.plans.models.battery import forecast_battery_life
 from fleetwake.plans.models.early_warning import FEATURES, warning_examples
 from fleetwake.plans.models.imputation import evaluate_imputation
 from fleetwake.plans.models.smoothing import smooth_tracks
-from tests.comparing import assert_same_rows, grouped, records, rows_of, select
+from fleetwake.plans.tracks.simplification import simplify_tracks
+from fleetwake.sources.tables import lake_table
+from tests.comparing import assert_same_rows, assert_same_table, grouped, records, rows_of, select
 from tests.made_up import DUMP_TIME, table_of
 from tests.scenarios import run_of
 
@@ -150,6 +152,12 @@ def test_smoothing_finds_the_true_path_and_knows_its_error(awkward):
     assert [(row.rover_id, row.event_time - start) for row in smoothed if row.is_outlier] == [("a", 300e6)]
 
 
+@pytest.mark.parametrize("analysis", [smooth_tracks, simplify_tracks])
+def test_tracks_come_out_the_same_wherever_they_are_cut(spark, awkward, scenarios, analysis):
+    whole, sliced = (analysis(lake_table(session, scenarios.folders["made_up"])) for session in (spark, awkward))
+    assert_same_table(sliced, whole)
+
+
 def test_the_drain_rate_does_not_depend_on_the_date(awkward):
     rows = _northbound("now", 200, 0, random.Random(5))
     rows += [row | {"rover_id": "later", "event_time": row["event_time"] + timedelta(days=900_000)} for row in rows]

@@ -51,6 +51,13 @@ def test_only_the_rows_of_cut_keys_are_shuffled_a_second_time(awkward, scenarios
     assert (_count("BroadcastHashJoin", plan), _count("SortMergeJoin", plan)) == (1, 0)
 
 
+@pytest.mark.parametrize("name", ["alert_episodes", "track_simplification"])
+def test_sliced_sessions_scan_the_lake_twice_and_once_only_for_the_busy_rovers(awkward, scenarios, name):
+    scans = re.findall(r"Scan parquet.*\n(?:.+\n)+", physical_plan(JOBS[name](awkward, scenarios.folders["made_up"])))
+    of_the_lake = [scan for scan in scans if "event_id" in scan]
+    assert sorted(bool(re.search(r"(In|EqualTo)\(rover_id,", scan)) for scan in of_the_lake) == [False, True]
+
+
 def test_filters_do_not_parse_messages_again(spark, scenarios):
     messages = read_table(spark, scenarios.folders["sample"], "raw_topic")
     for frame in (to_records(raised_alerts(raw_events(messages)), ALERT), rover_reports(messages)):

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from fleetwake.operators.chain import first_greater, first_matching, follow_chain
+from fleetwake.operators.chain import block_tree, first_greater, first_matching, follow_chain
 from fleetwake.operators.groups import values
 from fleetwake.operators.timeline import Timeline
 from tests.comparing import assert_same_rows, rows_of
@@ -26,7 +26,9 @@ def test_both_searches_find_the_first_greater_number(cases):
         for anchor, number in enumerate(numbers)
     ]
     assert first_greater(numbers, start, stop).tolist() == expected
-    assert first_matching(lambda anchor, row: numbers[row] > numbers[anchor], start, stop).tolist() == expected
+    maxima = block_tree(numbers, np.maximum)
+    found = first_matching(lambda anchor, node: maxima[node] > numbers[anchor], len(numbers), start, stop)
+    assert found.tolist() == expected
 
 
 @pytest.mark.parametrize("horizon", [1, 20, 300])
@@ -45,10 +47,12 @@ def test_a_chain_is_followed_exactly_across_cuts(awkward, horizon, greater_wins)
     dice.shuffle(rows)
     frame = awkward.createDataFrame(rows, "key string, time bigint, serial int, value bigint")
     frame = frame.withColumn("time", F.timestamp_micros("time"))
-    timeline = Timeline.of(frame, ["key"], ["time", "serial"]).overlapping(horizon)
+    timeline = Timeline.of(frame, ["key"], ["time", "serial"])
 
     def find_greater(table, start, stop):
         return first_greater(values(table, "value"), start, stop)
 
     assert len(timeline.cuts) > 20
-    assert_same_rows(rows_of(follow_chain(frame, timeline, find_greater if greater_wins else None)), expected)
+    for cutting in (timeline, timeline.spaced(horizon)):
+        marked = follow_chain(frame, cutting, horizon, find_greater if greater_wins else None)
+        assert_same_rows(rows_of(marked), expected)

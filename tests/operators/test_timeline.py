@@ -9,11 +9,18 @@ from pyspark.sql import functions as F
 
 from fleetwake.operators.as_of import match_as_of
 from fleetwake.operators.measures import highest, lowest, total
-from fleetwake.operators.ordered import first_of_ties, with_previous, with_running, with_session_start, with_total
+from fleetwake.operators.ordered import (
+    first_of_ties,
+    with_neighbours,
+    with_previous,
+    with_running,
+    with_session_start,
+    with_total,
+)
 from fleetwake.operators.runs import changes, collapse_runs
-from fleetwake.operators.timeline import MOST_CUTS, SLICE, SLICE_ROWS_SETTING, SMALL_INPUT_ROWS, Timeline, unsliced
+from fleetwake.operators.timeline import MOST_CUTS, OWN, SLICE, SLICE_ROWS_SETTING, SMALL_INPUT_ROWS, Timeline, unsliced
 from fleetwake.operators.trailing import for_windows, with_trailing
-from tests.comparing import assert_same_rows, rows_of
+from tests.comparing import assert_same_rows, grouped, records, rows_of
 
 _DICE = random.Random(11)
 SERIES = {
@@ -73,9 +80,16 @@ def test_copies_are_dropped_and_a_crowd_of_them_before_the_shuffle(awkward, copi
     assert_same_rows(rows_of(firsts), [("key", 0, 1 - copies)] + [("key", n, -n) for n in range(copies, 1200)])
 
 
-@pytest.mark.parametrize("lend", [Timeline.overlapping, Timeline.with_context])
-def test_a_row_is_lent_at_most_once_each_way(frame, timeline, lend):
-    lent = lend(timeline, 3000, 7000).sliced(frame)
+def test_a_slice_is_lent_its_nearest_rows_however_small_its_neighbours_are(frame, timeline):
+    lent = records(with_neighbours(frame, timeline, 25))
+    for (key, _), rows in grouped(lent, "key", SLICE).items():
+        times = [time for time, _ in SERIES[key]]
+        own = [times.index(row.at) for row in rows if getattr(row, OWN)]
+        assert sorted(row.at for row in rows) == times[max(min(own) - 25, 0) : max(own) + 26]
+
+
+def test_a_row_is_lent_at_most_once_each_way(frame, timeline):
+    lent = timeline.overlapping(3000, 7000).sliced(frame)
     assert lent.groupBy("key", "at").agg(F.count(SLICE).alias("slices")).agg(F.max("slices")).first()[0] == 3
     assert unsliced(lent).count() == frame.count()
 
