@@ -11,7 +11,7 @@ MICROS_PER_SECOND = 1_000_000
 MINUTE, HOUR, DAY = 60, 3600, 86_400
 EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
-Moment = datetime | str
+Moment = datetime | str | Column
 
 _DATE = r"\d{4}-\d\d-\d\d"
 _SECONDS = r":\d\d(?:\.\d+)?"
@@ -24,7 +24,9 @@ def micros(seconds: float) -> int:
 
 
 def instant(moment: Moment) -> Column:
-    """A literal timestamp from a datetime or ISO-8601 text; without a zone it is UTC."""
+    """A literal timestamp from a datetime or ISO-8601 text; without a zone it is UTC. A column stays as it is."""
+    if isinstance(moment, Column):
+        return moment
     if isinstance(moment, str):
         moment = datetime.fromisoformat(moment)
     if moment.tzinfo is None:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetwake.functions.display import age_label, battery_text, time_label
-from fleetwake.functions.times import Moment, instant, micros, micros_between
+from fleetwake.functions.times import Moment, instant
 from fleetwake.operators.ranking import top
 from fleetwake.schemas import ALERT, ARRIVAL, columns
 from fleetwake.sources.messages import published_alerts
@@ -25,14 +25,13 @@ def recent_list(alerts: DataFrame) -> DataFrame:
     return newest.selectExpr("rank - 1 AS list_index", *entries.columns)
 
 
-def since_last_expiry(recent: DataFrame, lifetime_seconds: float) -> DataFrame:
-    """What is left of a list that empties whenever nothing is pushed for ``lifetime_seconds``."""
+def since_last_expiry(recent: DataFrame) -> DataFrame:
+    """What is left of a list that empties whenever its newest entry's ``expires_at`` comes before the next push."""
     newest_first = Window.orderBy("list_index")
-    wait = micros_between("msg_time", F.lag("msg_time").over(newest_first))
     return (
         recent.orderBy("list_index")
         .limit(LIST_LENGTH)
-        .withColumn("expired", wait >= micros(lifetime_seconds))
+        .withColumn("expired", F.col("expires_at") <= F.lag("msg_time").over(newest_first))
         .withColumn("expired", F.count_if("expired").over(newest_first) > 0)
         .where("NOT expired")
         .drop("expired")

@@ -32,7 +32,13 @@ def serve_fleet(
     states: DataFrame, active: DataFrame, as_of: Moment, stale_after_seconds: float = STALE_AFTER_SECONDS
 ) -> DataFrame:
     """The unexpired, sound states of the active rovers, with the silent ones marked stale."""
-    sound = states.where(is_live(as_of) & shape_fault().isNull()).drop("rover_id")
+    members = active.select("rover_id", rover_key())
+    shown = as_served(states, as_of, stale_after_seconds).drop("rover_id")
+    return members.join(shown, "store_key").selectExpr(*columns(ROVER_STATE))
+
+
+def as_served(states: DataFrame, as_of: Moment, stale_after_seconds: float = STALE_AFTER_SECONDS) -> DataFrame:
+    """The states that are unexpired and sound, with the silent ones marked stale. ``as_of`` may differ by row."""
     stale = is_stale("last_seen_utc", instant(as_of), stale_after_seconds)
     is_tagged = F.array_contains("active_alerts", STALE_ROVER).eqNullSafe(True)
     tagged = F.when(stale & ~is_tagged, F.array_append("active_alerts", STALE_ROVER))
@@ -40,8 +46,7 @@ def serve_fleet(
         "status": F.when(stale, STALE).otherwise(F.col("status")),
         "active_alerts": F.coalesce(tagged, "active_alerts"),
     }
-    members = active.select("rover_id", rover_key())
-    return members.join(sound, "store_key").withColumns(marks).selectExpr(*columns(ROVER_STATE))
+    return states.where(is_live(as_of) & shape_fault().isNull()).withColumns(marks)
 
 
 def audit_store(store: DataFrame, active: DataFrame, as_of: Moment) -> DataFrame:

@@ -1,27 +1,33 @@
-"""The read model: rover states, the active set, recent alerts and alerts by id, kept from streams."""
+"""The read model: rover states, the active set, recent alerts and alerts by id, kept from streams.
 
-from typing import NamedTuple
+Every write stores when its key expires, so readers need not know the lifetime. The set and the list are one
+key each: any write renews the whole of it, and it goes as a whole.
+"""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial, reduce
+from typing import NamedTuple, Protocol
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetwake.functions.rules import LIFETIME_SECONDS, STALE_AFTER_SECONDS
 from fleetwake.functions.store import ACTIVE_SET_KEY, RECENT_ALERTS_KEY, alert_key, is_live, rover_key
-from fleetwake.functions.times import Moment, shifted
+from fleetwake.functions.times import Moment, floor_time, shifted
 from fleetwake.operators.winners import greatest_per_key
 from fleetwake.plans.serving.alert_list import recent_list, serve_alerts, since_last_expiry
 from fleetwake.plans.serving.fleet_view import serve_fleet
 from fleetwake.plans.serving.state import as_states, latest_states
 from fleetwake.schemas import ACTIVE_SET_SCHEMA, ALERT, ARRIVAL, ARRIVAL_SCHEMA, ROVER_STATE, STORE_SCHEMA, columns, ddl
-from fleetwake.sources.batch_table import BatchTable, UpsertTable
+from fleetwake.sources.batch_table import UpsertTable
 from fleetwake.sources.messages import published_alerts, raw_events, rover_reports
 from fleetwake.sources.payloads import decode_strictly, decode_trusted, encode, with_defaults
 from fleetwake.sources.tables import RAW_TOPIC_END, STORE_DUMP_TIME, read_table, stream_table, topic_table
 from fleetwake.sources.topics import ALERT_TOPIC, CLEAN_TOPIC, FolderTopic, Topic
-from fleetwake.streaming.clock import arrived_by, newest_arrival
+from fleetwake.streaming.clock import arrived_by, newest_arrival, outlives
 from fleetwake.streaming.expiry import keep_expiring_state
 from fleetwake.streaming.ingest import publish_clean_events
 from fleetwake.streaming.job import StreamJob, fan_out
+from fleetwake.workspace import cached
 
 
 class FleetState:
@@ -29,38 +35,54 @@ class FleetState:
 
     def __init__(self, job: StreamJob):
         self.states: UpsertTable = job.upsert_table("states", f"{ddl(ROVER_STATE)}, expires_at timestamp", ["rover_id"])
-        self.active: BatchTable = job.table("active_rovers", ACTIVE_SET_SCHEMA, DataFrame.distinct)
+        members = f"{ACTIVE_SET_SCHEMA}, expires_at timestamp"
+        self.active: UpsertTable = job.upsert_table("active_rovers", members, ["rover_id"])
 
     def commit(self, states: DataFrame, batch_id: int) -> None:
         """Upsert a batch's states and add their rovers to the active set."""
         fan_out(self.states.commit, self.active.commit)(states, batch_id)
 
+    def commit_expiring(self, accepted: DataFrame, batch_id: int, lifetime_seconds: float) -> None:
+        """Apply a batch's accepted reports, and remove the states, or the whole set, that expire meanwhile."""
+        set_created = _last_creation(accepted, self.active.read(before=batch_id), lifetime_seconds)
+        is_member = ~(F.col("expires_at") <= set_created).eqNullSafe(True)
+        with cached(as_states(greatest_per_key(accepted, ["rover_id"], *ARRIVAL), "expires_at")) as states:
+            self.states.commit(states, batch_id, retain=outlives(accepted))
+            self.active.commit(states, batch_id, retain=is_member)
+
     def view(self, as_of: Moment, stale_after_seconds: float = STALE_AFTER_SECONDS) -> DataFrame:
         """The fleet as the dashboard gets it at ``as_of``."""
         return serve_fleet(self.states.read().select("*", rover_key()), self.active.read(), as_of, stale_after_seconds)
 
 
+class AlertStore(Protocol):
+    """Anything that takes the alerts of each batch exactly once."""
+
+    def commit(self, alerts: DataFrame, batch_id: int) -> None: ...
+
+
 class RecentAlerts:
     """The bounded list of the alerts that arrived last. A replayed alert is listed again."""
 
-    def __init__(self, job: StreamJob):
-        self.table = job.table("recent_alerts", f"list_index int, {ddl(ALERT)}, {ARRIVAL_SCHEMA}")
+    def __init__(self, job: StreamJob, lifetime_seconds: float = LIFETIME_SECONDS, forget_expired: bool = False):
+        self.table = job.table("recent_alerts", f"list_index int, {ddl(ALERT)}, {ARRIVAL_SCHEMA}, expires_at timestamp")
+        self._lifetime_seconds = lifetime_seconds
+        self._forget_expired = forget_expired
 
     def commit(self, alerts: DataFrame, batch_id: int) -> None:
         """Push a batch's alerts and trim the list."""
-        stored = self.table.read(before=batch_id).drop("list_index")
-        self.table.replace(recent_list(alerts.select(stored.columns).unionByName(stored)), batch_id)
+        stored = self.table.read(before=batch_id).drop("list_index", "expires_at")
+        recent = recent_list(alerts.select(stored.columns).unionByName(stored))
+        recent = recent.withColumn("expires_at", shifted("msg_time", self._lifetime_seconds))
+        self.table.replace(since_last_expiry(recent) if self._forget_expired else recent, batch_id)
 
-    def read(self, lifetime_seconds: float | None = LIFETIME_SECONDS) -> DataFrame:
+    def read(self) -> DataFrame:
         """The list after the last push; it empties during any pause as long as the lifetime."""
-        stored = self.table.read()
-        return stored if lifetime_seconds is None else since_last_expiry(stored, lifetime_seconds)
+        return since_last_expiry(self.table.read())
 
-    def view(self, as_of: Moment, take: int | None = None, lifetime_seconds: float = LIFETIME_SECONDS) -> DataFrame:
+    def view(self, as_of: Moment, take: int | None = None) -> DataFrame:
         """The alerts that a request for ``take`` gets at ``as_of``; none once the list has expired."""
-        recent = self.read(lifetime_seconds)
-        live = recent.withColumn("expires_at", shifted(newest_arrival(recent), lifetime_seconds)).where(is_live(as_of))
-        return serve_alerts(live, [take]).drop("request")
+        return serve_alerts(whole_if_live(self.read(), as_of), [take]).drop("request")
 
 
 class AlertsById:
@@ -82,16 +104,17 @@ class AlertsById:
 
     def commit(self, alerts: DataFrame, batch_id: int) -> None:
         """Upsert a batch's alerts."""
-        writes = with_defaults(alerts, ALERT).select(
-            alert_key(),
+        keyed = alerts.select("*", alert_key())
+        last = greatest_per_key(keyed, ["store_key"], *ARRIVAL, totals=[F.expr("count(*) AS writes")])
+        entries = with_defaults(last, ALERT).select(
+            "store_key",
             encode(ALERT, fraction_digits=6).alias("store_value"),
             shifted("msg_time", self._lifetime_seconds).alias("expires_at"),
             *ARRIVAL,
-            F.expr("1L AS writes"),
+            "writes",
             F.expr("false AS was_stored"),
         )
-        has_expired = F.col("expires_at") <= newest_arrival(alerts) if self._forget_expired else F.lit(False)
-        self.table.commit(self._last_writes(writes), batch_id, retain=~has_expired.eqNullSafe(True))
+        self.table.commit(entries, batch_id, retain=outlives(alerts) if self._forget_expired else None)
 
     def report(self, as_of: Moment) -> DataFrame:
         """Per key: where it came from, how often it was written, its main fields and whether it is live."""
@@ -131,27 +154,65 @@ class ReadModel(NamedTuple):
         active = self.fleet.active.read().selectExpr(
             f"'{ACTIVE_SET_KEY}' AS store_key", "count(*) AS entries", "NULL AS event_id"
         )
-        recent = self.recent_alerts.read(lifetime_seconds=None).selectExpr(
+        recent = self.recent_alerts.table.read().selectExpr(
             f"'{RECENT_ALERTS_KEY}' AS store_key", "count(*) AS entries", "min_by(event_id, list_index) AS event_id"
         )
         return states.unionByName(alerts).unionByName(active).unionByName(recent).where("entries > 0")
 
+    def evict(self, as_of: Moment) -> None:
+        """Remove the keys that have expired by ``as_of``, for when no message comes to move the clock on."""
+        for table in (self.fleet.states, self.alerts_by_id.table):
+            table.sweep(lambda rows: rows.where(is_live(as_of)))
+        for table in (self.fleet.active, self.recent_alerts.table):
+            table.sweep(lambda rows: whole_if_live(rows, as_of))
+
+    def entries(self) -> DataFrame:
+        """All that is stored, as ``store_key, entry, event_id, expires_at``. ``entry`` is a member or a list index."""
+        alerts = decode_trusted(self.alerts_by_id.table.read(), "store_value", ALERT)
+        active, recent = (_as_one_key(table.read()) for table in (self.fleet.active, self.recent_alerts.table))
+        parts = [
+            alerts.select("store_key", F.lit("").alias("entry"), "event_id", "expires_at"),
+            self.fleet.states.read().select(rover_key(), F.lit(""), "last_event_id", "expires_at"),
+            active.select(F.lit(ACTIVE_SET_KEY), "rover_id", F.lit(None), "expires_at"),
+            recent.select(F.lit(RECENT_ALERTS_KEY), F.col("list_index").cast("string"), "event_id", "expires_at"),
+        ]
+        return reduce(DataFrame.union, parts)
+
+
+def _as_one_key(entries: DataFrame) -> DataFrame:
+    """The entries of a set or list, each with the expiry that the last write gave the whole."""
+    return entries.withColumn("expires_at", newest_arrival(entries.selectExpr("expires_at AS msg_time")))
+
+
+def whole_if_live(entries: DataFrame, as_of: Moment) -> DataFrame:
+    """All entries of a set or list if its last write is still live at ``as_of``, and otherwise none."""
+    return _as_one_key(entries).where(is_live(as_of))
+
+
+def _last_creation(writes: DataFrame, stored: DataFrame, lifetime_seconds: float) -> Column:
+    """When one of these writes to a key last found it expired, or null.
+
+    That cannot happen inside a stretch of one lifetime, so the writes are first reduced to a row per stretch.
+    """
+    stretches = writes.groupBy(floor_time("msg_time", lifetime_seconds).alias("stretch"))
+    spans = stretches.agg(F.expr("min(msg_time) AS msg_time"), F.expr("max(expires_at) AS expires_at"))
+    spans = spans.unionByName(stored.selectExpr("max(expires_at) AS expires_at"), allowMissingColumns=True)
+    earlier = Window.orderBy("msg_time").rowsBetween(Window.unboundedPreceding, -1)
+    return newest_arrival(spans.withColumn("ended", F.max("expires_at").over(earlier)).where("ended <= msg_time"))
+
 
 def keep_fleet_state(
     job: StreamJob, clean_messages: DataFrame, lifetime_seconds: float = LIFETIME_SECONDS, forget_expired: bool = False
 ) -> FleetState:
     """Keep each rover's latest state. Only a report that is accepted renews the state's lifetime.
 
-    An expired state is never served, but goes on rejecting older reports unless ``forget_expired`` is
-    set. That lets each task reduce its reports to one per rover before they meet the keyed state.
+    With ``forget_expired``, expired states and an expired set are removed. Without it, an expired state is not
+    served but goes on rejecting older reports, which lets each task reduce its reports to one per rover.
     """
     fleet = FleetState(job)
     if forget_expired:
-
-        def commit_reports(reports: DataFrame, batch_id: int) -> None:
-            fleet.commit(as_states(reports, "expires_at"), batch_id)
-
-        keep_expiring_state(job, clean_messages, lifetime_seconds, on_update=commit_reports)
+        commit = partial(fleet.commit_expiring, lifetime_seconds=lifetime_seconds)
+        keep_expiring_state(job, clean_messages, lifetime_seconds, on_accept=commit, forget_expired=True)
     else:
         expiry = shifted("msg_time", lifetime_seconds)
         states = latest_states(rover_reports(clean_messages)).withColumn("expires_at", expiry)
@@ -159,7 +220,7 @@ def keep_fleet_state(
     return fleet
 
 
-def keep_alerts(job: StreamJob, alert_messages: DataFrame, *stores: RecentAlerts | AlertsById) -> None:
+def keep_alerts(job: StreamJob, alert_messages: DataFrame, *stores: AlertStore) -> None:
     """Feed the readable alerts to each of the stores, decoding them once."""
     alerts = published_alerts(alert_messages).selectExpr(*columns(ALERT), *ARRIVAL)
     job.for_each_batch("alert_stores", alerts, fan_out(*(store.commit for store in stores)))
@@ -173,9 +234,17 @@ def start_read_model(
     forget_expired: bool = False,
 ) -> ReadModel:
     """Keep the whole read model from both topics. Blank and undecodable messages are skipped."""
-    fleet = keep_fleet_state(job, clean.read_stream(job.spark), lifetime_seconds, forget_expired)
-    stores = RecentAlerts(job), AlertsById(job, lifetime_seconds, forget_expired)
-    keep_alerts(job, alerts.read_stream(job.spark), *stores)
+    streams = clean.read_stream(job.spark), alerts.read_stream(job.spark)
+    return keep_read_model(job, *streams, lifetime_seconds, forget_expired)
+
+
+def keep_read_model(
+    job: StreamJob, clean_messages: DataFrame, alert_messages: DataFrame, lifetime_seconds: float, forget_expired: bool
+) -> ReadModel:
+    """Keep the whole read model from two streams of messages. One lifetime governs all four kinds of key."""
+    fleet = keep_fleet_state(job, clean_messages, lifetime_seconds, forget_expired)
+    stores = [store(job, lifetime_seconds, forget_expired) for store in (RecentAlerts, AlertsById)]
+    keep_alerts(job, alert_messages, *stores)
     return ReadModel(fleet, *stores)
 
 
@@ -186,6 +255,21 @@ def read_model_stream(spark: SparkSession, data_dir: str, home: str | None = Non
     return model.keys()
 
 
+def read_model_eviction_stream(
+    spark: SparkSession,
+    data_dir: str,
+    lifetime_seconds: float = LIFETIME_SECONDS,
+    as_of: Moment = STORE_DUMP_TIME,
+    home: str | None = None,
+) -> DataFrame:
+    """Keep a read model from which expired keys are removed, and list all that it stores at ``as_of``."""
+    with StreamJob.once(spark, "evicting-read-model", home) as job:
+        streams = (arrived_by(stream_table(spark, data_dir, name), as_of) for name in ("clean_topic", "alert_topic"))
+        model = keep_read_model(job, *streams, lifetime_seconds, forget_expired=True)
+    model.evict(as_of)
+    return model.entries()
+
+
 def fleet_state_stream(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Each rover's latest state, with status and active alerts; out-of-order events are rejected."""
     with StreamJob.once(spark, "fleet-state", home) as job:
@@ -208,7 +292,7 @@ def recent_alerts_stream(spark: SparkSession, data_dir: str, home: str | None =
     with StreamJob.once(spark, "recent-alerts", home) as job:
         recent = RecentAlerts(job)
         keep_alerts(job, stream_table(spark, data_dir, "alert_topic"), recent)
-    return recent.read().drop(*ARRIVAL)
+    return recent.read().drop(*ARRIVAL, "expires_at")
 
 
 def alert_store_upsert_stream(
