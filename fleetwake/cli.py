@@ -11,16 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetwake import catalog
 from fleetwake.functions.rules import LIFETIME_SECONDS, STALE_AFTER_SECONDS
 from fleetwake.plans.lake.backfill import append_backlog
-from fleetwake.plans.lake.compaction import compact
+from fleetwake.plans.lake.compaction import compact, compact_in_place
 from fleetwake.plans.lake.replay import replay
+from fleetwake.plans.lake.retention import hourly_report, retire
 from fleetwake.session import build_local_session, build_session
 from fleetwake.sources import files
-from fleetwake.sources.lake import filed_between, read_lake
+from fleetwake.sources.lake import Lake, filed_between, read_lake
 from fleetwake.sources.topics import ALERT_TOPIC, CLEAN_TOPIC, RAW_TOPIC, topic_at
 from fleetwake.streaming import changes, cooldown, dedup, enrichment, expiry, sessions, silence, traffic, windows
 from fleetwake.streaming.ingest import start_ingest
 from fleetwake.streaming.job import JobReader, StreamJob
-from fleetwake.streaming.monitor import progress_report
+from fleetwake.streaming.monitor import positions, progress_report, record_run, run_history
 from fleetwake.streaming.read_model import FleetState, RecentAlerts, start_read_model
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
@@ -63,16 +64,27 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     """Turn raw telemetry into clean events, lake rows and alerts."""
+    keep_progress = options.keep_progress or bool(options.report)
     with StreamJob(spark, options.home, options.every) as job:
-        start_ingest(job, options.raw, options.clean, options.alerts, options.lake)
+        start_ingest(job, options.raw, options.clean, options.alerts, options.lake, keep_progress)
         while options.report and not job.wait(options.report):
             progress_report(job, options.raw).show(truncate=False)
+    if keep_progress:
+        record_run(job, options.raw)
+
+
+def _progress(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Show each output's totals, position and backlog from the home of ingest."""
+    job = _reader(spark, options.home)
+    return run_history(job) if options.runs else positions(job, options.raw)
 
 
 def _keep_state(spark: SparkSession, options: argparse.Namespace) -> None:
     """Keep rover states, the active set, recent alerts and alerts by id."""
     with StreamJob(spark, options.home, options.every) as job:
-        start_read_model(job, options.clean, options.alerts, options.lifetime, forget_expired=True)
+        model = start_read_model(job, options.clean, options.alerts, options.lifetime, forget_expired=True)
+        while options.every and not job.wait(options.lifetime):
+            model.evict(datetime.now(timezone.utc))
 
 
 def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -108,8 +120,30 @@ def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Copy a lake, or a range of its dates, to another lake in few large files."""
-    compact(spark, options.lake, options.target, filed_between(*options.dates) if options.dates else "true")
+    """Rewrite a lake, or a range of its dates, in few large files: in place, or as a copy in an archive."""
+    dates = filed_between(*options.dates) if options.dates else "true"
+    if options.target:
+        compact(spark, options.lake, options.target, dates)
+    else:
+        compact_in_place(Lake(spark, options.lake), dates)
+
+
+def _retire(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Fold the lake's rows before a date into hourly summaries."""
+    retire(Lake(spark, options.lake), options.cutoff)
+
+
+def _hours(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Report per rover and hour over a lake's retired and remaining rows."""
+    return hourly_report(Lake(spark, options.lake))
+
+
+def _leftovers(spark: SparkSession, options: argparse.Namespace) -> None:
+    """List the replaced files of a lake, or the superseded table folders of a home, which may be removed."""
+    if options.kind == "lake":
+        print(*Lake(spark, options.folder).snapshot().replaced.values(), sep="\n")
+    else:
+        print(*_reader(spark, options.folder).superseded_folders(), sep="\n")
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -168,6 +202,8 @@ def _parser() -> argparse.ArgumentParser:
     ingest = add("ingest", _ingest, home, topics, pace)
     ingest.add_argument("--lake", default=os.environ.get("FLEETWAKE_LAKE"), help="by default in the home folder")
     ingest.add_argument("--report", type=float, metavar="SECONDS", help="show throughput and backlog this often")
+    ingest.add_argument("--keep-progress", action="store_true", help="store each batch's figures; for a new home")
+    add("progress", _progress, home, topics, output).add_argument("--runs", action="store_true", help="as runs ended")
     add("keep-state", _keep_state, home, topics, pace).add_argument("--lifetime", type=float, default=LIFETIME_SECONDS)
     watch = add("watch", _watch, home, topics, pace)
     watch.add_argument("streams", nargs="+", choices=WATCHERS)
@@ -178,8 +214,13 @@ def _parser() -> argparse.ArgumentParser:
     add("replay", _replay, lake, topics).add_argument("dates", nargs=2, metavar="date", help="the first and the last")
     add("backfill", _backfill, lake, topics)
     compaction = add("compact", _compact, lake)
-    compaction.add_argument("target")
+    compaction.add_argument("target", nargs="?", help="an archive; without it, the lake itself is compacted")
     compaction.add_argument("--dates", nargs=2, metavar=("FIRST", "LAST"))
+    add("retire", _retire, lake).add_argument("cutoff", help="the first date to keep")
+    add("hours", _hours, lake, output)
+    leftovers = add("leftovers", _leftovers)
+    leftovers.add_argument("kind", choices=["lake", "home"])
+    leftovers.add_argument("folder")
     run = add("run", _run, output)
     run.add_argument("job", choices=catalog.jobs(), metavar="job")
     run.add_argument("data_dir")

@@ -36,11 +36,19 @@ def reconcile(alert_messages: DataFrame, clean_messages: DataFrame) -> DataFrame
 
 
 def publish_missing(alert_messages: DataFrame, clean_messages: DataFrame, topic: Topic) -> None:
-    """Publish, once each, the alerts that clean events call for and that the alert topic lacks."""
+    """Publish, once each, the alerts that clean events call for and that neither the alerts nor ``topic`` hold.
+
+    Their offsets lie past all that are in use in either.
+    """
+    spark = alert_messages.sparkSession
+    if topic.exists(spark):
+        alert_messages = alert_messages.unionByName(topic.read(spark))
     sent = published_alerts(alert_messages).select("alert_id").distinct()
     due = raised_alerts(clean_events(clean_messages)).where("alert_id IS NOT NULL")
     firsts = least_per_key(due.selectExpr(*columns(ALERT), *ARRIVAL), ["alert_id"], *ARRIVAL)
-    topic.publish(to_records(firsts.join(sent, "alert_id", "left_anti"), ALERT))
+    first_free = alert_messages.selectExpr("zeroifnull(max(msg_offset) + 1)").first()[0]
+    missing = firsts.join(sent, "alert_id", "left_anti").withColumn("msg_offset", F.col("msg_offset") + first_free)
+    topic.publish(to_records(missing, ALERT))
 
 
 def attach_prior_reading(

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from fleetwake.operators.winners import least_per_key
 from fleetwake.schemas import ARRIVAL
-from fleetwake.sources.files import publishing, refuse_stream_output
-from fleetwake.sources.lake import gathered_by_date, read_lake, write_lake
+from fleetwake.sources.files import publishing
+from fleetwake.sources.lake import Lake, gathered_by_date, read_lake, write_lake
 from fleetwake.sources.messages import lake_rows, raw_events
 from fleetwake.sources.tables import lake_table, table_to_parse
 from fleetwake.workspace import fresh_folder
@@ -19,10 +19,11 @@ def missing_rows(lake: DataFrame, backlog: DataFrame) -> DataFrame:
 
 
 def append_backlog(lake_path: str, backlog: DataFrame) -> None:
-    """Append the missing rows in place. A rerun adds only what an interrupted run left out."""
-    spark = backlog.sparkSession
-    refuse_stream_output(spark, lake_path)
-    write_lake(missing_rows(read_lake(spark, lake_path), backlog), lake_path, append=True)
+    """Add the missing rows in place, all at once, even while a stream writes the lake. A rerun adds nothing."""
+    lake = Lake(backlog.sparkSession, lake_path)
+    snapshot = lake.snapshot()
+    with lake.revising(snapshot) as folder:
+        write_lake(missing_rows(snapshot.rows(), backlog), folder)
 
 
 def merge_backlog(lake: DataFrame, backlog: DataFrame, target: str) -> DataFrame:

@@ -1,17 +1,40 @@
-"""Rewriting the many small files that a stream leaves as few large ones."""
+"""Rewriting the many small files that a stream leaves as few large ones.
 
+Each task reads small files of one date and writes one large file, so no row is shuffled and no date ends
+with more files than it had.
+"""
+
+import math
+from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwake.sources.files import exists, publishing, refuse_stream_output
-from fleetwake.sources.lake import PARTITION_COLUMN, date_folder, read_lake, write_lake
+from fleetwake.sources.lake import PARTITION_COLUMN, Lake, Snapshot, date_folder, write_lake
 
 TARGET_FILE_BYTES = 256 * 2**20
 DATES_AT_ONCE = 16
 
+# For each date, as text or null, the size of each of its files.
+FileSizes = dict[str | None, dict[str, int]]
+
+
+def compact_in_place(lake: Lake, dates: Column | str = "true", target_file_bytes: int = TARGET_FILE_BYTES) -> None:
+    """Replace each date's files of under half the target size by large ones, in one revision.
+
+    The stream may go on meanwhile. Rows that it adds later, under any date, are taken in by the next run.
+    """
+    snapshot, planned = lake.snapshot(), {}
+    for day, sizes in _file_sizes(snapshot, dates).items():
+        if len(small := {name: size for name, size in sizes.items() if 2 * size < target_file_bytes}) > 1:
+            planned[day] = small
+    if planned:
+        with lake.revising(snapshot, snapshot.only(name for small in planned.values() for name in small)) as folder:
+            _pack_dates(snapshot, planned, target_file_bytes, folder)
+
 
 def compact(
     spark: SparkSession,
@@ -20,57 +43,75 @@ def compact(
     dates: Column | str = "true",
     target_file_bytes: int = TARGET_FILE_BYTES,
 ) -> None:
-    """Copy the lake at ``source``, or its chosen ``dates``, to the lake at ``target`` in large files.
+    """Copy the lake at ``source``, or its chosen ``dates``, to the archive at ``target`` in large files.
 
-    Each task reads small files of one date and writes one large file, so no row is shuffled and no
-    date ends with more files than it had. ``source`` is left alone, and a date appears in ``target``
-    only when it is complete. After a stop, a rerun goes on with the dates that are still missing.
+    ``source`` is left alone, and a date appears in ``target`` only when it is complete. A rerun goes on with the
+    dates that are still missing, and replaces those that have gained late rows since they were copied.
     """
     refuse_stream_output(spark, target)
-    lake = read_lake(spark, source).where(dates)
-
-    @inheritable_thread_target(spark)
-    def rewrite(planned: Row) -> None:
-        rows = lake.where(F.col(PARTITION_COLUMN).eqNullSafe(F.lit(planned.day).cast("date")))
-        folder = date_folder(target, planned.day)
-        if not exists(spark, folder):
-            with publishing(spark, folder) as staging:
-                packed = rows.drop(PARTITION_COLUMN).coalesce(planned.files)
-                packed.write.option("maxRecordsPerFile", 0).parquet(staging)
-        elif read_lake(spark, folder).count() != rows.count():
-            raise ValueError(f"{folder} was compacted before its date was complete; choose a new target")
-
-    write_lake(lake.limit(0), target, append=True)
-    with ThreadPoolExecutor(DATES_AT_ONCE) as jobs:
-        list(jobs.map(rewrite, _files_per_date(lake, target_file_bytes).collect()))
+    snapshot, archive = Lake(spark, source).snapshot(), Lake(spark, target)
+    planned = _file_sizes(snapshot, dates)
+    write_lake(snapshot.rows().limit(0), target, append=True)
+    archived = archive.snapshot()
+    missing = {day: sizes for day, sizes in planned.items() if not exists(spark, date_folder(target, day))}
+    _pack_dates(snapshot, missing, target_file_bytes, target)
+    if len(missing) == len(planned):
+        return
+    now, then = (dict(lake.rows().where(dates).groupBy(_day()).count().collect()) for lake in (snapshot, archived))
+    if grown := {day: planned[day] for day, rows in then.items() if now.get(day, 0) > rows}:
+        outdated = _file_sizes(archived, dates)
+        with archive.revising(archived, archived.only(name for day in grown for name in outdated[day])) as folder:
+            _pack_dates(snapshot, grown, target_file_bytes, folder)
+
+
+def inventory(lake: Lake) -> DataFrame:
+    """Per date, the rows that a lake holds, the size of their text, their last arrival and their files."""
+    return lake.snapshot().rows(with_files=True).groupBy(PARTITION_COLUMN).agg(
+        F.expr("count(*) AS records"),
+        F.expr("sum(octet_length(json_text)) AS json_bytes"),
+        F.expr("max(kafka_timestamp) AS last_arrival"),
+        F.expr("count(DISTINCT file) AS files"),
+    )
 
 
 def compaction_report(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Per date, what the compacted lake holds and how many files it had before and has now."""
-    before = _with_file(read_lake(spark, source)).groupBy(F.col("event_date").alias("source_date"))
-    after = _with_file(read_lake(spark, target)).groupBy("event_date").agg(
+    scattered, compacted = (Lake(spark, path).snapshot().rows(with_files=True) for path in (source, target))
+    before = scattered.groupBy(F.col("event_date").alias("source_date"))
+    after = compacted.groupBy("event_date").agg(
         F.expr("count(*) AS records"),
         F.expr("count(DISTINCT event_id) AS distinct_events"),
         F.expr("min(event_time) AS first_event_time"),
         F.expr("max(event_time) AS last_event_time"),
         F.expr("sum(octet_length(json_text)) AS json_bytes"),
-        F.expr("count(DISTINCT file_name) AS files_after"),
+        F.expr("count(DISTINCT file) AS files_after"),
     )
     return after.join(
-        before.agg(F.expr("count(DISTINCT file_name) AS files_before")), F.expr("event_date <=> source_date")
+        before.agg(F.expr("count(DISTINCT file) AS files_before")), F.expr("event_date <=> source_date")
     ).select(*after.columns[:-1], "files_before", "files_after")
 
 
-def _with_file(lake: DataFrame) -> DataFrame:
-    return lake.select("*", "_metadata.file_name", "_metadata.file_size")
+def _day() -> Column:
+    return F.col(PARTITION_COLUMN).cast("string")
 
 
-def _files_per_date(lake: DataFrame, target_file_bytes: int) -> DataFrame:
-    """One row per date folder: its ``day``, and how many ``files`` it is to have."""
-    return (
-        _with_file(lake)
-        .select(PARTITION_COLUMN, "file_name", "file_size")
-        .distinct()
-        .groupBy(F.col(PARTITION_COLUMN).cast("string").alias("day"))
-        .agg(F.expr(f"least(count(*), ceil(sum(file_size) / {target_file_bytes:d})) AS files"))
-    )
+def _file_sizes(snapshot: Snapshot, dates: Column | str) -> FileSizes:
+    listed = snapshot.rows(with_files=True).where(dates).select(_day(), "file", "file_size").distinct()
+    sizes = defaultdict(dict)
+    for day, name, size in listed.collect():
+        sizes[day][name] = size
+    return sizes
+
+
+def _pack_dates(snapshot: Snapshot, planned: FileSizes, target_file_bytes: int, root: str) -> None:
+    """Write the rows of each date's planned files to that date's folder under ``root``."""
+
+    @inheritable_thread_target(snapshot.spark)
+    def pack(day: str | None) -> None:
+        count = min(len(planned[day]), math.ceil(sum(planned[day].values()) / target_file_bytes))
+        rows = snapshot.only(planned[day]).rows().drop(PARTITION_COLUMN).coalesce(count)
+        with publishing(snapshot.spark, date_folder(root, day)) as staging:
+            rows.write.option("maxRecordsPerFile", 0).parquet(staging)
+
+    with ThreadPoolExecutor(DATES_AT_ONCE) as jobs:
+        list(jobs.map(pack, planned))

@@ -3,17 +3,24 @@
 Few rows need correcting, so the others are copied by the tasks that read them, without a shuffle.
 """
 
+from collections.abc import Iterator
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwake.functions.times import utc_date
-from fleetwake.operators.lookups import BROADCAST_BYTES, fits_broadcast
+from fleetwake.operators.lookups import BROADCAST_BYTES, fits_broadcast, lookup
 from fleetwake.operators.winners import least_per_key
+from fleetwake.schemas import LAKE_COLUMNS
 from fleetwake.sources.files import publishing
-from fleetwake.sources.lake import gathered_by_date, read_lake, write_lake
+from fleetwake.sources.lake import FILE_ID, gathered_by_date, read_lake, write_lake
 from fleetwake.sources.tables import lake_table
 from fleetwake.workspace import checkpointed, fresh_folder
 
+# Twice what a hash takes in a broadcast, since groups of files come out uneven.
+_BYTES_PER_REPEAT = 128
+
 
 def refile_by_utc_date(lake: DataFrame, target: str) -> DataFrame:
     """Publish the lake with each row under the UTC date of its event; return the moves made."""
@@ -34,26 +41,40 @@ def drop_redeliveries(lake: DataFrame, target: str, broadcast_bytes: int = BROAD
 
     Each row also tells how many ``copies`` there were, and whether their texts differed
     (``has_conflict``), which means that the id was reused rather than redelivered.
+
+    Repeats are found from hashes of the ids alone, and only their rows are shuffled. ``lake`` must come
+    straight from files, or have the ``file`` column of a snapshot.
     """
-    single, suspect = _split_off_repeats(lake, broadcast_bytes)
-    audit = [F.expr("count(*) AS copies"), F.expr("min(json_text) != max(json_text) AS has_conflict")]
-    firsts = gathered_by_date(least_per_key(suspect, ["event_id"], "kafka_timestamp", "json_text", totals=audit))
+    rows = lake if "file" in lake.columns else lake.withColumn("file", F.expr(FILE_ID))
+    is_repeat = F.xxhash64("event_id") == F.col("hash")
+    audit = [F.expr("count(*) AS copies"), F.expr("min(md5(json_text)) != max(md5(json_text)) AS has_conflict")]
     with publishing(lake.sparkSession, target) as staging:
-        write_lake(single.selectExpr("*", "1L AS copies", "false AS has_conflict").unionByName(firsts), staging)
+        suspects = []
+        for part, repeats in _groups_of_files(rows, broadcast_bytes):
+            singles = part.join(repeats, is_repeat, "left_anti")
+            write_lake(singles.selectExpr("*", "1L AS copies", "false AS has_conflict"), staging, append=True)
+            suspects.append(checkpointed(part.join(repeats, is_repeat, "left_semi")))
+        suspect = reduce(DataFrame.union, suspects)
+        firsts = least_per_key(suspect, ["event_id"], "kafka_timestamp", "json_text", totals=audit)
+        write_lake(gathered_by_date(firsts), staging, append=True)
     return read_lake(lake.sparkSession, target, "copies bigint, has_conflict boolean")
 
 
-def _split_off_repeats(lake: DataFrame, broadcast_bytes: int) -> tuple[DataFrame, DataFrame]:
-    """The rows whose id surely occurs once, and the others, told apart by hashes of the ids alone.
+def _groups_of_files(rows: DataFrame, broadcast_bytes: int) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """The lake in parts, each with the hashes of its repeated ids, which are few enough to broadcast.
 
-    If too many ids repeat to tell every task which they are, all rows count as the others.
+    A part is a choice of files, and its scan opens no others.
     """
-    id_hash = F.xxhash64("event_id")
-    repeats = checkpointed(lake.groupBy(id_hash.alias("hash")).count().where("count > 1").select("hash"))
-    if not fits_broadcast(repeats, broadcast_bytes):
-        return lake.limit(0), lake
-    repeats, is_repeat = F.broadcast(repeats), id_hash == F.col("hash")
-    return lake.join(repeats, is_repeat, "left_anti"), lake.join(repeats, is_repeat, "left_semi")
+    ids = rows.select(F.xxhash64("event_id").alias("hash"), F.hash("file").alias("holder"))
+    repeats = checkpointed(ids.groupBy("hash").count().where("count > 1").select("hash"))
+    if fits_broadcast(repeats, broadcast_bytes):
+        yield rows.select(LAKE_COLUMNS), F.broadcast(repeats)
+        return
+    repeats = checkpointed(ids.join(repeats, "hash").distinct())
+    count = min(repeats.count() * _BYTES_PER_REPEAT // max(broadcast_bytes, 1) + 1, len(rows.inputFiles()))
+    for group in range(count):
+        part = rows.where(f"pmod(hash(file), {count}) = {group}").select(LAKE_COLUMNS)
+        yield part, lookup(repeats.where(f"pmod(holder, {count}) = {group}").select("hash"), broadcast_bytes)
 
 
 def lake_partition_repair(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -1,18 +1,120 @@
-"""The history lake: Parquet, with one folder per event date."""
+"""The history lake: Parquet, with one folder per event date.
 
+A stream appends files and lists them in its own log, so nothing else can write beside them. Upkeep therefore goes
+to folders of its own under ``_upkeep``, each published whole by one rename. A *revision* is such a folder that also
+names the files that it replaces. :func:`read_lake` returns the stream's rows and those of upkeep, each once.
+"""
+
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 from datetime import date
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from fleetwake.schemas import LAKE_SCHEMA
+from fleetwake.schemas import LAKE_COLUMNS, LAKE_SCHEMA
+from fleetwake.sources import files
 
 PARTITION_COLUMN = "event_date"
 
+# A file's date folder and name, which no other file of a lake has.
+FILE_ID = "substring_index(_metadata.file_path, '/', -2)"
+
+_CHANGES = "_upkeep/changes"
+_REVISION = "change=revision-"
+_REPLACED = "_replaced"
+
+
+@dataclass(frozen=True)
+class Snapshot:
+    """A lake at one moment: the folders of its revisions, and by id the paths of its current and replaced files."""
+
+    spark: SparkSession
+    path: str
+    revisions: list[str]
+    files: dict[str, str]
+    replaced: dict[str, str]
+
+    def rows(self, with_files: bool = False) -> DataFrame:
+        """The rows, if asked with their ``file`` id and ``file_size``."""
+        shown = [*LAKE_COLUMNS, f"{FILE_ID} AS file", "_metadata.file_size"] if with_files else LAKE_COLUMNS
+        by_root = {self.path: []}
+        for path in self.files.values():
+            by_root.setdefault(f"{self.path}/{_CHANGES}" if _CHANGES in path else self.path, []).append(path)
+        scans = (
+            self.spark.read.schema(LAKE_SCHEMA).option("basePath", root).parquet(*paths).selectExpr(*shown)
+            for root, paths in by_root.items()
+            if paths or not self.files
+        )
+        return reduce(DataFrame.union, scans)
+
+    def only(self, file_ids: Iterable[str]) -> "Snapshot":
+        """The part that lies in these files."""
+        return replace(self, files={name: self.files[name] for name in file_ids})
+
+    def holding(self, condition: Column) -> "Snapshot":
+        """The part that lies in the files with a row that meets ``condition``."""
+        holders = self.rows(with_files=True).where(condition).select("file").distinct()
+        return self.only(row.file for row in holders.collect())
+
+
+class Lake:
+    """A lake that takes a stream and upkeep side by side."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self._changes = f"{self.path}/{_CHANGES}"
+        self._own = files.OwnPaths(spark)
+
+    def snapshot(self) -> Snapshot:
+        """The lake as it is now."""
+        changes = set(files.names_in(self.spark, self._changes))
+        revisions = [f"{self._changes}/{name}" for name in sorted(changes) if name.startswith(_REVISION)]
+        lists = (files.read_text(self.spark, f"{folder}/{_REPLACED}") for folder in revisions)
+        gone = {name for text in lists for name in text.splitlines()}
+        reader = self.spark.read.schema(LAKE_SCHEMA)
+        paths = reader.parquet(self.path).inputFiles()
+        if changes:
+            paths += [path for path in reader.parquet(self._changes).inputFiles() if path.split("/")[-3] in changes]
+        found = {"/".join(path.split("/")[-2:]): unquote(path) for path in paths}
+        replaced = {name: found.pop(name) for name in gone & found.keys()}
+        return Snapshot(self.spark, self.path, revisions, found, replaced)
+
+    def stream_writer(self, rows: DataFrame) -> DataStreamWriter:
+        """A writer that appends each row of a stream exactly once, without a shuffle."""
+        return rows.writeStream.format("parquet").partitionBy(PARTITION_COLUMN).option("path", self.path)
+
+    def commit(self, rows: DataFrame, name: str) -> None:
+        """Add rows, unless rows have been added under this ``name`` before."""
+        if not files.exists(self.spark, target := f"{self._changes}/change={name}"):
+            with self._own.publishing(target) as folder:
+                write_lake(rows, folder)
+
+    @contextmanager
+    def revising(self, basis: Snapshot, replaced: Snapshot | None = None) -> Iterator[str]:
+        """Give a folder for dated rows, which take the place of the ``replaced`` files once the block succeeds.
+
+        This fails, and changes nothing, if another revision has been published since ``basis``.
+        """
+        with self._own.publishing(f"{self._changes}/{_REVISION}{len(basis.revisions):08d}") as folder:
+            yield folder
+            files.create(self.spark, f"{folder}/{_REPLACED}", "\n".join(replaced.files if replaced else ()))
+
+    def discard_replaced(self) -> None:
+        """Remove the replaced files that were written through this object. All others are the operator's to remove."""
+        for name, path in self.snapshot().replaced.items():
+            self._own.discard_inside(f"{self._changes}/{path.split('/')[-3]}", name)
+
 
 def read_lake(spark: SparkSession, path: str, extra_columns: str = "") -> DataFrame:
-    """A lake folder; ``extra_columns`` is the DDL of any columns that a job added to it."""
+    """A lake's rows; ``extra_columns`` is the DDL of any columns that a job added to its copy of a lake."""
+    if files.exists(spark, f"{path}/{_CHANGES}"):
+        return Lake(spark, path).snapshot().rows()
     return spark.read.schema(", ".join(filter(None, (LAKE_SCHEMA, extra_columns)))).parquet(path)
 
 
@@ -34,8 +136,3 @@ def write_lake(rows: DataFrame, path: str, *, append: bool = False) -> None:
 def date_folder(path: str, day: date | str | None) -> str:
     """Where a lake keeps the rows of one date."""
     return f"{path}/{PARTITION_COLUMN}={day or '__HIVE_DEFAULT_PARTITION__'}"
-
-
-def lake_stream_writer(rows: DataFrame, path: str) -> DataStreamWriter:
-    """A writer that appends each row of a stream to the lake exactly once, without a shuffle."""
-    return rows.writeStream.format("parquet").partitionBy(PARTITION_COLUMN).option("path", path)

@@ -4,18 +4,23 @@ Both kinds give and take rows of :data:`fleetwake.schemas.MESSAGE_SCHEMA`, so ev
 unchanged against a broker or against an archive of one.
 """
 
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass, field, replace
 from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from fleetwake.operators.ranking import with_position
 from fleetwake.schemas import ARRIVAL, MESSAGE_SCHEMA
 from fleetwake.sources import files
+from fleetwake.workspace import cached, checkpointed
 
 DEFAULT_BROKERS = "localhost:9092"
+WAVE_RECORDS = 1_000_000
+
+_SPLITTING_OPTIONS = ("minPartitions", "maxRecordsPerPartition")
 
 
 @dataclass(frozen=True)
@@ -29,13 +34,17 @@ class FolderTopic:
     path: str
     files_per_batch: int | None = None
 
+    def exists(self, spark: SparkSession) -> bool:
+        """Whether there is anything to read yet."""
+        return files.exists(spark, self.path)
+
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages so far."""
-        return spark.read.schema(MESSAGE_SCHEMA).parquet(self.path)
+        return spark.read.schema(MESSAGE_SCHEMA).parquet(self.path, recursiveFileLookup=True)
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
         """The messages as a stream, which goes on if files have been retired meanwhile."""
-        reader = spark.readStream.schema(MESSAGE_SCHEMA).option("ignoreMissingFiles", True)
+        reader = spark.readStream.schema(MESSAGE_SCHEMA).options(ignoreMissingFiles=True, recursiveFileLookup=True)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         if not files.is_file(spark, self.path):
@@ -53,6 +62,14 @@ class FolderTopic:
         files.refuse_stream_output(records.sparkSession, self.path)
         records.write.mode("append").parquet(self.path)
 
+    def commit(self, records: DataFrame, name: str) -> None:
+        """Append a batch of records all at once, unless one has been appended under this ``name`` before."""
+        spark, target = records.sparkSession, f"{self.path}/{name}"
+        files.refuse_stream_output(spark, self.path)
+        if not files.exists(spark, target):
+            with files.publishing(spark, target) as folder:
+                records.write.parquet(folder)
+
     def backlog(self, spark: SparkSession, checkpoint: str, progress: dict) -> int:
         """The messages in files that a query has not finished, given its source's progress report."""
         finished = (
@@ -74,6 +91,15 @@ class KafkaTopic:
     name: str
     brokers: str = DEFAULT_BROKERS
     options: Mapping[str, str] = field(default_factory=dict)
+    splits_partitions: bool = True
+
+    def unsplit(self) -> "KafkaTopic":
+        """This topic read by one task per partition, which passes each key's messages on in their order."""
+        return replace(self, splits_partitions=False)
+
+    def exists(self, spark: SparkSession) -> bool:
+        """A broker's topics are created beforehand."""
+        return True
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages that the broker still holds."""
@@ -88,9 +114,13 @@ class KafkaTopic:
         return to_kafka(records).writeStream.format("kafka").options(**self.write_options())
 
     def publish(self, records: DataFrame) -> None:
-        """Append a batch of records. The broker keeps a key in order only from one producer."""
-        ordered = records.repartition("msg_key").sortWithinPartitions(*ARRIVAL)
-        to_kafka(ordered).write.format("kafka").options(**self.write_options()).save()
+        """Append a batch of records, each key's in order of arrival."""
+        for wave in in_waves(records):
+            to_kafka(wave).write.format("kafka").options(**self.write_options()).save()
+
+    def commit(self, records: DataFrame, name: str) -> None:
+        """Append a batch of records. The broker knows no names, so a repeated batch is appended again."""
+        self.publish(records)
 
     def backlog(self, spark: SparkSession, checkpoint: str, progress: dict) -> int:
         """The offsets that a query has yet to read, given its source's progress report."""
@@ -100,13 +130,14 @@ class KafkaTopic:
 
     def read_options(self, spark: SparkSession) -> dict[str, str]:
         """Connector options for reading. A busy partition is read by several tasks, each a range of offsets."""
-        return {
+        options = {
             "kafka.bootstrap.servers": self.brokers,
             "subscribe": self.name,
             "failOnDataLoss": "false",
             "minPartitions": str(spark.sparkContext.defaultParallelism),
             **self.options,
         }
+        return {key: value for key, value in options.items() if self.splits_partitions or key not in _SPLITTING_OPTIONS}
 
     def stream_options(self, spark: SparkSession) -> dict[str, str]:
         """Connector options for reading a stream, which first starts at the end of the topic."""
@@ -125,6 +156,26 @@ CLEAN_TOPIC = KafkaTopic("rover.telemetry.clean")
 ALERT_TOPIC = KafkaTopic("rover.alerts")
 
 
+def in_waves(records: DataFrame, wave_records: int = WAVE_RECORDS) -> Iterator[DataFrame]:
+    """The records in parts to be sent one after the other, each with every key sorted inside one task.
+
+    A broker keeps a key in order only from one producer. A wave holds at most ``wave_records`` of a key,
+    so no task has to sort and send the whole of a busy one.
+    """
+
+    def by_key(wave: DataFrame) -> DataFrame:
+        return wave.select(records.columns).repartition("msg_key").sortWithinPartitions(*ARRIVAL)
+
+    with cached(records):
+        busiest = records.groupBy("msg_key").count().selectExpr("zeroifnull(max(count))").first()[0]
+        if busiest <= wave_records:
+            yield by_key(records)
+            return
+        numbered = checkpointed(with_position(records, ["msg_key"], ARRIVAL, "position"))
+    for sent in range(0, busiest, wave_records):
+        yield by_key(numbered.where(F.col("position").between(sent + 1, sent + wave_records)))
+
+
 def from_kafka(rows: DataFrame) -> DataFrame:
     """Rows of the Kafka connector as messages."""
     return rows.selectExpr(

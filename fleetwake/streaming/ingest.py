@@ -1,22 +1,44 @@
 """Ingest: raw telemetry in; clean events, the history lake and alerts out.
 
 The three outputs are independent queries, so a slow lake does not hold up alerts. None of them
-shuffles or keeps state: throughput grows with the number of partitions.
+shuffles its rows or keeps state: throughput grows with the number of partitions.
 """
 
+import time
+from collections.abc import Callable
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwake.operators.unions import labelled_union
 from fleetwake.schemas import ALERT, CLEAN_EVENT, columns, only
-from fleetwake.sources.lake import lake_stream_writer, read_lake
+from fleetwake.sources.batch_table import BatchTable
+from fleetwake.sources.lake import Lake, read_lake
 from fleetwake.sources.messages import from_records, lake_rows, raised_alerts, raw_events, to_records
 from fleetwake.sources.tables import stream_table, topic_table
-from fleetwake.sources.topics import ALERT_TOPIC, CLEAN_TOPIC, RAW_TOPIC, FolderTopic, Topic
+from fleetwake.sources.topics import ALERT_TOPIC, CLEAN_TOPIC, RAW_TOPIC, FolderTopic, KafkaTopic, Topic
 from fleetwake.streaming.job import StreamJob
+from fleetwake.workspace import cached
+
+_PROGRESS_SCHEMA = (
+    "batch_id bigint, partition_id bigint, messages bigint, records bigint, "
+    "first_offset bigint, last_offset bigint, duration_ms bigint, finished_at timestamp"
+)
+
+
+class Output(NamedTuple):
+    """Which accepted events an output takes, and how it shapes them."""
 
-# Each output reports the rows that it writes in its progress, under this name.
-WRITTEN_METRIC = "written"
+    choose: Callable[[DataFrame], DataFrame]
+    shape: Callable[[DataFrame], DataFrame]
+
+
+OUTPUTS = {
+    "clean": Output(lambda events: events, lambda events: to_records(events, CLEAN_EVENT)),
+    "lake": Output(lambda events: events, lake_rows),
+    "alerts": Output(raised_alerts, lambda alerts: to_records(alerts, ALERT)),
+}
 
 
 def start_ingest(
@@ -25,37 +47,88 @@ def start_ingest(
     clean: Topic = CLEAN_TOPIC,
     alerts: Topic = ALERT_TOPIC,
     lake_path: str | None = None,
+    keep_progress: bool = False,
 ) -> None:
-    """Start all three outputs; the lake defaults to the folder ``lake`` in the job's home."""
-    events = raw_events(source.read_stream(job.spark))
-    publish_clean_events(job, events, clean)
-    export_to_lake(job, events, lake_path or job.path("lake"))
-    publish_alerts(job, events, alerts)
+    """Start all three outputs; the lake defaults to the folder ``lake`` in the job's home.
+
+    ``keep_progress`` stores the figures of every batch, at the price of a small job each. It must be chosen
+    when a home is first used, and then stays on.
+    """
+    sinks = {"clean": clean, "lake": Lake(job.spark, lake_path or job.path("lake")), "alerts": alerts}
+    keep_progress = keep_progress or not all(progress_table(job, name).is_unwritten() for name in sinks)
+    events = raw_events(messages := source.read_stream(job.spark))
+    for name, sink in sinks.items():
+        direct = direct_source(source, sink)
+        if keep_progress or direct is None:
+            _write_by_batch(job, name, messages, sink, keep_progress)
+        else:
+            _write_directly(job, name, events if direct is source else raw_events(direct.read_stream(job.spark)), sink)
+
+
+def direct_source(source: Topic, sink: Topic | Lake) -> Topic | None:
+    """How to read ``source`` so that tasks can write straight to ``sink``; null if batches must be sorted first.
+
+    Folders store each message's arrival, but a broker orders a rover's messages as its producers send them.
+    """
+    if not isinstance(sink, KafkaTopic):
+        return source
+    return source.unsplit() if isinstance(source, KafkaTopic) else None
+
+
+def progress_table(job: StreamJob, name: str) -> BatchTable:
+    """What each batch of an output read and wrote, per partition of the source."""
+    return job.table(f"{name}_progress", _PROGRESS_SCHEMA)
 
 
 def publish_clean_events(job: StreamJob, events: DataFrame, topic: Topic) -> None:
     """Publish every accepted event as a clean record keyed by its rover."""
-    job.start("clean", topic.stream_writer(_counted(to_records(events, CLEAN_EVENT))))
+    _write_directly(job, "clean", events, topic)
 
 
 def export_to_lake(job: StreamJob, events: DataFrame, path: str) -> None:
     """Append every accepted event, with its original text, under its UTC date."""
-    job.start("lake", lake_stream_writer(_counted(lake_rows(events)), path))
+    _write_directly(job, "lake", events, Lake(job.spark, path))
 
 
 def publish_alerts(job: StreamJob, events: DataFrame, topic: Topic) -> None:
     """Publish one alert for every event with polluted air or a low battery."""
-    job.start("alerts", topic.stream_writer(_counted(to_records(raised_alerts(events), ALERT))))
+    _write_directly(job, "alerts", events, topic)
+
+
+def _write_directly(job: StreamJob, name: str, events: DataFrame, sink: Topic | Lake) -> None:
+    choose, shape = OUTPUTS[name]
+    job.start(name, sink.stream_writer(shape(choose(events))))
+
+
+def _write_by_batch(job: StreamJob, name: str, messages: DataFrame, sink: Topic | Lake, keep_progress: bool) -> None:
+    (choose, shape), progress = OUTPUTS[name], progress_table(job, name)
 
+    def write(batch: DataFrame, batch_id: int) -> None:
+        began = time.monotonic()
+        with cached(choose(raw_events(batch))) as chosen:
+            sink.commit(shape(chosen), f"{job.query_id(name)}-{batch_id}")
+            figures = labelled_union("kind", {"message": batch, "record": chosen.select(batch.columns)})
+            figures = figures.groupBy("partition_id").agg(
+                F.expr("count_if(kind = 'message') AS messages"),
+                F.expr("count_if(kind = 'record') AS records"),
+                F.expr("min(msg_offset) AS first_offset"),
+                F.expr("max(msg_offset) AS last_offset"),
+                F.lit(batch_id).alias("batch_id"),
+                F.lit(round(1000 * (time.monotonic() - began))).alias("duration_ms"),
+                F.current_timestamp().alias("finished_at"),
+            )
+            if keep_progress:
+                progress.commit(figures, batch_id)
 
-def _counted(rows: DataFrame) -> DataFrame:
-    return rows.observe(WRITTEN_METRIC, F.expr("count(*) AS rows"))
+    job.for_each_batch(name, messages, write)
 
 
-def start_ingest_to_folders(job: StreamJob, source: Topic) -> tuple[FolderTopic, FolderTopic]:
+def start_ingest_to_folders(
+    job: StreamJob, source: Topic, keep_progress: bool = False
+) -> tuple[FolderTopic, FolderTopic]:
     """Start ingest with all outputs in the job's home; return the clean and the alert topic."""
     clean, alerts = FolderTopic(job.path("clean")), FolderTopic(job.path("alerts"))
-    start_ingest(job, source, clean, alerts)
+    start_ingest(job, source, clean, alerts, keep_progress=keep_progress)
     return clean, alerts
 
 

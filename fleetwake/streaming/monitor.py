@@ -1,4 +1,8 @@
-"""How a job's queries are doing: throughput, batch duration, backlog and failures."""
+"""How ingest is doing: throughput, batch duration, position, backlog and failures.
+
+Totals come from the tables that ingest keeps with ``keep_progress``. They cover every batch since the home was
+first used, and any process can read them, during a run or after it.
+"""
 
 import json
 from contextlib import suppress
@@ -9,13 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from fleetwake.operators.lookups import lookup
+from fleetwake.operators.unions import labelled_union
+from fleetwake.sources.batch_table import BatchTable
 from fleetwake.sources.tables import topic_table
 from fleetwake.sources.topics import Topic
-from fleetwake.streaming.ingest import WRITTEN_METRIC, start_ingest_to_folders
+from fleetwake.streaming.ingest import OUTPUTS, progress_table, start_ingest_to_folders
 from fleetwake.streaming.job import StreamJob
 
-_BATCHES = pa.schema(
-    {"output": pa.string(), "batch_id": pa.int64(), "read": pa.int64(), "written": pa.int64(), "millis": pa.int64()}
+_RUNS_SCHEMA = (
+    "run int, sink string, partition_id bigint, messages bigint, records bigint, "
+    "last_offset bigint, backlog bigint, batches bigint"
 )
 _CONDITIONS = pa.schema(
     {"output": pa.string(), "state": pa.string(), "backlog_messages": pa.int64(), "failure": pa.string()}
@@ -23,19 +31,42 @@ _CONDITIONS = pa.schema(
 
 
 def batch_history(job: StreamJob) -> DataFrame:
-    """The rows read and written and the duration of each query's recent batches, as Spark retains them."""
-    batches = [
-        {
-            "output": name,
-            "batch_id": progress["batchId"],
-            "read": progress["numInputRows"],
-            "written": progress.get("observedMetrics", {}).get(WRITTEN_METRIC, {}).get("rows"),
-            "millis": progress["durationMs"]["triggerExecution"],
-        }
-        for name, query in job.queries.items()
-        for progress in _finished_batches(query)
-    ]
-    return job.spark.createDataFrame(pa.Table.from_pylist(batches, _BATCHES))
+    """The stored figures of every batch, per ``sink`` and partition."""
+    return labelled_union("sink", {name: progress_table(job, name).read() for name in OUTPUTS})
+
+
+def positions(job: StreamJob, source: Topic) -> DataFrame:
+    """Per sink and partition of ``source``: totals so far, the last offset read, and the messages after it."""
+    read = batch_history(job).groupBy("sink", "partition_id").agg(
+        F.expr("sum(messages) AS messages"),
+        F.expr("sum(records) AS records"),
+        F.expr("max(last_offset) AS last_offset"),
+        F.expr("count(*) AS batches"),
+    )
+    unread = (
+        source.read(job.spark)
+        .select("partition_id", "msg_offset", F.explode(F.lit(list(OUTPUTS))).alias("sink"))
+        .join(lookup(read), ["sink", "partition_id"], "left")
+        .groupBy("sink", "partition_id")
+        .agg(F.expr("count_if(last_offset IS NULL OR msg_offset > last_offset) AS backlog"))
+    )
+    return read.join(unread, ["sink", "partition_id"], "full").fillna(0, ["messages", "records", "batches", "backlog"])
+
+
+def record_run(job: StreamJob, source: Topic) -> None:
+    """Store the :func:`positions` with which a run has ended, under the next run number."""
+    runs = _runs(job)
+    earlier = runs.read().selectExpr("zeroifnull(max(run))").first()[0]
+    runs.commit(positions(job, source).withColumn("run", F.lit(earlier + 1)), earlier)
+
+
+def run_history(job: StreamJob) -> DataFrame:
+    """The positions with which each recorded run ended."""
+    return _runs(job).read()
+
+
+def _runs(job: StreamJob) -> BatchTable:
+    return job.table("runs", _RUNS_SCHEMA)
 
 
 def progress_report(job: StreamJob, source: Topic) -> DataFrame:
@@ -44,7 +75,10 @@ def progress_report(job: StreamJob, source: Topic) -> DataFrame:
     ``backlog_messages`` is what the query has yet to read; it is null until a batch has finished.
     """
     conditions = [_condition(job, name, source) for name in job.queries]
-    figures = batch_history(job).groupBy("output").agg(
+    batches = batch_history(job).groupBy(F.col("sink").alias("output"), "batch_id").agg(
+        F.expr("sum(messages) AS read"), F.expr("sum(records) AS written"), F.expr("max(duration_ms) AS millis")
+    )
+    figures = batches.groupBy("output").agg(
         F.expr("count(*) AS batches"),
         F.expr("sum(read) AS input_rows"),
         F.expr("sum(written) AS output_rows"),
@@ -60,16 +94,11 @@ def progress_report(job: StreamJob, source: Topic) -> DataFrame:
     )
 
 
-def _finished_batches(query: StreamingQuery) -> list[dict]:
-    """The query's progress reports, without those of triggers that found nothing to do."""
-    reports = (json.loads(progress.json) for progress in query.recentProgress)
-    return [report for report in reports if "addBatch" in report["durationMs"]]
-
-
 def _condition(job: StreamJob, name: str, source: Topic) -> dict:
     query = job.queries[name]
-    error, batches = query.exception(), _finished_batches(query)
-    backlog = source.backlog(job.spark, job.checkpoint(name), batches[-1]["sources"][0]) if batches else None
+    error, last = query.exception(), query.lastProgress
+    reading = json.loads(last.json)["sources"][0] if last else {}
+    backlog = source.backlog(job.spark, job.checkpoint(name), reading) if reading.get("endOffset") else None
     return {
         "output": name,
         "state": "failed" if error else "running" if query.isActive else "stopped",
@@ -82,5 +111,5 @@ def stream_progress_monitor(spark: SparkSession, data_dir: str, home: str | None
     """Run ingest and report each output's throughput, batch duration, backlog and failure, if any."""
     source = topic_table(data_dir, "raw_topic")
     with suppress(StreamingQueryException), StreamJob.once(spark, "monitored-ingest", home) as job:
-        start_ingest_to_folders(job, source)
+        start_ingest_to_folders(job, source, keep_progress=True)
     return progress_report(job, source)

@@ -1,21 +1,27 @@
 """What the jobs that write leave behind: whole tables, safe reruns and untouched inputs."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from fleetwake.functions.times import utc_date
 from fleetwake.plans.lake.backfill import append_backlog
-from fleetwake.plans.lake.compaction import compact, compaction_report
+from fleetwake.plans.lake.compaction import compact, compact_in_place, compaction_report, inventory
 from fleetwake.plans.lake.inspection import scan_area
 from fleetwake.plans.lake.repair import drop_redeliveries, refile_by_utc_date
+from fleetwake.plans.lake.retention import hourly_report, retire
 from fleetwake.plans.quality.validation import split_by_validity
 from fleetwake.plans.serving.state import write_merged_store
 from fleetwake.schemas import LAKE_COLUMNS
-from fleetwake.sources.lake import filed_between, read_lake, write_lake
+from fleetwake.sources.lake import Lake, filed_between, read_lake, write_lake
 from fleetwake.sources.messages import raw_events, rover_reports
 from fleetwake.sources.tables import read_table
+from fleetwake.sources.topics import FolderTopic
+from fleetwake.streaming.ingest import export_to_lake
+from fleetwake.streaming.job import StreamJob
 from tests.comparing import assert_same_table, physical_plan, records, rows_of
 
 
@@ -51,7 +57,7 @@ def test_compaction_spreads_a_large_date_but_never_adds_files(spark, lake_path,
     assert sum(row.records for row in report) == read_lake(spark, lake_path).count()
 
 
-def test_compaction_goes_on_with_missing_dates_and_notices_late_rows(spark, lake_path, tmp_path):
+def test_compaction_goes_on_with_missing_dates_and_takes_in_late_rows(spark, lake_path, tmp_path):
     target = tmp_path / "archive"
     compact(spark, lake_path, str(target), filed_between("2025-03-05", "2025-03-06"))
     archived = set(target.rglob("*.parquet"))
@@ -62,8 +68,54 @@ def test_compaction_goes_on_with_missing_dates_and_notices_late_rows(spark, lake
     assert_same_table(read_lake(spark, str(target)), read_lake(spark, lake_path))
 
     write_lake(read_lake(spark, str(target)).limit(1), lake_path, append=True)
-    with pytest.raises(ValueError, match="before its date was complete"):
+    for _ in range(2):
         compact(spark, lake_path, str(target))
+        assert_same_table(read_lake(spark, str(target)), read_lake(spark, lake_path))
+
+
+def test_compaction_in_place_takes_in_late_rows_and_removes_no_file(spark, table, lake_path):
+    lake, rows = Lake(spark, lake_path), table("telemetry_lake")
+    originals = set(Path(lake_path).rglob("*.parquet"))
+    compact_in_place(lake)
+    late = rows.where("event_date IS NULL OR sequence_no = 3")
+    write_lake(late, lake_path, append=True)
+    for _ in range(2):
+        compact_in_place(lake)
+    assert_same_table(read_lake(spark, lake_path), rows.union(late))
+    assert {row.files for row in records(inventory(lake))} == {1}
+    assert len(lake.snapshot().revisions) == 2
+    lake.discard_replaced()
+    assert originals < set(Path(lake_path).rglob("*.parquet"))
+
+
+def test_a_revision_that_stops_or_is_overtaken_changes_nothing(spark, table, tmp_path):
+    lake = Lake(spark, str(tmp_path / "a lake"))
+    for _ in range(2):
+        lake.commit(table("telemetry_lake"), "history")
+    basis = lake.snapshot()
+    with pytest.raises(RuntimeError), lake.revising(basis, replaced=basis) as folder:
+        write_lake(basis.rows().limit(1), folder)
+        raise RuntimeError
+    retire(lake, "2025-03-06")
+    expected = read_lake(spark, lake.path).toArrow()
+    with pytest.raises(FileExistsError), lake.revising(basis, replaced=basis):
+        pass
+    assert_same_table(read_lake(spark, lake.path), expected)
+    assert sum(row.retired_rows + row.kept_rows for row in records(hourly_report(lake))) == basis.rows().count()
+
+
+def test_retired_rows_leave_the_lake_but_not_the_report(awkward, table, tmp_path):
+    lake, rows = Lake(awkward, str(tmp_path)), table("telemetry_lake")
+    lake.commit(rows, "history")
+    figures = ["rover_id", "hour_start", "retired_rows + kept_rows AS records", "mean_aqi", "max_aqi", "min_battery"]
+    untouched = hourly_report(lake).selectExpr(*figures).toArrow()
+    for cutoff in ("2025-03-06", "2025-03-07", "2025-03-07"):
+        retire(lake, cutoff)
+    lake.discard_replaced()
+    kept = rows.where(F.coalesce("event_date", utc_date("kafka_timestamp")) >= "2025-03-07")
+    assert_same_table(read_lake(awkward, lake.path), kept)
+    assert_same_table(hourly_report(lake).selectExpr(*figures), untouched)
+    assert not list(tmp_path.rglob("event_date=2025-03-06/*.parquet"))
 
 
 def test_refiling_changes_only_dates_and_a_second_run_moves_nothing(awkward, table, tmp_path):
@@ -85,9 +137,10 @@ def test_a_rewrite_that_fails_leaves_nothing_and_can_run_again(table, tmp_path):
         drop_redeliveries(lake, target)
 
 
-def test_deduplication_gives_the_same_when_the_repeats_are_too_many_to_broadcast(table, tmp_path):
+@pytest.mark.parametrize("broadcast_bytes", [0, 3000])
+def test_deduplication_gives_the_same_when_the_repeats_are_too_many_to_broadcast(table, tmp_path, broadcast_bytes):
     lake = table("telemetry_lake")
-    shuffled = drop_redeliveries(lake, str(tmp_path / "shuffled"), broadcast_bytes=0)
+    shuffled = drop_redeliveries(lake, str(tmp_path / "shuffled"), broadcast_bytes)
     assert_same_table(shuffled, drop_redeliveries(lake, str(tmp_path / "broadcast")))
 
 
@@ -100,10 +153,22 @@ def test_a_backlog_is_appended_once(awkward, table, lake_path):
         assert sorted(rows_of(read_lake(awkward, lake_path).select("event_id"))) == sorted([*before, *new_ids])
 
 
-def test_a_backlog_is_not_appended_where_readers_would_miss_it(table, tmp_path):
-    (tmp_path / "_spark_metadata").mkdir()
-    with pytest.raises(ValueError, match="belongs to a stream"):
-        append_backlog(str(tmp_path), table("raw_topic"))
+def test_a_stream_goes_on_after_a_backfill_and_a_compaction_of_its_lake(awkward, table, tmp_path):
+    lake, topic = Lake(awkward, str(tmp_path / "lake")), FolderTopic(str(tmp_path / "topic"))
+    first, backlog, last = (table("raw_topic").where(f"partition_id = {number}") for number in range(3))
+
+    def stream(messages):
+        topic.publish(messages)
+        with StreamJob(awkward, str(tmp_path / "home")) as job:
+            export_to_lake(job, raw_events(topic.read_stream(awkward)), lake.path)
+
+    stream(first)
+    append_backlog(lake.path, backlog)
+    compact_in_place(lake)
+    stream(last)
+    streamed, offered, later = (rows_of(raw_events(part).select("event_id")) for part in (first, backlog, last))
+    expected = [*streamed, *set(offered) - set(streamed), *later]
+    assert sorted(rows_of(read_lake(awkward, lake.path).select("event_id"))) == sorted(expected)
 
 
 def test_valid_and_quarantined_rows_add_up_to_the_lake(awkward, table, tmp_path):

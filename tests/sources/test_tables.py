@@ -1,5 +1,6 @@
 """The tables that streams maintain, topics, and the shared folder."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -8,7 +9,8 @@ from fleetwake.schemas import MESSAGE_SCHEMA
 from fleetwake.sources import batch_table
 from fleetwake.sources.batch_table import BatchTable, UpsertTable, summed_by
 from fleetwake.sources.tables import table_to_parse
-from fleetwake.sources.topics import FolderTopic, KafkaTopic, from_kafka, to_kafka, topic_at
+from fleetwake.sources.topics import FolderTopic, KafkaTopic, from_kafka, in_waves, to_kafka, topic_at
+from fleetwake.streaming.ingest import direct_source
 from fleetwake.workspace import checkpointed, shared_folder
 from tests.comparing import assert_same_rows, physical_plan, rows_of
 
@@ -57,6 +59,16 @@ def test_a_restarted_table_removes_nothing_of_an_earlier_run(spark, tmp_path, mo
         restarted.replace(_row(spark, 1, batch_id), batch_id)
     assert rows_of(restarted.read()) == [(1, 3)]
     assert earlier <= set(tmp_path.rglob("*"))
+    assert [Path(folder) for folder in restarted.superseded_folders()] == list(tmp_path.glob("data/0_0_*"))
+
+
+def test_a_sweep_shows_until_the_next_batch_which_does_not_build_on_it(spark, tmp_path):
+    table = BatchTable(spark, str(tmp_path), SCHEMA, summed_by("key"))
+    table.commit(_row(spark, 1, 10), 0)
+    table.sweep(lambda rows: rows.where("amount > 10"))
+    assert table.read().isEmpty()
+    table.commit(_row(spark, 1, 5), 1)
+    assert rows_of(table.read()) == [(1, 15)]
 
 
 def test_an_upsert_replaces_only_its_own_key(spark, tmp_path):
@@ -79,6 +91,22 @@ def test_a_kafka_stream_starts_at_the_end_and_goes_on_over_missing_offsets(spark
     assert (options["subscribe"], options["maxOffsetsPerTrigger"]) == ("events", "500")
 
 
+def test_a_source_that_feeds_a_broker_is_not_split_or_else_is_sorted(spark):
+    broker, folder = topic_at("kafka://a:9092/events?maxRecordsPerPartition=9"), FolderTopic("events")
+    splitting = {"minPartitions", "maxRecordsPerPartition"}
+    assert splitting <= direct_source(broker, folder).stream_options(spark).keys()
+    assert not splitting & direct_source(broker, broker).stream_options(spark).keys()
+    assert direct_source(folder, broker) is None
+
+
+def test_a_busy_key_is_sent_in_waves_that_keep_its_order(spark):
+    place = "timestamp_seconds(1) AS msg_time", "0L AS partition_id", "id * 7 % 50 AS msg_offset"
+    messages = spark.range(50).selectExpr("binary(IF(id < 45, 'busy', 'quiet')) AS msg_key", *place)
+    waves = [[row.msg_offset for row in wave.collect() if row.msg_key == b"busy"] for wave in in_waves(messages, 20)]
+    assert list(map(len, waves)) == [20, 20, 5]
+    assert sum(waves, []) == sorted(number * 7 % 50 for number in range(45))
+
+
 def test_connector_rows_become_messages_and_back(spark):
     rows = spark.sql("SELECT X'6B' AS key, X'76' AS value, 't' AS topic, 3 AS partition, 9L AS offset, now() timestamp")
     assert from_kafka(rows).dtypes == spark.createDataFrame([], MESSAGE_SCHEMA).dtypes

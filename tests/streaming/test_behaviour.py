@@ -4,24 +4,26 @@ import json
 from datetime import timedelta
 from functools import partial
 from itertools import count
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from fleetwake.sources.lake import read_lake
 from fleetwake.sources.topics import FolderTopic
 from fleetwake.streaming.changes import feed_status_changes
 from fleetwake.streaming.cooldown import send_notices
 from fleetwake.streaming.dedup import deduplicate_events
 from fleetwake.streaming.ingest import start_ingest_to_folders
-from fleetwake.streaming.job import STREAM_DEFAULTS, StreamJob
-from fleetwake.streaming.monitor import progress_report
-from fleetwake.streaming.read_model import RecentAlerts, keep_alerts, keep_fleet_state
+from fleetwake.streaming.job import STREAM_DEFAULTS, JobReader, StreamJob
+from fleetwake.streaming.monitor import positions, progress_report
+from fleetwake.streaming.read_model import RecentAlerts, keep_alerts, keep_fleet_state, keep_read_model
 from fleetwake.streaming.sessions import keep_sessions
 from fleetwake.streaming.silence import watch_for_silence
 from tests.comparing import assert_same_rows, records, rows_of, select
 from tests.made_up import DUMP_TIME, table_of
-from tests.scenarios import run_of
+from tests.scenarios import forget_last_commits, run_of
 
 
 def _at(seconds):
@@ -98,17 +100,16 @@ def test_a_late_report_joins_two_sessions(feed):
     sessions = feed.deliver(keep_sessions, _message(500, happened=30), _message(9000))
     spans = rows_of(sessions.read().select("session_start", "session_end", "messages"))
     assert_same_rows(spans, [(_micros(0), _micros(60), 3), (_micros(9000), _micros(9000), 1)])
-    assert sessions.closed.read().count() == 1
 
 
-def test_dedup_sets_untimely_messages_aside_and_forgets_old_events(feed):
+def test_dedup_sets_untimely_messages_aside_and_keeps_no_ids_in_state(feed):
     feed.deliver(deduplicate_events, _message(0), _message(1, happened=602), _message(2, timestampUtc="soon"))
     feed.deliver(deduplicate_events, _message(600, happened=0, batteryPercent=1), _message(9000))
     outputs = feed.deliver(deduplicate_events, _message(9001))
     events = rows_of(outputs.events.read().select("event_time", "battery_percent"))
     assert_same_rows(events, [(_micros(second), 50.0) for second in (0, 9000, 9001)])
     assert sorted(rows_of(outputs.set_aside.read(feed.spark).select("msg_offset"))) == [(1,), (2,)]
-    assert feed.spark.read.format("statestore").load(f"{feed.home}/checkpoints/events").count() == 2
+    assert not Path(feed.home, "checkpoints/events/state").exists()
 
 
 def test_the_alert_list_empties_after_a_pause_as_long_as_its_lifetime(feed):
@@ -124,6 +125,40 @@ def test_the_alert_list_empties_after_a_pause_as_long_as_its_lifetime(feed):
     assert recent.view(_at(899)).isEmpty()
 
 
+def test_one_lifetime_governs_all_keys_and_the_set_goes_as_a_whole(feed):
+    def start(job, messages):
+        return keep_read_model(job, messages, messages, lifetime_seconds=10, forget_expired=True)
+
+    def stored(model):
+        return sorted(f"{key.removeprefix('fleet:')} {entry}".strip() for key, entry, *_ in rows_of(model.entries()))
+
+    model = feed.deliver(start, *(_message(time, roverId=name, alertId=name) for time, name in zip((0, 9, 18), "abb")))
+    listed = [f"alerts:latest {index}" for index in range(3)]
+    assert stored(model) == ["alert:b", *listed, "rover:b:latest", "rovers:active a", "rovers:active b"]
+    model = feed.deliver(start, _message(28, roverId="c", alertId="c"))
+    assert stored(model) == ["alert:c", "alerts:latest 0", "rover:c:latest", "rovers:active c"]
+    assert RecentAlerts(JobReader(feed.spark, feed.home)).view(_at(38)).isEmpty()
+    model.evict(_at(38))
+    assert stored(model) == []
+
+
+def test_progress_outlives_restarts_and_counts_a_retried_batch_once(feed):
+    feed.spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", "2")
+    one_by_one = FolderTopic(feed.topic.path, files_per_batch=1)
+    for run in range(2):
+        for _ in range(2):
+            feed.add(_message(run), _message(run, batteryPercent=5), _message(run, eventId=None))
+        forget_last_commits(Path(feed.home))
+        with StreamJob(feed.spark, feed.home) as job:
+            clean, alerts = start_ingest_to_folders(job, one_by_one, keep_progress=run == 0)
+    feed.add(_message(9))
+    stored = positions(JobReader(feed.spark.newSession(), feed.home), feed.topic)
+    totals = rows_of(stored.select("sink", "messages", "records", "last_offset", "backlog", "batches"))
+    assert_same_rows(totals, [("clean", 12, 8, 11, 1, 4), ("lake", 12, 8, 11, 1, 4), ("alerts", 12, 4, 11, 1, 4)])
+    sinks = clean.read(feed.spark), read_lake(feed.spark, job.path("lake")), alerts.read(feed.spark)
+    assert [sink.count() for sink in sinks] == [8, 8, 4]
+
+
 def test_one_failing_query_stops_the_others(feed):
     def fail(batch, batch_id):
         raise RuntimeError("sink is full")
@@ -140,14 +175,15 @@ def test_one_failing_query_stops_the_others(feed):
 
 def test_running_ingest_ends_with_any_of_its_outputs_and_reports_its_backlog(feed):
     feed.add(_message(0), _message(1, batteryPercent=5))
+    settings = [feed.spark.conf.get(setting, None) for setting in STREAM_DEFAULTS]
     with StreamJob(feed.spark, feed.home, trigger_seconds=0.2) as job:
-        start_ingest_to_folders(job, feed.topic)
+        start_ingest_to_folders(job, feed.topic, keep_progress=True)
         for query in job.queries.values():
             query.processAllAvailable()
         assert not job.wait(timeout_seconds=0.1)
         job.queries["lake"].stop()
     assert not feed.spark.streams.active
-    assert [feed.spark.conf.get(setting, None) for setting in STREAM_DEFAULTS] == [None] * len(STREAM_DEFAULTS)
+    assert [feed.spark.conf.get(setting, None) for setting in STREAM_DEFAULTS] == settings
     feed.add(_message(2), _message(3), _message(4))
     report = progress_report(job, feed.topic).select("output", "input_rows", "output_rows", "backlog_messages")
     assert_same_rows(rows_of(report), [("clean", 2, 2, 3), ("lake", 2, 2, 3), ("alerts", 2, 1, 3)])

@@ -15,13 +15,15 @@ from tests.comparing import assert_same_table, query, rows_of
 from tests.scenarios import JOBS
 
 
-def test_ingest_state_keeping_serving_and_lake_upkeep_work_together(spark, scenarios, tmp_path, monkeypatch):
+def test_ingest_state_keeping_serving_and_lake_upkeep_work_together(spark, scenarios, tmp_path, monkeypatch, capsys):
     data_dir = scenarios.folders["sample"]
     for name, folder in {"RAW": "raw", "CLEAN": "clean_topic.parquet", "ALERTS": "alerts", "LAKE": "lake"}.items():
         monkeypatch.setenv(f"FLEETWAKE_{name}", f"{tmp_path}/{folder}")
     FolderTopic(f"{tmp_path}/raw").publish(arrived_by(read_table(spark, data_dir, "raw_topic"), RAW_TOPIC_END))
 
-    main(["ingest", f"{tmp_path}/ingest"])
+    main(["ingest", f"{tmp_path}/ingest", "--keep-progress"])
+    main(["progress", f"{tmp_path}/ingest", "--runs", "--output", f"{tmp_path}/progress"])
+    assert set(rows_of(spark.read.parquet(f"{tmp_path}/progress").select("run", "backlog"))) == {(1, 0)}
     main(["keep-state", f"{tmp_path}/state"])
     main(["fleet", f"{tmp_path}/state", "--as-of", RAW_TOPIC_END, "--output", f"{tmp_path}/fleet"])
     without_revivals = query(data_dir, all_definitions()["raw_to_fleet_view"])
@@ -38,6 +40,15 @@ def test_ingest_state_keeping_serving_and_lake_upkeep_work_together(spark, scena
     filed = read_lake(spark, f"{tmp_path}/lake").where("event_date = '2025-03-10'")
     assert FolderTopic(f"{tmp_path}/replayed").read(spark).count() == filed.count() > 0
 
+    main(["compact", f"{tmp_path}/lake"])
+    main(["retire", f"{tmp_path}/lake", "2025-03-10"])
+    main(["hours", f"{tmp_path}/lake", "--output", f"{tmp_path}/hours"])
+    (reported,) = spark.read.parquet(f"{tmp_path}/hours").selectExpr("sum(retired_rows + kept_rows)").first()
+    assert reported == read_lake(spark, f"{tmp_path}/compacted").count() > read_lake(spark, f"{tmp_path}/lake").count()
+    main(["leftovers", "home", f"{tmp_path}/state"])
+    main(["leftovers", "lake", f"{tmp_path}/lake"])
+    assert "event_date=2025-03-09" in capsys.readouterr().out
+
 
 def test_watch_runs_several_streams_in_one_home(spark, scenarios, tmp_path):
     raw = str(scenarios.folders["made_up"] / "raw_topic.parquet")
