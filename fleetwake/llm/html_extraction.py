@@ -1,9 +1,9 @@
 """Main text of web pages, by differencing each page against its nearest neighbours on the same host.
 
 Pages with close URL paths come from one template, so the lines that they share in the same order are the
-template's. Pages are range-sorted by host and path, which spreads even a huge host evenly. Each is aligned, by
-longest common subsequence, with its two nearest pages that are not copies of it, and the lines shared with
-both are deleted. Only hashes of lines take part in this.
+template's. A host's pages with the same lines count as one, under their first path. Pages are range-sorted by
+host and path, which spreads even a huge host evenly. Each is aligned with its two nearest by longest common
+subsequence, and the lines shared with both are deleted. Only hashes of lines take part in this.
 
 Differencing alone would keep adverts and comments, which change from page to page, and would delete a paragraph
 that two articles happen to share. So where the markup is explicit, it has the last word (``html_lines``).
@@ -20,36 +20,35 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetwake.llm.frames import text_function
-from fleetwake.llm.html_lines import FURNITURE, PROSE, page_lines
+from fleetwake.llm.html_lines import Line, page_lines
 from fleetwake.operators.groups import group_bounds, map_sorted_groups
 from fleetwake.operators.lookups import lookup
 from fleetwake.operators.ranking import with_position
+from fleetwake.operators.winners import least_per_key
 from fleetwake.workspace import checkpointed
 
 CHUNK_PAGES = 64
 
-_REACH = 3
 _PARTNERS = 2
 _URL = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:]*)[^/?#]*([^#]*)"
 
 
 class _Outline(NamedTuple):
-    """A page's place on its host, the hashes of its lines, and which of them may belong to the article."""
+    """A page's place on its host, and the hashes of its lines."""
 
-    page: bytes
+    outline: bytes
     position: int
     is_home: bool
     path: str
     lines: list[int]
-    in_article: list[bool]
 
 
 def extract_main_text(pages: DataFrame, chunk_pages: int = CHUNK_PAGES) -> DataFrame:
     """For each row of ``pages`` (page_id, url, html): ``page_id, url, text, n_chars, n_shared_lines``.
 
     Blocks are joined by newlines in page order. Null html gives an empty text. A page without a host, or
-    alone on it, has no partner and is judged by its markup. Rows with equal url and html are one page, so
-    they get equal results and are not each other's partner. Of equally near pages the earlier is taken.
+    alone on it, has no partner and is judged by its markup. Repeated rows, like other copies, get equal
+    results and are not each other's partner. Of equally near pages the earlier is taken.
     """
     keyed = pages.select("page_id", "url", "html", F.unhex(F.md5(F.concat_ws(" ", "url", "html"))).alias("page"))
     marked = keyed.join(lookup(checkpointed(_shared_lines(keyed, chunk_pages))), "page", "left")
@@ -88,37 +87,36 @@ def _lengths(own: list[int], other: list[int]) -> np.ndarray:
 def _shared_lines(pages: DataFrame, chunk_pages: int) -> DataFrame:
     """``page`` and ``shared``, the numbers of its template lines, for the pages that have any."""
     located = pages.withColumns({"host": F.lower(_url_part(1)), "path": _url_part(2)}).where("host != ''")
-    outline = text_function(_outlines, "lines array<long>, in_article array<boolean>")("html")
-    outlines = located.select("page", "host", "path", outline.alias("outline"))
-    outlines = outlines.select("page", "host", "path", "outline.*").where("size(lines) > 0").distinct()
-    ranked = with_position(outlines, ["host"], ["path", "page"], "position")
+    lined = located.select("page", "host", "path", text_function(_hashes, "lines array<long>")("html").alias("read"))
+    outline = "unhex(md5(concat(host, string(read.lines)))) AS outline"
+    outlined = checkpointed(lined.where("size(read.lines) > 0").selectExpr("page", "host", "path", "read.*", outline))
+    distinct = least_per_key(outlined.drop("page"), ["outline"], "path")
+    ranked = with_position(distinct, ["host"], ["path", "outline"], "position")
     # A page near the edge of its chunk also goes to the next one, to serve as a partner there.
-    chunks = f"sequence((position - {_REACH}) DIV {chunk_pages}, (position + {_REACH}) DIV {chunk_pages})"
+    chunks = f"sequence((position - {_PARTNERS}) DIV {chunk_pages}, (position + {_PARTNERS}) DIV {chunk_pages})"
     dealt = ranked.selectExpr("*", f"explode({chunks}) AS chunk")
     dealt = dealt.selectExpr("*", f"chunk = position DIV {chunk_pages} AS is_home")
-    return map_sorted_groups(dealt, ["host", "chunk"], ["position"], _difference, "page binary, shared array<int>")
+    shared = map_sorted_groups(dealt, ["host", "chunk"], ["position"], _difference, "outline binary, shared array<int>")
+    return outlined.select("page", "outline").distinct().join(shared, "outline").drop("outline")
 
 
 def _url_part(number: int) -> Column:
     return F.regexp_extract("url", _URL, number)
 
 
-def _outlines(htmls: pa.Array) -> dict:
-    pages = [page_lines(html) for html in htmls.to_pylist()]
-    return {
-        "lines": [[xxhash.xxh64_intdigest(f"{tag} {text}".encode()) >> 1 for text, tag, _ in page] for page in pages],
-        "in_article": [[line.verdict != FURNITURE for line in page] for page in pages],
-    }
+def _hashes(htmls: pa.Array) -> dict:
+    def hashed(line: Line) -> int:
+        return xxhash.xxh64_intdigest(f"{line.tag} {line.text}".encode()) >> 1
+
+    return {"lines": [list(map(hashed, page_lines(html))) for html in htmls.to_pylist()]}
 
 
 def _remaining_text(htmls: pa.Array, shared: pa.Array) -> dict:
-    def remaining(html: str | None, template: set[int]) -> Iterator[str]:
-        for number, line in enumerate(page_lines(html)):
-            if line.verdict == PROSE or (line.verdict != FURNITURE and number not in template):
-                yield line.text
+    def remaining(html: str | None, template: set[int]) -> str:
+        return "\n".join(line.text for at, line in enumerate(page_lines(html)) if line.is_prose or at not in template)
 
     pages = zip(htmls.to_pylist(), shared.to_pylist())
-    return {"text": ["\n".join(remaining(html, set(numbers or ()))) for html, numbers in pages]}
+    return {"text": [remaining(html, set(numbers or ())) for html, numbers in pages]}
 
 
 def _difference(rows: pa.Table, group: np.ndarray) -> pa.Table:
@@ -127,19 +125,18 @@ def _difference(rows: pa.Table, group: np.ndarray) -> pa.Table:
         chunk = [_Outline(**row) for row in rows[start:end].select(_Outline._fields).to_pylist()]
         for at, page in enumerate(chunk):
             if page.is_home:
-                alignments = list(_alignments(page, chunk[max(at - _REACH, 0) : at + _REACH + 1]))
+                alignments = list(_alignments(page, chunk[max(at - _PARTNERS, 0) : at + _PARTNERS + 1]))
                 if alignments and (shared := set.intersection(*alignments)):
-                    found.append({"page": page.page, "shared": sorted(shared)})
-    return pa.Table.from_pylist(found, pa.schema({"page": pa.binary(), "shared": pa.list_(pa.int32())}))
+                    found.append({"outline": page.outline, "shared": sorted(shared)})
+    return pa.Table.from_pylist(found, pa.schema({"outline": pa.binary(), "shared": pa.list_(pa.int32())}))
 
 
 def _alignments(page: _Outline, nearby: list[_Outline]) -> Iterator[set[int]]:
-    """The page's lines that each partner shares. A page that holds its whole article is a copy, not a partner."""
+    """The page's lines that each partner shares. A page that holds all of them is a longer version, no partner."""
 
     def distance(other: _Outline) -> tuple[int, int]:
         return -len(os.path.commonprefix([page.path, other.path])), abs(other.position - page.position)
 
-    article = {line for line, inside in zip(page.lines, page.in_article) if inside}
-    different = [other for other in nearby if not article.issubset(other.lines)]
+    different = [other for other in nearby if not set(page.lines).issubset(other.lines)]
     for partner in sorted(different, key=distance)[:_PARTNERS]:
         yield set(common_subsequence(page.lines, partner.lines))

@@ -1,13 +1,10 @@
-"""A page as lines of text, one per block, each with what the markup says about it."""
+"""A page as lines of text, one per block, without those that its markup declares to be furniture."""
 
 import re
 from collections import Counter
 from html import unescape
 from typing import NamedTuple
 
-# What the markup says: not part of the article, nothing certain, or a paragraph of the declared article.
-FURNITURE, UNDECIDED, PROSE = range(3)
-
 # A comment, a declaration, an element that holds no markup, or a tag. Any of them may be cut off.
 _MARKUP = re.compile(
     r"""<(?:!--.*?(?:-->|\Z)|[!?][^>]*>?"""
@@ -24,8 +21,8 @@ _UNSEEN = frozenset("audio button canvas datalist object select svg template vid
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _PARAGRAPHS = _HEADINGS | frozenset("blockquote caption dd dt figcaption li p pre td th".split())
 _AROUND = frozenset("aside dialog footer form header menu nav".split())
-_CONTAINERS = frozenset("address article body center details div dl fieldset figure main ol section table tr ul".split())
-_BLOCKS = _PARAGRAPHS | _AROUND | _CONTAINERS | {"br", "hr", "summary"}
+_BOXES = frozenset("address article body center details div dl fieldset figure main ol section table tr ul".split())
+_BLOCKS = _PARAGRAPHS | _AROUND | _BOXES | {"br", "hr", "summary"}
 _CLOSED_BY_NEXT = frozenset("dd dt li td th tr".split())
 
 # Words that sites commonly use in class names, ids and roles.
@@ -41,9 +38,11 @@ _PAGE, _CONTENT_AREA, _ARTICLE = range(3)
 
 
 class Line(NamedTuple):
+    """A block's text and element, and whether it is a paragraph of what the markup declares to be the article."""
+
     text: str
     tag: str
-    verdict: int
+    is_prose: bool
 
 
 class _Element(NamedTuple):
@@ -77,14 +76,12 @@ def page_lines(html: str | None) -> list[Line]:
     wrappers = {0} | {number for number in titled if 2 * sizes[number] > sizes.total()}
     scope = _article_scope([block for block in blocks if block.furniture in wrappers])
 
-    def verdict(block: _Block) -> int:
-        if block.furniture not in wrappers or (block.scope < scope and block.tag != "h1"):
-            return FURNITURE
-        if block.mostly_links and scope != _ARTICLE and block.tag not in ("h1", "p"):
-            return FURNITURE
-        return PROSE if block.scope >= scope > _PAGE and block.tag in _PARAGRAPHS else UNDECIDED
+    def is_furniture(block: _Block) -> bool:
+        is_menu = block.mostly_links and scope != _ARTICLE and block.tag != "p"
+        return block.furniture not in wrappers or ((block.scope < scope or is_menu) and block.tag != "h1")
 
-    return [Line(block.text, block.tag, verdict(block)) for block in blocks]
+    kept = (block for block in blocks if not is_furniture(block))
+    return [Line(block.text, block.tag, block.scope >= scope > _PAGE and block.tag in _PARAGRAPHS) for block in kept]
 
 
 def _article_scope(blocks: list[_Block]) -> int:

@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from fleetwake.llm.html_extraction import common_subsequence, extract_main_text
-from fleetwake.llm.html_lines import FURNITURE, page_lines
+from fleetwake.llm.html_lines import page_lines
 from tests.comparing import assert_same_rows, rows_of
 
 MARKUP = {
@@ -15,8 +15,8 @@ MARKUP = {
     "<script>x='</p>'</script><!-- <p>no --><P title='a>b'>1 < 2<style>p{}": "1 < 2",
     "<nav><p>menu</nav><div class='adSlot'>buy</div><p>text<div id=comments><p>first!</div><footer>end": "text",
     "<div>notice</div><article><header><h1>Title</h1><p>by someone</header><p>body</article>": "Title\nbody",
-    "<form><h1>Title</h1><p>All of the page is in a form.</form><form><p>Search</form>": "Title\nAll of the page is in a form.",
-    "<div class='has-sidebar'><p>A long enough story.</p><article>teaser</article></div>": "A long enough story.\nteaser",
+    "<form><h1>Title</h1><p>All is in a form.</form><form><p>Search</form>": "Title\nAll is in a form.",
+    "<div class='has-sidebar'><p>A longer story.</p><article>teaser</article></div>": "A longer story.\nteaser",
     "<ul><li><a href=/>Home</a><li><a href=/x>More</a></ul><p>text <span class=ad>buy</span>on<p hidden>no": "text on",
     "</div></p><svg><text>icon</text></svg><div>stray <i/>ends<a href='": "stray ends",
 }
@@ -24,7 +24,7 @@ MARKUP = {
 
 @pytest.mark.parametrize("html", MARKUP)
 def test_markup_is_read_forgivingly(html):
-    assert "\n".join(line.text for line in page_lines(html) if line.verdict != FURNITURE) == MARKUP[html]
+    assert "\n".join(line.text for line in page_lines(html)) == MARKUP[html]
 
 
 @settings(database=None, deadline=None, derandomize=True, max_examples=500)
@@ -32,7 +32,9 @@ def test_markup_is_read_forgivingly(html):
 def test_the_alignment_is_a_longest_common_subsequence(own, other):
     @cache
     def longest(i, j):
-        return i and j and max(longest(i - 1, j), longest(i, j - 1), longest(i - 1, j - 1) + (own[i - 1] == other[j - 1]))
+        if not (i and j):
+            return 0
+        return max(longest(i - 1, j), longest(i, j - 1), longest(i - 1, j - 1) + (own[i - 1] == other[j - 1]))
 
     places, remaining = common_subsequence(own, other), iter(other)
     assert places == sorted(set(places)) and all(own[place] in remaining for place in places)
@@ -49,7 +51,7 @@ def test_an_unmarked_template_is_found_by_differencing_in_any_chunk(awkward):
         for story in range(first, first + 30)
     ]
     cases += [
-        ("http://busy.example:80/news/100/copy", page("news", 100), "Story 100\nEnd 100"),
+        *((f"http://busy.example:80/news/100/{copy}", page("news", 100), "Story 100\nEnd 100") for copy in range(30)),
         ("https://alone.example/", page("news", 1), "Welcome to news\nStory 1\nEnd 1\nImprint"),
         ("https://blog.example/1", "<article><p>One<p>Quoted</p><div>Tell a friend</div>", "One\nQuoted"),
         ("https://blog.example/2", "<article><p>Two<p>Quoted</p><div>Tell a friend</div>", "Two\nQuoted"),
