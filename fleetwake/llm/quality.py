@@ -62,7 +62,8 @@ def learn_rules(
     """
     names = ["n_words", *_RATIOS]
     known = labels.where("quality IS NOT NULL").selectExpr("doc_id", "int(quality) = 0 AS is_poor")
-    examples = statistics.where("NOT base_failed").select("doc_id", *names).join(known.distinct(), "doc_id")
+    drawn = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(known.count() + 1)) < 2 * training_rows).distinct()
+    examples = statistics.where("NOT base_failed").select("doc_id", *names).join(drawn, "doc_id")
     sample = examples.orderBy(F.xxhash64("doc_id"), "is_poor", *names).limit(training_rows)
     table = np.array(sample.select("is_poor", *names).collect(), dtype=float).reshape(-1, len(names) + 1)
     return DecisionList.learn(dict(zip(names, table.T[1:])), table[:, 0] == 1, least_precision)
