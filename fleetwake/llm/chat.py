@@ -175,7 +175,7 @@ def _markers(role: Column) -> tuple[Column, Column]:
 
 
 def _flat_part(kind: str, text: Column, uri: Column, tokens: Column) -> Column:
-    return F.struct(F.lit(kind), text, uri, tokens).cast("struct<kind: string, text: string, uri: string, tokens: long>")
+    return F.struct(F.lit(kind), text, uri, tokens).cast("struct<kind string, text string, uri string, tokens long>")
 
 
 def _at_least_one(amount: Column) -> Column:

@@ -65,8 +65,8 @@ def _covers(rule: Sequence[Condition], statistics: dict[str, np.ndarray]) -> np.
 def _grow(statistics: dict[str, np.ndarray], flagged: np.ndarray, rows: np.ndarray) -> tuple[Condition, ...]:
     rule = ()
     while flagged[rows].any() and not flagged[rows].all():
-        offers = [offer for name, values in statistics.items() for offer in _best_cuts(name, values[rows], flagged[rows])]
-        gain, _, condition = max(offers, default=(0, 0, None))
+        cuts = [cut for name, values in statistics.items() for cut in _best_cuts(name, values[rows], flagged[rows])]
+        gain, _, condition = max(cuts, default=(0, 0, None))
         if gain <= 0:
             break
         rule += (condition,)

@@ -11,6 +11,7 @@ import re
 from bisect import bisect_right
 from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 from random import Random
 
 import numpy as np
@@ -64,7 +65,8 @@ def find_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
 
     Spans are (kind, start, end) in code points, ordered by start and then by kind as in ``KINDS``.
     """
-    return docs.select("doc_id", _findings(tagger).alias("found")).select("doc_id", "found.pattern_spans", "found.spans")
+    found = docs.select("doc_id", _findings(tagger).alias("found"))
+    return found.select("doc_id", "found.pattern_spans", "found.spans")
 
 
 def redact_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
@@ -128,7 +130,7 @@ def _sightings(tagger: Tagger, texts: list[str]) -> Iterator[tuple[int, Span, fl
 def _spans_of(tags: np.ndarray) -> Iterator[Span]:
     kinds = (tags + 1) // 2
     cuts = np.flatnonzero((np.diff(kinds, prepend=-1) != 0) | (tags % 2 == 1)).tolist()
-    return (Span(KINDS[kinds[start] - 1], start, end) for start, end in zip(cuts, [*cuts[1:], len(tags)]) if kinds[start])
+    return (Span(KINDS[kinds[start] - 1], start, end) for start, end in pairwise([*cuts, len(tags)]) if kinds[start])
 
 
 def _findings(tagger: Tagger) -> Column:

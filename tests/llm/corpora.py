@@ -14,7 +14,7 @@ SYLLABLES = {
     "south": ["ci", "ón", "ar", "ue", "ña", "os", "que", "ll"],
     "east": ["жи", "ра", "но", "ст", "ов", "ще"],
 }
-ODD_TEXTS = [None, "", " \t\n\x0b\r", "x", "12 34", "Ünï çödé 🛰   ÀB", "a\x00b c\x00", "\n\none\n\n", "y" * 70_000]
+ODD_TEXTS = [None, "", " \t\n\x0b\r", "x", "12 34", "Ünï çö 🛰\xa0\u2003 ÀB", "a\x00b c\x00", "\none\n\n", "y" * 70_000]
 # Names that the operators use for columns of their own.
 CLASHING = ["found", "FOUND_", "verdict", "repeats", "duplicate", "row", "count", "digest", "place", "id", "a.b", "key"]
 DOCUMENTS = pa.schema(
@@ -27,7 +27,8 @@ def words(dice: random.Random, count: int, language: str = "north") -> list[str]
 
 
 def prose(dice: random.Random, count: int, language: str = "north") -> str:
-    return "".join(word + dice.choice([" "] * 12 + [". ", ", ", ".\n"]) for word in words(dice, count, language)).strip()
+    endings = [" "] * 12 + [". ", ", ", ".\n"]
+    return "".join(word + dice.choice(endings) for word in words(dice, count, language)).strip()
 
 
 def table(texts: list, languages: list | None = None, ids: list | None = None) -> pa.Table:

@@ -11,7 +11,7 @@ from tests.comparing import physical_plan, records
 from tests.llm.corpora import ODD_TEXTS, by_id
 
 TURNS = "conv_id long, turn long, role string, text string"
-HOSTILE = ["<s>", "</s>", "[INST]", "[/INST]", "[REPLY]", "[TEXT]", "[/ROLE]", "<|image:1|>", "s>", "INST]", *"<[\\/$é\n"]
+HOSTILE = [*"<s> </s> [INST] [/INST] [REPLY] [TEXT] [/ROLE] <|image:1|> s> INST]".split(), *"<[\\/$é\n"]
 
 
 def test_any_roles_and_texts_are_read_back_exactly(spark):

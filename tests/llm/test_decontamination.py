@@ -28,10 +28,11 @@ def test_hits_are_those_of_a_plain_search(awkward, rule):
         f"{prose(dice, dice.randrange(300))} {dice.choice(passages)[dice.choice([0, 0, 9]) :]}" * dice.randrange(3)
         for _ in range(120)
     ]
-    windows = [(item, w[at : at + 13]) for item, text in items if (w := _words(text)) for at in range(max(len(w) - 12, 1))]
+    worded = [(item, _words(text)) for item, text in items]
+    windows = [(item, w[at : at + 13]) for item, w in worded if w for at in range(max(len(w) - 12, 1))]
     expected = []
     for doc_id, w in enumerate(map(_words, texts)):
-        hits = [(item, at, len(part)) for item, part in windows for at in range(len(w)) if w[at : at + len(part)] == part]
+        hits = [(item, at, len(run)) for item, run in windows for at in range(len(w)) if w[at : at + len(run)] == run]
         covered = len({place for _, at, size in hits for place in range(at, at + size)})
         listed = sorted({str(item) for item, *_ in hits if item is not None})
         expected.append((doc_id, len(w), covered, listed, covered > 0 and 20 * covered >= len(w)))
@@ -49,7 +50,8 @@ def test_equal_hashes_alone_are_no_hit(monkeypatch):
 def test_spans_are_cut_out_or_their_documents_dropped(spark):
     docs = documents(spark, ["🛰 é: RED, fox! end", "red fox" + " a" * 38, "red fox" + " a" * 39, None])
     benchmark = spark.createDataFrame([(1, "red fox")], ITEMS)
-    assert by_id(find_contamination(docs, benchmark))[0].spans == [{"first_word": 2, "end_word": 4, "start": 5, "end": 13}]
+    found = by_id(find_contamination(docs, benchmark))
+    assert found[0].spans == [{"first_word": 2, "end_word": 4, "start": 5, "end": 13}]
     cut = by_id(cut_benchmark_spans(docs, benchmark))
     assert (cut[0].text, cut[0].n_chars, cut[0].found, cut[3].text) == ("🛰 é: ! end", 10, "kept", None)
     assert_same_rows(rows_of(drop_contaminated(docs.union(docs), benchmark)), rows_of(docs.where("doc_id > 1")) * 2)

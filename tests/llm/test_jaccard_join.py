@@ -11,6 +11,11 @@ from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpora import ODD_TEXTS, documents, words
 
 
+def _shingles(text, size):
+    split = (text or "").encode().lower().split()
+    return {tuple(split[at : at + size]) for at in range(max(len(split) - size + 1, bool(split)))}
+
+
 def _neighbours(sets, percent):
     def is_linked(one, other):
         shared = len(one & other)
@@ -37,8 +42,7 @@ def test_classes_and_links_are_those_of_all_pairs(spark, shingle_words, percent,
     dice = random.Random(percent)
     texts = [" ".join(family) for family in _families(dice, lambda count: words(dice, count))]
     texts += [texts[0].upper().replace(" ", "\n "), *ODD_TEXTS, *ODD_TEXTS]
-    split = [(text or "").encode().lower().split() for text in texts]
-    sets = [{tuple(w[at : at + shingle_words]) for at in range(max(len(w) - shingle_words + 1, bool(w)))} for w in split]
+    sets = [_shingles(text, shingle_words) for text in texts]
     neighbours, roots = _neighbours(sets, percent), list(range(len(sets)))
     while roots != (lower := [min(roots[other] for other in [own, *near]) for own, near in enumerate(neighbours)]):
         roots = lower

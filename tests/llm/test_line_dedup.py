@@ -8,6 +8,8 @@ from fleetwake.llm.line_dedup import keep_first_lines, remove_repeated_lines
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpora import CLASHING, ODD_TEXTS, documents
 
+AROUND_BLOCK_EDGES = [4, 5, 15, 16, 17, 32, 33, 255, 256, 257, 4500]
+
 
 def _within(one, other, edits):
     same = next((at for at, pair in enumerate(zip(one, other)) if pair[0] != pair[1]), min(len(one), len(other)))
@@ -20,12 +22,13 @@ def _edited(dice, line):
     return line[:at] + dice.choice(["", "a", "é", "🛰"]) + line[at + dice.randrange(2) :]
 
 
-@pytest.mark.parametrize("max_edits, lengths", [(0, [9]), (1, [4, 5, 15, 16, 17, 32, 33, 255, 256, 257, 4500]), (2, [6, 12])])
+@pytest.mark.parametrize("max_edits, lengths", [(0, [9]), (1, AROUND_BLOCK_EDGES), (2, [6, 12])])
 def test_a_line_goes_if_an_earlier_one_is_within_the_edit_bound(spark, max_edits, lengths):
     dice = random.Random(max_edits)
     lines = ["".join(dice.choices("aabé ", k=length)) for length in lengths * 3]
     for _ in range(500):
-        lines.append(_edited(dice, _edited(dice, line) if dice.random() < 0.3 else line) if (line := dice.choice(lines)) else "")
+        line = _edited(dice, dice.choice(lines))
+        lines.append(_edited(dice, line) if dice.random() < 0.3 else line)
     dice.shuffle(lines)
     texts = ["\n".join(lines[first : first + 7]) for first in range(0, len(lines), 7)] + ODD_TEXTS[:-1]
 
@@ -44,8 +47,7 @@ def test_a_line_goes_if_an_earlier_one_is_within_the_edit_bound(spark, max_edits
 
 def test_other_columns_stay_and_documents_that_lose_every_line_go(spark):
     long = ODD_TEXTS[-1]
-    rows = [(None, "shared"), (1, "shared\nown"), (1, "shared\nown"), (2, "own\n\n"), (3, None), (4, long), (5, f"{long}!")]
-    ids, texts = map(list, zip(*rows))
+    ids, texts = [None, 1, 1, 2, 3, 4, 5], ["shared", "shared\nown", "shared\nown", "own\n\n", None, long, f"{long}!"]
     expected = [(None, "shared", 6), (1, "own", 3), (1, "own", 3), (3, None, None), (4, long, len(long))]
     found = rows_of(keep_first_lines(documents(spark, texts, ids=ids)).drop("lang", "source"))
     assert_same_rows(found, [(*row, *["kept"] * len(CLASHING)) for row in expected])

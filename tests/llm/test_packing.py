@@ -16,7 +16,7 @@ from fleetwake.llm.tokenizing import Encoder
 from tests.comparing import grouped, records
 from tests.llm.corpora import ODD_TEXTS, documents, prose
 
-FRAGMENTS = [*"ab'st.,!1é \n\t\x1c\x85\xa0 　🛰", "  ", "'ll", "<|endoftext|>"]
+FRAGMENTS = [*"ab'st.,!1é \n\t\x1c\x85\xa0\u2003\u3000🛰", "  ", "'ll", "<|endoftext|>"]
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
@@ -25,7 +25,8 @@ def test_the_encoder_gives_the_ids_of_whole_texts(name):
     dice = random.Random(1)
     texts = ["".join(dice.choices(FRAGMENTS, k=dice.randrange(25))) for _ in range(5000)]
     found = [ids for part in Encoder(definition).encode(pa.array(texts)) for ids in part.to_lists().to_pylist()]
-    assert found == [whole.ids for whole in Tokenizer.from_str(definition).encode_batch(texts, add_special_tokens=False)]
+    expected = Tokenizer.from_str(definition).encode_batch(texts, add_special_tokens=False)
+    assert found == [encoding.ids for encoding in expected]
 
 
 @settings(database=None, deadline=None, derandomize=True)
@@ -44,7 +45,8 @@ def test_each_item_goes_where_the_squared_gap_counts_become_smallest(lengths):
 
 def test_documents_can_be_read_back_from_tightly_filled_sequences(awkward):
     dice = random.Random(2)
-    texts = [*ODD_TEXTS, *(" a" * count for count in (62, 63, 64, 127)), *(prose(dice, dice.randrange(40)) for _ in range(400))]
+    texts = [*ODD_TEXTS, *(" a" * count for count in (62, 63, 64, 127))]
+    texts += [prose(dice, dice.randrange(40)) for _ in range(400)]
     pieces = pack_documents(documents(awkward, texts), capacity=64, with_ids=True, shard_pieces=500).cache()
     sequences = {row.sequence_id: row.ids for row in records(assemble_sequences(pieces))}
     tokenizer = Tokenizer.from_file(str(default_tokenizer_file()))

@@ -8,7 +8,14 @@ import numpy as np
 import pytest
 
 from fleetwake.llm import tagger as network
-from fleetwake.llm.pii import find_personal_data, label_by_patterns, reconcile, redact_personal_data, tag_texts, train_tagger
+from fleetwake.llm.pii import (
+    find_personal_data,
+    label_by_patterns,
+    reconcile,
+    redact_personal_data,
+    tag_texts,
+    train_tagger,
+)
 from fleetwake.llm.pii_patterns import Span, made_up_value, validated_spans
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, words
 
@@ -33,13 +40,15 @@ def _is_valid(kind, match):
 def _planted(dice):
     kind, value = made_up_value(dice, words(dice, 9))
     before = prose(dice, dice.randrange(200)) + " "
-    return f"{before}{value} {prose(dice, dice.randrange(30))}", [Span(kind, len(before), len(before + value))] * bool(kind)
+    spans = [Span(kind, len(before), len(before + value))] if kind else []
+    return f"{before}{value} {prose(dice, dice.randrange(30))}", spans
 
 
 @pytest.fixture(scope="module")
 def tagger(spark):
     dice = random.Random(9)
-    texts = [f"{prose(dice, 30)} {dice.choice(['', 'ann@mail.example', '10.0.0.7'])} {prose(dice, 30)}" for _ in range(400)]
+    values = ["", "ann@mail.example", "10.0.0.7"]
+    texts = [f"{prose(dice, 30)} {dice.choice(values)} {prose(dice, 30)}" for _ in range(400)]
     return train_tagger(label_by_patterns(documents(spark, texts + ODD_TEXTS)))
 
 
@@ -79,8 +88,8 @@ def test_viterbi_finds_the_best_path_and_skipped_windows_have_no_span():
 
 
 def test_sightings_of_one_span_are_united_and_the_heavier_reading_wins():
-    sightings = [(Span("card", 0, 9), 5), (Span("card", 4, 16), 11), (Span("phone", 10, 22), 12), (Span("ip", 20, 27), 7)]
-    assert reconcile(sightings) == [Span("card", 0, 16), Span("ip", 20, 27)]
+    spans = [Span("card", 0, 9), Span("card", 4, 16), Span("phone", 10, 22), Span("ip", 20, 27)]
+    assert reconcile(list(zip(spans, [5, 11, 12, 7]))) == [Span("card", 0, 16), Span("ip", 20, 27)]
 
 
 def test_unseen_values_are_found_wherever_the_windows_cut_them(tagger):
@@ -94,7 +103,8 @@ def test_unseen_values_are_found_wherever_the_windows_cut_them(tagger):
 
 
 def test_the_tagger_adds_to_the_patterns_and_redaction_removes_both(awkward, tagger):
-    docs = documents(awkward, ["🛰 ther bo@mail.example anon (202) 555-0143 ea", *ODD_TEXTS[:3], " anon" * 60_000 + " 10.1.2.3"])
+    texts = ["🛰 ther bo@mail.example anon (202) 555-0143 ea", *ODD_TEXTS[:3], " anon" * 60_000 + " 10.1.2.3"]
+    docs = documents(awkward, texts)
     found = by_id(find_personal_data(docs, tagger))
     assert [tuple(span.values()) for span in found[0].spans] == [("email", 7, 22), ("phone", 28, 42)]
     assert [len(found[number].pattern_spans) for number in range(5)] == [1, 0, 0, 0, 1]

@@ -69,7 +69,8 @@ def test_empty_tables_give_empty_results(spark, empty, query):
 def test_each_stage_removes_its_planted_cases_and_nothing_else(spark, tmp_path):
     dice = random.Random(14)
     clean = [" ".join(words(dice, 200)) for _ in range(60)]
-    pq.write_table(pa.table({"item_id": [1], "text": [question := " ".join(words(dice, 30))]}), tmp_path / "benchmark.parquet")
+    question = " ".join(words(dice, 30))
+    pq.write_table(pa.table({"item_id": [1], "text": [question]}), tmp_path / "benchmark.parquet")
     planted = {
         "language_id": [None, "", "123", prose(dice, 200, "east")],
         "line_dedup": [clean[0], f"{clean[1]}!"],
