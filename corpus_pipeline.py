@@ -16,7 +16,7 @@ from fleetwake.llm.frames import corpus_table
 from fleetwake.llm.jaccard_join import drop_near_duplicates
 from fleetwake.llm.language_id import LanguageIdentifier
 from fleetwake.llm.line_dedup import keep_first_lines
-from fleetwake.llm.packing import pack_documents
+from fleetwake.llm.packing import assemble_sequences, pack_documents
 from fleetwake.session import build_session
 from fleetwake.workspace import checkpointed
 
@@ -42,8 +42,8 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every document in sequences of 1024 tokens. A null or empty text is its end token alone."""
-    return pack_documents(docs)
+    """Give each document's token ids a place in sequences of 1024. A null or empty text is its end token alone."""
+    return pack_documents(docs, with_ids=True)
 
 
 STAGES = [
@@ -68,4 +68,5 @@ if __name__ == "__main__":
     parser.add_argument("corpus_folder")
     parser.add_argument("output_folder")
     arguments = parser.parse_args()
-    run(build_session("corpus pipeline"), arguments.corpus_folder).write.parquet(arguments.output_folder)
+    pieces = run(build_session("corpus pipeline"), arguments.corpus_folder)
+    assemble_sequences(pieces).write.parquet(arguments.output_folder)
