@@ -24,7 +24,7 @@ from fleetwake.functions.geo import (
     driven,
     reach_meters,
 )
-from fleetwake.functions.times import MICROS_PER_SECOND, micros
+from fleetwake.functions.times import MICROS_PER_SECOND
 from fleetwake.operators.groups import extended, group_bounds, map_sorted_groups, values
 from fleetwake.operators.ordered import with_neighbours, with_previous
 from fleetwake.operators.timeline import OWN, SLICE, Timeline

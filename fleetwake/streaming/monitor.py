@@ -11,7 +11,6 @@ import pyarrow as pa
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from fleetwake.operators.lookups import lookup
 from fleetwake.operators.unions import labelled_union
