@@ -2,13 +2,20 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetwake.sources.files import OwnPaths
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The folder for the tables of the innermost function that is ``releasing_steps``.
+_STEPS: ContextVar[str | None] = ContextVar("steps", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
@@ -36,11 +43,29 @@ def checkpointed(frame: DataFrame) -> DataFrame:
 
     As Parquet, it lets later passes read only the columns they need and tells the optimizer its size.
     """
-    path = fresh_folder(frame.sparkSession, "step")
+    steps = _STEPS.get()
+    path = f"{steps}/{uuid.uuid4().hex}" if steps else fresh_folder(frame.sparkSession, "step")
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def releasing_steps(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Have a function of a DataFrame checkpoint its result, and then remove the tables that it made on the way."""
+
+    @wraps(build)
+    def run(frame: DataFrame, *arguments, **options) -> DataFrame:
+        own = OwnPaths(frame.sparkSession)
+        steps = own.claim(fresh_folder(frame.sparkSession, "steps"))
+        inner = copy_context()
+        inner.run(_STEPS.set, steps)
+        try:
+            return checkpointed(inner.run(build, frame, *arguments, **options))
+        finally:
+            own.discard(steps)
+
+    return run
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Cache ``frame`` for the actions inside the block."""

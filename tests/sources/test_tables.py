@@ -8,10 +8,11 @@ import pytest
 from fleetwake.schemas import MESSAGE_SCHEMA
 from fleetwake.sources import batch_table
 from fleetwake.sources.batch_table import BatchTable, UpsertTable, summed_by
+from fleetwake.sources.files import exists
 from fleetwake.sources.tables import table_to_parse
 from fleetwake.sources.topics import FolderTopic, KafkaTopic, from_kafka, in_waves, to_kafka, topic_at
 from fleetwake.streaming.ingest import direct_source
-from fleetwake.workspace import checkpointed, shared_folder
+from fleetwake.workspace import checkpointed, releasing_steps, shared_folder
 from tests.comparing import assert_same_rows, physical_plan, rows_of
 
 SCHEMA = "key int, amount bigint"
@@ -125,6 +126,19 @@ def test_checkpoints_go_to_the_folder_that_the_session_names(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in checkpointed(spark.range(3)).inputFiles())
 
 
+def test_only_the_steps_made_on_the_way_are_released(spark):
+    steps = []
+
+    @releasing_steps
+    def doubled(frame):
+        steps.append(checkpointed(frame.selectExpr("2 * id")))
+        return steps[0]
+
+    given = checkpointed(spark.range(2))
+    assert sorted(rows_of(doubled(given).union(given))) == [(0,), (0,), (1,), (2,)]
+    assert not any(exists(spark, path) for path in steps[0].inputFiles())
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
