@@ -56,7 +56,7 @@ def similarity_classes(
     classes = distinct.join(links, "digest", "left").join(roots, "id", "left")
     classes = classes.selectExpr("digest", "coalesce(root, id) AS root", "coalesce(links, copies) - 1 AS links")
     rows = profiles.selectExpr("doc_id", "n_shingles", "IF(doc_id IS NULL, NULL, digest) AS digest")
-    return rows.join(classes, "digest", "left").selectExpr(
+    return rows.join(lookup(checkpointed(classes)), "digest", "left").selectExpr(
         "doc_id", "n_shingles", "coalesce(root, doc_id) AS component_id", "zeroifnull(links) AS n_links"
     )
 
@@ -65,7 +65,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int =
     """``docs`` with all their columns, where of each component only the rows with its least id stay."""
     name = spare_name(docs, "duplicate")
     classes = similarity_classes(docs, shingle_words, percent)
-    duplicates = checkpointed(classes.where("doc_id != component_id").select(F.col("doc_id").alias(name)))
+    duplicates = classes.where("doc_id != component_id").select(F.col("doc_id").alias(name))
     return docs.join(lookup(duplicates), F.col("doc_id") == F.col(name), "left_anti")
 
 
@@ -105,7 +105,8 @@ def _islands(profiles: DataFrame) -> DataFrame:
     shared = checkpointed(postings.groupBy("token").count().where("count > 1"))
     by_rarity = F.expr("sort_array(collect_set(struct(count, token))).token AS tokens")
     held = postings.join(shared, "token").groupBy("doc_id", "spare").agg(by_rarity)
-    kept = checkpointed(held.selectExpr("doc_id", "explode(slice(tokens, 1, greatest(size(tokens) - spare, 0))) AS token"))
+    rarest = "slice(tokens, 1, greatest(size(tokens) - spare, 0))"
+    kept = checkpointed(held.selectExpr("doc_id", f"explode({rarest}) AS token"))
     hubs = kept.groupBy("token").agg(F.min("doc_id").alias("b")).hint("rebalance")
     stars = connected_components(kept.withColumnRenamed("doc_id", "a").join(hubs, "token"))
     return stars.selectExpr("explode(array(node, root)) AS id", "root AS region").distinct()
