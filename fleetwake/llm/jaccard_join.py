@@ -23,13 +23,14 @@ from fleetwake.llm.frames import spare_name, text_function
 from fleetwake.llm.metric_join import TASK_SETS, join_regions
 from fleetwake.operators.components import connected_components
 from fleetwake.operators.lookups import lookup
-from fleetwake.workspace import checkpointed
+from fleetwake.workspace import checkpointed, releasing_steps
 
 _SPARE_SHINGLES = 32
 _SHINGLES_PER_SPARE = 20
 _LENGTH_BITS = 6
 
 
+@releasing_steps
 def similarity_classes(
     docs: DataFrame, shingle_words: int = 5, percent: int = 80, task_sets: int = TASK_SETS
 ) -> DataFrame:
