@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from fleetwake.llm.frames import let, spare_name, with_text
 from fleetwake.operators.lookups import lookup
-from fleetwake.workspace import checkpointed
+from fleetwake.workspace import checkpointed, releasing_steps
 
 NEAR_CHARS = 20
 
@@ -70,6 +70,12 @@ def _picked(lines: Column) -> Column:
 
 def _with_repeats(docs: DataFrame, max_edits: int, near_chars: int, name: str) -> DataFrame:
     """``docs`` with ``name``, the sorted numbers of the lines that go."""
+    marked = _join_lines(docs, _repeated_lines(docs, max_edits, near_chars), name, "left")
+    return marked.withColumn(name, F.coalesce(name, F.array().cast("array<int>")))
+
+
+@releasing_steps
+def _repeated_lines(docs: DataFrame, max_edits: int, near_chars: int) -> DataFrame:
     lines = docs.select(_document().alias("document"), F.posexplode(F.split("text", "\n")).alias("number", "line"))
     occurrences = lines.where(F.col("line").rlike(_NOT_BLANK)).select(
         F.struct("document", "number").alias("place"),
@@ -85,13 +91,16 @@ def _with_repeats(docs: DataFrame, max_edits: int, near_chars: int, name: str) -
     repeats = occurrences.join(copied, "digest").where("place != first").select("place")
     if max_edits:
         repeats = repeats.union(_near_repeats(_cores(docs, distinct, max_edits), max_edits))
-    return _join_lines(docs, repeats, name, "left").withColumn(name, F.coalesce(name, F.array().cast("array<int>")))
+    return _by_document(repeats)
+
+
+def _by_document(places: DataFrame) -> DataFrame:
+    return places.groupBy("place.document").agg(F.sort_array(F.collect_set("place.number")).alias("numbers"))
 
 
-def _join_lines(docs: DataFrame, places: DataFrame, name: str, how: str) -> DataFrame:
-    """``docs`` with ``name``, the sorted numbers of their lines among ``places``."""
-    by_document = places.groupBy("place.document").agg(F.sort_array(F.collect_set("place.number")).alias("numbers"))
-    wanted = lookup(checkpointed(by_document.select(F.struct("*").alias(name))))
+def _join_lines(docs: DataFrame, chosen: DataFrame, name: str, how: str) -> DataFrame:
+    """``docs`` with ``name``, the ``numbers`` of the lines that are chosen for each ``document``."""
+    wanted = lookup(chosen.select(F.struct("*").alias(name)))
     return docs.join(wanted, _document() == F.col(name).document, how).withColumn(name, F.col(name).numbers)
 
 
@@ -111,7 +120,7 @@ def _cores(docs: DataFrame, distinct: DataFrame, max_edits: int) -> DataFrame:
         suspects = _sharing_context(halves.selectExpr("place", "context", "int(at >= 2) AS extra"))
     else:
         suspects = distinct.where("halves IS NOT NULL").selectExpr("first AS place")
-    wanted = _join_lines(docs.select("doc_id", "text"), suspects, "numbers", "inner")
+    wanted = _join_lines(docs.select("doc_id", "text"), checkpointed(_by_document(suspects)), "numbers", "inner")
     lines = wanted.select(_document().alias("document"), F.inline(let(F.split("text", "\n"), _picked))).distinct()
     cores = lines.selectExpr("struct(document, number) AS place", "0L AS context", "core")
     if max_edits > 1:
