@@ -25,7 +25,7 @@ from fleetwake.operators.groups import group_bounds, map_sorted_groups
 from fleetwake.operators.lookups import lookup
 from fleetwake.operators.ranking import with_position
 from fleetwake.operators.winners import least_per_key
-from fleetwake.workspace import checkpointed
+from fleetwake.workspace import checkpointed, releasing_steps
 
 CHUNK_PAGES = 64
 
@@ -51,7 +51,7 @@ def extract_main_text(pages: DataFrame, chunk_pages: int = CHUNK_PAGES) -> DataF
     results and are not each other's partner. Of equally near pages the earlier is taken.
     """
     keyed = pages.select("page_id", "url", "html", F.unhex(F.md5(F.concat_ws(" ", "url", "html"))).alias("page"))
-    marked = keyed.join(lookup(checkpointed(_shared_lines(keyed, chunk_pages))), "page", "left")
+    marked = keyed.join(lookup(_shared_lines(keyed, chunk_pages)), "page", "left")
     found = marked.withColumn("found", text_function(_remaining_text, "text string")("html", "shared"))
     return found.selectExpr(
         "page_id",
@@ -84,6 +84,7 @@ def _lengths(own: list[int], other: list[int]) -> np.ndarray:
     return best
 
 
+@releasing_steps
 def _shared_lines(pages: DataFrame, chunk_pages: int) -> DataFrame:
     """``page`` and ``shared``, the numbers of its template lines, for the pages that have any."""
     located = pages.withColumns({"host": F.lower(_url_part(1)), "path": _url_part(2)}).where("host != ''")
