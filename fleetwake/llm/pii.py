@@ -4,7 +4,8 @@ The tagger is trained on a bounded sample of labelled excerpts, and its few thou
 tasks. It reads every character of every text, in overlapping windows. Each window is decoded alone, and the
 spans of all windows of a text are then reconciled into the best set that does not overlap.
 
-A null text counts as empty. Each row is judged alone, so repeated rows get equal results.
+A null text counts as empty. Each row is judged alone, so repeated rows get equal results. Of equally good
+spans the one that ends first stays. An empty table gives no rows, and other columns may have any name.
 """
 
 import re
@@ -113,18 +114,26 @@ def _sightings(tagger: Tagger, texts: list[str]) -> Iterator[tuple[int, Span, fl
     padded = [(" " * margin + text).ljust(count * stride + OVERLAP_CHARS) for text, count in zip(texts, counts)]
     stream = Ragged.of_lengths(symbols_of("".join(padded)), counts * stride + OVERLAP_CHARS)
     rows, shifts = np.repeat(np.arange(len(texts)), counts), ranges(0, counts) * stride
-    transitions = allowed_transitions(tagger)
-    for block in np.array_split(np.arange(len(rows)), len(rows) // _WINDOWS_AT_ONCE + 1):
-        places = stream.offsets[rows[block]] + shifts[block] + np.arange(WINDOW_CHARS)[:, None]
-        scores = emissions(tagger, stream.values[places])
-        open_windows = may_hold_span(scores, transitions)
-        paths = viterbi(scores.compress(open_windows, axis=2), transitions).T
-        for window, tags in zip(block[open_windows][paths.any(axis=1)], paths[paths.any(axis=1)]):
-            row, shift = rows[window], int(shifts[window])
-            for kind, start, end in _spans_of(tags):
-                span = Span(kind, max(start + shift - margin, 0), min(end + shift - margin, len(texts[row])))
-                if (weight := min(span.end, shift + stride) - max(span.start, shift)) > 0:
-                    yield row, span, weight
+    for window, tags in _tagged_windows(tagger, stream.values, stream.offsets[rows] + shifts):
+        row, shift = rows[window], int(shifts[window])
+        for kind, start, end in _spans_of(tags):
+            span = Span(kind, max(start + shift - margin, 0), min(end + shift - margin, len(texts[row])))
+            if (weight := min(span.end, shift + stride) - max(span.start, shift)) > 0:
+                yield row, span, weight
+
+
+def _tagged_windows(tagger: Tagger, symbols: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """The number and the tags of each window with a span. The few that need decoding wait to be decoded together."""
+    transitions, waiting = allowed_transitions(tagger), {}
+    blocks = np.array_split(np.arange(len(starts)), len(starts) // _WINDOWS_AT_ONCE + 1)
+    for block in blocks:
+        scores = emissions(tagger, symbols[starts[block] + np.arange(WINDOW_CHARS)[:, None]])
+        is_open = may_hold_span(scores, transitions)
+        waiting.update(zip(block[is_open], scores.transpose(2, 0, 1)[is_open]))
+        if waiting and (len(waiting) >= _WINDOWS_AT_ONCE or block is blocks[-1]):
+            paths = viterbi(np.stack(list(waiting.values()), axis=2), transitions).T
+            yield from ((window, tags) for window, tags in zip(waiting, paths) if tags.any())
+            waiting = {}
 
 
 def _spans_of(tags: np.ndarray) -> Iterator[Span]:

@@ -6,6 +6,7 @@ Tag 0 is outside any span. Kind ``k`` begins with tag ``2k + 1`` and goes on wit
 """
 
 import string
+from itertools import cycle, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -31,7 +32,7 @@ class Tagger(NamedTuple):
 
 
 class _Trace(NamedTuple):
-    """One direction's activations. Row t of ``joint`` is the state before step t, then that step's input."""
+    """Activations as (step, feature, direction, window). ``joint`` is the state before a step, then its input."""
 
     joint: np.ndarray
     gates: np.ndarray
@@ -78,8 +79,9 @@ def train(symbols: np.ndarray, tags: np.ndarray, kinds: int, steps: int) -> Tagg
 
 
 def emissions(tagger: Tagger, symbols: np.ndarray) -> np.ndarray:
-    """The score of each tag at each position."""
-    return _forward(tagger, symbols, remember=False)[0]
+    """By how much each tag outscores tag 0 at each position."""
+    relative = tagger._replace(emission=tagger.emission - tagger.emission[:, :1], bias=tagger.bias - tagger.bias[0])
+    return _forward(relative, symbols, remember=False)[0]
 
 
 def allowed_transitions(tagger: Tagger) -> np.ndarray:
@@ -90,10 +92,10 @@ def allowed_transitions(tagger: Tagger) -> np.ndarray:
 
 
 def may_hold_span(scores: np.ndarray, transitions: np.ndarray) -> np.ndarray:
-    """For each window, whether any span could outscore staying outside. If not, its best path is known."""
+    """For each window, whether any span could outscore staying outside. If not, that path is best."""
     stay = transitions[0, 0]
     bonus = (transitions.max(axis=0) - stay + np.maximum(transitions[:, 0] - stay, 0)).clip(min=0)
-    return ((scores[:, 1:] - scores[:, :1]).max(axis=0) + bonus[1:, None] > 0).any(axis=0)
+    return (scores.max(axis=0) + bonus[:, None] > scores[:, 0].min(axis=0))[1:].any(axis=0)
 
 
 def viterbi(scores: np.ndarray, transitions: np.ndarray) -> np.ndarray:
@@ -110,9 +112,10 @@ def viterbi(scores: np.ndarray, transitions: np.ndarray) -> np.ndarray:
 
 def loss_and_gradients(tagger: Tagger, symbols: np.ndarray, tags: np.ndarray) -> tuple[float, Tagger]:
     """The negative log likelihood of ``tags``, and its gradient by back-propagation through time."""
-    scores, traces = _forward(tagger, symbols, remember=True)
+    scores, both = _forward(tagger, symbols, remember=True)
     loss, by_score, by_transition = _crf_loss(scores, allowed_transitions(tagger), tags)
     by_lstm, by_emission, by_input = [], [], 0
+    traces = (_Trace(*(part[:, :, direction].copy() for part in both)) for direction in range(2))
     for lstm, emission, trace, way in zip(tagger.lstm, tagger.emission, traces, (1, -1)):
         by_emission.append(_summed_outer(by_score[::way], trace.joint[1:, :HIDDEN]))
         by_gate = _backward(lstm, trace, emission.T @ by_score[::way])
@@ -123,33 +126,38 @@ def loss_and_gradients(tagger: Tagger, symbols: np.ndarray, tags: np.ndarray) ->
     return loss, Tagger(np.stack(by_embedding), np.stack(by_lstm), np.stack(by_emission), by_bias, by_transition)
 
 
-def _forward(tagger: Tagger, symbols: np.ndarray, remember: bool) -> tuple[np.ndarray, list[_Trace]]:
-    inputs = tagger.embedding.take(symbols, axis=1).swapaxes(0, 1)
-    scores = np.empty((len(symbols), len(tagger.bias), symbols.shape[1]), inputs.dtype)
-    scores[:] = tagger.bias
-    directions = zip(tagger.lstm, tagger.emission, (1, -1))
-    return scores, [_run(lstm, emission, inputs[::way], scores[::way], remember) for lstm, emission, way in directions]
-
-
-def _run(lstm: np.ndarray, emission: np.ndarray, inputs: np.ndarray, scores: np.ndarray, remember: bool) -> _Trace:
-    """Add one direction's part to ``scores``. Unless it must ``remember``, each step overwrites the one before."""
-    kept, windows = len(inputs) + 1 if remember else 1, inputs.shape[2]
-    trace = _Trace(*(np.zeros((kept, rows, windows), inputs.dtype) for rows in (*lstm.shape[::-1], HIDDEN)))
+def _forward(tagger: Tagger, symbols: np.ndarray, remember: bool) -> tuple[np.ndarray, _Trace]:
+    """Run both directions side by side. Unless it must ``remember``, each step overwrites the one before."""
+    (length, windows), kind = symbols.shape, tagger.lstm.dtype
+    kept = length + 1 if remember else 1
+    trace = _Trace(*(np.zeros((kept, rows, 2, windows), kind) for rows in (*tagger.lstm.shape[:0:-1], HIDDEN)))
     trace.joint[:, -1] = 1
-    for at, (step, score) in enumerate(zip(inputs, scores)):
-        now, then = at % kept, (at + 1) % kept
-        joint, gates, cell = trace.joint[now], trace.gates[now], trace.cells[now]
-        joint[HIDDEN:-1] = step
-        np.tanh(np.matmul(lstm, joint, out=gates), out=gates)
+    scores = np.empty((length, len(tagger.bias), windows), kind)
+    scores[:] = tagger.bias
+    scratch, shares = np.empty((HIDDEN, 2, windows), kind), np.empty((2, *scores.shape[1:]), kind)
+    states, products = trace.joint[:, :HIDDEN], (trace.joint.swapaxes(1, 2), trace.gates.swapaxes(1, 2))
+    now = cycle(zip(trace.joint[:, HIDDEN:-1], *products, trace.gates, *np.split(trace.gates, 3, axis=1), trace.cells))
+    then = islice(cycle(zip(trace.cells, states, states.swapaxes(1, 2))), 1, None)
+    read_next = np.stack([symbols, symbols[::-1]], axis=1).astype(np.intp)
+    half = kind.type(0.5)
+    for pair, ahead, behind in zip(read_next, scores, scores[::-1]):
+        inputs, joint, product, gates, write, read, offer, cell = next(now)
+        new_cell, state, by_direction = next(then)
+        tagger.embedding.take(pair, axis=1, out=inputs, mode="wrap")
+        np.matmul(tagger.lstm, joint, out=product)
+        np.tanh(gates, out=gates)
         # The logistic function, by way of the faster tanh.
         logistic = gates[: 2 * HIDDEN]
-        logistic += 1
-        logistic *= 0.5
-        change = gates[2 * HIDDEN :] - cell
-        change *= logistic[:HIDDEN]
-        squashed = np.tanh(np.add(cell, change, out=trace.cells[then]), out=change)
-        score += emission @ np.multiply(squashed, logistic[HIDDEN:], out=trace.joint[then, :HIDDEN])
-    return trace
+        logistic *= half
+        logistic += half
+        np.subtract(offer, cell, out=scratch)
+        scratch *= write
+        np.tanh(np.add(cell, scratch, out=new_cell), out=scratch)
+        np.multiply(scratch, read, out=state)
+        np.matmul(tagger.emission, by_direction, out=shares)
+        ahead += shares[0]
+        behind += shares[1]
+    return scores, trace
 
 
 def _backward(lstm: np.ndarray, trace: _Trace, by_state: np.ndarray) -> np.ndarray:
