@@ -94,7 +94,8 @@ def format_conversations(
 
     Every ``segment_turns`` turn numbers start a new segment and so a new row, which bounds what one task has to
     hold of an endless conversation. Turns are ordered by ``turn``, nulls last, then by role and content. Repeated
-    rows are repeated turns. A null role or text is empty, and a null ``conv_id`` is one conversation.
+    rows are repeated turns. A null role or text is empty, and a null ``conv_id`` is one conversation. No text
+    is shortened. An empty table gives no rows, and other columns are ignored whatever their names.
     """
     segment = Window.partitionBy("conv_id", "segment")
     ordered = turns.select(

@@ -6,7 +6,9 @@ each hit is verified against the item's own words. The corpus is scanned and not
 too large for one broadcast is cut into shards, which cost one scan each.
 
 A null or empty text has no words and is clean. Each row is judged alone, so repeated rows get equal
-results. An item without words marks nothing; one without an id marks words but is not listed.
+results. An item without words marks nothing; one without an id marks words but is not listed. Texts of any
+length are scanned whole. An empty corpus gives no rows, an empty benchmark no hits, and other columns may
+have any name.
 """
 
 from collections.abc import Callable, Iterator

@@ -48,7 +48,8 @@ def extract_main_text(pages: DataFrame, chunk_pages: int = CHUNK_PAGES) -> DataF
 
     Blocks are joined by newlines in page order. Null html gives an empty text. A page without a host, or
     alone on it, has no partner and is judged by its markup. Repeated rows, like other copies, get equal
-    results and are not each other's partner. Of equally near pages the earlier is taken.
+    results and are not each other's partner. Of equally near pages the earlier is taken. Pages of any length and
+    depth are read whole. An empty table gives no rows, and other columns are ignored whatever their names.
     """
     keyed = pages.select("page_id", "url", "html", F.unhex(F.md5(F.concat_ws(" ", "url", "html"))).alias("page"))
     marked = keyed.join(lookup(_shared_lines(keyed, chunk_pages)), "page", "left")

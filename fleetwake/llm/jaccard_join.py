@@ -39,7 +39,8 @@ def similarity_classes(
     Words are split at ASCII white space, with A to Z lower-cased. A text with fewer than ``shingle_words`` is
     one shingle. Two rows link if their sets have ``percent`` of their union in common; shingles are compared by
     hash. A text without words, null included, links with nothing, and neither does a row without an id, whose
-    component is null. Repeated rows link like any copies, and all texts under one id share a component.
+    component is null. Repeated rows link like any copies, and all texts under one id share a component. Texts
+    of any length count whole. An empty table gives no rows, and other columns are ignored whatever their names.
     """
     if not 0 < percent <= 100:
         raise ValueError("percent must be above 0 and at most 100")

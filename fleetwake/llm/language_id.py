@@ -3,7 +3,8 @@
 Models are fitted on a bounded sample of labelled documents and broadcast. Prediction reads every letter of
 ``text``, and nothing else, in one scan. Each row is judged alone, so repeated rows get equal results. Ties
 go to the first language in alphabetical order. A text that is null or has no letter is ``und``, with score
-0, and is rejected; so is every text if there was nothing to learn from.
+0, and is rejected; so is every text if there was nothing to learn from. An empty table gives no rows, and
+other columns may have any name.
 """
 
 from collections.abc import Callable

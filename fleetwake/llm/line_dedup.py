@@ -33,7 +33,8 @@ def remove_repeated_lines(docs: DataFrame, max_edits: int = 1, near_chars: int =
     variants then grow with that power of the length.
 
     Blank lines always stay, and a null text stays null. Rows with equal id and text are one document and get
-    equal results. Different texts under one id are ordered by their hashes.
+    equal results. Different texts under one id are ordered by their hashes. Lines of any length are compared
+    whole. An empty table gives no rows, and other columns are ignored whatever their names.
     """
     marked = _with_repeats(docs.select("doc_id", "text"), max_edits, near_chars, "removed_lines")
     return marked.select(

@@ -48,7 +48,8 @@ def pack_documents(
     A document is its token ids and ``end_id``, so a null or empty text is one token. Only a document longer
     than ``capacity`` is cut, into full pieces after a first one that may be shorter. ``ids_crc32`` covers the
     ids as little-endian 32-bit numbers. Equally long pieces are placed in the order of their documents.
-    Repeated rows are packed as often as they occur, and a null ``doc_id`` stays null.
+    Repeated rows are packed as often as they occur, and a null ``doc_id`` stays null. An empty table gives no
+    rows, and other columns are ignored whatever their names.
     """
     definition = Path(tokenizer_file or default_tokenizer_file()).read_text(encoding="utf-8")
     cutter = _Cutter(docs.sparkSession.sparkContext.broadcast(definition), capacity, end_id, with_ids)

@@ -38,7 +38,8 @@ class PpmModel:
     probability times the factor by which exclusion raises every probability in the next shorter context.
 
     Every text ends with an end symbol, so a null or empty text costs that one symbol. Repeated rows count,
-    and are scored, as often as they occur. A model trained on nothing spends eight bits on each symbol.
+    and are scored, as often as they occur. A model trained on nothing spends eight bits on each symbol. Texts
+    of any length are coded whole. An empty table gives no rows, and other columns are ignored whatever their names.
     """
 
     order: int

@@ -2,7 +2,8 @@
 
 Statistics and rules are plain Spark expressions over whole texts, so no text is shuffled or leaves the JVM.
 Words are runs of anything but ASCII white space. A null or empty text has none and fails the base rules.
-Each row is judged alone, so repeated rows get equal verdicts.
+Each row is judged alone, so repeated rows get equal verdicts. A document with both labels counts once
+for each. An empty table gives no rows, and other columns are ignored whatever their names.
 """
 
 import numpy as np

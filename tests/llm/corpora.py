@@ -6,8 +6,9 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
-from tests.comparing import records
+from tests.comparing import assert_same_rows, records, rows_of
 
 SYLLABLES = {
     "north": ["th", "er", "on", "an", "ing", "st", "wh", "ea"],
@@ -44,6 +45,13 @@ def documents(spark, texts: list, languages: list | None = None, ids: list | Non
     return spark.createDataFrame(rows)
 
 
+def assert_rows_are_judged_alone(operator, docs) -> None:
+    """Repeated rows, and rows without an id, get the same results as their originals."""
+    crowd = docs.union(docs).union(docs.withColumn("doc_id", F.lit(None)))
+    originals = rows_of(operator(docs))
+    assert_same_rows(rows_of(operator(crowd)), originals * 2 + [(None, *row[1:]) for row in originals])
+
+
 def by_id(result, key: str = "doc_id") -> dict:
     return {getattr(row, key): row for row in records(result)}
 

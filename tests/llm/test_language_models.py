@@ -14,7 +14,7 @@ from fleetwake.llm.language_id import LanguageIdentifier
 from fleetwake.llm.ppm import PpmModel
 from fleetwake.llm.unigram import UnigramModel
 from tests.comparing import assert_same_rows, records, rows_of
-from tests.llm.corpora import ODD_TEXTS, SYLLABLES, by_id, documents, prose
+from tests.llm.corpora import ODD_TEXTS, SYLLABLES, assert_rows_are_judged_alone, by_id, documents, prose
 
 
 def _contexts(text, order):
@@ -85,6 +85,7 @@ def test_unseen_texts_are_identified_and_foreign_ones_rejected(awkward):
     kept = identifier.drop_rejected(docs)
     assert kept.columns == docs.columns
     assert by_id(kept).keys() == {number for number, row in found.items() if not row.rejected}
+    assert_rows_are_judged_alone(identifier.predict, docs.where("doc_id > 290"))
 
 
 def test_without_labels_every_text_is_undetermined_and_one_text_is_enough_to_learn(spark):

@@ -17,7 +17,7 @@ from fleetwake.llm.pii import (
     train_tagger,
 )
 from fleetwake.llm.pii_patterns import Span, made_up_value, validated_spans
-from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, words
+from tests.llm.corpora import ODD_TEXTS, assert_rows_are_judged_alone, by_id, documents, prose, words
 
 PLAIN_PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -111,3 +111,4 @@ def test_the_tagger_adds_to_the_patterns_and_redaction_removes_both(awkward, tag
     redacted = by_id(redact_personal_data(docs, tagger))
     assert (redacted[0].text, redacted[0].n_chars, redacted[0].found) == ("🛰 ther [EMAIL] anon [PHONE] ea", 30, "kept")
     assert [redacted[number].text for number in (1, 2, 3)] == ODD_TEXTS[:3]
+    assert_rows_are_judged_alone(lambda rows: find_personal_data(rows, tagger), docs.where("doc_id < 4"))

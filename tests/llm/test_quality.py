@@ -8,7 +8,7 @@ import pandas as pd
 from fleetwake.llm.decision_list import DecisionList
 from fleetwake.llm.quality import apply_rules, learn_rules, text_statistics
 from tests.comparing import physical_plan, rows_of
-from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose
+from tests.llm.corpora import ODD_TEXTS, assert_rows_are_judged_alone, by_id, documents, prose
 
 
 def test_conjunctions_are_recovered_from_noisy_labels(spark):
@@ -41,3 +41,4 @@ def test_repeats_count_each_covered_word_once(spark):
     texts = [eight, "x " * 8, "x " * 9, f"{eight} y z\n\n{eight} y\n \n \n{eight} y", "w " * 200_000]
     counts = text_statistics(documents(spark, texts)).orderBy("doc_id").select("n_repeat_words", "n_dup_lines")
     assert rows_of(counts) == [(0, 0), (0, 0), (9, 0), (27, 1), (200_000, 0)]
+    assert_rows_are_judged_alone(text_statistics, documents(spark, texts[:-1] + ODD_TEXTS))
