@@ -43,7 +43,8 @@ def _only_stars(links: DataFrame) -> bool:
 def _large_star(links: DataFrame) -> DataFrame:
     """Link each node's greater neighbours to the least node around it."""
     lowest = links.groupBy(F.col("node").alias("root")).agg(F.expr("min(root) AS low"))
-    return links.join(lowest, "root", "left").selectExpr("node", "coalesce(low, root) AS root")
+    # Spark splits the partition of a huge star only if both sides come straight from a shuffle.
+    return links.join(lowest.hint("rebalance"), "root", "left").selectExpr("node", "coalesce(low, root) AS root")
 
 
 def _small_star(links: DataFrame) -> DataFrame:

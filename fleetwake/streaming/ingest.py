@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from fleetwake.operators.unions import labelled_union
 from fleetwake.schemas import ALERT, CLEAN_EVENT, columns, only
+from fleetwake.sources import files
 from fleetwake.sources.batch_table import BatchTable
 from fleetwake.sources.lake import Lake, read_lake
 from fleetwake.sources.messages import from_records, lake_rows, raised_alerts, raw_events, to_records
@@ -55,7 +56,7 @@ def start_ingest(
     when a home is first used, and then stays on.
     """
     sinks = {"clean": clean, "lake": Lake(job.spark, lake_path or job.path("lake")), "alerts": alerts}
-    keep_progress = keep_progress or not all(progress_table(job, name).is_unwritten() for name in sinks)
+    keep_progress = _keeps_progress(job, keep_progress)
     events = raw_events(messages := source.read_stream(job.spark))
     for name, sink in sinks.items():
         direct = direct_source(source, sink)
@@ -65,6 +66,16 @@ def start_ingest(
             _write_directly(job, name, events if direct is source else raw_events(direct.read_stream(job.spark)), sink)
 
 
+def _keeps_progress(job: StreamJob, is_asked: bool) -> bool:
+    """The two ways of writing recognise a repeated batch differently, so a home stays with its first."""
+    marker = job.checkpoint("keeps_progress")
+    if is_asked and not files.exists(job.spark, marker):
+        if any(files.exists(job.spark, job.checkpoint(name)) for name in OUTPUTS):
+            raise ValueError(f"{job.home} was started without keeping progress; choose a new home")
+        files.create(job.spark, marker)
+    return files.exists(job.spark, marker)
+
+
 def direct_source(source: Topic, sink: Topic | Lake) -> Topic | None:
     """How to read ``source`` so that tasks can write straight to ``sink``; null if batches must be sorted first.
 
@@ -107,22 +118,25 @@ def _write_by_batch(job: StreamJob, name: str, messages: DataFrame, sink: Topic
         began = time.monotonic()
         with cached(choose(raw_events(batch))) as chosen:
             sink.commit(shape(chosen), f"{job.query_id(name)}-{batch_id}")
-            figures = labelled_union("kind", {"message": batch, "record": chosen.select(batch.columns)})
-            figures = figures.groupBy("partition_id").agg(
-                F.expr("count_if(kind = 'message') AS messages"),
-                F.expr("count_if(kind = 'record') AS records"),
-                F.expr("min(msg_offset) AS first_offset"),
-                F.expr("max(msg_offset) AS last_offset"),
-                F.lit(batch_id).alias("batch_id"),
-                F.lit(round(1000 * (time.monotonic() - began))).alias("duration_ms"),
-                F.current_timestamp().alias("finished_at"),
-            )
             if keep_progress:
-                progress.commit(figures, batch_id)
+                progress.commit(_batch_figures(batch, chosen, batch_id, time.monotonic() - began), batch_id)
 
     job.for_each_batch(name, messages, write)
 
 
+def _batch_figures(messages: DataFrame, written: DataFrame, batch_id: int, seconds: float) -> DataFrame:
+    both = labelled_union("kind", {"message": messages, "record": written.select(messages.columns)})
+    return both.groupBy("partition_id").agg(
+        F.expr("count_if(kind = 'message') AS messages"),
+        F.expr("count_if(kind = 'record') AS records"),
+        F.expr("min(msg_offset) AS first_offset"),
+        F.expr("max(msg_offset) AS last_offset"),
+        F.lit(batch_id).alias("batch_id"),
+        F.lit(round(1000 * seconds)).alias("duration_ms"),
+        F.current_timestamp().alias("finished_at"),
+    )
+
+
 def start_ingest_to_folders(
     job: StreamJob, source: Topic, keep_progress: bool = False
 ) -> tuple[FolderTopic, FolderTopic]:

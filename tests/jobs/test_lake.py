@@ -8,6 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from fleetwake.functions.times import utc_date
+from fleetwake.plans.lake import repair
 from fleetwake.plans.lake.backfill import append_backlog
 from fleetwake.plans.lake.compaction import compact, compact_in_place, compaction_report, inventory
 from fleetwake.plans.lake.inspection import scan_area
@@ -16,7 +17,7 @@ from fleetwake.plans.lake.retention import hourly_report, retire
 from fleetwake.plans.quality.validation import split_by_validity
 from fleetwake.plans.serving.state import write_merged_store
 from fleetwake.schemas import LAKE_COLUMNS
-from fleetwake.sources.lake import Lake, filed_between, read_lake, write_lake
+from fleetwake.sources.lake import FILE_ID, Lake, filed_between, read_lake, write_lake
 from fleetwake.sources.messages import raw_events, rover_reports
 from fleetwake.sources.tables import read_table
 from fleetwake.sources.topics import FolderTopic
@@ -144,6 +145,16 @@ def test_deduplication_gives_the_same_when_the_repeats_are_too_many_to_broadcast
     assert_same_table(shuffled, drop_redeliveries(lake, str(tmp_path / "broadcast")))
 
 
+def test_each_group_of_files_is_scanned_alone_and_joined_without_a_shuffle(spark, lake_path):
+    lake = read_lake(spark, lake_path)
+    scanned = []
+    for part, repeats in repair._groups_of_files(lake.withColumn("file", F.expr(FILE_ID)), 2000):
+        singles = part.join(repeats, F.xxhash64("event_id") == F.col("hash"), "left_anti")
+        assert "SortMergeJoin" not in physical_plan(singles)
+        scanned.append(part._jdf.queryExecution().sparkPlan().collectLeaves().head().selectedPartitions())
+    assert len(scanned) > 1 and sum(files.totalNumberOfFiles() for files in scanned) == len(lake.inputFiles())
+
+
 def test_a_backlog_is_appended_once(awkward, table, lake_path):
     backlog = table("raw_topic")
     before = rows_of(read_lake(awkward, lake_path).select("event_id"))
