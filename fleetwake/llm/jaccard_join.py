@@ -2,12 +2,12 @@
 
 Every link is found by the metric-space join of ``metric_join``, on one representative of each distinct set.
 Unrelated texts, however, all lie at distance 1 from every pivot, so pivots alone could only peel them off a few
-at a time. The join therefore starts from *islands*, regions that provably no link leaves.
+at a time. The join therefore starts from many small regions, such that every link provably lies inside one.
 
-Islands come from the extended prefix principle (Wang, Li and Feng, 2012). Order all shingles in any fixed way,
-and let a set's *probe* be as many of its first shingles as it may lack in a partner, plus 1 + s spare ones. Two
-linked sets then share more probe shingles than the lesser s. So each may set aside the s that most probes hold,
-which disposes of boilerplate, and the two still share one. Islands are connected by the shingles that remain.
+They come from the extended prefix principle (Wang, Li and Feng, 2012). Order all shingles in any fixed way, and let
+a set's *probe* be as many of its first shingles as it may lack in a partner, plus 1 + s spare ones. Two linked sets
+then share more probe shingles than the lesser s. So each may set aside the s that most probes hold, which disposes
+of boilerplate, and the two still share one. All that keep a shingle join the region of the first of them.
 """
 
 from functools import partial
@@ -49,10 +49,11 @@ def similarity_classes(
     profile = text_function(profile, "n_shingles long, digest binary, spare int, probe array<long>")
     profiles = checkpointed(texts.select("doc_id", profile("text").alias("set")).select("doc_id", "set.*"))
     usable = profiles.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    distinct = checkpointed(usable.groupBy("digest").agg(F.min("doc_id").alias("id"), F.count("*").alias("copies")))
+    totals = F.min("doc_id").alias("id"), F.count("*").alias("copies")
+    distinct = checkpointed(usable.groupBy("digest", "n_shingles").agg(*totals))
 
-    placed = distinct.join(_islands(usable), "id")
-    found = checkpointed(join_regions(_with_tokens(placed, texts, shingle_words), percent, task_sets))
+    sets = _with_tokens(_with_regions(distinct, _rarest_shared(usable), percent), texts, shingle_words)
+    found = checkpointed(join_regions(sets, percent, task_sets))
     roots = connected_components(found.selectExpr("id AS a", "root AS b")).withColumnRenamed("node", "id")
     links = found.groupBy("digest").agg(F.sum("links").alias("links"))
     classes = distinct.join(links, "digest", "left").join(roots, "id", "left")
@@ -101,17 +102,22 @@ def _profiles(texts: pa.Array, shingle_words: int, percent: int) -> dict:
     return {"n_shingles": sizes, "digest": _digests(sets), "spare": spare, "probe": probes.to_lists()}
 
 
-def _islands(profiles: DataFrame) -> DataFrame:
-    """``id, region`` for the documents that are not alone on their island."""
+def _rarest_shared(profiles: DataFrame) -> DataFrame:
+    """``id`` and ``rarest``: the shingles that a document keeps of its probe, if other probes have them too."""
     postings = profiles.select("doc_id", "spare", F.explode("probe").alias("token"))
     shared = checkpointed(postings.groupBy("token").count().where("count > 1"))
     by_rarity = F.expr("sort_array(collect_set(struct(count, token))).token AS tokens")
     held = postings.join(shared, "token").groupBy("doc_id", "spare").agg(by_rarity)
-    rarest = "slice(tokens, 1, greatest(size(tokens) - spare, 0))"
-    kept = checkpointed(held.selectExpr("doc_id", f"explode({rarest}) AS token"))
-    hubs = kept.groupBy("token").agg(F.min("doc_id").alias("b")).hint("rebalance")
-    stars = connected_components(kept.withColumnRenamed("doc_id", "a").join(hubs, "token"))
-    return stars.selectExpr("explode(array(node, root)) AS id", "root AS region").distinct()
+    rarest = "slice(tokens, 1, size(tokens) - spare) AS rarest"
+    return held.where("size(tokens) > spare").selectExpr("doc_id AS id", rarest)
+
+
+def _with_regions(sets: DataFrame, rarest: DataFrame, percent: int) -> DataFrame:
+    """The distinct sets that may have a partner, each with its ``regions``."""
+    kept = checkpointed(sets.join(rarest, "id")).select(*sets.columns, F.explode("rarest").alias("token"))
+    may_link = F.expr(f"count(*) > IF(100 * min(n_shingles) >= {percent} * max(n_shingles), 1, 2) AS may_link")
+    regions = kept.groupBy("token").agg(F.min("id").alias("region"), may_link).where("may_link").hint("rebalance")
+    return kept.join(regions, "token").groupBy("digest", "id", "copies").agg(F.collect_set("region").alias("regions"))
 
 
 def _with_tokens(sets: DataFrame, texts: DataFrame, shingle_words: int) -> DataFrame:

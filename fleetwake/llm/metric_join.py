@@ -33,18 +33,21 @@ _LEAF_PAIRS = 256
 _WORTHWHILE_SHARE = 0.8
 _TOKENS_PER_PRODUCT = 1024
 _ROUNDING = 1e-9
-_MEMBER = ["digest", "id", "copies", "tokens"]
+_MEMBER = ["digest", "id", "copies", "tokens", "earlier"]
 
 
 def join_regions(sets: DataFrame, percent: int, task_sets: int = TASK_SETS) -> DataFrame:
-    """Join the sets of each ``region`` that have ``percent`` of their union in common.
+    """Join the sets that share a region and have ``percent`` of their union in common.
 
-    ``sets`` has a unique ``digest``, an ``id``, a number of ``copies`` and distinct ``tokens``, at least one.
+    ``sets`` has a unique ``digest``, an ``id``, a number of ``copies``, distinct ``tokens``, at least one, and the
+    numbers of the ``regions`` that it starts in. A pair that shares several counts only in the first.
     The result has one or more rows per set. Their ``links`` add up to the copies of all its neighbours and
     itself, and their edges from ``id`` to ``root`` connect exactly the sets that links connect.
     """
     capacity = task_sets * _SET_WEIGHT
-    members = sets.selectExpr("xxhash64(region) AS region", *_MEMBER, "true AS asks", "double('inf') AS parent_load")
+    placed = sets.withColumn("region", F.explode("regions"))
+    placed = placed.withColumn("earlier", F.expr("filter(regions, other -> other < region)"))
+    members = placed.selectExpr("xxhash64(region) AS region", *_MEMBER, "true AS asks", "double('inf') AS parent_load")
     leaves = []
     while True:
         members = checkpointed(members.withColumn("weight", F.size("tokens") + _SET_WEIGHT))
@@ -166,14 +169,15 @@ def _assign(rows: pa.Table, group: np.ndarray, percent: int) -> pa.Table:
 
 
 def _join_leaves(rows: pa.Table, group: np.ndarray, percent: int) -> pa.Table:
-    sets = Ragged.of_lists(rows["tokens"])
+    sets, earlier = Ragged.of_lists(rows["tokens"]), Ragged.of_lists(rows["earlier"])
     ids, copies, asks, answers = (values(rows, name) for name in ("id", "copies", "asks", "answers"))
     links, roots = np.zeros(len(ids), np.int64), ids.copy()
     for region in map(np.arange, *group_bounds(group)):
         if pairs := list(_links(sets, region[asks[region]], region[answers[region]], percent)):
-            pairs = np.concatenate(pairs, axis=1)
-            np.add.at(links, pairs[0], copies[pairs[1]])
-            roots[region] = _least_linked(ids[region], pairs - region[0])
+            pairs, visited = np.concatenate(pairs, axis=1) - region[0], earlier.take(region)
+            pairs = pairs[:, overlaps(visited, visited)[*pairs] == 0]
+            np.add.at(links, region[pairs[0]], copies[region[pairs[1]]])
+            roots[region] = _least_linked(ids[region], pairs)
     return pa.table({"digest": rows["digest"], "id": ids, "root": roots, "links": links})
 
 

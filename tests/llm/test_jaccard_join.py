@@ -53,8 +53,8 @@ def test_classes_and_links_are_those_of_all_pairs(spark, shingle_words, percent,
 def test_the_metric_join_alone_finds_every_link_in_one_large_region(spark):
     dice = random.Random(8)
     sets = list(map(set, _families(dice, lambda count: [dice.randrange(5000) for _ in range(count)])))
-    rows = [(0, str(number).encode(), number, 1, list(tokens)) for number, tokens in enumerate(sets)]
-    frame = spark.createDataFrame(rows, "region long, digest binary, id long, copies long, tokens array<long>")
+    rows = [([0], str(number).encode(), number, 1, list(tokens)) for number, tokens in enumerate(sets)]
+    frame = spark.createDataFrame(rows, "regions array<long>, digest binary, id long, copies long, tokens array<long>")
     links = join_regions(frame, 80, task_sets=40).groupBy("id").agg(F.sum("links"))
     assert_same_rows(rows_of(links), list(enumerate(map(len, _neighbours(sets, 80)))))
 
