@@ -1,8 +1,11 @@
 """A page as lines of text, one per block, without those that its markup declares to be furniture."""
 
+import math
 import re
+from bisect import bisect_left
 from collections import Counter
 from html import unescape
+from itertools import accumulate
 from typing import NamedTuple
 
 # A comment, a declaration, an element that holds no markup, or a tag. Any of them may be cut off.
@@ -13,6 +16,8 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+# Eight digits are already beyond Unicode, and Python refuses to convert thousands.
+_DECIMAL_REFERENCE = re.compile("&#0*([0-9]{1,8})[0-9]*")
 _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 # HTML elements by the part that they play.
@@ -58,16 +63,19 @@ class _Element(NamedTuple):
 
 
 class _Block(NamedTuple):
+    """``bond`` is the depth of the element that a block shares with the one before; an article's is unbreakable."""
+
     text: str
     tag: str
     furniture: int
     scope: int
     mostly_links: bool
+    bond: float
 
 
 def page_lines(html: str | None) -> list[Line]:
     """The visible blocks in page order, with references decoded and white space collapsed."""
-    blocks = _Reader().read(html or "")
+    blocks = _Reader().read(_DECIMAL_REFERENCE.sub(r"&#\1", html or ""))
     sizes = Counter()
     for block in blocks:
         sizes[block.furniture] += len(block.text)
@@ -80,7 +88,8 @@ def page_lines(html: str | None) -> list[Line]:
         is_menu = block.mostly_links and scope != _ARTICLE and block.tag != "p"
         return block.furniture not in wrappers or ((block.scope < scope or is_menu) and block.tag != "h1")
 
-    kept = (block for block in blocks if not is_furniture(block))
+    blanked = [block._replace(text="", tag="") if is_furniture(block) else block for block in blocks]
+    kept = (block for block in _titled_bulk(blanked) if block.text)
     return [Line(block.text, block.tag, block.scope >= scope > _PAGE and block.tag in _PARAGRAPHS) for block in kept]
 
 
@@ -94,6 +103,24 @@ def _article_scope(blocks: list[_Block]) -> int:
     return _PAGE
 
 
+def _titled_bulk(blocks: list[_Block]) -> list[_Block]:
+    """The blocks of the smallest element that holds a title and most of the other text, or else all of them."""
+    text_before = [0, *accumulate(len(block.text) * (block.tag != "h1") for block in blocks)]
+    titles_before = [0, *accumulate(block.tag == "h1" for block in blocks)]
+    if not (text_before[-1] and titles_before[-1]):
+        return blocks
+    bonds = [-1, *(block.bond for block in blocks[1:]), -1]
+    end = bisect_left(text_before, text_before[-1] / 2)
+    start = end - 1
+    while titles_before[end] == titles_before[start] or 2 * (text_before[end] - text_before[start]) <= text_before[-1]:
+        depth = max(bonds[start], bonds[end])
+        while bonds[start] >= depth:
+            start -= 1
+        while bonds[end] >= depth:
+            end += 1
+    return blocks[start:end]
+
+
 class _Reader:
     """Walks over the tags of a page once, forgiving missing and stray end tags."""
 
@@ -101,6 +128,7 @@ class _Reader:
         self._open = [_Element()]
         self._open_names = Counter()
         self._furniture_seen = 0
+        self._bond = 0
         self._runs: list[tuple[str, _Element]] = []
         self._blocks: list[_Block] = []
 
@@ -126,12 +154,18 @@ class _Reader:
         runs = [(text, element) for text, element in runs if element.furniture == block.furniture] or runs
         if line := " ".join("".join([unescape(text) for text, _ in runs]).split()):
             linked = sum([len(text) for text, element in runs if element.in_link])
-            self._blocks.append(_Block(line, block.name, runs[0][1].furniture, block.scope, 2 * linked > len(line)))
+            furniture = runs[0][1].furniture
+            self._blocks.append(_Block(line, block.name, furniture, block.scope, 2 * linked > len(line), self._bond))
+            self._bond = self._depth()
+
+    def _depth(self) -> float:
+        return math.inf if self._open[-1].scope == _ARTICLE else self._open[-1].block
 
     def _close(self, name: str) -> None:
         before = self._open_names[name]
         while before and self._open_names[name] == before:
             self._open_names[self._open.pop().name] -= 1
+        self._bond = min(self._bond, self._depth())
 
     def _enter(self, name: str, attributes: str) -> None:
         around = self._open[self._open[-1].block].name

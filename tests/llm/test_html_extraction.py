@@ -18,6 +18,8 @@ MARKUP = {
     "<form><h1>Title</h1><p>All is in a form.</form><form><p>Search</form>": "Title\nAll is in a form.",
     "<div class='has-sidebar'><p>A longer story.</p><article>teaser</article></div>": "A longer story.\nteaser",
     "<ul><li><a href=/>Home</a><li><a href=/x>More</a></ul><p>text <span class=ad>buy</span>on<p hidden>no": "text on",
+    "<div>Offer</div><div><div><h1>T</h1></div><p>Most of the text<p>End</div><p>First!": "T\nMost of the text\nEnd",
+    "<article><div><h1>T</h1><p>Most of it all</div><p>End</article><article>Next</article>": "T\nMost of it all\nEnd",
     "</div></p><svg><text>icon</text></svg><div>stray <i/>ends<a href='": "stray ends",
 }
 
@@ -57,6 +59,7 @@ def test_an_unmarked_template_is_found_by_differencing_in_any_chunk(awkward):
         ("https://blog.example/2", "<article><p>Two<p>Quoted</p><div>Tell a friend</div>", "Two\nQuoted"),
         ("https://busy.example/news/none", None, ""),
         (None, "<p>No address 🛰", "No address 🛰"),
+        ("not a url", f"&#{'0' * 5000}65;&#{'9' * 5000};", "A\ufffd"),
         ("", "<div>deep" * 20_000, "\n".join(["deep"] * 20_000)),
     ]
     rows = [(number, *case) for number, case in enumerate(cases)] + [(0, *cases[0]), (None, *cases[1])]
