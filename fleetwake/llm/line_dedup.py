@@ -56,6 +56,11 @@ def _document() -> Column:
     return F.struct("doc_id", F.hash("text").alias("version"))
 
 
+def _exploded(docs: DataFrame, lines: Column) -> DataFrame:
+    """A row per line with its ``document``. In one projection, the whole text would be hashed again for each line."""
+    return docs.withColumn("document", _document()).select("document", lines)
+
+
 def _without(numbers: Column) -> Column:
     """``text`` without the lines of these numbers."""
 
@@ -77,7 +82,7 @@ def _with_repeats(docs: DataFrame, max_edits: int, near_chars: int, name: str) -
 
 @releasing_steps
 def _repeated_lines(docs: DataFrame, max_edits: int, near_chars: int) -> DataFrame:
-    lines = docs.select(_document().alias("document"), F.posexplode(F.split("text", "\n")).alias("number", "line"))
+    lines = _exploded(docs, F.posexplode(F.split("text", "\n")).alias("number", "line"))
     occurrences = lines.where(F.col("line").rlike(_NOT_BLANK)).select(
         F.struct("document", "number").alias("place"),
         F.struct(F.xxhash64("line").alias("hash"), F.crc32("line").alias("check")).alias("digest"),
@@ -122,7 +127,7 @@ def _cores(docs: DataFrame, distinct: DataFrame, max_edits: int) -> DataFrame:
     else:
         suspects = distinct.where("halves IS NOT NULL").selectExpr("first AS place")
     wanted = _join_lines(docs.select("doc_id", "text"), checkpointed(_by_document(suspects)), "numbers", "inner")
-    lines = wanted.select(_document().alias("document"), F.inline(let(F.split("text", "\n"), _picked))).distinct()
+    lines = _exploded(wanted, F.inline(let(F.split("text", "\n"), _picked))).distinct()
     cores = lines.selectExpr("struct(document, number) AS place", "0L AS context", "core")
     if max_edits > 1:
         return checkpointed(cores)

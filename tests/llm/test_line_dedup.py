@@ -51,3 +51,9 @@ def test_other_columns_stay_and_documents_that_lose_every_line_go(spark):
     expected = [(None, "shared", 6), (1, "own", 3), (1, "own", 3), (3, None, None), (4, long, len(long))]
     found = rows_of(keep_first_lines(documents(spark, texts, ids=ids)).drop("lang", "source"))
     assert_same_rows(found, [(*row, *["kept"] * len(CLASHING)) for row in expected])
+
+
+def test_a_text_of_very_many_lines_takes_linear_time(spark):
+    lines = [f"line {number}" for number in range(50_000)]
+    (row,) = remove_repeated_lines(documents(spark, ["\n".join(lines * 2)])).collect()
+    assert row.text == "\n".join(lines)
