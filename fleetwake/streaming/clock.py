@@ -29,6 +29,11 @@ def outlives(batch: DataFrame) -> Column:
     return ~(F.col("expires_at") <= newest_arrival(batch)).eqNullSafe(True)
 
 
+def slowest_partition(batch: DataFrame) -> DataFrame:
+    """One row, with the ``msg_time`` that every partition in the batch has reached."""
+    return batch.groupBy("partition_id").agg(F.expr("max(msg_time) AS reached")).selectExpr("min(reached) AS msg_time")
+
+
 def _literal_time(batch: DataFrame, aggregate: Column) -> Column:
     return F.timestamp_micros(F.lit(batch.select(F.unix_micros(aggregate)).first()[0]).cast("long"))
 

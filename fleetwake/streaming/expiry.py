@@ -23,7 +23,7 @@ from fleetwake.sources.batch_table import UpsertTable
 from fleetwake.sources.messages import rover_reports
 from fleetwake.sources.tables import STORE_DUMP_TIME, stream_table
 from fleetwake.streaming.arrivals import CARRIED_FIRST, arrival_timeline, carrying_over, for_each_settled_batch
-from fleetwake.streaming.clock import outlives
+from fleetwake.streaming.clock import outlives, slowest_partition
 from fleetwake.streaming.job import BatchHandler, StreamJob
 from fleetwake.workspace import cached
 
@@ -41,7 +41,7 @@ def keep_expiring_state(
     """Keep fields of each rover's last accepted report, its expiry, and counts of what became of its messages.
 
     ``on_accept`` is given each batch's accepted reports, with their arrival and ``expires_at``. With
-    ``forget_expired``, a rover's row goes, counts and all, when its state expires.
+    ``forget_expired``, a rover's row goes, counts and all, once every partition in a batch has passed its expiry.
     """
     states = job.upsert_table("expiring_states", f"{ddl(kept)}, {_BOOKKEEPING}", ["rover_id"])
     expiry = shifted("msg_time", lifetime_seconds).alias("expires_at")
@@ -55,7 +55,7 @@ def keep_expiring_state(
         ):
             if on_accept:
                 on_accept(judged.where("is_new AND is_accepted").select(*batch.columns, expiry), batch_id)
-            retain = outlives(batch) if forget_expired else None
+            retain = outlives(slowest_partition(batch)) if forget_expired else None
             states.commit(_next_states(judged, kept, lifetime_seconds), batch_id, retain)
 
     reports = rover_reports(clean_messages).selectExpr(*columns(kept), *ARRIVAL)
