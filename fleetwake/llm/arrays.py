@@ -1,5 +1,7 @@
 """Texts as flat numpy arrays, so that a task handles a whole batch with a few vector operations."""
 
+import ctypes
+import sys
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -82,6 +84,13 @@ def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     return map(slice, firsts, [*firsts[1:], len(texts)])
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. Spark keeps Python workers alive, and each would sit on its peak."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(c_library := ctypes.CDLL(None), "malloc_trim"):
+        c_library.malloc_trim(0)
+
+
 def utf8(texts: pa.Array, ending: bytes = b"") -> Ragged:
     """The bytes of each text, followed by ``ending``. Null counts as empty."""
     kind = pa.large_binary()

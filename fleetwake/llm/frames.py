@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from fleetwake.llm.arrays import SLICE_BYTES, slices
+from fleetwake.llm.arrays import SLICE_BYTES, release_memory, slices
 from fleetwake.sources.files import spread_for_parsing
 from fleetwake.sources.tables import table_path
 
@@ -55,10 +55,14 @@ def text_function(
         found = function(*(column[part] for column in columns))
         return pa.StructArray.from_arrays([pa.array(found[field.name], field.type) for field in layout], fields=layout)
 
+    def apply_in_slices(batch: pa.StructArray) -> pa.StructArray:
+        columns = batch.flatten()
+        parts = [apply(columns, part) for part in slices(columns[0], slice_bytes)]
+        return parts[0] if len(parts) == 1 else pa.concat_arrays(parts)
+
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            columns = batch.flatten()
-            yield pa.concat_arrays([apply(columns, part) for part in slices(columns[0], slice_bytes)])
+        yield from map(apply_in_slices, batches)
+        release_memory()
 
     # Otherwise the optimizer copies the call into a filter on its result, and every text is processed twice.
     once = F.arrow_udf(run, schema).asNondeterministic()

@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetwake.llm.arrays import Ragged, mixed, slices
+from fleetwake.llm.arrays import Ragged, mixed, release_memory, slices
 from fleetwake.llm.frames import text_function
 from fleetwake.workspace import checkpointed
 
@@ -32,6 +32,7 @@ def count_keys(docs: DataFrame, keys_of: KeysOf, part: Column | None = None) ->
                 for keys, counts in _tallies(batch["text"].filter(pc.equal(batch["part"], number)), keys_of):
                     columns = [pa.repeat(number, len(keys)), keys.view(np.int64), counts]
                     yield pa.record_batch(columns, ["part", "key", "count"])
+        release_memory()
 
     texts = docs.select("text", (F.lit(0) if part is None else part).cast("int").alias("part"))
     counted = texts.mapInArrow(partial_counts, "part int, key long, count long")

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from fleetwake.llm.arrays import Ragged, slices, utf8
+from fleetwake.llm.arrays import Ragged, release_memory, slices, utf8
 
 _WORDS_PER_CALL = 256
 _IS_BLANK, _IS_STOP, _IS_LETTER = (
@@ -41,11 +41,10 @@ class Encoder:
                 ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in found), np.uint32)
                 yield Ragged.of_lengths(ids, np.array([len(encoding) for encoding in found]))
             return
-        parts = [_cut_into_words(texts[part]) for part in slices(texts)]
-        encoded = pa.chunked_array([words for words, _ in parts]).dictionary_encode().combine_chunks()
-        ids_of = self._encode_words(encoded.dictionary)
-        ends = np.cumsum([len(words) for words, _ in parts])
-        for (_, first_words), numbers in zip(parts, np.split(encoded.indices.to_numpy(), ends)):
+        words, parts = _numbered_words(texts)
+        release_memory()
+        ids_of = self._encode_words(words)
+        for numbers, first_words in parts:
             ids = ids_of.take(numbers)
             yield Ragged(ids.values, ids.offsets[first_words])
 
@@ -76,6 +75,15 @@ def _stays_whole(added_token: dict) -> bool:
     return content.isascii() and not takes_space and len(_cut_into_words(pa.array([content]))[0]) == 1
 
 
+def _numbered_words(texts: pa.Array) -> tuple[pa.Array, list[Ragged]]:
+    """The distinct words, and a few texts at a time as the numbers of their words."""
+    words, first_words = zip(*(_cut_into_words(texts[part]) for part in slices(texts)))
+    # All chunks share one dictionary. Empty ones are left out, so a last word makes sure that there is any.
+    encoded = pa.chunked_array([*words, pa.array([""])]).dictionary_encode().chunks
+    numbers = np.split(np.concatenate([chunk.indices for chunk in encoded]), np.cumsum(list(map(len, words))))
+    return encoded[-1].dictionary, list(map(Ragged, numbers, first_words))
+
+
 def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The texts as words with their leading white space, and the number of each text's first word."""
     data, offsets = utf8(texts)
