@@ -30,10 +30,13 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chat_digests(turns: DataFrame) -> DataFrame:
-    """Format the conversations, read them back, and digest their turns and the text under the loss mask."""
+    """Format the conversations, read them back, and digest their turns and the text under the loss mask.
+
+    A SHA-256 needs its whole conversation in one place, so one shuffle by conversation serves both steps.
+    """
     formatted = F.col("formatted")
     lines = F.transform(chat.read_turns(formatted), lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
-    segments = chat.format_conversations(turns).select(
+    segments = chat.format_conversations(turns.repartition("conv_id")).select(
         "conv_id",
         F.struct(
             F.isnull("segment"),
