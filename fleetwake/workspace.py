@@ -53,13 +53,14 @@ def releasing_steps(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]
     """Have a function of a DataFrame checkpoint its result, and then remove the tables that it made on the way."""
 
     @wraps(build)
-    def run(frame: DataFrame, *arguments, **options) -> DataFrame:
-        own = OwnPaths(frame.sparkSession)
-        steps = own.claim(fresh_folder(frame.sparkSession, "steps"))
+    def run(*arguments, **options) -> DataFrame:
+        spark = next(given.sparkSession for given in (*arguments, *options.values()) if isinstance(given, DataFrame))
+        own = OwnPaths(spark)
+        steps = own.claim(fresh_folder(spark, "steps"))
         inner = copy_context()
         inner.run(_STEPS.set, steps)
         try:
-            return checkpointed(inner.run(build, frame, *arguments, **options))
+            return checkpointed(inner.run(build, *arguments, **options))
         finally:
             own.discard(steps)
 
