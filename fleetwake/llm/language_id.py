@@ -36,6 +36,8 @@ _LEAST_LIMIT = 6.0
 _LEAST_SPREAD_BITS = 0.05
 # The length at which a text's topic and chance move its cross-entropy equally much.
 _STEADY_SYMBOLS = 1000
+# A normal distribution's standard deviation, in median absolute deviations.
+_DEVIATION_PER_MEDIAN = 1.4826
 
 
 class Calibration(NamedTuple):
@@ -59,7 +61,7 @@ class Calibration(NamedTuple):
         own = bits[rows, truth]
         usual = np.array([np.median(own[truth == at]) if at in truth else np.inf for at in range(bits.shape[1])])
         excess = (bits.min(axis=1) - usual[truth]) / _unsteadiness(lengths)
-        spread = max(1.4826 * np.median(np.abs(excess)), _LEAST_SPREAD_BITS)
+        spread = max(_DEVIATION_PER_MEDIAN * np.median(np.abs(excess)), _LEAST_SPREAD_BITS)
         limit = max(np.quantile(excess / spread, 1 - false_rejections, method="higher"), _LEAST_LIMIT)
         losses = [-np.log(_posteriors(bits, lengths, heat)[rows, truth] + 1e-6).mean() for heat in _TEMPERATURES]
         return cls(usual, spread, limit, _TEMPERATURES[np.argmin(losses)])
@@ -97,6 +99,7 @@ class LanguageIdentifier:
         number = F.array_position(F.lit(languages), F.col("lang")) - 1
         is_aside = F.crc32("text") % _CALIBRATION_FOLDS == 0
         grams_of = partial(character_grams, symbol_of=kneser_ney.letter_symbols(), order=order)
+        # Each language is counted in two parts: an even one for the trial model, and an odd one that is set aside.
         counted = count_keys(sample, grams_of, 2 * number + is_aside.cast("int")).toArrow()
         part, grams, counts = (column.to_numpy() for column in counted.columns)
 

@@ -105,6 +105,7 @@ class PpmModel:
             .join(self.escapes, ["depth", "context"], "left")
             .selectExpr("depth", "gram", "log10(count / mass) AS coded", "zeroifnull(escape) AS escape")
         )
+        # Each level adds its escapes to the one below, starting from the level at which all bytes are equally likely.
         level = grams.sparkSession.range(1).selectExpr("id AS key", f"-log10({_ALPHABET}) AS value")
         for depth in range(self.order + 1):
             here = steps.where(F.col("depth") == depth).withColumn("key", F.expr(_last_bytes("gram", "depth")))

@@ -135,6 +135,7 @@ def _forward(tagger: Tagger, symbols: np.ndarray, remember: bool) -> tuple[np.nd
     scores = np.empty((length, len(tagger.bias), windows), kind)
     scores[:] = tagger.bias
     scratch, shares = np.empty((HIDDEN, 2, windows), kind), np.empty((2, *scores.shape[1:]), kind)
+    # The views that a step reads and writes are made beforehand, as making one costs about as much as using it.
     states, products = trace.joint[:, :HIDDEN], (trace.joint.swapaxes(1, 2), trace.gates.swapaxes(1, 2))
     now = cycle(zip(trace.joint[:, HIDDEN:-1], *products, trace.gates, *np.split(trace.gates, 3, axis=1), trace.cells))
     then = islice(cycle(zip(trace.cells, states, states.swapaxes(1, 2))), 1, None)
