@@ -113,11 +113,18 @@ def _rarest_shared(profiles: DataFrame) -> DataFrame:
 
 
 def _with_regions(sets: DataFrame, rarest: DataFrame, percent: int) -> DataFrame:
-    """The distinct sets that may have a partner, each with its ``regions``."""
+    """The distinct sets that may have a partner, each with its ``regions``.
+
+    A region is united with the first region of the set that it is named after. Otherwise a crowd of near copies
+    would be joined once for each of its members that is the first to keep some shingle.
+    """
     kept = checkpointed(sets.join(rarest, "id")).select(*sets.columns, F.explode("rarest").alias("token"))
     may_link = F.expr(f"count(*) > IF(100 * min(n_shingles) >= {percent} * max(n_shingles), 1, 2) AS may_link")
     regions = kept.groupBy("token").agg(F.min("id").alias("region"), may_link).where("may_link").hint("rebalance")
-    return kept.join(regions, "token").groupBy("digest", "id", "copies").agg(F.collect_set("region").alias("regions"))
+    member = ["digest", "id", "copies"]
+    placed = checkpointed(kept.join(regions, "token").select(*member, "region").distinct())
+    united = placed.groupBy("id").agg(F.min("region")).toDF("region", "united").hint("rebalance")
+    return placed.join(united, "region").groupBy(*member).agg(F.collect_set("united").alias("regions"))
 
 
 def _with_tokens(sets: DataFrame, texts: DataFrame, shingle_words: int) -> DataFrame:
