@@ -65,7 +65,7 @@ def pack_documents(
         numbered = pa.array(sequences * shards + shard["shard"][0].as_py())
         return shard.append_column("sequence_id", numbered).append_column("offset", pa.array(offsets))
 
-    dealt = pieces.drop("ids").withColumn("shard", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(shards)).cast("int"))
+    dealt = _in_shards(pieces.drop("ids"), shards, 2 * shard_pieces)
     by_shard = dealt.repartitionById(shards, "shard").groupBy("shard")
     placed = by_shard.applyInArrow(place, extended(dealt, "sequence_id long, offset long"))
     if with_ids:
@@ -105,6 +105,17 @@ def sum_of_squares(lengths: list[int], capacity: int) -> tuple[np.ndarray, np.nd
     return bins, offsets
 
 
+def _in_shards(pieces: DataFrame, shards: int, most_pieces: int) -> DataFrame:
+    """Add ``shard``: by id, which no layout of the input changes, or by row if null or repeated ids overfill one."""
+
+    def dealt(*key: str) -> DataFrame:
+        return pieces.withColumn("shard", F.pmod(F.xxhash64(*key), F.lit(shards)).cast("int"))
+
+    by_id = dealt("doc_id", "piece")
+    overfull = by_id.groupBy("shard").count().where(F.col("count") > most_pieces)
+    return by_id if shards == 1 or overfull.isEmpty() else dealt("row")
+
+
 class _Cutter:
     """Tokenizes texts inside a task and cuts them into pieces."""
 

@@ -66,3 +66,11 @@ def test_documents_can_be_read_back_from_tightly_filled_sequences(awkward):
 def test_repeated_rows_and_rows_without_an_id_are_all_packed(spark):
     pieces = records(pack_documents(documents(spark, ["a", "a", "b"], ids=[7, 7, None])))
     assert [(row.doc_id, row.sequence_id, row.offset) for row in pieces] == [(7, 0, 0), (7, 0, 2), (None, 0, 4)]
+
+
+def test_a_crowd_under_one_id_is_spread_over_shards(spark):
+    crowd = documents(spark, ["a"] * 400, ids=[None] * 400)
+    pieces = records(pack_documents(crowd, shard_pieces=50))
+    # All pieces would fit one sequence, so each sequence is one shard.
+    sizes = Counter(row.sequence_id for row in pieces)
+    assert sizes.total() == 400 and max(sizes.values()) <= 100
