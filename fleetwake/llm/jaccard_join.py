@@ -32,7 +32,7 @@ _LENGTH_BITS = 6
 
 @releasing_steps
 def similarity_classes(
-    docs: DataFrame, shingle_words: int = 5, percent: int = 80, task_sets: int = TASK_SETS
+    docs: DataFrame, shingle_words: int = 5, percent: int = 80, task_sets: int = TASK_SETS, count_links: bool = True
 ) -> DataFrame:
     """For each row: ``doc_id, n_shingles, component_id`` (the least id that links reach) and ``n_links``.
 
@@ -41,6 +41,8 @@ def similarity_classes(
     hash. A text without words, null included, links with nothing, and neither does a row without an id, whose
     component is null. Repeated rows link like any copies, and all texts under one id share a component. Texts
     of any length count whole. An empty table gives no rows, and other columns are ignored whatever their names.
+
+    Without ``count_links`` there is no ``n_links``, and the same components take less work in crowds of near copies.
     """
     if not 0 < percent <= 100:
         raise ValueError("percent must be above 0 and at most 100")
@@ -53,21 +55,22 @@ def similarity_classes(
     distinct = checkpointed(usable.groupBy("digest", "n_shingles").agg(*totals))
 
     sets = _with_tokens(_with_regions(distinct, _rarest_shared(usable), percent), texts, shingle_words)
-    found = checkpointed(join_regions(sets, percent, task_sets))
+    found = checkpointed(join_regions(sets, percent, task_sets, count_links))
     roots = connected_components(found.selectExpr("id AS a", "root AS b")).withColumnRenamed("node", "id")
     links = found.groupBy("digest").agg(F.sum("links").alias("links"))
     classes = distinct.join(links, "digest", "left").join(roots, "id", "left")
     classes = classes.selectExpr("digest", "coalesce(root, id) AS root", "coalesce(links, copies) - 1 AS links")
     rows = profiles.selectExpr("doc_id", "n_shingles", "IF(doc_id IS NULL, NULL, digest) AS digest")
-    return rows.join(lookup(checkpointed(classes)), "digest", "left").selectExpr(
+    rows = rows.join(lookup(checkpointed(classes)), "digest", "left").selectExpr(
         "doc_id", "n_shingles", "coalesce(root, doc_id) AS component_id", "zeroifnull(links) AS n_links"
     )
+    return rows if count_links else rows.drop("n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with all their columns, where of each component only the rows with its least id stay."""
     name = spare_name(docs, "duplicate")
-    classes = similarity_classes(docs, shingle_words, percent)
+    classes = similarity_classes(docs, shingle_words, percent, count_links=False)
     duplicates = classes.where("doc_id != component_id").select(F.col("doc_id").alias(name))
     return docs.join(lookup(duplicates), F.col("doc_id") == F.col(name), "left_anti")
 

@@ -6,8 +6,9 @@ in every region whose window it lies in. The triangle inequality makes the windo
 neighbour of every set that asks, so each link is counted exactly once from either end.
 
 Regions are divided recursively: by Spark while they are too large for a task, then inside the task. A region
-that pivots cannot shrink, such as a crowd of near copies, is cut into tiles that many tasks share. Links are
-never listed. A task reports how many each set has, and a spanning forest of them.
+that pivots cannot shrink is a crowd of near copies. The links inside its core follow from the triangle inequality
+alone (``crowds``), and what is left is cut into tiles that many tasks share. Links are never listed. A task reports
+how many each set has, and a spanning forest of them.
 """
 
 from collections.abc import Iterator
@@ -20,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetwake.llm.arrays import Ragged
+from fleetwake.llm.crowds import with_cores
 from fleetwake.operators.groups import extended, group_bounds, map_sorted_groups, values
 from fleetwake.operators.lookups import lookup
 from fleetwake.workspace import checkpointed
@@ -36,19 +38,20 @@ _ROUNDING = 1e-9
 _MEMBER = ["digest", "id", "copies", "tokens", "earlier"]
 
 
-def join_regions(sets: DataFrame, percent: int, task_sets: int = TASK_SETS) -> DataFrame:
+def join_regions(sets: DataFrame, percent: int, task_sets: int = TASK_SETS, count_links: bool = True) -> DataFrame:
     """Join the sets that share a region and have ``percent`` of their union in common.
 
     ``sets`` has a unique ``digest``, an ``id``, a number of ``copies``, distinct ``tokens``, at least one, and the
     numbers of the ``regions`` that it starts in. A pair that shares several counts only in the first.
     The result has one or more rows per set. Their ``links`` add up to the copies of all its neighbours and
-    itself, and their edges from ``id`` to ``root`` connect exactly the sets that links connect.
+    itself, and their edges from ``id`` to ``root`` connect exactly the sets that links connect. Without
+    ``count_links`` only the edges have a meaning.
     """
     capacity = task_sets * _SET_WEIGHT
     placed = sets.withColumn("region", F.explode("regions"))
     placed = placed.withColumn("earlier", F.expr("filter(regions, other -> other < region)"))
     members = placed.selectExpr("xxhash64(region) AS region", *_MEMBER, "true AS asks", "double('inf') AS parent_load")
-    leaves = []
+    leaves, cores = [], []
     while True:
         members = checkpointed(members.withColumn("weight", F.size("tokens") + _SET_WEIGHT))
         loads = members.groupBy("region").agg(F.sum("weight").alias("load"), F.count("*").alias("sets"))
@@ -58,11 +61,16 @@ def join_regions(sets: DataFrame, percent: int, task_sets: int = TASK_SETS) -> D
             break
         sized = members.join(lookup(crowded), "region", "left")
         has_shrunk = F.col("load") <= _WORTHWHILE_SHARE * F.col("parent_load")
-        leaves += [_whole(sized.where("load IS NULL")), _tiles(sized.where(~has_shrunk), capacity)]
+        leaves.append(_whole(sized.where("load IS NULL")))
+        if not (crowds := sized.where(~has_shrunk)).isEmpty():
+            crowds = with_cores(crowds, percent, count_links)
+            cores.append(crowds.where("is_core").select("digest", "id", "root", "links"))
+            leaves.append(_tiles(crowds, capacity))
         members = _divided(sized.where(has_shrunk), percent, capacity)
     schema = "digest binary, id long, root long, links long"
     join = partial(_join_leaves, percent=percent)
-    return map_sorted_groups(reduce(DataFrame.unionByName, leaves), ["region"], ["digest"], join, schema)
+    compared = map_sorted_groups(reduce(DataFrame.unionByName, leaves), ["region"], ["digest"], join, schema)
+    return reduce(DataFrame.unionByName, cores, compared)
 
 
 def overlaps(left: Ragged, right: Ragged) -> np.ndarray:
@@ -131,9 +139,18 @@ def _in_blocks(members: DataFrame, capacity: int) -> DataFrame:
     return counted.selectExpr("*", "pmod(xxhash64(digest), blocks) AS block")
 
 
-def _tiles(members: DataFrame, capacity: int) -> DataFrame:
-    """In tile (i, j) the sets of block i ask and those of block j answer."""
-    paired = _in_blocks(members, capacity // 2).selectExpr("*", "explode(sequence(0, blocks - 1)) AS other")
+def _tiles(crowds: DataFrame, capacity: int) -> DataFrame:
+    """In tile (i, j) the sets of block i ask and those of block j answer. Two blocks of the core need no tile."""
+    counted = crowds.where("fringe_load > 0").selectExpr(
+        "*",
+        f"ceil(2 * fringe_load / {capacity}) AS fringe_blocks",
+        f"ceil(2 * (load - fringe_load) / {capacity}) AS core_blocks",
+    )
+    paired = counted.selectExpr(
+        "*",
+        "IF(is_core, fringe_blocks, 0) + pmod(xxhash64(digest), IF(is_core, core_blocks, fringe_blocks)) AS block",
+        "explode(sequence(0, fringe_blocks + IF(is_core, 0, core_blocks) - 1)) AS other",
+    )
     roles = """stack(2,
         xxhash64(region, other, block), asks AND other = block, true,
         xxhash64(region, block, other), asks AND other != block, false) AS (region, asks, answers)"""

@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from fleetwake.llm.jaccard_join import drop_near_duplicates, similarity_classes
 from fleetwake.llm.metric_join import join_regions
+from fleetwake.operators.components import connected_components
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpora import ODD_TEXTS, documents, words
 
+SETS = "regions array<long>, digest binary, id long, copies long, tokens array<long>"
+
 
 def _shingles(text, size):
     split = (text or "").encode().lower().split()
@@ -24,6 +27,13 @@ def _neighbours(sets, percent):
     return [[number for number, other in enumerate(sets) if is_linked(one, other)] for one in sets]
 
 
+def _roots(neighbours):
+    roots = list(range(len(neighbours)))
+    while roots != (lower := [min(roots[other] for other in [own, *near]) for own, near in enumerate(neighbours)]):
+        roots = lower
+    return roots
+
+
 def _families(dice, fresh):
     """Lists that descend from each other by small changes: chains, a dense crowd, copies and loners."""
     boilerplate = fresh(30)
@@ -43,9 +53,8 @@ def test_classes_and_links_are_those_of_all_pairs(spark, shingle_words, percent,
     texts = [" ".join(family) for family in _families(dice, lambda count: words(dice, count))]
     texts += [texts[0].upper().replace(" ", "\n "), *ODD_TEXTS, *ODD_TEXTS]
     sets = [_shingles(text, shingle_words) for text in texts]
-    neighbours, roots = _neighbours(sets, percent), list(range(len(sets)))
-    while roots != (lower := [min(roots[other] for other in [own, *near]) for own, near in enumerate(neighbours)]):
-        roots = lower
+    neighbours = _neighbours(sets, percent)
+    roots = _roots(neighbours)
     expected = [(own, len(sets[own]), roots[own], max(len(near) - 1, 0)) for own, near in enumerate(neighbours)]
     assert_same_rows(rows_of(similarity_classes(documents(spark, texts), shingle_words, percent, task_sets)), expected)
 
@@ -54,11 +63,39 @@ def test_the_metric_join_alone_finds_every_link_in_one_large_region(spark):
     dice = random.Random(8)
     sets = list(map(set, _families(dice, lambda count: [dice.randrange(5000) for _ in range(count)])))
     rows = [([0], str(number).encode(), number, 1, list(tokens)) for number, tokens in enumerate(sets)]
-    frame = spark.createDataFrame(rows, "regions array<long>, digest binary, id long, copies long, tokens array<long>")
-    links = join_regions(frame, 80, task_sets=40).groupBy("id").agg(F.sum("links"))
+    links = join_regions(spark.createDataFrame(rows, SETS), 80, task_sets=40).groupBy("id").agg(F.sum("links"))
     assert_same_rows(rows_of(links), list(enumerate(map(len, _neighbours(sets, 80)))))
 
 
+@pytest.mark.parametrize("count_links", [True, False])
+def test_a_crowd_with_a_core_and_a_fringe_is_joined_exactly_in_overlapping_regions(spark, count_links):
+    dice = random.Random(9)
+    changes = dice.choices([1, 2, 5, 6, 9, 12, 20], k=240)
+    sets = [{*dice.sample(range(100), 100 - count), *dice.sample(range(100, 125), count)} for count in changes]
+    regions = [dice.choice([[0], [0, 1], [0, 1, 2], [1, 2], [2]]) for _ in sets]
+    copies = dice.choices([1, 1, 3], k=len(sets))
+    rows = [(regions[own], str(own).encode(), own, copies[own], list(sets[own])) for own in range(len(sets))]
+    neighbours = [
+        [other for other in near if set(regions[own]) & set(regions[other])]
+        for own, near in enumerate(_neighbours(sets, 80))
+    ]
+    found = join_regions(spark.createDataFrame(rows, SETS), 80, task_sets=40, count_links=count_links)
+    joined = [(own, root) for own, root in enumerate(_roots(neighbours)) if own != root]
+    assert_same_rows(rows_of(connected_components(found.selectExpr("id AS a", "root AS b"))), joined)
+    if count_links:
+        expected = [(own, sum(copies[other] for other in near)) for own, near in enumerate(neighbours)]
+        assert_same_rows(rows_of(found.groupBy("id").agg(F.sum("links"))), expected)
+
+
+def test_a_tight_crowd_needs_no_tiles(spark):
+    size = 5000
+    tokens = "array_append(sequence(1L, 40L), -id) AS tokens"
+    numbered = spark.range(size).selectExpr("id", "unhex(hex(id)) AS digest", tokens)
+    crowd = numbered.selectExpr("*", "array(0L) AS regions", "1L AS copies")
+    # A set would come back once from each tile that it was in.
+    assert rows_of(join_regions(crowd, 80, task_sets=500).groupBy("root", "links").count()) == [(0, size, size)]
+
+
 def test_of_each_class_the_least_id_stays_with_all_its_columns(spark):
     docs = documents(spark, ["a b", "A  b", "a b", "a b", "c", None, None], ids=[3, 3, 4, None, 5, 6, 7])
     kept = drop_near_duplicates(docs)
