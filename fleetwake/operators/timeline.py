@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fleetwake.operators.groups import group_bounds
+from fleetwake.workspace import cached
 
 # A slice is a quarter of an average task, within these limits, unless the session sets its size.
 SLICE_ROWS_SETTING = "spark.fleetwake.sliceRows"
@@ -33,6 +34,8 @@ SLICE, OWN = "_slice", "_own"
 
 _SLICES_PER_TASK = 4
 _SAMPLES_PER_SLICE = 32
+# Spark adds the number of a partition to the seed, so this one is far from any that the first draw used.
+_THINNING_SEED = 2**40
 _NULL_POSITION = -(2**62)
 
 
@@ -57,16 +60,24 @@ class Timeline:
 
     @classmethod
     def of(cls, frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Timeline":
-        """Count and sample ``frame``, whose ``order`` columns are timestamps, integers or flags."""
+        """Sample ``frame``, whose ``order`` columns are timestamps, integers or flags, in one pass.
+
+        The pass draws enough for the smallest slices and leaves that on the executors. Its size tells about how
+        many rows there are, and so how much of it is needed. Only an input on the verge of being small is counted.
+        """
         types = dict(frame.dtypes)
         uncut = cls(tuple(keys), tuple(order), tuple(_position(name, types[name]) for name in order))
-        rows = frame.count()
-        slice_rows = rows_per_slice(frame.sparkSession, rows)
-        if rows <= slice_rows:
-            return uncut
-        step = min(_SAMPLES_PER_SLICE, slice_rows)
         name = keys[0] if keys and types[keys[0]] == "string" else "string(NULL)"
-        sample = frame.sample(step / slice_rows, seed=0).selectExpr(name, uncut._key_hash, *uncut.positions).toArrow()
+        rate = min(_SAMPLES_PER_SLICE / (_set_slice_rows(frame.sparkSession) or LEAST_SLICE_ROWS), 1.0)
+        with cached(frame.sample(rate, seed=0).selectExpr(name, uncut._key_hash, *uncut.positions)) as drawn:
+            rows = round(drawn.count() / rate)
+            if abs(rows - SMALL_INPUT_ROWS) < SMALL_INPUT_ROWS / 3:
+                rows = frame.count()
+            slice_rows = rows_per_slice(frame.sparkSession, rows)
+            if rows <= slice_rows:
+                return uncut
+            step = min(_SAMPLES_PER_SLICE, slice_rows)
+            sample = drawn.sample(step / slice_rows / rate, seed=_THINNING_SEED).toArrow()
         points = np.column_stack([column.to_numpy() for column in sample.columns[1:]])
         in_order = np.lexsort(points.T[::-1])
         points = points[in_order]
@@ -176,7 +187,11 @@ def rows_per_slice(spark: SparkSession, rows: int) -> int:
     """How many rows of one key a task should get, out of this many rows in all."""
     share = rows // (_SLICES_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions")))
     usual = rows if rows <= SMALL_INPUT_ROWS else min(max(share, LEAST_SLICE_ROWS), MOST_SLICE_ROWS)
-    return max(int(spark.conf.get(SLICE_ROWS_SETTING, None) or usual), rows // MOST_CUTS + 1)
+    return max(_set_slice_rows(spark) or usual, rows // MOST_CUTS + 1)
+
+
+def _set_slice_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(SLICE_ROWS_SETTING, None) or 0)
 
 
 def _cut_points(points: np.ndarray, step: int) -> np.ndarray:

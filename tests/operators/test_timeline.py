@@ -60,6 +60,18 @@ def test_a_third_of_all_rows_is_spread_evenly_however_it_lies_in_time(spark, hot
     assert not timeline.has_crowded_ties
 
 
+def test_cuts_are_found_in_one_pass(spark):
+    rows_read, size = spark.sparkContext.accumulator(0), 3 * SMALL_INPUT_ROWS
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    frame = spark.range(size).mapInArrow(counting, "id long").selectExpr("'busy' AS key", "id")
+    assert Timeline.of(frame, ["key"], ["id"]).cuts and rows_read.value == size
+
+
 def test_a_small_input_is_not_cut(spark):
     cuts = [len(Timeline.of(spark.range(rows), [], ["id"]).cuts) for rows in (SMALL_INPUT_ROWS, SMALL_INPUT_ROWS + 1)]
     assert cuts[0] == 0 < cuts[1]
