@@ -4,7 +4,7 @@ Few rows need correcting, so the others are copied by the tasks that read them,
 """
 
 from collections.abc import Iterator
-from functools import reduce
+from itertools import starmap
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,20 +46,25 @@ def drop_redeliveries(lake: DataFrame, target: str, broadcast_bytes: int = BROAD
     straight from files, or have the ``file`` column of a snapshot.
     """
     rows = lake if "file" in lake.columns else lake.withColumn("file", F.expr(FILE_ID))
-    is_repeat = F.xxhash64("event_id") == F.col("hash")
     audit = [F.expr("count(*) AS copies"), F.expr("min(md5(json_text)) != max(md5(json_text)) AS has_conflict")]
     with publishing(lake.sparkSession, target) as staging:
-        suspects = []
-        for part, repeats in _groups_of_files(rows, broadcast_bytes):
-            singles = part.join(repeats, is_repeat, "left_anti")
-            write_lake(singles.selectExpr("*", "1L AS copies", "false AS has_conflict"), staging, append=True)
-            suspects.append(checkpointed(part.join(repeats, is_repeat, "left_semi")))
-        suspect = reduce(DataFrame.union, suspects)
-        firsts = least_per_key(suspect, ["event_id"], "kafka_timestamp", "json_text", totals=audit)
-        write_lake(gathered_by_date(firsts), staging, append=True)
+        # Each write holds the broadcast of only one group.
+        *earlier, (singles, suspects) = starmap(_parted, _groups_of_files(rows, broadcast_bytes))
+        for other_singles, other_suspects in earlier:
+            write_lake(other_singles, staging, append=True)
+            suspects = suspects.union(checkpointed(other_suspects))
+        firsts = least_per_key(suspects, ["event_id"], "kafka_timestamp", "json_text", totals=audit)
+        write_lake(singles.unionByName(gathered_by_date(firsts)), staging, append=True)
     return read_lake(lake.sparkSession, target, "copies bigint, has_conflict boolean")
 
 
+def _parted(rows: DataFrame, repeats: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose id occurs once, ready to be written, and those whose id may be repeated."""
+    is_repeat = F.xxhash64("event_id") == F.col("hash")
+    singles = rows.join(repeats, is_repeat, "left_anti").selectExpr("*", "1L AS copies", "false AS has_conflict")
+    return singles, rows.join(repeats, is_repeat, "left_semi")
+
+
 def _groups_of_files(rows: DataFrame, broadcast_bytes: int) -> Iterator[tuple[DataFrame, DataFrame]]:
     """The lake in parts, each with the hashes of its repeated ids, which are few enough to broadcast.
 
