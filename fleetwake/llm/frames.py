@@ -12,6 +12,9 @@ from fleetwake.llm.arrays import SLICE_BYTES, release_memory, slices
 from fleetwake.sources.files import spread_for_parsing
 from fleetwake.sources.tables import table_path
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 3 * 2**20
+
 
 def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``<name>.parquet`` of a corpus folder, in enough tasks to keep the cores busy."""
@@ -40,6 +43,16 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have the session send Python about ``BATCH_BYTES`` at a time, unless it sets a limit of its own.
+
+    A batch is copied several times outside the JVM's heap, so with long texts Spark's default costs each task
+    hundreds of megabytes. The setting stays, because it is read only when a result is computed.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def text_function(
     function: Callable[..., Mapping[str, Sequence]], fields: str, slice_bytes: int = SLICE_BYTES
 ) -> Callable[..., Column]:
@@ -48,6 +61,7 @@ def text_function(
     ``function`` gets Arrow arrays with about ``slice_bytes`` of whole texts and returns a sequence
     for each field. All other columns of a row stay in the JVM.
     """
+    limit_batches(SparkSession.active())
     schema = StructType.fromDDL(fields)
     layout = list(to_arrow_type(schema))
 

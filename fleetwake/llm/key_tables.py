@@ -10,10 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetwake.llm.arrays import Ragged, mixed, release_memory, slices
-from fleetwake.llm.frames import text_function
+from fleetwake.llm.frames import limit_batches, text_function
 from fleetwake.workspace import checkpointed
 
 KeysOf = Callable[[pa.Array], Ragged]
+# Distinct keys and their counts.
+Tally = tuple[np.ndarray, np.ndarray]
 
 BROADCAST_KEYS = 2**20
 
@@ -27,13 +29,12 @@ def count_keys(docs: DataFrame, keys_of: KeysOf, part: Column | None = None) ->
     """
 
     def partial_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for number in batch["part"].unique():
-                for keys, counts in _tallies(batch["text"].filter(pc.equal(batch["part"], number)), keys_of):
-                    columns = [pa.repeat(number, len(keys)), keys.view(np.int64), counts]
-                    yield pa.record_batch(columns, ["part", "key", "count"])
+        for number, (keys, counts) in _instalments(_tallies(batches, keys_of)):
+            columns = [np.full(len(keys), number, np.int32), keys.view(np.int64), counts]
+            yield pa.record_batch(columns, ["part", "key", "count"])
         release_memory()
 
+    limit_batches(docs.sparkSession)
     texts = docs.select("text", (F.lit(0) if part is None else part).cast("int").alias("part"))
     counted = texts.mapInArrow(partial_counts, "part int, key long, count long")
     return counted.groupBy("part", "key").agg(F.sum("count").alias("count"))
@@ -83,20 +84,30 @@ def sum_by_document(
     )
 
 
-def _tallies(texts: pa.Array, keys_of: KeysOf) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Distinct keys with their counts, in as few instalments as bounded memory allows."""
-    pending = []
-    for part in slices(texts):
-        pending.append(np.unique(keys_of(texts[part]).values, return_counts=True))
-        if sum(len(keys) for keys, _ in pending[1:]) > _PENDING_KEYS:
-            pending = [_merged(pending)]
-            if len(pending[0][0]) > _PENDING_KEYS:
-                yield pending.pop()
-    if pending:
-        yield _merged(pending)
+def _tallies(batches: Iterable[pa.RecordBatch], keys_of: KeysOf) -> Iterator[tuple[int, Tally]]:
+    """The part and the tally of a few texts at a time."""
+    for batch in batches:
+        for number in batch["part"].unique():
+            texts = batch["text"].filter(pc.equal(batch["part"], number))
+            for few in slices(texts):
+                yield number.as_py(), np.unique(keys_of(texts[few]).values, return_counts=True)
 
 
-def _merged(tallies: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+def _instalments(tallies: Iterable[tuple[int, Tally]]) -> Iterator[tuple[int, Tally]]:
+    """The tallies added up by part, in as few instalments as bounded memory allows."""
+    pending, added = {}, 0
+    for number, tally in tallies:
+        pending.setdefault(number, []).append(tally)
+        added += len(tally[0])
+        if added > _PENDING_KEYS:
+            pending, added = {part: [_merged(own)] for part, own in pending.items()}, 0
+            if sum(len(keys) for [(keys, _)] in pending.values()) > _PENDING_KEYS:
+                yield from ((part, total) for part, [total] in pending.items())
+                pending = {}
+    yield from ((part, _merged(own)) for part, own in pending.items())
+
+
+def _merged(tallies: list[Tally]) -> Tally:
     keys, counts = map(np.concatenate, zip(*tallies))
     order = np.argsort(keys, kind="stable")
     keys = keys[order]

@@ -18,8 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetwake.llm import kneser_ney
-from fleetwake.llm.arrays import SLICE_BYTES, Ragged
-from fleetwake.llm.frames import spare_name, text_function
+from fleetwake.llm.arrays import Ragged
+from fleetwake.llm.frames import BATCH_BYTES, spare_name, text_function
 from fleetwake.llm.key_tables import count_keys
 from fleetwake.llm.kneser_ney import character_grams, cross_entropies
 from fleetwake.operators.lookups import lookup
@@ -162,7 +162,7 @@ def _scored(docs: DataFrame, models: list[kneser_ney.Model], report: Callable[..
         grams = character_grams(texts, symbol_of, order)
         return report(cross_entropies(grams, received), grams.lengths)
 
-    return text_function(score, fields, 2 * SLICE_BYTES)("text")
+    return text_function(score, fields, BATCH_BYTES // 2)("text")
 
 
 def _calibrate(aside: DataFrame, models: list[kneser_ney.Model], false_rejections: float) -> Calibration:

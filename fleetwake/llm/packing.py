@@ -17,8 +17,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetwake.llm.arrays import SLICE_BYTES, Ragged, ranges
-from fleetwake.llm.frames import text_function
+from fleetwake.llm.arrays import Ragged, ranges
+from fleetwake.llm.frames import BATCH_BYTES, text_function
 from fleetwake.llm.tokenizing import Encoder
 from fleetwake.operators.groups import extended
 from fleetwake.workspace import checkpointed
@@ -54,7 +54,7 @@ def pack_documents(
     definition = Path(tokenizer_file or default_tokenizer_file()).read_text(encoding="utf-8")
     cutter = _Cutter(docs.sparkSession.sparkContext.broadcast(definition), capacity, end_id, with_ids)
     fields = "pieces array<struct<start: long, length: long, ids_crc32: long, ids: array<int>>>"
-    cut = docs.select("doc_id", text_function(cutter, fields, 32 * SLICE_BYTES)("text").alias("cut"))
+    cut = docs.select("doc_id", text_function(cutter, fields, BATCH_BYTES)("text").alias("cut"))
     pieces = cut.select("doc_id", F.posexplode("cut.pieces").alias("piece", "part")).select("doc_id", "piece", "part.*")
     pieces = checkpointed(pieces.withColumn("row", F.monotonically_increasing_id()))
     shards = pieces.count() // shard_pieces + 1

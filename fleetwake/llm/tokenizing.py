@@ -1,4 +1,4 @@
-"""Token ids from a ``tokenizers`` definition, with each distinct word of a batch encoded only once."""
+"""Token ids from a ``tokenizers`` definition, with the ids of recurring words looked up instead of encoded again."""
 
 import json
 from collections.abc import Iterator
@@ -10,6 +10,8 @@ from tokenizers import Tokenizer
 
 from fleetwake.llm.arrays import Ragged, release_memory, slices, utf8
 
+REMEMBERED_BYTES = 2**20
+
 _WORDS_PER_CALL = 256
 _IS_BLANK, _IS_STOP, _IS_LETTER = (
     np.array([test(bytes([byte])) for byte in range(256)])
@@ -21,17 +23,22 @@ class Encoder:
     """Gives exactly the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, never truncated or padded.
 
     Plain byte-level BPE never merges a word with the white space or punctuation after it, so texts can be
-    cut there. Any other kind of tokenizer gets whole texts.
+    cut there. The first ``remembered_bytes`` of distinct words, which soon include all common ones, keep their
+    ids from batch to batch. Any other kind of tokenizer gets whole texts.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, remembered_bytes: int = REMEMBERED_BYTES):
+        self._by_word = _is_plain_byte_bpe(json.loads(definition))
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = _is_plain_byte_bpe(json.loads(definition))
+        self._remembered_bytes = remembered_bytes
+        self._known_words = pa.array([], pa.string())
+        self._known_ids = Ragged(np.empty(0, np.uint32), np.zeros(1, np.int64))
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
+        release_memory()
 
     def encode(self, texts: pa.Array) -> Iterator[Ragged]:
         """The ids of each text, a few texts at a time. Null counts as empty."""
@@ -41,13 +48,22 @@ class Encoder:
                 ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in found), np.uint32)
                 yield Ragged.of_lengths(ids, np.array([len(encoding) for encoding in found]))
             return
-        words, parts = _numbered_words(texts)
+        words, parts = _numbered_words(texts, self._known_words)
         release_memory()
-        ids_of = self._encode_words(words)
+        ids_of = self._learn(words)
         for numbers, first_words in parts:
             ids = ids_of.take(numbers)
             yield Ragged(ids.values, ids.offsets[first_words])
 
+    def _learn(self, words: pa.Array) -> Ragged:
+        """The ids of each of ``words``, which start with the known ones."""
+        known, new = self._known_ids, self._encode_words(words[len(self._known_words) :])
+        ids = Ragged.of_lengths(np.append(known.values, new.values), np.append(known.lengths, new.lengths))
+        kept = np.searchsorted(utf8(words).offsets[1:], self._remembered_bytes, "right")
+        self._known_words = words[:kept]
+        self._known_ids = Ragged(ids.values[: ids.offsets[kept]], ids.offsets[: kept + 1])
+        return ids
+
     def _encode_words(self, words: pa.Array) -> Ragged:
         """Tokens spell their word byte for byte, so their lengths tell where each word's ids end."""
         groups = (words[at : at + _WORDS_PER_CALL].to_pylist() for at in range(0, len(words), _WORDS_PER_CALL))
@@ -75,12 +91,13 @@ def _stays_whole(added_token: dict) -> bool:
     return content.isascii() and not takes_space and len(_cut_into_words(pa.array([content]))[0]) == 1
 
 
-def _numbered_words(texts: pa.Array) -> tuple[pa.Array, list[Ragged]]:
-    """The distinct words, and a few texts at a time as the numbers of their words."""
+def _numbered_words(texts: pa.Array, known: pa.Array) -> tuple[pa.Array, list[Ragged]]:
+    """The distinct words, the ``known`` ones first, and a few texts at a time as the numbers of their words."""
     words, first_words = zip(*(_cut_into_words(texts[part]) for part in slices(texts)))
     # All chunks share one dictionary. Empty ones are left out, so a last word makes sure that there is any.
-    encoded = pa.chunked_array([*words, pa.array([""])]).dictionary_encode().chunks
-    numbers = np.split(np.concatenate([chunk.indices for chunk in encoded]), np.cumsum(list(map(len, words))))
+    encoded = pa.chunked_array([known, *words, pa.array([""])]).dictionary_encode().chunks
+    numbers = np.concatenate([chunk.indices for chunk in encoded])[len(known) :]
+    numbers = np.split(numbers, np.cumsum(list(map(len, words))))
     return encoded[-1].dictionary, list(map(Ragged, numbers, first_words))
 
 

@@ -29,6 +29,17 @@ def test_the_encoder_gives_the_ids_of_whole_texts(name):
     assert found == [encoding.ids for encoding in expected]
 
 
+@pytest.mark.parametrize("remembered_bytes", [0, 300, 2**20])
+def test_remembering_words_between_batches_changes_no_id(remembered_bytes):
+    definition = default_tokenizer_file().read_text()
+    dice = random.Random(3)
+    batches = [["".join(dice.choices(FRAGMENTS, k=dice.randrange(25))) for _ in range(200)] for _ in range(4)]
+    encoder, tokenizer = Encoder(definition, remembered_bytes), Tokenizer.from_str(definition)
+    for texts in [[""], *batches, batches[0], ["", ""]]:
+        found = [ids for part in encoder.encode(pa.array(texts)) for ids in part.to_lists().to_pylist()]
+        assert found == [encoding.ids for encoding in tokenizer.encode_batch(texts, add_special_tokens=False)]
+
+
 @settings(database=None, deadline=None, derandomize=True)
 @given(st.lists(st.integers(1, 12), max_size=60))
 def test_each_item_goes_where_the_squared_gap_counts_become_smallest(lengths):
