@@ -27,8 +27,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines within one edit of an earlier one, and the documents that this leaves without any."""
-    return keep_first_lines(docs)
+    """Remove lines within one character or word of an earlier one, and the documents that this leaves without any."""
+    return keep_first_lines(docs, word_edit=True)
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -8,8 +8,14 @@ only the earliest of them is joined, and no group is ever expanded into pairs.
 A line of n characters has n variants for one edit, most of which match nothing. They are therefore made in
 steps: first whole blocks are deleted, and only a block whose remainder another line shares is divided
 further. That loses no match, and keeps the work linear in the length of a line.
+
+Near copies of a paragraph differ by a word rather than a character, so the same steps also run on arrays of words.
 """
 
+from collections.abc import Callable
+from functools import partial
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,11 +26,28 @@ from fleetwake.workspace import checkpointed, releasing_steps
 NEAR_CHARS = 20
 
 _BLOCKS = 16
-_BLOCK_CHARS = 16
 _NOT_BLANK = r"[^\x20\x09-\x0D]"
 
 
-def remove_repeated_lines(docs: DataFrame, max_edits: int = 1, near_chars: int = NEAR_CHARS) -> DataFrame:
+class _Unit(NamedTuple):
+    """How to measure and cut a run of characters or of words, and how many of them make the smallest block."""
+
+    size: Callable[[Column], Column]
+    part: Callable[[Column, Column, Column], Column]
+    block: int
+
+    def around(self, run: Column, start: Column, width: Column | int) -> tuple[Column, Column]:
+        """What lies before and after the ``width`` units that follow the first ``start``."""
+        return self.part(run, F.lit(1), start), self.part(run, start + width + 1, self.size(run))
+
+
+_CHARS = _Unit(F.length, F.substr, 16)
+_WORDS = _Unit(F.size, F.slice, 4)
+
+
+def remove_repeated_lines(
+    docs: DataFrame, max_edits: int = 1, near_chars: int = NEAR_CHARS, word_edit: bool = False
+) -> DataFrame:
     """For each row of ``docs``: ``doc_id``, ``text`` without its repeated lines, ``n_lines`` and ``removed_lines``.
 
     Lines end at newlines, are numbered from 0 and are ordered by ``doc_id`` (null first) and number. A line goes
@@ -32,11 +55,15 @@ def remove_repeated_lines(docs: DataFrame, max_edits: int = 1, near_chars: int =
     ``max_edits`` insertions, deletions and substitutions. More than one edit suits short lines only, as the
     variants then grow with that power of the length.
 
+    With ``word_edit``, a line also goes if it has the words of an earlier one but for at most one that is inserted,
+    deleted or replaced. Words end at ASCII white space. The shared ones, joined by blanks, must have ``near_chars``
+    characters, or any two lines of one word would match.
+
     Blank lines always stay, and a null text stays null. Rows with equal id and text are one document and get
     equal results. Different texts under one id are ordered by their hashes. Lines of any length are compared
     whole. An empty table gives no rows, and other columns are ignored whatever their names.
     """
-    marked = _with_repeats(docs.select("doc_id", "text"), max_edits, near_chars, "removed_lines")
+    marked = _with_repeats(docs.select("doc_id", "text"), max_edits, near_chars, word_edit, "removed_lines")
     return marked.select(
         "doc_id",
         _without(F.col("removed_lines")).alias("text"),
@@ -45,10 +72,12 @@ def remove_repeated_lines(docs: DataFrame, max_edits: int = 1, near_chars: int =
     )
 
 
-def keep_first_lines(docs: DataFrame, max_edits: int = 1, near_chars: int = NEAR_CHARS) -> DataFrame:
+def keep_first_lines(
+    docs: DataFrame, max_edits: int = 1, near_chars: int = NEAR_CHARS, word_edit: bool = False
+) -> DataFrame:
     """``docs`` with all their columns but without repeated lines, and without the rows that lose every line."""
     name = spare_name(docs, "repeats")
-    rewritten = with_text(_with_repeats(docs, max_edits, near_chars, name), _without(F.col(name)))
+    rewritten = with_text(_with_repeats(docs, max_edits, near_chars, word_edit, name), _without(F.col(name)))
     return rewritten.where((F.size(name) == 0) | F.col("text").rlike(_NOT_BLANK)).drop(name)
 
 
@@ -74,19 +103,22 @@ def _picked(lines: Column) -> Column:
     return F.transform("numbers", lambda number: F.struct(number.alias("number"), lines[number].alias("core")))
 
 
-def _with_repeats(docs: DataFrame, max_edits: int, near_chars: int, name: str) -> DataFrame:
+def _with_repeats(docs: DataFrame, max_edits: int, near_chars: int, word_edit: bool, name: str) -> DataFrame:
     """``docs`` with ``name``, the sorted numbers of the lines that go."""
-    marked = _join_lines(docs, _repeated_lines(docs, max_edits, near_chars), name, "left")
+    marked = _join_lines(docs, _repeated_lines(docs, max_edits, near_chars, word_edit), name, "left")
     return marked.withColumn(name, F.coalesce(name, F.array().cast("array<int>")))
 
 
 @releasing_steps
-def _repeated_lines(docs: DataFrame, max_edits: int, near_chars: int) -> DataFrame:
+def _repeated_lines(docs: DataFrame, max_edits: int, near_chars: int, word_edit: bool) -> DataFrame:
+    halves = _half_keys(F.col("line"), _CHARS)
+    if word_edit:
+        halves = F.concat(halves, let(_words(F.col("line")), partial(_half_keys, unit=_WORDS)))
     lines = _exploded(docs, F.posexplode(F.split("text", "\n")).alias("number", "line"))
     occurrences = lines.where(F.col("line").rlike(_NOT_BLANK)).select(
         F.struct("document", "number").alias("place"),
         F.struct(F.xxhash64("line").alias("hash"), F.crc32("line").alias("check")).alias("digest"),
-        F.when(F.length("line") >= near_chars, _half_keys(F.col("line"))).alias("halves"),
+        F.when(F.length("line") >= near_chars, halves).alias("halves"),
     )
     distinct = checkpointed(
         occurrences.groupBy("digest").agg(
@@ -95,8 +127,12 @@ def _repeated_lines(docs: DataFrame, max_edits: int, near_chars: int) -> DataFra
     )
     copied = lookup(distinct.where("copies > 1").select("digest", "first"))
     repeats = occurrences.join(copied, "digest").where("place != first").select("place")
-    if max_edits:
-        repeats = repeats.union(_near_repeats(_cores(docs, distinct, max_edits), max_edits))
+    if max_edits or word_edit:
+        suspects = _suspects(docs, distinct, max_edits)
+        if max_edits:
+            repeats = repeats.union(_character_repeats(suspects, max_edits))
+        if word_edit:
+            repeats = repeats.union(_word_repeats(suspects, near_chars))
     return _by_document(repeats)
 
 
@@ -110,48 +146,53 @@ def _join_lines(docs: DataFrame, chosen: DataFrame, name: str, how: str) -> Data
     return docs.join(wanted, _document() == F.col(name).document, how).withColumn(name, F.col(name).numbers)
 
 
-def _half_keys(line: Column) -> Column:
+def _words(line: Column) -> Column:
+    return F.array_remove(F.split(line, r"\s"), "")
+
+
+def _half_keys(line: Column, unit: _Unit) -> Column:
     """What is left when either half is deleted, for partners of the line's own length and one shorter."""
-    length, keys = F.length(line), []
+    length, keys = unit.size(line), []
     for span in (length, length - 1):
-        half = (span / 2).cast("int")
-        keys += [F.xxhash64(span, F.left(line, half)), F.xxhash64(-span, F.right(line, span - half))]
+        first, second = unit.around(line, (span / 2).cast("int"), length - span)
+        keys += [F.xxhash64(span, first), F.xxhash64(-span, second)]
     return F.array(*keys)
 
 
-def _cores(docs: DataFrame, distinct: DataFrame, max_edits: int) -> DataFrame:
-    """``place, context, core``: the stretches in which lines may differ, with a hash of all around them."""
-    if max_edits == 1:
+def _suspects(docs: DataFrame, distinct: DataFrame, max_edits: int) -> DataFrame:
+    """``place`` and, as ``core``, the text of the lines that may have a near twin."""
+    if max_edits <= 1:
         halves = distinct.select(F.col("first").alias("place"), F.posexplode("halves").alias("at", "context"))
-        suspects = _sharing_context(halves.selectExpr("place", "context", "int(at >= 2) AS extra"))
+        suspects = _sharing_context(halves.selectExpr("place", "context", "int(at % 4 >= 2) AS extra"))
     else:
         suspects = distinct.where("halves IS NOT NULL").selectExpr("first AS place")
     wanted = _join_lines(docs.select("doc_id", "text"), checkpointed(_by_document(suspects)), "numbers", "inner")
     lines = _exploded(wanted, F.inline(let(F.split("text", "\n"), _picked))).distinct()
-    cores = lines.selectExpr("struct(document, number) AS place", "0L AS context", "core")
-    if max_edits > 1:
-        return checkpointed(cores)
-
-    # A line meets its equals in length with no character to spare, and those one shorter with one extra.
-    cores = cores.selectExpr("place", "core", "explode(array(0, 1)) AS extra")
-    cores = checkpointed(cores.withColumn("context", F.expr("xxhash64(length(core) - extra)")))
-    longest = cores.selectExpr("zeroifnull(max(length(core)))").first()[0]
-    while longest > _BLOCK_CHARS:
-        cores = checkpointed(_sharing_context(_blocks(cores)))
+    return checkpointed(lines.selectExpr("struct(document, number) AS place", "core"))
+
+
+def _cores(lines: DataFrame, unit: _Unit) -> DataFrame:
+    """The stretches in which lines may differ by one edit, each as a ``core`` with a hash of its ``context``."""
+    length = unit.size(F.col("core"))
+    # A line meets its equals in length with no unit to spare, and those one shorter with one extra.
+    cores = lines.selectExpr("*", "explode(array(0, 1)) AS extra")
+    cores = cores.withColumn("context", F.xxhash64(length - F.col("extra")))
+    longest = lines.select(F.zeroifnull(F.max(length))).first()[0]
+    while longest > unit.block:
+        cores = checkpointed(_sharing_context(_blocks(cores, unit)))
         longest = -(-longest // _BLOCKS)
     return cores
 
 
-def _blocks(cores: DataFrame) -> DataFrame:
+def _blocks(cores: DataFrame, unit: _Unit) -> DataFrame:
     """Each block of each core as a core of its own, with the rest of the old core added to its context."""
-    sized = cores.selectExpr("*", f"int(greatest(ceil((length(core) - extra) / {_BLOCKS}), {_BLOCK_CHARS})) AS width")
-    cut = sized.selectExpr("*", "explode(sequence(0, greatest(length(core) - extra - 1, 0), width)) AS start")
-    return cut.selectExpr(
-        "place",
-        "extra",
-        "xxhash64(context, start, left(core, start), substr(core, start + width + extra + 1)) AS context",
-        "substr(core, start + 1, width + extra) AS core",
-    )
+    core, extra, start, width = map(F.col, ("core", "extra", "start", "width"))
+    span = unit.size(core) - extra
+    sized = cores.withColumn("width", F.greatest(F.ceil(span / _BLOCKS), F.lit(unit.block)).cast("int"))
+    cut = sized.withColumn("start", F.explode(F.sequence(F.lit(0), F.greatest(span - 1, F.lit(0)), width)))
+    context = F.xxhash64("context", start, *unit.around(core, start, width + extra))
+    blocks = cut.withColumns({"context": context, "core": unit.part(core, start + 1, width + extra)})
+    return blocks.drop("start", "width")
 
 
 def _sharing_context(rows: DataFrame) -> DataFrame:
@@ -160,8 +201,9 @@ def _sharing_context(rows: DataFrame) -> DataFrame:
     return rows.join(lookup(checkpointed(counted.where("is_shared").select("context"))), "context", "left_semi")
 
 
-def _near_repeats(cores: DataFrame, max_edits: int) -> DataFrame:
-    """The places of the lines that are verified to lie within ``max_edits`` of an earlier one."""
+def _character_repeats(lines: DataFrame, max_edits: int) -> DataFrame:
+    """The places of the lines that are verified to lie within ``max_edits`` characters of an earlier one."""
+    cores = _cores(lines, _CHARS) if max_edits == 1 else lines.selectExpr("*", "0L AS context")
     variants = cores.selectExpr("place", "context", "core", "core AS variant", "array(1) AS deleted")
     for _ in range(max_edits):
         # Deleting from left to right makes each set of places once. Place 0 stands for deleting no more.
@@ -174,7 +216,33 @@ def _near_repeats(cores: DataFrame, max_edits: int) -> DataFrame:
             "IF(at = 0, variant, overlay(variant, '', at, 1)) AS variant",
             "array_prepend(deleted, at) AS deleted",
         )
+    return _candidates(variants).where(F.levenshtein("core", "earlier.core", max_edits) >= 0).select("place")
+
+
+def _word_repeats(lines: DataFrame, near_chars: int) -> DataFrame:
+    """The places of the lines that are verified to lie within one word of an earlier one."""
+    core, deleted = F.col("core"), F.col("deleted")
+    worded = lines.withColumn("core", _words(core)).withColumn("chars", F.length(F.concat_ws(" ", core)))
+    # Place 0 stands for deleting no word.
+    cores = _cores(checkpointed(worded), _WORDS).selectExpr("*", "explode(sequence(0, size(core))) AS deleted")
+    ample = cores.where(f"chars - IF(deleted = 0, 0, length(core[deleted - 1]) + 1) >= {near_chars}")
+    variant = F.when(deleted == 0, core).otherwise(F.concat(*_WORDS.around(core, deleted - 1, 1)))
+    candidates = _candidates(ample.withColumn("variant", variant))
+    return candidates.where(_within_one_word(core, F.col("earlier.core"))).select("place")
+
+
+def _within_one_word(one: Column, other: Column) -> Column:
+    """Whether all is equal once the first word that differs is skipped, in the longer array or else in both."""
+    at = F.array_position(F.zip_with(one, other, lambda own, theirs: own.eqNullSafe(theirs)), False).cast("int")
+
+    def rest(own: Column, theirs: Column) -> Column:
+        return F.slice(own, at + (F.size(own) >= F.size(theirs)).cast("int"), F.size(own))
+
+    return rest(one, other) == rest(other, one)
+
+
+def _candidates(variants: DataFrame) -> DataFrame:
+    """``place`` and ``core`` beside each ``earlier`` one that is the first to reach the same variant in its way."""
     keyed = variants.selectExpr("xxhash64(context, variant) AS key", "xxhash64(deleted) AS pattern", "place", "core")
     earliest = keyed.groupBy("key", "pattern").agg(F.expr("min(struct(place, core)) AS earlier")).drop("pattern")
-    candidates = keyed.join(earliest, "key").where("earlier.place < place")
-    return candidates.where(F.levenshtein("core", "earlier.core", max_edits) >= 0).select("place")
+    return keyed.join(earliest, "key").where("earlier.place < place")

@@ -67,8 +67,8 @@ def chat_digests(turns: DataFrame) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the lines that repeat an earlier one within one edit."""
-    return remove_repeated_lines(corpus_table(spark, data_dir, "documents"))
+    """Each document without the lines that repeat an earlier one but for one character or one word."""
+    return remove_repeated_lines(corpus_table(spark, data_dir, "documents"), word_edit=True)
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,16 @@
 """Line deduplication equals a comparison of every line with all earlier ones."""
 
 import random
+from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 
+import corpus_pipeline
 from fleetwake.llm.line_dedup import keep_first_lines, remove_repeated_lines
+from fleetwake.llm.queries import deduplicated_lines
 from tests.comparing import assert_same_rows, rows_of
-from tests.llm.corpora import CLASHING, ODD_TEXTS, documents
+from tests.llm.corpora import CLASHING, ODD_TEXTS, documents, table, words
 
 AROUND_BLOCK_EDGES = [4, 5, 15, 16, 17, 32, 33, 255, 256, 257, 4500]
 
@@ -57,3 +61,38 @@ def test_a_text_of_very_many_lines_takes_linear_time(spark):
     lines = [f"line {number}" for number in range(50_000)]
     (row,) = remove_repeated_lines(documents(spark, ["\n".join(lines * 2)])).collect()
     assert row.text == "\n".join(lines)
+
+
+def test_the_query_and_the_pipeline_remove_a_paragraph_with_one_word_changed(spark, tmp_path):
+    # The paragraph and its altered copies are made up for the test.
+    line = words(random.Random(4), 87)
+    first, near, far = map(" ".join, (line, [*line[:40], "changed", *line[41:]], ["two", *line[1:-1], "changes"]))
+    texts = [first, f"{near}\nown", far]
+    pq.write_table(table(texts), tmp_path / "documents.parquet")
+    staged = corpus_pipeline.deduplicate_lines(spark, documents(spark, texts), str(tmp_path))
+    for found in (deduplicated_lines(spark, str(tmp_path)), staged):
+        assert_same_rows(rows_of(found.select("doc_id", "text")), [(0, first), (1, "own"), (2, far)])
+
+
+def test_a_line_goes_if_an_earlier_one_is_within_one_word(spark):
+    # The lines and their corruptions are made up for the test.
+    dice = random.Random(5)
+    drafts = [words(dice, count) for count in [1, 2, 3, 4, 5, 6, 8, 9, 64, 65, 66, 1100] * 2]
+    for _ in range(500):
+        draft = list(dice.choice(drafts))
+        for _ in range(dice.choice([1, 1, 2])):
+            at = dice.choice([0, 4, len(draft) // 2, len(draft), dice.randrange(len(draft) + 1)])
+            draft[at : at + dice.randrange(2)] = dice.choice([[], draft[at : at + 1], words(dice, 1, "east")])
+        drafts.append(draft)
+    lines = [dice.choice([" ", " ", " ", "\t "]).join(draft) for draft in drafts] + ["x" * 30, "y" * 30]
+    dice.shuffle(lines)
+
+    def is_near(line, seen):
+        if _within(line, seen, min(len(line), len(seen)) >= 20):
+            return True
+        own, other = line.split(), seen.split()
+        return _within(own, other, 1) and len(" ".join((Counter(own) & Counter(other)).elements())) >= 20
+
+    expected = [at for at, line in enumerate(lines) if line and any(is_near(line, seen) for seen in lines[:at])]
+    (row,) = remove_repeated_lines(documents(spark, ["\n".join(lines)]), word_edit=True).collect()
+    assert row.removed_lines == expected
