@@ -63,7 +63,7 @@ class _Element(NamedTuple):
 
 
 class _Block(NamedTuple):
-    """``bond`` is the depth of the element that a block shares with the one before; an article's is unbreakable."""
+    """``bond`` is the depth of the element that a block shares with the one before; infinite in declared content."""
 
     text: str
     tag: str
@@ -89,7 +89,8 @@ def page_lines(html: str | None) -> list[Line]:
         return block.furniture not in wrappers or ((block.scope < scope or is_menu) and block.tag != "h1")
 
     blanked = [block._replace(text="", tag="") if is_furniture(block) else block for block in blocks]
-    kept = (block for block in _titled_bulk(blanked) if block.text)
+    # Only separate articles are told apart here. Unmarked siblings are left to the differencing.
+    kept = (block for block in (_titled_bulk(blanked) if scope == _ARTICLE else blanked) if block.text)
     return [Line(block.text, block.tag, block.scope >= scope > _PAGE and block.tag in _PARAGRAPHS) for block in kept]
 
 
@@ -159,7 +160,7 @@ class _Reader:
             self._bond = self._depth()
 
     def _depth(self) -> float:
-        return math.inf if self._open[-1].scope == _ARTICLE else self._open[-1].block
+        return math.inf if self._open[-1].scope > _PAGE else self._open[-1].block
 
     def _close(self, name: str) -> None:
         before = self._open_names[name]

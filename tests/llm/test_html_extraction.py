@@ -18,7 +18,9 @@ MARKUP = {
     "<form><h1>Title</h1><p>All is in a form.</form><form><p>Search</form>": "Title\nAll is in a form.",
     "<div class='has-sidebar'><p>A longer story.</p><article>teaser</article></div>": "A longer story.\nteaser",
     "<ul><li><a href=/>Home</a><li><a href=/x>More</a></ul><p>text <span class=ad>buy</span>on<p hidden>no": "text on",
-    "<div>Offer</div><div><div><h1>T</h1></div><p>Most of the text<p>End</div><p>First!": "T\nMost of the text\nEnd",
+    "<div>Offer</div><div><div><h1>T</h1></div><p>Most of the text<p>End</div><p>First!": (
+        "Offer\nT\nMost of the text\nEnd\nFirst!"
+    ),
     "<article><div><h1>T</h1><p>Most of it all</div><p>End</article><article>Next</article>": "T\nMost of it all\nEnd",
     "</div></p><svg><text>icon</text></svg><div>stray <i/>ends<a href='": "stray ends",
 }
@@ -66,3 +68,22 @@ def test_an_unmarked_template_is_found_by_differencing_in_any_chunk(awkward):
     pages = awkward.createDataFrame(rows, "page_id long, url string, html string, text string")
     found = extract_main_text(pages.selectExpr("*", "1 AS page", "2 AS shared"), chunk_pages=4).drop("n_shared_lines")
     assert_same_rows(rows_of(found), [(number, url, text, len(text)) for number, url, _, text in rows])
+
+
+@pytest.mark.parametrize("area", ["<main>", "<div class=content>", "<div>"])
+def test_a_short_section_stays_beside_the_titled_one(area):
+    html = f"{area}<section><h1>T</h1><p>{'a' * 60}</p></section><section><p>{'b' * 40}</p></section>"
+    assert [line.text for line in page_lines(html)] == ["T", "a" * 60, "b" * 40]
+
+
+def test_a_content_area_is_not_broken_between_its_articles():
+    html = "<main><article><h1>T</h1><p>Most of it all</article><article><p>Part two</article></main>"
+    assert [line.text for line in page_lines(html)] == ["T", "Most of it all", "Part two"]
+
+
+def test_unmarked_siblings_go_only_if_other_pages_share_them(spark):
+    page = "<div>Offer</div><div><h1>T{0}</h1><p>By far the most of the text of {0}</div><p>End {0}<p>First!".format
+    rows = [(number, f"https://blog.example/{number}", page(number)) for number in range(3)]
+    found = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    expected = [(number, f"T{number}\nBy far the most of the text of {number}\nEnd {number}") for number in range(3)]
+    assert_same_rows(rows_of(found.select("page_id", "text")), expected)
