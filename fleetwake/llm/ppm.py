@@ -10,6 +10,7 @@ is a context and its symbol, packed into a number with the symbol in the lowest
 """
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -78,16 +79,21 @@ class PpmModel:
             self.symbols.write.parquet(f"{staging}/symbols")
             self.escapes.write.parquet(f"{staging}/escapes")
 
-    def score(self, docs: DataFrame, broadcast_keys: int = BROADCAST_KEYS) -> DataFrame:
-        """For each row: ``doc_id, n_symbols, score`` (log10 probability), ``code_bits`` and ``bits_per_symbol``."""
+    def score(
+        self, docs: DataFrame, broadcast_keys: int = BROADCAST_KEYS, carried: Sequence[str] = ("doc_id",)
+    ) -> DataFrame:
+        """For each row: the ``carried`` columns, ``n_symbols, score, code_bits`` and ``bits_per_symbol``.
+
+        ``score`` is the log10 probability.
+        """
         deepest = self.symbols.where(F.col("depth") == self.order)
         deepest = deepest.selectExpr("gram AS key", "count", "log10(count / mass) AS value")
         frequent = most_frequent(deepest, broadcast_keys)
         grams_of = partial(_grams, order=self.order)
-        sums = sum_by_document(docs.select("doc_id", "text"), grams_of, frequent, self._log_probabilities)
+        sums = sum_by_document(docs.select(*carried, "text"), grams_of, frequent, self._log_probabilities)
         bits = -sums.total * math.log2(10)
         return sums.select(
-            "doc_id",
+            *carried,
             sums.n_keys.alias("n_symbols"),
             sums.total.alias("score"),
             bits.alias("code_bits"),

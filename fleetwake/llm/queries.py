@@ -72,14 +72,19 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's log10 probability under PPM and under a word model, both learned from nine tenths."""
+    """Each document's log10 probability under PPM and under a word model, both learned from nine tenths.
+
+    Every row gets the scores of its own text, also where ids are null or repeated.
+    """
     docs = corpus_table(spark, data_dir, "documents")
     held_out = _in_fold(0, of=10)
     training = docs.where(~held_out)
     words = UnigramModel.fit(training)
-    base = words.score(docs).withColumnRenamed("score", "base_score")
-    coded = PpmModel.fit(training).score(docs).withColumnRenamed("doc_id", "id").dropDuplicates(["id"])
-    return base.join(coded, base.doc_id.eqNullSafe(coded.id)).select(
+    # Null fields of a struct are equal in a join, so rows without an id or a text meet their scores too.
+    keyed = docs.withColumn("document", F.struct("doc_id", F.sha2("text", 256).alias("digest")))
+    base = words.score(keyed, carried=["doc_id", "document"]).withColumnRenamed("score", "base_score")
+    coded = PpmModel.fit(training).score(keyed, carried=["document"]).dropDuplicates(["document"])
+    return base.join(coded, "document").select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",

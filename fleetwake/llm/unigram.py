@@ -1,6 +1,7 @@
 """An additively smoothed word model: the yardstick that a better language model has to beat."""
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -32,14 +33,20 @@ class UnigramModel:
         counts = checkpointed(count_keys(training, _tokens).drop("part"))
         return cls(counts, *counts.selectExpr("zeroifnull(sum(count))", "count(*)").first())
 
-    def score(self, docs: DataFrame, smoothing: float = 0.1, broadcast_keys: int = BROADCAST_KEYS) -> DataFrame:
-        """For each row: ``doc_id, n_tokens, n_known`` and ``score``, its log10 probability."""
+    def score(
+        self,
+        docs: DataFrame,
+        smoothing: float = 0.1,
+        broadcast_keys: int = BROADCAST_KEYS,
+        carried: Sequence[str] = ("doc_id",),
+    ) -> DataFrame:
+        """For each row: the ``carried`` columns, ``n_tokens, n_known`` and ``score``, its log10 probability."""
         mass = self.tokens + smoothing * (self.vocabulary + 1)
         table = self.counts.withColumn("value", F.log10((F.col("count") + smoothing) / mass))
         frequent = most_frequent(table, broadcast_keys)
-        sums = sum_by_document(docs.select("doc_id", "text"), _tokens, frequent, lambda _: table)
+        sums = sum_by_document(docs.select(*carried, "text"), _tokens, frequent, lambda _: table)
         return sums.select(
-            "doc_id",
+            *carried,
             sums.n_keys.alias("n_tokens"),
             (sums.n_keys - sums.n_missing).alias("n_known"),
             (sums.total + sums.n_missing * math.log10(smoothing / mass)).alias("score"),

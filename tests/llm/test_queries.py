@@ -11,8 +11,8 @@ import corpus_pipeline
 from fleetwake.llm import definitions, queries
 from fleetwake.llm.frames import corpus_table
 from fleetwake.workspace import checkpointed
-from tests.comparing import assert_same_table, records
-from tests.llm.corpora import by_id, documents, in_duckdb, prose, words
+from tests.comparing import assert_same_rows, assert_same_table, records, rows_of
+from tests.llm.corpora import by_id, documents, in_duckdb, prose, table, words
 
 
 @pytest.fixture(scope="module")
@@ -45,6 +45,15 @@ def test_a_query_matches_its_definition(spark, sample, query, sql):
     assert_same_table(query(spark, str(sample)).select(expected.schema.names), expected)
 
 
+def test_rows_with_a_repeated_or_null_id_keep_their_own_scores(spark, tmp_path):
+    texts = ["one", "one", "two words", "and three more", "", None]
+    ids = [*range(len(texts)), *[99] * len(texts), *[None] * len(texts)]
+    pq.write_table(table(texts * 3, ids=ids), tmp_path / "documents.parquet")
+    found = rows_of(queries.language_model_scores(spark, str(tmp_path)).drop("held_out"))
+    own = {doc_id: scores for doc_id, *scores in found}
+    assert_same_rows(found, [(doc_id, *own[at % len(texts)]) for at, doc_id in enumerate(ids)])
+
+
 def test_held_out_samples_get_their_language(spark, sample):
     truth = by_id(pq.read_table(sample / "documents.parquet"))
     held_out = [row for row in records(queries.document_languages(spark, str(sample))) if row.held_out]
