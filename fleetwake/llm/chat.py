@@ -24,6 +24,7 @@ PART_FIELDS = {
     "seconds": "double",
     "pages": "int",
 }
+SEGMENT_TURNS = 1024
 
 _BEGIN = "<s>"
 _MARKERS = {"system": ("[SYS]", "[/SYS]"), "user": ("[INST]", "[/INST]"), "assistant": ("[REPLY]", "</s>")}
@@ -83,8 +84,13 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, rf"([<\[])\\(?={_CONTROL_TAIL})", "$1")
 
 
+def turn_segment(segment_turns: int = SEGMENT_TURNS) -> Column:
+    """The ``segment`` of its conversation in which a ``turn`` is formatted."""
+    return F.expr(f"turn DIV {segment_turns}").alias("segment")
+
+
 def format_conversations(
-    turns: DataFrame, visitor: PartVisitor = PartVisitor(), segment_turns: int = 1024
+    turns: DataFrame, visitor: PartVisitor = PartVisitor(), segment_turns: int = SEGMENT_TURNS
 ) -> DataFrame:
     """``conv_id, segment, n_turns, formatted, loss_spans, attachments, attachment_tokens``.
 
@@ -101,7 +107,7 @@ def format_conversations(
     ordered = turns.select(
         "conv_id",
         "turn",
-        F.expr(f"turn DIV {segment_turns}").alias("segment"),
+        turn_segment(segment_turns),
         F.coalesce("role", F.lit("")).alias("role"),
         _typed_parts(turns).alias("parts"),
     ).withColumn("place", F.row_number().over(segment.orderBy(F.asc_nulls_last("turn"), "role", "parts")))

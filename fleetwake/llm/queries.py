@@ -13,6 +13,7 @@ from fleetwake.llm.line_dedup import remove_repeated_lines
 from fleetwake.llm.packing import pack_documents
 from fleetwake.llm.ppm import PpmModel
 from fleetwake.llm.unigram import UnigramModel
+from fleetwake.operators.lookups import lookup
 from fleetwake.workspace import checkpointed
 
 # About this many documents are labelled by patterns to draw the tagger's training excerpts from.
@@ -32,29 +33,19 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def chat_digests(turns: DataFrame) -> DataFrame:
     """Format the conversations, read them back, and digest their turns and the text under the loss mask.
 
-    A SHA-256 needs its whole conversation in one place, so one shuffle by conversation serves both steps.
+    Both steps work segment by segment. A SHA-256 needs its whole conversation in one place, so conversations of
+    several segments are then regrouped, for the digest alone.
     """
-    formatted = F.col("formatted")
-    lines = F.transform(chat.read_turns(formatted), lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
-    segments = chat.format_conversations(turns.repartition("conv_id")).select(
-        "conv_id",
-        F.struct(
-            F.isnull("segment"),
-            "segment",
-            lines.alias("turns"),
-            chat.loss_text(formatted, F.col("loss_spans")).alias("loss"),
-        ).alias("read"),
-        F.length(formatted).alias("chars"),
-        F.size("attachments").alias("attachments"),
-        "attachment_tokens",
-    )
-    whole = segments.groupBy("conv_id").agg(
+    sizes = turns.select(F.col("conv_id").alias("id"), chat.turn_segment()).distinct().groupBy("id").count()
+    divided = lookup(checkpointed(sizes.where("count > 1").select("id")))
+    is_divided = turns.conv_id.eqNullSafe(divided.id)
+    single = _read_back(turns.join(divided, is_divided, "left_anti")).withColumn("read", F.array("read"))
+    segments = _read_back(turns.join(divided, is_divided, "left_semi"))
+    regrouped = segments.groupBy("conv_id").agg(
         F.sort_array(F.collect_list("read")).alias("read"),
-        F.sum("chars").alias("formatted_chars"),
-        F.sum("attachments").alias("n_attachments"),
-        F.sum("attachment_tokens").alias("attachment_tokens"),
+        *(F.sum(name).alias(name) for name in ("formatted_chars", "n_attachments", "attachment_tokens")),
     )
-    return whole.selectExpr(
+    return single.unionByName(regrouped).selectExpr(
         "conv_id",
         "bigint(size(flatten(read.turns))) AS n_turns",
         "sha2(concat_ws('', flatten(read.turns)), 256) AS turns_sha256",
@@ -145,5 +136,23 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "cross_entropy", "rejected")
 
 
+def _read_back(turns: DataFrame) -> DataFrame:
+    """For each formatted segment: its sizes, and ``read``, its turns and loss text behind its place in the order."""
+    formatted = F.col("formatted")
+    lines = F.transform(chat.read_turns(formatted), lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
+    return chat.format_conversations(turns).select(
+        "conv_id",
+        F.struct(
+            F.isnull("segment"),
+            "segment",
+            lines.alias("turns"),
+            chat.loss_text(formatted, F.col("loss_spans")).alias("loss"),
+        ).alias("read"),
+        F.length(formatted).cast("long").alias("formatted_chars"),
+        F.size("attachments").cast("long").alias("n_attachments"),
+        "attachment_tokens",
+    )
+
+
 def _in_fold(remainder: int, of: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(remainder)

@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import re
 
 from pyspark.sql import functions as F
 
@@ -71,3 +72,16 @@ def test_ties_repeats_and_an_endless_conversation_have_one_order(spark):
     (digest,) = records(chat_digests(turns))
     expected = hashlib.sha256("".join(f"{role}\n{text}\n" for *_, role, text in rows).encode()).hexdigest()
     assert (digest.n_turns, digest.turns_sha256, digest.loss_chars) == (len(rows), expected, 1)
+
+
+def test_digests_are_formatted_by_segment_and_cover_each_conversation_once(spark):
+    numbers = {None: [0, 1], 1: [0, 1024, 5000], 2: [7, None], 3: [None], 4: [2000, 2001]}
+    rows = [(conv_id, turn, "assistant", f"{turn};") for conv_id, own in numbers.items() for turn in own]
+    digests = chat_digests(spark.createDataFrame(rows[::-1], TURNS).selectExpr("*", "1 AS id"))
+    assert re.search(r"hashpartitioning\(conv_id#\d+L, segment#", physical_plan(digests))
+    found = records(digests)
+    assert len(found) == len(numbers)
+    assert {row.conv_id: row.loss_sha256 for row in found} == {
+        conv_id: hashlib.sha256("".join(f"{turn};" for turn in own).encode()).hexdigest()
+        for conv_id, own in numbers.items()
+    }
