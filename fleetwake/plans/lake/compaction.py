@@ -1,18 +1,19 @@
 """Rewriting the many small files that a stream leaves as few large ones.
 
 Each task reads small files of one date and writes one large file, so no row is shuffled and no date ends
-with more files than it had.
+with more files than it had. Files are dealt to the tasks by size, so a busy date takes more tasks, not larger ones.
 """
 
+import heapq
 import math
 from collections import defaultdict
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, wait
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetwake.sources.files import exists, publishing, refuse_stream_output
+from fleetwake.sources.files import adding_files, create, exists, publishing, refuse_stream_output
 from fleetwake.sources.lake import PARTITION_COLUMN, Lake, Snapshot, date_folder, write_lake
 
 TARGET_FILE_BYTES = 256 * 2**20
@@ -103,15 +104,51 @@ def _file_sizes(snapshot: Snapshot, dates: Column | str) -> FileSizes:
     return sizes
 
 
+def _even_groups(sizes: dict[str, int], most_bytes: int) -> list[list[str]]:
+    """Files of at most ``most_bytes`` each, in groups of about equal size that stay within that too."""
+    groups = [(0, []) for _ in range(math.ceil(sum(sizes.values()) / most_bytes))]
+    for name in sorted(sizes, key=lambda name: (-sizes[name], name)):
+        fits_smallest = groups[0][0] + sizes[name] <= most_bytes
+        total, names = heapq.heappop(groups) if fits_smallest else (0, [])
+        names.append(name)
+        heapq.heappush(groups, (total + sizes[name], names))
+    return [names for _, names in groups]
+
+
+def _rewrites(sizes: dict[str, int], target_file_bytes: int) -> list[tuple[list[str], int]]:
+    """A date's files in groups, each with the number of files to make of it.
+
+    That is one, except for a file above the target size, which is split as far as merging the others leaves room.
+    """
+    oversized = {name: size for name, size in sizes.items() if size > target_file_bytes}
+    groups = _even_groups({name: size for name, size in sizes.items() if name not in oversized}, target_file_bytes)
+    room = (len(sizes) - len(groups)) // max(len(oversized), 1)
+    splits = [([name], min(room, math.ceil(size / target_file_bytes))) for name, size in oversized.items()]
+    return splits + [(names, 1) for names in groups]
+
+
 def _pack_dates(snapshot: Snapshot, planned: FileSizes, target_file_bytes: int, root: str) -> None:
-    """Write the rows of each date's planned files to that date's folder under ``root``."""
+    """Write the rows of each date's planned files to that date's folder under ``root``.
 
-    @inheritable_thread_target(snapshot.spark)
-    def pack(day: str | None) -> None:
-        count = min(len(planned[day]), math.ceil(sum(planned[day].values()) / target_file_bytes))
-        rows = snapshot.only(planned[day]).rows().drop(PARTITION_COLUMN).coalesce(count)
-        with publishing(snapshot.spark, date_folder(root, day)) as staging:
+    Each group of files is a job of its own, because ``coalesce`` over a whole date would merge its parts by
+    number and location, whatever their size.
+    """
+    spark = snapshot.spark
+
+    @inheritable_thread_target(spark)
+    def write(folder: str, names: list[str], count: int) -> None:
+        rows = snapshot.only(names).rows().drop(PARTITION_COLUMN).coalesce(count)
+        with adding_files(spark, folder) as staging:
             rows.write.option("maxRecordsPerFile", 0).parquet(staging)
 
-    with ThreadPoolExecutor(DATES_AT_ONCE) as jobs:
-        list(jobs.map(pack, planned))
+    def pack(day: str | None) -> None:
+        with publishing(spark, date_folder(root, day)) as folder:
+            writes = [jobs.submit(write, folder, *group) for group in _rewrites(planned[day], target_file_bytes)]
+            # A failure discards the folder, so it is raised only once nothing writes there any more.
+            for ended in wait(writes).done:
+                ended.result()
+            create(spark, f"{folder}/_SUCCESS")
+
+    jobs_at_once = max(DATES_AT_ONCE, spark.sparkContext.defaultParallelism)
+    with ThreadPoolExecutor(jobs_at_once) as jobs, ThreadPoolExecutor(DATES_AT_ONCE) as days:
+        list(days.map(pack, planned))

@@ -132,3 +132,21 @@ def publishing(spark: SparkSession, target: str) -> Iterator[str]:
             raise OSError(f"could not publish {staging} as {target}")
     finally:
         own.discard(staging)
+
+
+@contextmanager
+def adding_files(spark: SparkSession, folder: str) -> Iterator[str]:
+    """Give a hidden folder to write into, and move its data files to ``folder`` once the block succeeds.
+
+    Several jobs can fill one folder at once this way. Appending, they would clear each other's temporary files.
+    """
+    own = OwnPaths(spark)
+    staging = own.claim(f"{folder}/_staging-{uuid.uuid4().hex}")
+    try:
+        yield staging
+        for name in (name for name in names_in(spark, staging) if not name.startswith("_")):
+            file_system, location = _locate(spark, f"{staging}/{name}")
+            if not file_system.rename(location, _locate(spark, f"{folder}/{name}")[1]):
+                raise OSError(f"could not move {name} from {staging} to {folder}")
+    finally:
+        own.discard(staging)

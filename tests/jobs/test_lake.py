@@ -16,7 +16,7 @@ from fleetwake.plans.lake.repair import drop_redeliveries, refile_by_utc_date
 from fleetwake.plans.lake.retention import hourly_report, retire
 from fleetwake.plans.quality.validation import split_by_validity
 from fleetwake.plans.serving.state import write_merged_store
-from fleetwake.schemas import LAKE_COLUMNS
+from fleetwake.schemas import LAKE_COLUMNS, LAKE_SCHEMA
 from fleetwake.sources.lake import FILE_ID, Lake, filed_between, read_lake, write_lake
 from fleetwake.sources.messages import raw_events, rover_reports
 from fleetwake.sources.tables import read_table
@@ -58,6 +58,48 @@ def test_compaction_spreads_a_large_date_but_never_adds_files(spark, lake_path,
     assert sum(row.records for row in report) == read_lake(spark, lake_path).count()
 
 
+def _lake_of_one_date(spark, path, rows_per_file):
+    """A lake with a file for each of the row counts. Its texts are digests, made up for the test."""
+    empty = spark.createDataFrame([], LAKE_SCHEMA)
+    for number, count in enumerate(rows_per_file):
+        rows = spark.range(count, numPartitions=1).selectExpr(
+            f"concat('{number}-', id) AS event_id",
+            "sha2(event_id, 512) AS json_text",
+            "DATE '2025-03-05' AS event_date",
+        )
+        write_lake(rows.unionByName(empty.limit(0), allowMissingColumns=True), str(path), append=True)
+    return Lake(spark, str(path))
+
+
+@pytest.mark.parametrize("in_place", [True, False])
+def test_no_compaction_task_reads_more_than_the_target_size(spark, tmp_path, in_place):
+    lake, target_bytes = _lake_of_one_date(spark, tmp_path / "lake", [1000] * 6 + [5] * 12), 340_000
+    sources = lake.snapshot().rows(with_files=True)
+    if in_place:
+        compact_in_place(lake, target_file_bytes=target_bytes)
+    else:
+        compact(spark, lake.path, str(tmp_path / "archive"), target_file_bytes=target_bytes)
+        lake = Lake(spark, str(tmp_path / "archive"))
+    written = lake.snapshot().rows(with_files=True).selectExpr("event_id", "file AS written")
+    origins = written.join(sources, "event_id").select("written", "file", "file_size").distinct()
+    bytes_read = [total for _, total in rows_of(origins.groupBy("written").sum("file_size"))]
+    assert target_bytes / 2 < min(bytes_read) <= max(bytes_read) <= target_bytes, bytes_read
+    assert len(bytes_read) == 3
+    assert_same_table(lake.snapshot().rows(), sources.select(LAKE_COLUMNS))
+    assert not list(tmp_path.rglob("_staging-*"))
+
+
+@pytest.mark.parametrize("small_files, files_after", [(0, 1), (3, 4)])
+def test_an_oversized_file_is_split_as_far_as_that_adds_no_file(spark, tmp_path, small_files, files_after):
+    session, archive = spark.newSession(), str(tmp_path / "archive")
+    session.conf.set("parquet.block.size", "20000")
+    session.conf.set("spark.sql.files.maxPartitionBytes", "50000")
+    lake = _lake_of_one_date(session, tmp_path / "lake", [5000] + [5] * small_files)
+    compact(session, lake.path, archive, target_file_bytes=100_000)
+    assert [row.files_after for row in records(compaction_report(session, lake.path, archive))] == [files_after]
+    assert_same_table(read_lake(session, archive), read_lake(session, lake.path))
+
+
 def test_compaction_goes_on_with_missing_dates_and_takes_in_late_rows(spark, lake_path, tmp_path):
     target = tmp_path / "archive"
     compact(spark, lake_path, str(target), filed_between("2025-03-05", "2025-03-06"))
