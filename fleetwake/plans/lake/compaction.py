@@ -8,6 +8,7 @@ import heapq
 import math
 from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor, wait
+from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,6 +24,13 @@ DATES_AT_ONCE = 16
 FileSizes = dict[str | None, dict[str, int]]
 
 
+class Stock(NamedTuple):
+    """A snapshot and its stored :func:`inventory`."""
+
+    snapshot: Snapshot
+    totals: DataFrame
+
+
 def compact_in_place(lake: Lake, dates: Column | str = "true", target_file_bytes: int = TARGET_FILE_BYTES) -> None:
     """Replace each date's files of under half the target size by large ones, in one revision.
 
@@ -59,19 +67,28 @@ def compact(
     if len(missing) == len(planned):
         return
     now, then = (dict(lake.rows().where(dates).groupBy(_day()).count().collect()) for lake in (snapshot, archived))
-    if grown := {day: planned[day] for day, rows in then.items() if now.get(day, 0) > rows}:
-        outdated = _file_sizes(archived, dates)
-        with archive.revising(archived, archived.only(name for day in grown for name in outdated[day])) as folder:
+    copied = _file_sizes(archived, dates)
+    if grown := {day: planned[day] for day in copied if now.get(day, 0) > then.get(day, 0)}:
+        with archive.revising(archived, archived.only(name for day in grown for name in copied[day])) as folder:
             _pack_dates(snapshot, grown, target_file_bytes, folder)
 
 
-def inventory(lake: Lake) -> DataFrame:
-    """Per date, the rows that a lake holds, the size of their text, their last arrival and their files."""
-    return lake.snapshot().rows(with_files=True).groupBy(PARTITION_COLUMN).agg(
-        F.expr("count(*) AS records"),
-        F.expr("sum(octet_length(json_text)) AS json_bytes"),
-        F.expr("max(kafka_timestamp) AS last_arrival"),
-        F.expr("count(DISTINCT file) AS files"),
+def inventory(lake: Lake | Snapshot, earlier: Stock | None = None) -> DataFrame:
+    """Per date, the rows that a lake holds, the size of their text, their last arrival and their files.
+
+    A file never changes. So if the lake has lost none since the ``earlier`` stock, only its new files are read.
+    """
+    snapshot = lake.snapshot() if isinstance(lake, Lake) else lake
+    if earlier and earlier.snapshot.files.keys() <= snapshot.files.keys():
+        added = snapshot.only(name for name in snapshot.files if name not in earlier.snapshot.files)
+        parts = _file_totals(added).unionByName(earlier.totals)
+    else:
+        parts = _file_totals(snapshot)
+    return parts.groupBy(PARTITION_COLUMN).agg(
+        F.expr("sum(records) AS records"),
+        F.expr("sum(json_bytes) AS json_bytes"),
+        F.expr("max(last_arrival) AS last_arrival"),
+        F.expr("sum(files) AS files"),
     )
 
 
@@ -96,8 +113,18 @@ def _day() -> Column:
     return F.col(PARTITION_COLUMN).cast("string")
 
 
+def _file_totals(snapshot: Snapshot) -> DataFrame:
+    totals = snapshot.rows(with_files=True).groupBy(PARTITION_COLUMN, "file").agg(
+        F.expr("count(*) AS records"),
+        F.expr("sum(octet_length(json_text)) AS json_bytes"),
+        F.expr("max(kafka_timestamp) AS last_arrival"),
+        F.expr("1L AS files"),
+    )
+    return totals.drop("file")
+
+
 def _file_sizes(snapshot: Snapshot, dates: Column | str) -> FileSizes:
-    listed = snapshot.rows(with_files=True).where(dates).select(_day(), "file", "file_size").distinct()
+    listed = snapshot.listing().where(dates).select(_day(), "file", "file_size")
     sizes = defaultdict(dict)
     for day, name, size in listed.collect():
         sizes[day][name] = size

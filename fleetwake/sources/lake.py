@@ -27,6 +27,7 @@ FILE_ID = "substring_index(_metadata.file_path, '/', -2)"
 _CHANGES = "_upkeep/changes"
 _REVISION = "change=revision-"
 _REPLACED = "_replaced"
+_FILES_SCHEMA = f"path string, modificationTime timestamp, length bigint, content binary, {PARTITION_COLUMN} date"
 
 
 @dataclass(frozen=True)
@@ -42,15 +43,13 @@ class Snapshot:
     def rows(self, with_files: bool = False) -> DataFrame:
         """The rows, if asked with their ``file`` id and ``file_size``."""
         shown = [*LAKE_COLUMNS, f"{FILE_ID} AS file", "_metadata.file_size"] if with_files else LAKE_COLUMNS
-        by_root = {self.path: []}
-        for path in self.files.values():
-            by_root.setdefault(f"{self.path}/{_CHANGES}" if _CHANGES in path else self.path, []).append(path)
-        scans = (
-            self.spark.read.schema(LAKE_SCHEMA).option("basePath", root).parquet(*paths).selectExpr(*shown)
-            for root, paths in by_root.items()
-            if paths or not self.files
-        )
-        return reduce(DataFrame.union, scans)
+        return self._scan("parquet", LAKE_SCHEMA, shown)
+
+    def listing(self) -> DataFrame:
+        """Each file's date, ``file`` id and ``file_size``. No file is opened for this."""
+        if not self.files:
+            return self.rows(with_files=True).select(PARTITION_COLUMN, "file", "file_size")
+        return self._scan("binaryFile", _FILES_SCHEMA, [PARTITION_COLUMN, f"{FILE_ID} AS file", "_metadata.file_size"])
 
     def only(self, file_ids: Iterable[str]) -> "Snapshot":
         """The part that lies in these files."""
@@ -61,6 +60,17 @@ class Snapshot:
         holders = self.rows(with_files=True).where(condition).select("file").distinct()
         return self.only(row.file for row in holders.collect())
 
+    def _scan(self, file_format: str, schema: str, shown: list[str]) -> DataFrame:
+        by_root = {self.path: []}
+        for path in self.files.values():
+            by_root.setdefault(f"{self.path}/{_CHANGES}" if _CHANGES in path else self.path, []).append(path)
+        scans = (
+            self.spark.read.load(paths, file_format, schema, basePath=root).selectExpr(*shown)
+            for root, paths in by_root.items()
+            if paths or not self.files
+        )
+        return reduce(DataFrame.union, scans)
+
 
 class Lake:
     """A lake that takes a stream and upkeep side by side."""

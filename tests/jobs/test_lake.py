@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fleetwake.functions.times import utc_date
 from fleetwake.plans.lake import repair
 from fleetwake.plans.lake.backfill import append_backlog
-from fleetwake.plans.lake.compaction import compact, compact_in_place, compaction_report, inventory
+from fleetwake.plans.lake.compaction import Stock, compact, compact_in_place, compaction_report, inventory
 from fleetwake.plans.lake.inspection import scan_area
 from fleetwake.plans.lake.repair import drop_redeliveries, refile_by_utc_date
 from fleetwake.plans.lake.retention import hourly_report, retire
@@ -23,7 +23,8 @@ from fleetwake.sources.tables import read_table
 from fleetwake.sources.topics import FolderTopic
 from fleetwake.streaming.ingest import export_to_lake
 from fleetwake.streaming.job import StreamJob
-from tests.comparing import assert_same_table, physical_plan, records, rows_of
+from fleetwake.workspace import checkpointed
+from tests.comparing import assert_same_rows, assert_same_table, physical_plan, records, rows_of
 
 
 @pytest.fixture
@@ -131,6 +132,59 @@ def test_compaction_in_place_takes_in_late_rows_and_removes_no_file(spark, table
     assert originals < set(Path(lake_path).rglob("*.parquet"))
 
 
+def test_compaction_opens_no_file_that_it_leaves_alone(spark, tmp_path):
+    lake = _lake_of_one_date(spark, tmp_path / "a lake", [5, 5])
+    lone = Path(lake.path, "event_date=2025-03-06", "lone.parquet")
+    lone.parent.mkdir()
+    # Made up for the test: this is no Parquet, so opening it fails.
+    lone.write_text("not to be read")
+    compact_in_place(lake)
+    assert len(lake.snapshot().replaced) == 2
+    assert sorted(row.event_date.day for row in records(lake.snapshot().listing())) == [5, 6]
+
+
+def test_files_without_rows_are_not_counted_and_hide_no_late_row(spark, tmp_path):
+    lake, archive = _lake_of_one_date(spark, tmp_path / "lake", [5]), str(tmp_path / "archive")
+    rows = lake.snapshot().rows().drop("event_date")
+    for day in ("2025-03-05", "2025-03-06", "2025-03-06"):
+        rows.limit(0).write.mode("append").parquet(f"{lake.path}/event_date={day}")
+    compact(spark, lake.path, archive)
+    compact_in_place(lake)
+    for compacted in (lake, Lake(spark, archive)):
+        assert rows_of(inventory(compacted).select("event_date", "records", "files")) == [(date(2025, 3, 5), 5, 1)]
+    rows.write.mode("append").parquet(f"{lake.path}/event_date=2025-03-06")
+    compact(spark, lake.path, archive)
+    assert_same_table(read_lake(spark, archive), read_lake(spark, lake.path))
+
+
+def test_an_inventory_reads_only_the_added_files_unless_some_were_replaced(spark, table, lake_path):
+    lake = Lake(spark, lake_path)
+    stock = Stock(lake.snapshot(), checkpointed(inventory(lake)))
+    append_backlog(lake_path, table("raw_topic"))
+    updated = inventory(lake, stock)
+    assert not set(updated.inputFiles()) & set(stock.snapshot.rows().inputFiles())
+    assert_same_table(updated, inventory(lake))
+    compact_in_place(lake)
+    assert_same_table(inventory(lake, stock), inventory(lake))
+
+
+def test_an_inventory_adds_up_nulls_repeats_and_empty_additions(spark, tmp_path):
+    lake, stock, day = Lake(spark, str(tmp_path)), None, date(2025, 3, 5)
+    undated, textless = {"event_id": "a", "json_text": "é"}, {"event_id": "a", "event_date": day}
+    steps = [
+        ([], []),
+        ([undated, undated, textless], [(None, 2, 4, None, 1), (day, 1, None, None, 1)]),
+        ([], [(None, 2, 4, None, 1), (day, 1, None, None, 1)]),
+        ([undated, textless | {"json_text": ""}], [(None, 3, 6, None, 2), (day, 2, 0, None, 2)]),
+    ]
+    for number, (added, expected) in enumerate(steps):
+        lake.commit(spark.createDataFrame(added, LAKE_SCHEMA).coalesce(1), f"part-{number}")
+        stock = Stock(lake.snapshot(), checkpointed(inventory(lake, stock)))
+        assert_same_rows(rows_of(stock.totals), expected)
+        compact_in_place(lake)
+    assert {row.files for row in records(inventory(lake, stock))} == {1}
+
+
 def test_a_revision_that_stops_or_is_overtaken_changes_nothing(spark, table, tmp_path):
     lake = Lake(spark, str(tmp_path / "a lake"))
     for _ in range(2):
