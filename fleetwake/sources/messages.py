ingest_progress_history: count progress without reading a batch again

Symptom: With progress kept, each of the three outputs read every batch from the source twice, which on a broker means fetching it twice.
Evidence: On 390,412 messages the query read 4,782,831 rows, 1,171,236 of them only to count messages, because the cached batch lacked those that give no row.
Fix: Each output decodes its batch once, flags the messages that it writes and caches only the columns that it needs. Both counts come from one pass over that cache.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 983 -> 643 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 8.82 -> 5.14 GB, longest task 31 -> 14 s, peak JVM execution memory of a task 252 -> 252 MB; at 6 GB of input CPU 3528 -> 3045 s, shuffle 0.00 -> 0.00 GB, spill 1.24 -> 1.18 GB, read 52.55 -> 30.04 GB, longest task 48 -> 63 s, peak JVM execution memory of a task 638 -> 604 MB; with hot keys, at 1 GB of input CPU 867 -> 702 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 8.82 -> 5.14 GB, longest task 21 -> 17 s, peak JVM execution memory of a task 252 -> 252 MB.

@@ -1,6 +1,6 @@
 """What the messages of each topic mean. Every function serves batch and streaming frames alike."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetwake.functions.rules import alert_id, alert_type
@@ -9,10 +9,19 @@ from fleetwake.schemas import ALERT, ARRIVAL, CLEAN_EVENT, LAKE_COLUMNS, RAW_EVE
 from fleetwake.sources.payloads import decode_leniently, decode_trusted, encode, readable
 
 
-def raw_events(messages: DataFrame, *needed: str) -> DataFrame:
-    """The raw messages that ingest accepts, JSON objects with an event id, with all or the ``needed`` columns."""
+def raw_events(messages: DataFrame, *needed: str, keep_rejected: bool = False) -> DataFrame:
+    """The raw messages that ingest accepts, JSON objects with an event id, with all or the ``needed`` columns.
+
+    With ``keep_rejected`` the other messages stay too, and :func:`is_event` tells the two apart.
+    """
     payload = only(RAW_EVENT, "event_id", *needed) if needed else RAW_EVENT
-    return decode_leniently(messages, "msg_value", payload).where("event_id IS NOT NULL").drop("is_object")
+    decoded = decode_leniently(messages, "msg_value", payload).drop("is_object")
+    return decoded if keep_rejected else decoded.where(is_event())
+
+
+def is_event() -> Column:
+    """Whether ingest accepts a decoded raw message."""
+    return F.col("event_id").isNotNull()
 
 
 def clean_events(messages: DataFrame) -> DataFrame:

@@ -5,18 +5,19 @@ shuffles its rows or keeps state: throughput grows with the number of partitions
 """
 
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetwake.functions.rules import alert_type
 from fleetwake.operators.unions import labelled_union
-from fleetwake.schemas import ALERT, CLEAN_EVENT, columns, only
+from fleetwake.schemas import ALERT, ARRIVAL, CLEAN_EVENT, RAW_EVENT, columns, only
 from fleetwake.sources import files
 from fleetwake.sources.batch_table import BatchTable
 from fleetwake.sources.lake import Lake, read_lake
-from fleetwake.sources.messages import from_records, lake_rows, raised_alerts, raw_events, to_records
+from fleetwake.sources.messages import from_records, is_event, lake_rows, raised_alerts, raw_events, to_records
 from fleetwake.sources.tables import stream_table, topic_table
 from fleetwake.sources.topics import ALERT_TOPIC, CLEAN_TOPIC, RAW_TOPIC, FolderTopic, KafkaTopic, Topic
 from fleetwake.streaming.job import StreamJob
@@ -29,16 +30,21 @@ _PROGRESS_SCHEMA = (
 
 
 class Output(NamedTuple):
-    """Which accepted events an output takes, and how it shapes them."""
+    """How an output makes its rows of accepted events, which of their columns it needs, and which events give a row."""
 
-    choose: Callable[[DataFrame], DataFrame]
     shape: Callable[[DataFrame], DataFrame]
+    needed: Sequence[str]
+    gives_row: Callable[[], Column] = lambda: F.lit(True)
 
 
 OUTPUTS = {
-    "clean": Output(lambda events: events, lambda events: to_records(events, CLEAN_EVENT)),
-    "lake": Output(lambda events: events, lake_rows),
-    "alerts": Output(raised_alerts, lambda alerts: to_records(alerts, ALERT)),
+    "clean": Output(lambda events: to_records(events, CLEAN_EVENT), columns(CLEAN_EVENT)),
+    "lake": Output(lake_rows, ["msg_key", "msg_value", *columns(RAW_EVENT)]),
+    "alerts": Output(
+        lambda events: to_records(raised_alerts(events), ALERT),
+        columns(only(RAW_EVENT, *columns(ALERT))),
+        gives_row=lambda: alert_type().isNotNull(),
+    ),
 }
 
 
@@ -107,28 +113,28 @@ def publish_alerts(job: StreamJob, events: DataFrame, topic: Topic) -> None:
 
 
 def _write_directly(job: StreamJob, name: str, events: DataFrame, sink: Topic | Lake) -> None:
-    choose, shape = OUTPUTS[name]
-    job.start(name, sink.stream_writer(shape(choose(events))))
+    job.start(name, sink.stream_writer(OUTPUTS[name].shape(events)))
 
 
 def _write_by_batch(job: StreamJob, name: str, messages: DataFrame, sink: Topic | Lake, keep_progress: bool) -> None:
-    (choose, shape), progress = OUTPUTS[name], progress_table(job, name)
+    output, progress = OUTPUTS[name], progress_table(job, name)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         began = time.monotonic()
-        with cached(choose(raw_events(batch))) as chosen:
-            sink.commit(shape(chosen), f"{job.query_id(name)}-{batch_id}")
+        # Messages that give no row still count as read. Flagging them spares a second read of the source.
+        is_written = (is_event() & output.gives_row()).alias("is_written")
+        with cached(raw_events(batch, keep_rejected=True).select(*output.needed, *ARRIVAL, is_written)) as decoded:
+            sink.commit(output.shape(decoded.where("is_written")), f"{job.query_id(name)}-{batch_id}")
             if keep_progress:
-                progress.commit(_batch_figures(batch, chosen, batch_id, time.monotonic() - began), batch_id)
+                progress.commit(_batch_figures(decoded, batch_id, time.monotonic() - began), batch_id)
 
     job.for_each_batch(name, messages, write)
 
 
-def _batch_figures(messages: DataFrame, written: DataFrame, batch_id: int, seconds: float) -> DataFrame:
-    both = labelled_union("kind", {"message": messages, "record": written.select(messages.columns)})
-    return both.groupBy("partition_id").agg(
-        F.expr("count_if(kind = 'message') AS messages"),
-        F.expr("count_if(kind = 'record') AS records"),
+def _batch_figures(messages: DataFrame, batch_id: int, seconds: float) -> DataFrame:
+    return messages.groupBy("partition_id").agg(
+        F.expr("count(*) AS messages"),
+        F.expr("count_if(is_written) AS records"),
         F.expr("min(msg_offset) AS first_offset"),
         F.expr("max(msg_offset) AS last_offset"),
         F.lit(batch_id).alias("batch_id"),

@@ -21,7 +21,7 @@ from fleetwake.streaming.monitor import positions, progress_report
 from fleetwake.streaming.read_model import RecentAlerts, keep_alerts, keep_fleet_state, keep_read_model
 from fleetwake.streaming.sessions import keep_sessions
 from fleetwake.streaming.silence import watch_for_silence
-from tests.comparing import assert_same_rows, records, rows_of, select
+from tests.comparing import assert_same_rows, assert_same_table, records, rows_of, select
 from tests.made_up import DUMP_TIME, table_of
 from tests.scenarios import forget_last_commits, run_of
 
@@ -159,6 +159,31 @@ def test_progress_outlives_restarts_and_counts_a_retried_batch_once(feed):
     assert [sink.count() for sink in sinks] == [8, 8, 4]
 
 
+def test_keeping_progress_reads_each_message_once_per_output(feed):
+    feed.add(_message(0), _message(1, batteryPercent=5), _message(2, eventId=None))
+    with StreamJob(feed.spark, feed.home) as job:
+        start_ingest_to_folders(job, feed.topic, keep_progress=True)
+    read = {name: sum(batch.numInputRows for batch in query.recentProgress) for name, query in job.queries.items()}
+    assert read == {"clean": 3, "lake": 3, "alerts": 3}
+
+
+def test_progress_counts_rejected_and_repeated_messages_and_changes_no_output(feed):
+    low = _message(0, batteryPercent=5)
+    broken = [_message(1) | {"msg_value": value, "partition_id": 1} for value in (None, b"", b"{", b"[]", b"\xff")]
+    feed.add(low, low, _message(1, roverId=None, timestampUtc="soon"), _message(2, eventId=None, batteryPercent=5))
+    feed.add(*broken)
+    outputs = []
+    for keep_progress in (False, True):
+        with StreamJob(feed.spark, f"{feed.home}-{keep_progress}") as job:
+            clean, alerts = start_ingest_to_folders(job, feed.topic, keep_progress)
+        outputs.append([clean.read(feed.spark), read_lake(feed.spark, job.path("lake")), alerts.read(feed.spark)])
+    for direct, by_batch in zip(*outputs):
+        assert_same_table(by_batch, direct)
+    totals = rows_of(positions(job, feed.topic).select("sink", "partition_id", "messages", "records", "last_offset"))
+    only_rejects = [(sink, 1, 5, 0, 8) for sink in ("clean", "lake", "alerts")]
+    assert_same_rows(totals, [("clean", 0, 4, 3, 3), ("lake", 0, 4, 3, 3), ("alerts", 0, 4, 2, 3), *only_rejects])
+
+
 def test_one_failing_query_stops_the_others(feed):
     def fail(batch, batch_id):
         raise RuntimeError("sink is full")
