@@ -4,6 +4,9 @@ Once a state has expired it blocks nothing, so even an older event is accepted.
 rover recovers after one report from a clock that ran far ahead.
 """
 
+from collections.abc import Callable
+from contextlib import nullcontext
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +21,7 @@ from fleetwake.operators.groups import values
 from fleetwake.operators.measures import highest
 from fleetwake.operators.ordered import with_running
 from fleetwake.operators.timeline import Timeline
+from fleetwake.operators.winners import greatest_per_key
 from fleetwake.schemas import ARRIVAL, CLEAN_EVENT, Payload, columns, ddl, only
 from fleetwake.sources.batch_table import UpsertTable
 from fleetwake.sources.messages import rover_reports
@@ -37,11 +41,13 @@ def keep_expiring_state(
     kept: Payload = CLEAN_EVENT,
     on_accept: BatchHandler | None = None,
     forget_expired: bool = False,
+    on_renew: Callable[[DataFrame, DataFrame, int], None] | None = None,
 ) -> UpsertTable:
     """Keep fields of each rover's last accepted report, its expiry, and counts of what became of its messages.
 
     ``on_accept`` is given each batch's accepted reports, with their arrival and ``expires_at``. With
     ``forget_expired``, a rover's row goes, counts and all, once every partition in a batch has passed its expiry.
+    ``on_renew(latest, accepted, batch_id)`` is given each rover's last accepted report of the batch as well.
     """
     states = job.upsert_table("expiring_states", f"{ddl(kept)}, {_BOOKKEEPING}", ["rover_id"])
     expiry = shifted("msg_time", lifetime_seconds).alias("expires_at")
@@ -53,10 +59,18 @@ def keep_expiring_state(
             cached(_revivals(rows, timeline, lifetime_seconds)) as revivals,
             cached(_judged(rows, revivals, timeline)) as judged,
         ):
+            if timeline.cuts:
+                # Joining slices up reads the revivals in several jobs at once. Each would compute them if uncached.
+                revivals.write.format("noop").mode("append").save()
+            accepted = judged.where("is_new AND is_accepted").select(*batch.columns, expiry)
             if on_accept:
-                on_accept(judged.where("is_new AND is_accepted").select(*batch.columns, expiry), batch_id)
+                on_accept(accepted, batch_id)
             retain = outlives(slowest_partition(batch)) if forget_expired else None
-            states.commit(_next_states(judged, kept, lifetime_seconds), batch_id, retain)
+            latest = _next_states(judged, kept, lifetime_seconds)
+            with cached(latest) if on_renew else nullcontext():
+                if on_renew:
+                    on_renew(latest.where("is_new").select(accepted.columns), accepted, batch_id)
+                states.commit(latest, batch_id, retain)
 
     reports = rover_reports(clean_messages).selectExpr(*columns(kept), *ARRIVAL)
     for_each_settled_batch(job, "expiring_states", reports, advance)
@@ -93,16 +107,18 @@ def _judged(rows: DataFrame, revivals: DataFrame, timeline: Timeline) -> DataFra
 
 def _next_states(judged: DataFrame, kept: Payload, lifetime_seconds: float) -> DataFrame:
     """Each rover's last accepted report, with the batch's counts added to those that it carried in."""
-    report = bundle(*CARRIED_FIRST, *(name for name in columns(kept) if name != "rover_id"))
-    return (
-        judged.groupBy("rover_id")
-        .agg(
-            F.max(F.when(F.col("is_accepted"), report)).alias("last"),
-            F.expr("zeroifnull(sum(accepted)) + count_if(is_new AND is_accepted) AS accepted"),
-            F.expr("zeroifnull(sum(rejected)) + count_if(is_new AND NOT is_accepted) AS rejected"),
-            F.expr("zeroifnull(sum(revivals)) + count(revived_at) AS revivals"),
-        )
-        .select("*", "last.*", shifted("last.msg_time", lifetime_seconds).alias("expires_at"))
+    order, counts = ("is_accepted", *CARRIED_FIRST), ("accepted", "rejected", "revivals")
+    totals = [
+        F.expr("zeroifnull(sum(accepted)) + count_if(is_new AND is_accepted) AS all_accepted"),
+        F.expr("zeroifnull(sum(rejected)) + count_if(is_new AND NOT is_accepted) AS all_rejected"),
+        F.expr("zeroifnull(sum(revivals)) + count(revived_at) AS all_revivals"),
+    ]
+    rows = judged.select(*order, *columns(kept), *counts, "revived_at")
+    return greatest_per_key(rows, ["rover_id"], *order, totals=totals).select(
+        *columns(kept),
+        *CARRIED_FIRST,
+        shifted("msg_time", lifetime_seconds).alias("expires_at"),
+        *(F.col(f"all_{name}").alias(name) for name in counts),
     )
 
 

@@ -27,7 +27,6 @@ from fleetwake.streaming.clock import arrived_by, newest_arrival, outlives
 from fleetwake.streaming.expiry import keep_expiring_state
 from fleetwake.streaming.ingest import publish_clean_events
 from fleetwake.streaming.job import StreamJob, fan_out
-from fleetwake.workspace import cached
 
 
 class FleetState:
@@ -42,13 +41,16 @@ class FleetState:
         """Upsert a batch's states and add their rovers to the active set."""
         fan_out(self.states.commit, self.active.commit)(states, batch_id)
 
-    def commit_expiring(self, accepted: DataFrame, batch_id: int, lifetime_seconds: float) -> None:
-        """Apply a batch's accepted reports, and remove the states, or the whole set, that expire meanwhile."""
+    def commit_expiring(self, latest: DataFrame, accepted: DataFrame, batch_id: int, lifetime_seconds: float) -> None:
+        """Apply a batch's accepted reports, and remove the states, or the whole set, that expire meanwhile.
+
+        ``latest`` is the last of those reports for each rover.
+        """
         set_created = _last_creation(accepted, self.active.read(before=batch_id), lifetime_seconds)
         is_member = ~(F.col("expires_at") <= set_created).eqNullSafe(True)
-        with cached(as_states(greatest_per_key(accepted, ["rover_id"], *ARRIVAL), "expires_at")) as states:
-            self.states.commit(states, batch_id, retain=outlives(accepted))
-            self.active.commit(states, batch_id, retain=is_member)
+        states = as_states(latest, "expires_at")
+        self.states.commit(states, batch_id, retain=outlives(latest))
+        self.active.commit(states, batch_id, retain=is_member)
 
     def view(self, as_of: Moment, stale_after_seconds: float = STALE_AFTER_SECONDS) -> DataFrame:
         """The fleet as the dashboard gets it at ``as_of``."""
@@ -166,10 +168,16 @@ class ReadModel(NamedTuple):
         for table in (self.fleet.active, self.recent_alerts.table):
             table.sweep(lambda rows: whole_if_live(rows, as_of))
 
-    def entries(self) -> DataFrame:
-        """All that is stored, as ``store_key, entry, event_id, expires_at``. ``entry`` is a member or a list index."""
+    def entries(self, just_evicted: bool = False) -> DataFrame:
+        """All that is stored, as ``store_key, entry, event_id, expires_at``. ``entry`` is a member or a list index.
+
+        :meth:`evict` stores the expiry of the set and of the list with each of their entries. If no batch has come
+        since, ``just_evicted`` spares working that out again.
+        """
         alerts = decode_trusted(self.alerts_by_id.table.read(), "store_value", ALERT)
-        active, recent = (_as_one_key(table.read()) for table in (self.fleet.active, self.recent_alerts.table))
+        active, recent = self.fleet.active.read(), self.recent_alerts.table.read()
+        if not just_evicted:
+            active, recent = _as_one_key(active), _as_one_key(recent)
         parts = [
             alerts.select("store_key", F.lit("").alias("entry"), "event_id", "expires_at"),
             self.fleet.states.read().select(rover_key(), F.lit(""), "last_event_id", "expires_at"),
@@ -212,7 +220,7 @@ def keep_fleet_state(
     fleet = FleetState(job)
     if forget_expired:
         commit = partial(fleet.commit_expiring, lifetime_seconds=lifetime_seconds)
-        keep_expiring_state(job, clean_messages, lifetime_seconds, on_accept=commit, forget_expired=True)
+        keep_expiring_state(job, clean_messages, lifetime_seconds, forget_expired=True, on_renew=commit)
     else:
         expiry = shifted("msg_time", lifetime_seconds)
         states = latest_states(rover_reports(clean_messages)).withColumn("expires_at", expiry)
@@ -267,7 +275,7 @@ def read_model_eviction_stream(
         streams = (arrived_by(stream_table(spark, data_dir, name), as_of) for name in ("clean_topic", "alert_topic"))
         model = keep_read_model(job, *streams, lifetime_seconds, forget_expired=True)
     model.evict(as_of)
-    return model.entries()
+    return model.entries(just_evicted=True)
 
 
 def fleet_state_stream(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:

@@ -15,6 +15,7 @@ from fleetwake.sources.topics import FolderTopic
 from fleetwake.streaming.changes import feed_status_changes
 from fleetwake.streaming.cooldown import send_notices
 from fleetwake.streaming.dedup import deduplicate_events
+from fleetwake.streaming.expiry import keep_expiring_state
 from fleetwake.streaming.ingest import start_ingest_to_folders
 from fleetwake.streaming.job import STREAM_DEFAULTS, JobReader, StreamJob
 from fleetwake.streaming.monitor import positions, progress_report
@@ -142,6 +143,52 @@ def test_one_lifetime_governs_all_keys_and_the_set_goes_as_a_whole(feed):
     assert stored(model) == []
 
 
+def test_each_rovers_last_report_is_picked_once_and_handed_on(feed):
+    handed = []
+
+    def note(latest, accepted, batch_id):
+        steps = latest._jdf.queryExecution().optimizedPlan().toString().split("InMemoryRelation")[0]
+        handed.append(("Aggregate" in steps, sorted(rows_of(latest.select("rover_id", "msg_time"))), accepted.count()))
+
+    start = partial(keep_expiring_state, on_renew=note)
+    feed.deliver(start, _message(0), _message(1), _message(2, happened=0), _message(2, roverId="b"))
+    states = feed.deliver(start, _message(3, happened=1), _message(302, happened=0, roverId="b"))
+    assert handed == [(False, [("a", _micros(1)), ("b", _micros(2))], 3), (False, [("b", _micros(302))], 1)]
+    counts = rows_of(states.read().select("rover_id", "accepted", "rejected", "revivals"))
+    assert_same_rows(counts, [("a", 2, 2, 0), ("b", 2, 0, 1)])
+
+
+def _evicting_model(job, messages):
+    return keep_read_model(job, messages, messages, lifetime_seconds=10, forget_expired=True)
+
+
+def test_the_evicting_model_copes_with_nulls_repeats_and_batches_that_renew_nothing(feed):
+    no_id, unreadable = _message(1, eventId=None), _message(4) | {"msg_value": None}
+    first = _message(0, roverId="", eventId="blank"), no_id, no_id, _message(2, roverId=None, eventId="nobody")
+    feed.deliver(_evicting_model, *first)
+    feed.deliver(_evicting_model, _message(3, happened=1, eventId="tie"))
+    model = feed.deliver(_evicting_model, unreadable)
+    model.evict(_at(10))
+    listed = enumerate(["tie", "nobody", None, None, "blank"])
+    expected = [
+        ("fleet:rover:a:latest", "", None, _micros(11)),
+        ("fleet:alert:", "", "tie", _micros(13)),
+        *(("fleet:rovers:active", member, None, _micros(11)) for member in ("", "a")),
+        *(("fleet:alerts:latest", str(index), event_id, _micros(13)) for index, event_id in listed),
+    ]
+    assert_same_rows(rows_of(model.entries()), expected)
+
+
+def test_listing_a_model_right_after_eviction_looks_no_expiry_up_again(feed):
+    model, context = feed.deliver(_evicting_model, _message(0), _message(5, roverId="b")), feed.spark.sparkContext
+    model.evict(_at(12))
+    context.setLocalProperty("spark.jobGroup.id", feed.home)
+    entries = model.entries(just_evicted=True)
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert not context.statusTracker().getJobIdsForGroup(feed.home)
+    assert_same_table(entries, model.entries())
+
+
 def test_progress_outlives_restarts_and_counts_a_retried_batch_once(feed):
     feed.spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", "2")
     one_by_one = FolderTopic(feed.topic.path, files_per_batch=1)
